@@ -23,7 +23,7 @@ def import_legacy_prices(warehouse: Warehouse, legacy_stocks: DataFrame) -> None
 
 
 def load_responses_as_text(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Replace rows of `legacy_prices` with the first attempts' text; return the days written per symbol and in total.
+    """Replace rows of the untyped table with the first attempts' text; return the days written per symbol and in total.
 
     A JSON object without the series key is an error note: its ticker is skipped and the run goes on. Any other
     body that is not a series of complete bars voids its whole run. Both are listed in `rejected_responses`.

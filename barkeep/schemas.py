@@ -42,6 +42,16 @@ FLOW_RUNS = {
     "output_size": "string",
 }
 
+TABLES = {
+    "stocks": STOCKS,
+    "legacy_stocks": LEGACY_STOCKS,
+    "closes": CLOSES,
+    "responses": RESPONSES,
+    "bar_writes": BAR_WRITES,
+    "watchlists": WATCHLISTS,
+    "flow_runs": FLOW_RUNS,
+}
+
 
 def ddl(columns: dict[str, str]) -> str:
     """The columns as the schema text that Spark's readers take."""

@@ -1,10 +1,16 @@
-"""The input tables of a data folder, each stored as `<name>.parquet`."""
+"""The tables of a data folder, each stored as `<name>.parquet`. A warehouse is such a folder too."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barkeep import schemas
+from barkeep.schemas import TABLES, ddl
+from barkeep.storage import folders
+
+
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The declared columns of the table `name`, from a Parquet file or folder."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(path).select(*TABLES[name])
 
 
 @dataclass(frozen=True)
@@ -14,31 +20,36 @@ class InputTables:
 
     @property
     def stocks(self) -> DataFrame:
-        return self._read("stocks", schemas.STOCKS)
+        return self._read("stocks")
 
     @property
     def legacy_stocks(self) -> DataFrame:
-        return self._read("legacy_stocks", schemas.LEGACY_STOCKS)
+        return self._read("legacy_stocks")
 
     @property
     def closes(self) -> DataFrame:
-        return self._read("closes", schemas.CLOSES)
+        return self._read("closes")
 
     @property
     def responses(self) -> DataFrame:
-        return self._read("responses", schemas.RESPONSES)
+        return self._read("responses")
 
     @property
     def bar_writes(self) -> DataFrame:
-        return self._read("bar_writes", schemas.BAR_WRITES)
+        return self._read("bar_writes")
 
     @property
     def watchlists(self) -> DataFrame:
-        return self._read("watchlists", schemas.WATCHLISTS)
+        return self._read("watchlists")
 
     @property
     def flow_runs(self) -> DataFrame:
-        return self._read("flow_runs", schemas.FLOW_RUNS)
+        return self._read("flow_runs")
+
+    def present(self) -> dict[str, DataFrame]:
+        """The tables that the folder has, by name."""
+        children = folders.child_names(self.spark, self.folder)
+        return {name: self._read(name) for name in TABLES if f"{name}.parquet" in children}
 
-    def _read(self, name: str, columns: dict[str, str]) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(columns)).parquet(f"{self.folder}/{name}.parquet")
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self.spark, name, f"{self.folder}/{name}.parquet")

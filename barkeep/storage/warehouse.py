@@ -1,4 +1,4 @@
-"""The stored tables, all under one folder."""
+"""The stored tables, all under one folder. Each is a plain Parquet folder named `<table>.parquet`."""
 
 import uuid
 from dataclasses import dataclass
@@ -59,15 +59,15 @@ class Warehouse:
         return cls(spark, new_folder(spark, purpose))
 
     def table(self, name: str, layout: Layout) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", layout)
+        return KeyedTable(self.spark, f"{self.root}/{name}.parquet", layout)
 
     @property
     def prices(self) -> KeyedTable:
-        return self.table("prices", PRICES)
+        return self.table("stocks", PRICES)
 
     @property
     def legacy_prices(self) -> KeyedTable:
-        return self.table("legacy_prices", LEGACY_PRICES)
+        return self.table("legacy_stocks", LEGACY_PRICES)
 
     @property
     def indicators(self) -> KeyedTable:
@@ -89,6 +89,11 @@ class Warehouse:
     def rejected_legacy_rows(self) -> KeyedTable:
         return self.table("rejected_legacy_rows", REJECTED_LEGACY_ROWS)
 
+    @property
+    def responses_folder(self) -> str:
+        """Where the answers of the quote service land."""
+        return f"{self.root}/responses.parquet"
+
     def bars(self) -> DataFrame:
         """The price table without its lineage columns."""
         return self.prices.read().select(*BAR)

@@ -52,7 +52,7 @@ class QuoteBoard:
         return self._table.read().drop("closes")
 
     def seed(self, prices: DataFrame) -> None:
-        """Start from stored prices, which any write beats."""
+        """Take in stored prices. Unless they have versions, any write beats them."""
         self._add(latest_per_key(_stored_closes(prices), ["symbol"], ["date"], 5))
 
     def follow(self, folder: str, every: str | None = None) -> StreamingQuery:
@@ -99,7 +99,7 @@ class WeeklyLeaderboard:
         return self._editions.read(latest).drop("edition")
 
     def seed(self, prices: DataFrame) -> None:
-        """Start from stored prices, which any write beats."""
+        """Take in stored prices. Unless they have versions, any write beats them."""
         self._add(_stored_closes(prices))
 
     def follow(self, folder: str, every: str | None = None) -> StreamingQuery:
@@ -122,7 +122,8 @@ class WeeklyLeaderboard:
 
 
 def _stored_closes(prices: DataFrame) -> DataFrame:
-    return prices.select(*KEY, "price", *[F.lit(None).cast(kind).alias(name) for name, kind in VERSION_COLUMNS.items()])
+    unknown = {name: F.lit(None).cast(kind) for name, kind in VERSION_COLUMNS.items() if name not in prices.columns}
+    return prices.withColumns(unknown).select("symbol", *_CLOSE)
 
 
 def _written_closes(writes: DataFrame) -> DataFrame:

@@ -13,15 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from barkeep import schemas
 from barkeep.sources.documents import BAR_KEYS, SERIES_KEY
 
-TABLES = {
-    "stocks": schemas.STOCKS,
-    "legacy_stocks": schemas.LEGACY_STOCKS,
-    "closes": schemas.CLOSES,
-    "responses": schemas.RESPONSES,
-    "bar_writes": schemas.BAR_WRITES,
-    "watchlists": schemas.WATCHLISTS,
-    "flow_runs": schemas.FLOW_RUNS,
-}
 ARROW_TYPES = {
     "string": pa.string(),
     "date": pa.date32(),
@@ -83,7 +74,7 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in schemas.TABLES:
             database.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir) / name}.parquet'")
         return database.sql(sql).to_arrow_table()
 
