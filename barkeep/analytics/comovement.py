@@ -1,50 +1,38 @@
 """Which symbols of a watchlist move together."""
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.analytics.trends import positive_prices
 from barkeep.functions.arithmetic import percent_change, ticks
 from barkeep.functions.history import previous
-from barkeep.operators.components import connected_components
+from barkeep.operators.components import connected_components, least_connected
 from barkeep.operators.skew import skew_join
-from barkeep.operators.tiles import SHARD_SIZE, compare_within_lists
+from barkeep.operators.tiles import SHARD_SIZE, Tile, compare_within_lists
 from barkeep.schemas import KEY
 from barkeep.scratch import materialize
 
 
-def correlations(watchlists: DataFrame, prices: DataFrame, min_days: int = 20, shard_size: int = SHARD_SIZE) -> DataFrame:
+def correlations(
+    watchlists: DataFrame, prices: DataFrame, min_days: int = 20, shard_size: int = SHARD_SIZE
+) -> DataFrame:
     """The Pearson correlation of daily changes for each two symbols that share a list and `min_days` dates.
 
     It is null if either symbol's changes are all equal on those dates.
     """
-
-    def correlate(symbols: np.ndarray, changes: np.ndarray, pairs: np.ndarray) -> dict[str, np.ndarray]:
-        present = ~np.isnan(changes)
-        shared_days = present.astype(float) @ present.T
-        wanted = pairs & (shared_days >= min_days)
-        result = np.full(wanted.shape, np.nan)
-        for a in np.flatnonzero(wanted.any(axis=1)):
-            theirs = changes[np.ix_(wanted[a], present[a])]
-            own = np.where(np.isnan(theirs), np.nan, changes[a, present[a]])
-            # Measured from its own minimum, a series that never varies is exactly 0 and gives 0 / 0.
-            x, y = (side - np.nanmin(side, axis=1, keepdims=True) for side in (own, theirs))
-            x, y = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in (x, y))
-            with np.errstate(invalid="ignore"):
-                result[a, wanted[a]] = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
-        a, b = np.nonzero(wanted)
-        return {
-            "symbol_a": symbols[a],
-            "symbol_b": symbols[b],
-            "n_days": shared_days[a, b].astype(np.int64),
-            "correlation": np.clip(result[a, b], -1, 1),
-        }
-
-    schema = "symbol_a string, symbol_b string, n_days bigint, correlation double"
-    per_list = compare_within_lists(watchlists, _changes(watchlists, prices), min_days, correlate, schema, shard_size)
+    per_list = compare_within_lists(
+        watchlists,
+        _changes(watchlists, prices),
+        min_days,
+        partial(_correlate, min_days=min_days),
+        "symbol_a string, symbol_b string, n_days bigint, correlation double",
+        shard_size,
+    )
     return per_list.groupBy("symbol_a", "symbol_b").agg(
         F.max("n_days").alias("n_days"), F.max("correlation").alias("correlation")
     )
@@ -62,21 +50,8 @@ def co_moving_groups(
     Two symbols are linked if they share a list, both move on `min_days` common dates and move the same way on at
     least `min_agreement` of those. A group is all that a chain of links joins.
     """
-
-    def link(symbols: np.ndarray, moves: np.ndarray, _pairs: np.ndarray) -> dict[str, np.ndarray]:
-        """One edge per symbol, to the first one that it is joined to inside the tile; that stands for all its links."""
-        moves = np.nan_to_num(moves)
-        common = np.abs(moves) @ np.abs(moves).T
-        same_way = (common + moves @ moves.T) / 2
-        linked = (common >= min_days) & (same_way * min_agreement.denominator >= common * min_agreement.numerator)
-        places = np.arange(len(symbols))
-        root, settled = places, False
-        while not settled:
-            lower = np.where(linked, root, root[:, None]).min(axis=1)
-            settled, root = (lower == root).all(), lower[lower]
-        return {"a": symbols[root != places], "b": symbols[root[root != places]]}
-
     moves = _changes(watchlists, prices).where(F.col("value") != 0).withColumn("value", F.signum("value"))
+    link = partial(_link, min_days=min_days, min_agreement=min_agreement)
     edges = compare_within_lists(watchlists, moves, min_days, link, "a string, b string", shard_size)
     members = materialize(connected_components(edges).withColumnRenamed("node", "symbol"))
     groups = members.groupBy("component").agg(F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size"))
@@ -100,3 +75,42 @@ def _changes(watchlists: DataFrame, prices: DataFrame) -> DataFrame:
     return steps.where(F.col("before").isNotNull()).select(
         *KEY, percent_change(F.col("ticks"), F.col("before")).alias("value")
     )
+
+
+def _correlate(tile: Tile, min_days: int) -> pa.Table:
+    present = ~np.isnan(tile.values)
+    shared_days = present.astype(float) @ present.T
+    wanted = tile.pairs & (shared_days >= min_days)
+    result = np.full(wanted.shape, np.nan)
+    for a in np.flatnonzero(wanted.any(axis=1)):
+        theirs = tile.values[np.ix_(wanted[a], present[a])]
+        own = np.where(np.isnan(theirs), np.nan, tile.values[a, present[a]])
+        x, y = _centred(own), _centred(theirs)
+        with np.errstate(invalid="ignore"):
+            result[a, wanted[a]] = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    a, b = np.nonzero(wanted)
+    return pa.table(
+        {
+            "symbol_a": tile.symbols.take(a),
+            "symbol_b": tile.symbols.take(b),
+            "n_days": shared_days[a, b].astype(np.int64),
+            "correlation": pa.array(np.clip(result[a, b], -1, 1), from_pandas=True),
+        }
+    )
+
+
+def _centred(series: np.ndarray) -> np.ndarray:
+    """Each row less its mean, and 0 where it has no value. Measured from its minimum, a constant row is exactly 0."""
+    shifted = series - np.nanmin(series, axis=1, keepdims=True)
+    return np.nan_to_num(shifted - np.nanmean(shifted, axis=1, keepdims=True))
+
+
+def _link(tile: Tile, min_days: int, min_agreement: Fraction) -> pa.Table:
+    """At most one edge per symbol, to the first one that the tile connects it to; that stands for all its links."""
+    moves = np.nan_to_num(tile.values)
+    common = np.abs(moves) @ np.abs(moves).T
+    same_way = (common + moves @ moves.T) / 2
+    linked = (common >= min_days) & (same_way * min_agreement.denominator >= common * min_agreement.numerator)
+    first = least_connected(len(moves), *np.nonzero(tile.pairs & linked))
+    followers = np.flatnonzero(first != np.arange(len(first)))
+    return pa.table({"a": tile.symbols.take(followers), "b": tile.symbols.take(first[followers])})

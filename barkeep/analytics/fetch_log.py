@@ -1,45 +1,22 @@
-"""What the answers of the quote service say about the fetching itself. Copies of a response count once."""
+"""How the fetching itself went: retries, the request allowance and the schedule. Copies of a response count once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barkeep.functions.dates import minute_number, seconds_between
-from barkeep.ingest.responses import bad_bars, parse
+from barkeep.functions.dates import is_weekday, seconds_between
 from barkeep.operators.running import running_sum
-from barkeep.operators.skew import skew_join, use_all_cores
+from barkeep.operators.skew import skew_join
 from barkeep.scratch import materialize
-from barkeep.sources.documents import is_flawless, is_usable, read_envelopes
+from barkeep.sources.documents import is_usable, read_envelopes
 
 # Requests a day that the service allows.
 DAILY_ALLOWANCE = 25
 
 
-def failed_responses(responses: DataFrame) -> DataFrame:
-    """The answers that bring no daily series, with the kind of failure and the service's own reason."""
-    envelopes = read_envelopes(use_all_cores(responses.select("response_id", "symbol", "http_status", "body")))
-    return envelopes.where(~is_usable()).select("response_id", "symbol", "problem", "reason").distinct()
-
-
-def failed_bars(responses: DataFrame) -> DataFrame:
-    """The days of usable answers that can't be typed, with the first field at fault."""
-    documents = parse(responses.select("response_id", "symbol", "http_status", "body"))
-    return bad_bars(documents).select("response_id", "date_text", "symbol", "field", "problem").distinct()
-
-
-def run_totals(responses: DataFrame) -> DataFrame:
-    """The rows that each run writes for each ticker, beside the run's total rows and tickers."""
-    documents = parse(responses.select("response_id", "run_id", "symbol", "http_status", "body"))
-    n_rows = F.when(is_flawless(), F.size("bars")).otherwise(0).alias("n_rows")
-    per_response = documents.select("response_id", "run_id", "symbol", n_rows).distinct()
-    tickers = materialize(per_response.groupBy("run_id", "symbol").agg(F.sum("n_rows").alias("rows_written")))
-    runs = tickers.groupBy("run_id").agg(F.sum("rows_written").alias("run_rows"), F.count("*").alias("run_tickers"))
-    return skew_join(tickers, runs, ["run_id"], spread_by=["symbol"])
-
-
 def retry_outcomes(responses: DataFrame) -> DataFrame:
     """Per run and ticker: how many attempts failed, why the last of them did, and how long a recovery took."""
     needed = responses.select("response_id", "run_id", "symbol", "fetched_at", "http_status", "body")
-    attempts = read_envelopes(use_all_cores(needed)).select(
+    attempts = read_envelopes(needed).select(
         "run_id", "symbol", F.struct("fetched_at", "response_id").alias("turn"), is_usable().alias("usable"), "reason"
     )
     turn, usable = F.col("turn"), F.col("usable")
@@ -62,10 +39,10 @@ def quota_usage(responses: DataFrame, runs: DataFrame, allowance: int = DAILY_AL
     """Per list and day: its requests and retries, its busiest minute, and when it went over the allowance.
 
     A request enters the trailing minute when it is made and leaves it 60 seconds later. The peak is the highest
-    running total of those steps, which is summed minute by minute so that a busy list is not one task's work.
+    running total of those steps, so requests are never compared with one another.
     """
-    requests = responses.select("response_id", "run_id", "attempt", "fetched_at").distinct()
-    listed = skew_join(requests, runs.select("run_id", "list_id"), ["run_id"], spread_by=["response_id"])
+    requests = responses.select("response_id", "run_id", "attempt", "fetched_at")
+    listed = skew_join(requests, runs.select("run_id", "list_id"), ["run_id"], spread_by=["response_id"]).distinct()
     made_at = F.col("fetched_at")
     steps = F.array(
         F.struct(made_at.alias("at"), F.lit(1).alias("step")),
@@ -81,9 +58,8 @@ def quota_usage(responses: DataFrame, runs: DataFrame, allowance: int = DAILY_AL
             F.count_if(enters & (F.col("attempt") > 1)).alias("retries"),
         )
     )
-    totals = {"in_last_minute": "step", "so_far": "requests"}
     return (
-        running_sum(moments, ["list_id", "day"], minute_number(F.col("at")), ["at"], totals)
+        running_sum(moments, ["list_id", "day"], ["at"], {"in_last_minute": "step", "so_far": "requests"})
         .groupBy("list_id", "day")
         .agg(
             F.sum("requests").alias("n_requests"),
@@ -94,6 +70,35 @@ def quota_usage(responses: DataFrame, runs: DataFrame, allowance: int = DAILY_AL
     )
 
 
+def missed_runs(runs: DataFrame) -> DataFrame:
+    """The weekdays on which a list's scheduled run did not start, and whether a manual run `made_up` for it that day.
+
+    A list is due from its first scheduled run up to the last day on which any list ran on schedule.
+    """
+    day, on_schedule = F.col("day"), F.col("on_schedule")
+    dated = runs.select(
+        "list_id", F.col("started_at").cast("date").alias("day"), (F.col("kind") == "schedule").alias("on_schedule")
+    )
+    last_due_day = dated.where(on_schedule).agg(F.max(day)).scalar()
+    # One row per list and date by now, so the calendar bounds this window and the days that each row stands for.
+    by_day = Window.partitionBy("list_id").orderBy("day")
+    stretches = (
+        dated.where(day <= last_due_day)
+        .groupBy("list_id", "day")
+        .agg(F.bool_or(on_schedule).alias("on_schedule"))
+        .select("*", F.bool_or(on_schedule).over(by_day).alias("is_due"), F.lead(day).over(by_day).alias("next_day"))
+        .where("is_due")
+        .withColumn("until", F.coalesce(F.col("next_day") - 1, last_due_day))
+    )
+    due_day = F.col("due_day")
+    return (
+        stretches.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.date_diff("until", day))))
+        .withColumn("due_day", F.date_add(day, "days_later"))
+        .where(is_weekday(due_day) & ((due_day > day) | ~on_schedule))
+        .select("list_id", "due_day", (due_day == day).alias("made_up"))
+    )
+
+
 def fetch_outcome() -> Column:
     """What became of a request, from the columns of `read_envelopes`."""
     problem = F.col("problem")

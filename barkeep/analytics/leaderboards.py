@@ -1,13 +1,14 @@
 """Ranking symbols by their gain in a period.
 
 A gain runs from the symbol's first close in the period to its last, so a period with one day gains 0. It is null
-if either close is null or the first is 0; null gains rank last. Weeks are labelled yyyy-WW.
+if either close is null or the first is 0; null gains rank last. Weeks are labelled yyyy-WW. A sorted result has
+the symbol as its last key, which lets the sort split a large tie over tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barkeep.functions.arithmetic import exact_ratio, percent_change, ratio_as_percent_change, rounded_percent_change
+from barkeep.functions.arithmetic import exact_ratio, percent_change, rounded_percent_change
 from barkeep.functions.dates import week_key, week_label, week_number, zero_padded
 from barkeep.functions.history import previous
 from barkeep.operators.calendar import in_recent_weeks, numbered_weeks
@@ -37,7 +38,7 @@ def weekly_gains(prices: DataFrame) -> DataFrame:
 def recent_weekly_ranks(prices: DataFrame, weeks: int = 4) -> DataFrame:
     """All symbols by rounded gain in each of the latest weeks; newest week first, then by rank."""
     ranked = rank_within(weekly_gains(in_recent_weeks(prices, weeks)), ["week"], "weekly_gain", "rank_in_week")
-    return with_week_labels(ranked).orderBy(F.desc("week"), "rank_in_week")
+    return with_week_labels(ranked).orderBy(F.desc("week"), "rank_in_week", "symbol")
 
 
 def weekly_top(prices: DataFrame, k: int = 10) -> DataFrame:
@@ -51,16 +52,17 @@ def weekly_rank_history(prices: DataFrame) -> DataFrame:
     gains = first_and_last_closes(prices, _week()).withColumns(
         {"weekly_gain": percent_change(last, first), "ratio": exact_ratio(last, first)}
     )
-    ranked = rank_within(gains, ["week"], "ratio", "rank_in_week", magnitude=ratio_as_percent_change)
+    ranked = rank_within(gains, ["week"], "ratio", "rank_in_week")
     return with_week_labels(ranked.drop("ratio"))
 
 
 def ranks_by_week_number(closes: DataFrame, price: str = "close_price") -> DataFrame:
     """Ranks by unrounded gain of a double column in each week number; the same number of all years is one period."""
     weeks = first_and_last_closes(closes, week_number().alias("week"), price)
-    gains = weeks.select("week", "symbol", percent_change(F.col("last_close"), F.col("first_close")).alias("weekly_gain"))
+    gain = percent_change(F.col("last_close"), F.col("first_close"))
+    gains = weeks.select("week", "symbol", gain.alias("weekly_gain"))
     ranked = rank_within(gains, ["week"], "weekly_gain", "rank_in_week")
-    return ranked.withColumn("week", zero_padded(F.col("week"), 2)).orderBy("week", "rank_in_week")
+    return ranked.withColumn("week", zero_padded(F.col("week"), 2)).orderBy("week", "rank_in_week", "symbol")
 
 
 def watchlist_ranks(watchlists: DataFrame, prices: DataFrame, weeks: int = 4) -> DataFrame:

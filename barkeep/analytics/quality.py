@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barkeep.analytics.trends import positive_prices
 from barkeep.functions.dates import is_weekday
 from barkeep.functions.history import following, previous
+from barkeep.functions.parsing import is_bad_price, parse_date, parse_price
 from barkeep.schemas import KEY, VALUES
 
 
@@ -38,7 +39,10 @@ def price_jumps(prices: DataFrame, factor: Decimal = Decimal("1.5")) -> DataFram
         return (F.col(one) >= F.col(other) * factor) | (F.col(other) >= F.col(one) * factor)
 
     neighbours = positive_prices(prices).select(
-        "*", previous("price").alias("prev_close"), previous("price", 2).alias("two_back"), following("price").alias("next")
+        "*",
+        previous("price").alias("prev_close"),
+        previous("price", 2).alias("two_back"),
+        following("price").alias("next"),
     )
     kind = (
         F.when(~far_apart("price", "two_back"), "rebound")
@@ -47,3 +51,30 @@ def price_jumps(prices: DataFrame, factor: Decimal = Decimal("1.5")) -> DataFram
         .otherwise("shift")
     )
     return neighbours.where(far_apart("price", "prev_close")).select(*KEY, "price", "prev_close", kind.alias("kind"))
+
+
+def reconcile(legacy: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per symbol, how many closes the untyped and the typed table agree on, disagree on, have alone or can't read.
+
+    The tables are stacked and grouped rather than joined, so that unreadable rows are counted before the shuffle.
+    """
+    comparable_date = F.when(~is_bad_price("price"), parse_date("date"))
+    old = legacy.select("symbol", comparable_date.alias("date"), parse_price("price").alias("price"))
+    both = old.withColumn("is_legacy", F.lit(True)).unionByName(
+        prices.select(*KEY, "price", F.lit(False).alias("is_legacy"))
+    )
+    is_legacy = F.col("is_legacy")
+    days = both.groupBy(*KEY).agg(
+        F.count_if(is_legacy).alias("n_legacy"),
+        F.bool_or(~is_legacy).alias("in_current"),
+        F.max(F.when(is_legacy, F.col("price"))).eqNullSafe(F.max(F.when(~is_legacy, F.col("price")))).alias("agree"),
+    )
+    readable, in_current, agree = F.col("date").isNotNull(), F.col("in_current"), F.col("agree")
+    in_legacy = readable & (F.col("n_legacy") > 0)
+    return days.groupBy("symbol").agg(
+        F.sum(F.when(readable, 0).otherwise(F.col("n_legacy"))).alias("n_unreadable"),
+        F.count_if(in_legacy & in_current & agree).alias("n_equal"),
+        F.count_if(in_legacy & in_current & ~agree).alias("n_different"),
+        F.count_if(in_legacy & ~in_current).alias("n_only_legacy"),
+        F.count_if(~in_legacy & in_current).alias("n_only_current"),
+    )

@@ -27,9 +27,7 @@ INDICATOR_ROWS = 7
 
 def typed_closes(closes: DataFrame) -> DataFrame:
     """The three-column table with real dates only, and null for a close that is not finite."""
-    typed = closes.select(
-        "symbol", parse_date(F.col("date")).alias("date"), finite_or_null(F.col("close_price")).alias("close_price")
-    )
+    typed = closes.withColumns({"date": parse_date("date"), "close_price": finite_or_null("close_price")})
     return typed.where(F.col("date").isNotNull())
 
 

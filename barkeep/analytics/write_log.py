@@ -1,18 +1,17 @@
 """What the flattened writes do, or would do, to the price table.
 
 Unlike the table, the writes have no bound per symbol or per key: one ticker may be reloaded without end. They are
-therefore aggregated before each shuffle, joined over lanes and scanned in slices of time.
+therefore aggregated before each shuffle, and joined and scanned by operators that split a hot key.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barkeep.functions.dates import minute_number
-from barkeep.ingest.writes import WRITE_ORDER, dated, winning_writes
-from barkeep.operators.running import running_max, running_sum
-from barkeep.operators.skew import skew_join
+from barkeep.operators.running import running_count, running_max
+from barkeep.operators.skew import many_to_many_join, skew_join
 from barkeep.schemas import BAR, KEY, VALUES
 from barkeep.scratch import materialize
+from barkeep.sources.writes import WRITE_ORDER, dated, undated, winning_writes
 
 SKETCH_LANES = 256
 
@@ -37,103 +36,81 @@ def change_counts(writes: DataFrame, prices: DataFrame) -> DataFrame:
 def key_violations(writes: DataFrame) -> DataFrame:
     """The writes that have no date or share their key with another of their batch, and which of them would win."""
     columns, batch_key = ["write_id", "batch_id", *KEY], ["batch_id", *KEY]
-    undated = writes.where(F.col("date").isNull()).select(*columns).distinct()
-    keyed = dated(writes).select(*columns, "fetched_at")
     # Copies share their id, so a key is repeated exactly if its ids differ.
     repeated_keys = (
-        keyed.groupBy(*batch_key)
-        .agg(F.min("write_id").alias("least_id"), F.max("write_id").alias("greatest_id"))
-        .where(F.col("least_id") != F.col("greatest_id"))
-        .select(*batch_key)
+        dated(writes)
+        .groupBy(*batch_key)
+        .agg(
+            (F.min("write_id") != F.max("write_id")).alias("is_repeated"),
+            F.max(F.struct(*WRITE_ORDER))["write_id"].alias("winner"),
+        )
+        .where("is_repeated")
     )
-    repeats = materialize(skew_join(keyed, repeated_keys, batch_key, ["write_id"], "left_semi").distinct())
-    winners = repeats.groupBy(*batch_key).agg(F.max(F.struct(*WRITE_ORDER))["write_id"].alias("winner"))
-    judged = skew_join(repeats, winners, batch_key, spread_by=["write_id"]).select(
+    repeats = skew_join(dated(writes).select(*columns), repeated_keys, batch_key, spread_by=["write_id"]).select(
         *columns, F.lit("repeated_key").alias("violation"), (F.col("write_id") == F.col("winner")).alias("survives")
     )
-    return judged.unionByName(undated.withColumns({"violation": F.lit("null_date"), "survives": F.lit(False)}))
+    dateless = undated(writes).select(*columns, F.lit("null_date").alias("violation"), F.lit(False).alias("survives"))
+    return repeats.unionByName(dateless).distinct()
 
 
 def load_counts(writes: DataFrame) -> DataFrame:
-    """Rows written and skipped against the days they cover: per symbol, and in total under the empty symbol."""
-    distinct = writes.select("write_id", "batch_id", *KEY).distinct()
-    keys = distinct.groupBy(*KEY).count()
-    has_date = F.col("date").isNotNull()
-    per_key = keys.select(
-        "symbol",
-        F.when(has_date, F.col("count")).alias("rows_written"),
-        F.when(~has_date, F.col("count")).alias("rows_skipped"),
-        has_date.cast("bigint").alias("n_keys"),
-    )
-    batches = writes.select("symbol", "batch_id").distinct()
-    sums = {name: F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows_written", "rows_skipped", "n_keys")}
+    """Rows written and skipped against the days they cover: per symbol, and in total under the empty symbol.
+
+    Spark shuffles a distinct count by symbol and value, which spreads a busy symbol over all tasks.
+    """
     symbols = materialize(
-        per_key.unionByName(batches, allowMissingColumns=True)
-        .groupBy("symbol")
-        .agg(F.lit(1).cast("bigint").alias("n_symbols"), F.count("batch_id").alias("n_batches"), *sums.values())
+        writes.groupBy("symbol").agg(
+            F.lit(1).cast("bigint").alias("n_symbols"),
+            F.count_distinct("batch_id").alias("n_batches"),
+            F.expr("count(DISTINCT write_id) FILTER (WHERE date IS NOT NULL)").alias("rows_written"),
+            F.expr("count(DISTINCT write_id) FILTER (WHERE date IS NULL)").alias("rows_skipped"),
+            F.count_distinct("date").alias("n_keys"),
+        )
     )
     # A batch may span symbols, so batches are the one figure that does not add up.
-    total = (
-        symbols.unionByName(writes.select("batch_id").distinct(), allowMissingColumns=True)
-        .agg(F.count("symbol").alias("n_symbols"), F.count("batch_id").alias("n_batches"), *sums.values())
-        .select(F.lit("total").alias("level"), F.lit("").alias("symbol"), "*")
+    total = symbols.unionByName(writes.select("batch_id").distinct(), allowMissingColumns=True).agg(
+        F.lit("").alias("symbol"),
+        F.count(symbols["symbol"]).alias("n_symbols"),
+        F.count("batch_id").alias("n_batches"),
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_written", "rows_skipped", "n_keys")],
     )
-    return symbols.select(F.lit("symbol").alias("level"), "*").unionByName(total)
+    return symbols.select(F.lit("symbol").alias("level"), "*").unionByName(total.withColumn("level", F.lit("total")))
 
 
 def price_revisions(writes: DataFrame, prices: DataFrame) -> DataFrame:
     """Each write whose close differs from the one that its key had just before, numbered per key.
 
-    Most keys are only ever written with one price. They are found by an aggregate and left out of the ordered scan.
+    The stored row has no fetch time, which puts it first in line. A copy follows its original and revises nothing.
     """
-    values = dated(writes).select(*KEY, "price", *WRITE_ORDER).unionByName(
-        prices.select(*KEY, "price"), allowMissingColumns=True
-    )
-    price = F.col("price")
-    contested = (
-        values.groupBy(*KEY)
-        .agg(((F.min(price) != F.max(price)) | (F.bool_or(price.isNull()) & (F.count(price) > 0))).alias("contested"))
-        .where("contested")
-        .select(*KEY)
-    )
-    # The stored row has no fetch time, which sorts it first.
-    line = materialize(skew_join(values, contested, KEY, ["write_id"], "left_semi").distinct())
-    minute = F.coalesce(minute_number(F.col("fetched_at")), F.lit(-(2**62)))
-    steps = running_max(
-        line.withColumn("value", F.struct(*WRITE_ORDER, "price")), KEY, minute, WRITE_ORDER, {"before": "value"}, inclusive=False
+    closes = _closes_ever(writes, prices).drop("landed_at")
+    steps = running_max(closes, KEY, WRITE_ORDER, {"before": F.struct(*WRITE_ORDER, "price")}, inclusive=False)
+    old_price, new_price = F.col("before.price"), F.col("price")
+    revisions = steps.where(F.col("before").isNotNull() & ~new_price.eqNullSafe(old_price)).select(
+        "write_id", *KEY, "fetched_at", old_price.alias("old_price"), new_price.alias("new_price")
     )
-    revisions = materialize(
-        steps.where(F.col("before").isNotNull() & ~price.eqNullSafe(F.col("before.price"))).select(
-            "write_id", *KEY, "fetched_at", F.col("before.price").alias("old_price"), price.alias("new_price")
-        )
-    )
-    numbered = running_sum(revisions.withColumn("one", F.lit(1)), KEY, minute, WRITE_ORDER, {"revision_no": "one"})
-    return numbered.select(*revisions.columns, "revision_no")
+    return running_count(materialize(revisions), KEY, WRITE_ORDER, "revision_no")
 
 
 def prices_as_of(runs: DataFrame, watchlists: DataFrame, writes: DataFrame, prices: DataFrame) -> DataFrame:
     """For each run and listed symbol, the latest close among the stored prices and the writes landed by its start.
 
     An as-of join without pairs: landings and run starts go on one timeline per symbol, and the close that a run
-    sees is the running maximum by date and version.
+    sees is the running maximum by date and version. Nulls sort first, which puts the stored prices before all
+    landings and a landing before a run that starts at the same moment.
     """
-    members = watchlists.select("list_id", "symbol").distinct()
     starts = runs.select("run_id", "list_id", F.col("started_at").alias("at"))
-    questions = materialize(skew_join(starts, members, ["list_id"], ["run_id"], rows_per_lane=1_000).drop("list_id"))
-
-    events = (
-        dated(writes)
-        .select(*KEY, "price", *WRITE_ORDER, F.col("landed_at").alias("at"))
-        .unionByName(prices.select(*KEY, "price"), allowMissingColumns=True)
-        .select("symbol", "at", F.struct("date", *WRITE_ORDER, "price").alias("close"))
-        .unionByName(questions.select("symbol", "at", F.lit(True).alias("asked")), allowMissingColumns=True)
+    members = watchlists.select("list_id", "symbol").distinct()
+    questions = many_to_many_join(starts, members, ["list_id"], ["run_id"], ["symbol"]).drop("list_id")
+    landings = (
+        _closes_ever(writes, prices)
+        .groupBy("symbol", F.col("landed_at").alias("at"))
+        .agg(F.max(F.struct("date", *WRITE_ORDER, "price")).alias("close"))
     )
-    # Stored prices have no landing time, which puts them before every run.
-    timeline = materialize(events.groupBy("symbol", "at").agg(F.max("close").alias("close"), F.max("asked").alias("asked")))
-    minute = F.coalesce(minute_number(F.col("at")), F.lit(-(2**62)))
-    answers = running_max(timeline, ["symbol"], minute, ["at"], {"seen": "close"}).where("asked")
-    return skew_join(questions, answers, ["symbol", "at"], spread_by=["run_id"]).select(
-        "run_id", "symbol", F.col("seen.date").alias("last_date"), "seen.price"
+    timeline = materialize(landings.unionByName(questions, allowMissingColumns=True))
+    return (
+        running_max(timeline, ["symbol"], ["at", "run_id"], {"seen": "close"})
+        .where(F.col("run_id").isNotNull())
+        .select("run_id", "symbol", F.col("seen.date").alias("last_date"), "seen.price")
     )
 
 
@@ -169,12 +146,18 @@ def frequent_symbols(writes: DataFrame, share: float = 0.005) -> DataFrame:
     lanes = writes.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_LANES))).agg(
         F.count("*").alias("n_rows"), F.expr(f"approx_top_k_accumulate(symbol, {counters})").alias("sketch")
     )
-    merged = lanes.agg(
+    # Grouped, because Spark can't merge no sketches at all.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.sum("n_rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
     )
     return (
-        merged.where(F.col("total_rows") > 0)
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {counters})")), "total_rows")
+        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {counters})")), "total_rows")
         .where(F.col("count") >= F.col("total_rows") * share * 0.75)
         .select(F.col("item").alias("symbol"), F.col("count").alias("approx_rows"), "total_rows")
     )
+
+
+def _closes_ever(writes: DataFrame, prices: DataFrame) -> DataFrame:
+    """The written closes together with the stored ones, which have no id and no times."""
+    written = dated(writes).select(*KEY, "price", *WRITE_ORDER, "landed_at")
+    return written.unionByName(prices.select(*KEY, "price"), allowMissingColumns=True)

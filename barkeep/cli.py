@@ -1,10 +1,12 @@
 """The command line: `python -m barkeep --help`."""
 
 import argparse
+import importlib
 import logging
 import os
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,150 +17,219 @@ from barkeep.ingest.files import load_files
 from barkeep.ingest.indicator_table import build_indicators
 from barkeep.ingest.legacy import migrate
 from barkeep.ingest.prices import import_prices, set_up
-from barkeep.ingest.responses import load_responses
-from barkeep.ingest.writes import load_writes
+from barkeep.ingest.responses import OnError, load_responses
+from barkeep.ingest.strict_runs import load_runs_strictly
+from barkeep.ingest.untyped import load_responses_as_text
+from barkeep.ingest.writes import append_strictly, load_writes
 from barkeep.session import build_session
 from barkeep.sources.quote_service import FetchPolicy, fetch_and_land, http_client
-from barkeep.sources.tables import read_table
+from barkeep.sources.tables import InputTables, read_table
 from barkeep.sql import sql_session
 from barkeep.storage.csv_export import export_sorted
+from barkeep.storage.database import DatabaseTable
 from barkeep.storage.warehouse import Warehouse
 from barkeep.streaming.boards import QuoteBoard, WeeklyLeaderboard
 from barkeep.streaming.counters import start_fetch_health, start_load_counts
 from barkeep.streaming.loads import start_response_load, start_write_load
 
+# Secrets come from the environment, so that they show up in no process list or job log.
 API_KEY_VARIABLE = "BARKEEP_API_KEY"
+DATABASE_VARIABLE = "BARKEEP_DATABASE"
 
-# What `load` can take: the table that its path holds, and the job for it.
-LOADS = {
+# The loads of a single Parquet table: which table it is, and the job for it.
+TABLE_LOADS = {
     "prices": ("stocks", import_prices),
     "legacy": ("legacy_stocks", migrate),
-    "responses": ("responses", load_responses),
-    "valid-bars": ("responses", lambda warehouse, rows: load_responses(warehouse, rows, keep_valid_bars=True)),
+    "responses-as-text": ("responses", load_responses_as_text),
     "writes": ("bar_writes", load_writes),
+    "new-writes": ("bar_writes", append_strictly),
 }
 STREAMS = {
     "responses": start_response_load,
     "writes": start_write_load,
     "fetch-health": start_fetch_health,
     "load-counts": start_load_counts,
-    "quote-board": lambda warehouse, folder, every: _seeded(QuoteBoard(warehouse)).follow(folder, every),
-    "leaderboard": lambda warehouse, folder, every: _seeded(WeeklyLeaderboard(warehouse)).follow(folder, every),
 }
+BOARDS = {"quote-board": QuoteBoard, "leaderboard": WeeklyLeaderboard}
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+Options = argparse.Namespace
+Command = Callable[[SparkSession, Options], DataFrame | None]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("barkeep").setLevel(logging.INFO)
     if options.command is None:
         for name, query in sorted(named_queries().items()):
             print(f"{name:28}{query.__doc__.splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("barkeep").setLevel(logging.INFO)
     result = options.command(SparkSession.getActiveSession() or build_session(), options)
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(options.rows, truncate=60)
+    if result is not None:
+        _present(result, options)
 
 
-def _setup(spark: SparkSession, options: argparse.Namespace) -> None:
-    set_up(Warehouse(spark, options.warehouse))
+def _setup(spark: SparkSession, options: Options) -> None:
+    """Create the price table if it is absent."""
+    set_up(_warehouse(spark, options))
 
 
-def _fetch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if not os.environ.get(API_KEY_VARIABLE, "").strip():
-        raise SystemExit(f"Set {API_KEY_VARIABLE} to the quote service's API key.")
-    client = http_client(options.url, os.environ[API_KEY_VARIABLE])
-    if options.watchlists:
-        symbols = read_table(spark, "watchlists", options.watchlists).select("symbol")
-    else:
-        symbols = spark.range(1).select(F.explode(F.lit(options.symbols)).alias("symbol"))
+def _fetch(spark: SparkSession, options: Options) -> None:
+    """The daily job: fetch tickers, land the answers and load them. Exits with 1 if a ticker failed for good."""
+    client, warehouse = http_client(options.url, _secret(API_KEY_VARIABLE)), _warehouse(spark, options)
     policy = FetchPolicy(options.retries, options.retry_delay, options.connections, options.requests_per_minute)
-    warehouse = Warehouse(spark, options.warehouse)
-    requests = symbols.withColumn("output_size", F.lit(options.output_size))
-    responses = fetch_and_land(requests, client, warehouse.responses_folder, int(time.time()), policy)
+    requests = _symbols(spark, options).withColumn("output_size", F.lit(options.output_size))
+    responses = fetch_and_land(requests, client, warehouse.responses_folder, options.run_id, policy)
     load_responses(warehouse, responses)
-    return retry_outcomes(responses)
+    outcomes = retry_outcomes(responses)
+    _present(outcomes, options)
+    if n_failed := outcomes.where(F.col("outcome") == "failed").count():
+        raise SystemExit(f"No usable answer for {n_failed} of the tickers; the others are loaded.")
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
-    warehouse = Warehouse(spark, options.warehouse)
+def _load(spark: SparkSession, options: Options) -> DataFrame | None:
+    """Load a Parquet table, a folder of JSON files, or the recorded runs of a data folder."""
+    warehouse = _warehouse(spark, options)
+    if options.kind == "responses":
+        return load_responses(warehouse, read_table(spark, "responses", options.path), OnError(options.on_error))
     if options.kind == "files":
         return load_files(warehouse, options.path)
-    table, load = LOADS[options.kind]
+    if options.kind == "runs":
+        tables = InputTables(spark, options.path)
+        return load_runs_strictly(warehouse, tables.flow_runs, tables.watchlists, tables.responses)
+    table, load = TABLE_LOADS[options.kind]
     return load(warehouse, read_table(spark, table, options.path))
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    STREAMS[options.job](Warehouse(spark, options.warehouse), options.folder, options.every).awaitTermination()
+def _stream(spark: SparkSession, options: Options) -> None:
+    """Follow a landing folder, from where the job last stopped."""
+    warehouse = _warehouse(spark, options)
+    if options.job in STREAMS:
+        query = STREAMS[options.job](warehouse, options.folder, options.every)
+    else:
+        set_up(warehouse)
+        board = BOARDS[options.job](warehouse)
+        board.seed(warehouse.prices.read())
+        query = board.follow(options.folder, options.every)
+    query.awaitTermination()
 
 
-def _indicators(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
+def _indicators(spark: SparkSession, options: Options) -> None:
+    """Rebuild the indicator table from the price table."""
+    warehouse = _warehouse(spark, options)
     build_indicators(warehouse, warehouse.bars())
 
 
-def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    export_sorted(Warehouse(spark, options.warehouse).bars(), options.folder)
+def _export(spark: SparkSession, options: Options) -> None:
+    """Write the price table to a new folder of sorted CSV files."""
+    export_sorted(_warehouse(spark, options).bars(), options.folder)
+
+
+def _push(spark: SparkSession, options: Options) -> DataFrame:
+    """Upsert the price table into an outside database."""
+    table = _database_table(options)
+    table.create(options.price_type)
+    return table.upsert(_warehouse(spark, options).bars())
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return named_queries()[options.name](spark, options.data)
+def _pull(spark: SparkSession, options: Options) -> None:
+    """Add the days that the price table lacks from an outside database."""
+    migrate(_warehouse(spark, options), _database_table(options).read(_symbols(spark, options)))
 
 
-def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _query(spark: SparkSession, options: Options) -> DataFrame:
+    """Run a named query."""
+    query = named_queries()[options.name]
+    return query(spark, options.data) if options.symbol is None else query(spark, options.data, symbol=options.symbol)
+
+
+def _sql(spark: SparkSession, options: Options) -> DataFrame:
+    """Run a SQL statement over the tables of a folder."""
     return sql_session(spark, options.data).sql(options.statement)
 
 
-def _seeded(board: QuoteBoard | WeeklyLeaderboard) -> QuoteBoard | WeeklyLeaderboard:
-    set_up(board.warehouse)
-    board.seed(board.warehouse.prices.read())
-    return board
+def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.symbol_buckets)
+
+
+def _symbols(spark: SparkSession, options: Options) -> DataFrame:
+    if options.watchlists:
+        return read_table(spark, "watchlists", options.watchlists).select("symbol")
+    return spark.range(1).select(F.explode(F.lit(options.symbols)).alias("symbol"))
+
+
+def _database_table(options: Options) -> DatabaseTable:
+    module = importlib.import_module(options.module)
+    placeholder = "?" if module.paramstyle == "qmark" else "%s"
+    connect = partial(module.connect, _secret(DATABASE_VARIABLE))
+    return DatabaseTable(connect, options.table, placeholder, options.connections)
+
+
+def _secret(variable: str) -> str:
+    if not os.environ.get(variable, "").strip():
+        raise SystemExit(f"This command needs the environment variable {variable}.")
+    return os.environ[variable]
+
+
+def _present(result: DataFrame, options: Options) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
+    warehouse, data, tickers, database, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    warehouse.add_argument("--warehouse", required=True, metavar="FOLDER", help="where the tables are stored")
+    warehouse.add_argument("--symbol-buckets", type=int, default=1, metavar="N", help="partitions per year, as set up")
+    data.add_argument("--data", required=True, metavar="FOLDER", help="a warehouse or a folder of input tables")
+    one_of = tickers.add_mutually_exclusive_group(required=True)
+    one_of.add_argument("--symbols", nargs="+", metavar="SYMBOL")
+    one_of.add_argument("--watchlists", metavar="PATH", help="a Parquet table of ticker lists")
+    database.add_argument("--module", required=True, help=f"a DB-API module; it connects to ${DATABASE_VARIABLE}")
+    database.add_argument("--table", default=DatabaseTable.name)
+    database.add_argument("--connections", type=int, default=DatabaseTable.connections)
+    result.add_argument("--output", metavar="FOLDER", help="write the whole result to this new Parquet folder")
+    result.add_argument("--rows", type=int, default=20, help="without --output, how many rows to show")
+
     parser = argparse.ArgumentParser(prog="barkeep", description="Load daily price bars and analyse them, on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Command | None, summary: str, folder: str | None = None, prints: bool = False):
-        sub = commands.add_parser(name, help=summary, description=summary)
-        sub.set_defaults(command=run)
-        if folder:
-            sub.add_argument(f"--{folder}", required=True, metavar="FOLDER", help="the folder that holds the tables")
-        if prints:
-            sub.add_argument("--output", metavar="FOLDER", help="write the whole result to this new Parquet folder")
-            sub.add_argument("--rows", type=int, default=20, help="without --output, how many rows to show")
-        return sub
-
-    command("setup", _setup, "Create the price table if it is absent.", "warehouse")
-
-    fetch = command("fetch", _fetch, "The daily job: fetch tickers, land the answers and load them.", "warehouse", True)
-    fetch.add_argument("--url", required=True, help=f"the service's query endpoint; the key is read from {API_KEY_VARIABLE}")
-    tickers = fetch.add_mutually_exclusive_group(required=True)
-    tickers.add_argument("--symbols", nargs="+", metavar="SYMBOL")
-    tickers.add_argument("--watchlists", metavar="PATH", help="a Parquet table of ticker lists")
+    def command(name: str, run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        subparser.set_defaults(command=run)
+        return subparser
+
+    command("setup", _setup, warehouse)
+
+    fetch = command("fetch", _fetch, warehouse, tickers, result)
+    fetch.add_argument("--url", required=True, help=f"the service's query endpoint; the key is ${API_KEY_VARIABLE}")
     fetch.add_argument("--output-size", choices=("compact", "full"), default="compact")
+    fetch.add_argument("--run-id", type=int, default=int(time.time()), help="unique per run; by default the time")
     fetch.add_argument("--retries", type=int, default=FetchPolicy.retries)
     fetch.add_argument("--retry-delay", type=float, default=FetchPolicy.retry_delay_seconds, metavar="SECONDS")
     fetch.add_argument("--connections", type=int, default=FetchPolicy.connections)
     fetch.add_argument("--requests-per-minute", type=float)
 
-    load = command("load", _load, "Load a Parquet table, or a folder of JSON files, into the price table.", "warehouse", True)
-    load.add_argument("kind", choices=(*LOADS, "files"))
+    load = command("load", _load, warehouse, result)
+    load.add_argument("kind", choices=("responses", "files", "runs", *TABLE_LOADS))
     load.add_argument("path")
+    policies = [policy.value for policy in OnError]
+    load.add_argument("--on-error", choices=policies, default=policies[0], help="for the kind 'responses'")
 
-    stream = command("stream", _stream, "Follow a landing folder, from where the job last stopped.", "warehouse")
-    stream.add_argument("job", choices=STREAMS)
+    stream = command("stream", _stream, warehouse)
+    stream.add_argument("job", choices=(*STREAMS, *BOARDS))
     stream.add_argument("folder")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; else stop when caught up")
 
-    command("indicators", _indicators, "Rebuild the indicator table from the price table.", "warehouse")
-    command("export", _export, "Write the price table to a new folder of sorted CSV files.", "warehouse").add_argument("folder")
+    command("indicators", _indicators, warehouse)
+    command("export", _export, warehouse).add_argument("folder")
+    command("push", _push, warehouse, database, result).add_argument("--price-type", default="NUMERIC")
+    command("pull", _pull, warehouse, database, tickers)
 
-    command("queries", None, "List the named queries.")
-    command("query", _query, "Run a named query.", "data", True).add_argument("name", choices=named_queries(), metavar="name")
-    command("sql", _sql, "Run a SQL statement over the tables of a folder.", "data", True).add_argument("statement")
+    commands.add_parser("queries", help="List the named queries.").set_defaults(command=None)
+    query = command("query", _query, data, result)
+    query.add_argument("name", choices=named_queries(), metavar="name")
+    query.add_argument("--symbol", help="for the queries about one symbol")
+    command("sql", _sql, data, result).add_argument("statement")
     return parser

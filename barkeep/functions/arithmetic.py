@@ -45,11 +45,6 @@ def exact_ratio(dividend: Column, divisor: Column) -> Column:
     return F.when(rest.isNotNull(), key)
 
 
-def ratio_as_percent_change(ratio: Column) -> Column:
-    """The percent change that an `exact_ratio` of two prices stands for; never smaller for a greater ratio."""
-    return ((ratio["whole"] - 1) + ratio["upper_digits"] / 1e18) * 100
-
-
 def direction(now: Column, before: Column) -> Column:
     """'up' or 'down'; null if the two are equal or either is null."""
     return F.when(now > before, "up").when(now < before, "down")
@@ -64,5 +59,6 @@ def _shifted(rest: Column, places: int) -> Column:
 
 
 def _next_digits(rest: Column, divisor: Column, places: int) -> Column:
-    """One step of long division: the next `places` digits of rest / divisor."""
-    return _div(_shifted(rest, places), divisor)
+    """One step of long division: the next `places` digits of rest / divisor. Decimals are slow, and seldom needed."""
+    fits_bigint = F.abs(rest) < 10 ** (18 - places)
+    return F.when(fits_bigint, _div(rest * 10**places, divisor)).otherwise(_div(_shifted(rest, places), divisor))

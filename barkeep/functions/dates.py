@@ -37,8 +37,3 @@ def is_weekday(date: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from `start` to `end`."""
     return (end - start).cast("bigint")
-
-
-def minute_number(moment: Column) -> Column:
-    """Minutes since 1970, for cutting a timeline into slices."""
-    return F.floor(seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), moment) / 60)

@@ -1,4 +1,7 @@
-"""Text to typed values. Spark's casts accept more than a price feed should, so the form is checked first."""
+"""Text to typed values, with null for whatever a price feed should not have sent.
+
+Each rule is stated as SQL, so that it can stand in a lambda over a document's bars as well as on a column.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,28 +9,42 @@ from pyspark.sql import functions as F
 from barkeep.schemas import PRICE_TYPE
 
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_PLAIN_NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++) *+\z"
-_NUMBER_WITH_EXPONENT = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)[eE][+-]?+[0-9]++ *+\z"
+_NUMBER_WITH_EXPONENT = r"^\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)[eE][+-]?+[0-9]++\s*+\z"
 
 
-def parse_date(text: Column) -> Column:
-    """The date if `text` is a real day written as yyyy-MM-dd, else null."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+def date_sql(text: str) -> str:
+    """SQL for the date if the expression `text` is a real day written as yyyy-MM-dd, else null."""
+    return f"CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN try_cast({text} AS date) END"
 
 
-def parse_price(text: Column) -> Column:
-    """The number rounded half up to four places, or null if `text` is no number or too large.
+def price_sql(text: str) -> str:
+    """SQL for the number rounded half up to four places; null if the expression `text` is no number or too large.
 
-    Outer spaces and exponents are fine; commas, NaN and empty text are not.
+    Outer spaces and exponents are fine; commas, NaN and empty text are not. An extreme exponent would make the
+    decimal cast expand millions of digits, so such a number is sized up as a double first.
     """
-    # An extreme exponent would make the decimal cast expand millions of digits, so its size is settled first.
-    size = F.abs(text.try_cast("double"))
-    with_exponent = F.when(size < 1e-5, F.lit(0).cast(PRICE_TYPE)).when(size < 1e15, text.try_cast(PRICE_TYPE))
-    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(PRICE_TYPE)).when(
-        text.rlike(_NUMBER_WITH_EXPONENT), with_exponent
-    )
+    exact, size = f"try_cast({text} AS {PRICE_TYPE})", f"abs(try_cast({text} AS double))"
+    return f"""CASE
+        WHEN NOT (contains({text}, 'e') OR contains({text}, 'E')) THEN {exact}
+        WHEN {text} NOT RLIKE r'{_NUMBER_WITH_EXPONENT}' THEN NULL
+        WHEN {size} < 1e-5 THEN 0
+        WHEN {size} < 1e15 THEN {exact}
+    END"""
+
+
+def parse_date(column: str) -> Column:
+    return F.expr(date_sql(f"`{column}`"))
+
+
+def parse_price(column: str) -> Column:
+    return F.expr(price_sql(f"`{column}`"))
+
+
+def is_bad_price(column: str) -> Column:
+    """Whether the column holds text that is no price. Null is not bad: it stays null."""
+    return F.col(column).isNotNull() & parse_price(column).isNull()
 
 
-def finite_or_null(number: Column) -> Column:
+def finite_or_null(column: str) -> Column:
     """Null in place of NaN and the infinities. Spark orders NaN above infinity, so one comparison covers both."""
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(F.abs(column) < float("inf"), F.col(column))

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from barkeep.concurrency import concurrently
 from barkeep.ingest.prices import set_up, with_lineage
-from barkeep.ingest.responses import flatten, parse_once, with_failure
 from barkeep.operators.dedupe import latest_per_key
-from barkeep.sources.documents import is_flawless
-from barkeep.sources.landed_files import land_files, listed_symbols, read_files
+from barkeep.scratch import materialize
+from barkeep.sources.documents import flatten, is_flawless, read_documents, with_failure
+from barkeep.sources.landed_files import land_files, read_files
 from barkeep.storage.warehouse import Warehouse
 
 
-def land_latest_bodies(responses: DataFrame, folder: str) -> None:
+def land_latest_bodies(responses: DataFrame, folder: str) -> int:
     """Land each symbol's most recently fetched body as its file, whatever the answer's status."""
     with_body = responses.where(F.col("body").isNotNull()).select("symbol", "body", "fetched_at", "response_id")
-    land_files(latest_per_key(with_body, ["symbol"], ["fetched_at", "response_id"]), folder)
+    return land_files(latest_per_key(with_body, ["symbol"], ["fetched_at", "response_id"]), folder)
 
 
 def load_files(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -23,17 +23,14 @@ def load_files(warehouse: Warehouse, folder: str) -> DataFrame:
 
     The symbol comes from the file's name, and the time at which it was last written counts as its fetch time.
     """
-    spark = warehouse.spark
     set_up(warehouse)
-    files = read_files(spark, folder).withColumnRenamed("modified_at", "fetched_at")
-    documents = parse_once(files.withColumns({"http_status": F.lit(200), "file_id": F.lit(0)}))
-    empty = listed_symbols(spark, folder).join(documents, "symbol", "left_anti")
-    rejected = with_failure(documents.where(~is_flawless())).select("symbol", "problem", "reason")
-    rejected = rejected.unionByName(empty.withColumns({"problem": F.lit("empty_file"), "reason": F.lit("")}))
+    files = read_files(warehouse.spark, folder).withColumnRenamed("modified_at", "fetched_at")
+    documents = materialize(read_documents(files.withColumns({"http_status": F.lit(200), "file_id": F.lit(0)})))
     bars = with_lineage(flatten(documents.where(is_flawless())), "file", "file_id")
+    rejected = with_failure(documents.where(~is_flawless())).select("symbol", "problem", "reason")
     _, report = concurrently(
-        spark,
-        lambda: warehouse.prices.upsert(bars, unique=True),
+        warehouse.spark,
+        lambda: warehouse.prices.upsert(bars),
         lambda: warehouse.record_report("rejected_files", rejected),
     )
     return report

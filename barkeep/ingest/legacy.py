@@ -1,23 +1,21 @@
-"""Moving the untyped price table into the typed one, and comparing the two."""
+"""Moving the untyped price table into the typed one."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.concurrency import concurrently
-from barkeep.functions.parsing import parse_date, parse_price
+from barkeep.functions.parsing import is_bad_price, parse_date, parse_price
 from barkeep.ingest.prices import with_lineage
-from barkeep.schemas import KEY, VALUES
+from barkeep.schemas import VALUES
 from barkeep.storage.warehouse import Warehouse
 
 
 def migrate(warehouse: Warehouse, legacy: DataFrame) -> None:
     """Add the readable rows whose day the price table lacks. The others go to `rejected_legacy_rows`."""
-    field = F.coalesce(
-        F.when(parse_date(F.col("date")).isNull(), "date"), *[F.when(_is_bad_number(name), name) for name in VALUES]
-    )
-    checked = legacy.withColumn("field", field)
+    faults = [F.when(parse_date("date").isNull(), "date"), *[F.when(is_bad_price(name), name) for name in VALUES]]
+    checked = legacy.withColumn("field", F.coalesce(*faults))
     readable = checked.where(F.col("field").isNull()).select(
-        "symbol", parse_date(F.col("date")).alias("date"), *[parse_price(F.col(name)).alias(name) for name in VALUES]
+        "symbol", parse_date("date").alias("date"), *[parse_price(name).alias(name) for name in VALUES]
     )
     unreadable = checked.where(F.col("field").isNotNull()).withColumn(
         "problem", F.when(F.col("field") == "date", "bad_date").otherwise("bad_number")
@@ -28,35 +26,3 @@ def migrate(warehouse: Warehouse, legacy: DataFrame) -> None:
         lambda: warehouse.prices.insert_absent(with_lineage(readable, "legacy"), unique=True),
         lambda: warehouse.rejected_legacy_rows.insert_absent(unreadable, unique=True),
     )
-
-
-def reconcile(legacy: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per symbol, how many closes the two tables agree on, disagree on or have alone, and how many can't be read.
-
-    The tables are stacked and grouped rather than joined, so that unreadable rows are counted before the shuffle.
-    """
-    comparable_date = F.when(~_is_bad_number("price"), parse_date(F.col("date")))
-    old = legacy.select("symbol", comparable_date.alias("date"), parse_price(F.col("price")).alias("price"))
-    both = old.withColumn("is_legacy", F.lit(True)).unionByName(
-        prices.select(*KEY, "price", F.lit(False).alias("is_legacy"))
-    )
-    is_legacy = F.col("is_legacy")
-    days = both.groupBy(*KEY).agg(
-        F.count_if(is_legacy).alias("n_legacy"),
-        F.bool_or(~is_legacy).alias("in_current"),
-        F.max(F.when(is_legacy, F.col("price"))).eqNullSafe(F.max(F.when(~is_legacy, F.col("price")))).alias("agree"),
-    )
-    readable, in_current, agree = F.col("date").isNotNull(), F.col("in_current"), F.col("agree")
-    in_legacy = readable & (F.col("n_legacy") > 0)
-    return days.groupBy("symbol").agg(
-        F.sum(F.when(readable, 0).otherwise(F.col("n_legacy"))).alias("n_unreadable"),
-        F.count_if(in_legacy & in_current & agree).alias("n_equal"),
-        F.count_if(in_legacy & in_current & ~agree).alias("n_different"),
-        F.count_if(in_legacy & ~in_current).alias("n_only_legacy"),
-        F.count_if(~in_legacy & in_current).alias("n_only_current"),
-    )
-
-
-def _is_bad_number(column: str) -> Column:
-    """Text that is no price. Null is not bad: it stays null."""
-    return F.col(column).isNotNull() & parse_price(F.col(column)).isNull()

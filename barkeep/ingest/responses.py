@@ -1,78 +1,62 @@
 """The main load: from the quote service's answers to the price table."""
 
+from enum import Enum
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.concurrency import concurrently
 from barkeep.ingest.prices import report_rows_written, set_up, with_lineage
-from barkeep.operators.skew import use_all_cores
-from barkeep.schemas import VALUES
 from barkeep.scratch import materialize
-from barkeep.sources.documents import NOTE_KEYS, is_flawless, is_usable, read_documents
+from barkeep.sources.documents import bad_bars, flatten, is_flawless, is_usable, read_documents, with_failure
 from barkeep.storage.warehouse import Warehouse
 
 
-def load_responses(warehouse: Warehouse, responses: DataFrame, keep_valid_bars: bool = False) -> DataFrame:
-    """Validate, flatten and upsert `responses`, and return the rows written per symbol and in total.
+class OnError(Enum):
+    """What a load does about a response that brings no series or holds a bad bar.
 
-    For each symbol and day the latest fetch wins, in this load and against earlier ones. A failed response goes to
-    `rejected_responses` and affects no other. One bad bar fails its whole document, unless `keep_valid_bars`:
-    then only that bar is set aside, in `rejected_bars`.
+    REJECT_DOCUMENT sets the whole response aside in `rejected_responses` and loads the others. REJECT_BAR does the
+    same for one without a series, but loads the valid bars of the rest and sets the bad ones aside in
+    `rejected_bars`. FAIL raises `BadResponse` before anything is written.
+    """
+
+    REJECT_DOCUMENT = "reject-document"
+    REJECT_BAR = "reject-bar"
+    FAIL = "fail"
+
+
+class BadResponse(Exception):
+    """A response can't be loaded, and the load was told not to go on without it."""
+
+
+def load_responses(
+    warehouse: Warehouse, responses: DataFrame, on_error: OnError = OnError.REJECT_DOCUMENT
+) -> DataFrame:
+    """Validate, flatten and upsert `responses`; record and return the rows written per symbol and in total.
+
+    For each symbol and day the latest fetch wins, in this load and against earlier ones. So responses may come in
+    any order, and loading them again changes neither the table nor the rejects.
     """
     set_up(warehouse)
-    loaded = load_documents(warehouse, parse_once(responses), keep_valid_bars)
+    loaded = store_responses(warehouse, responses, on_error)
     return report_rows_written(warehouse, loaded, F.size("bars"))
 
 
-def load_documents(warehouse: Warehouse, documents: DataFrame, keep_valid_bars: bool = False) -> DataFrame:
-    """Store the bars and the rejects of parsed documents, and return the documents that loaded."""
-    loads = is_usable() if keep_valid_bars else is_flawless()
-    loading = documents.where(loads)
+def store_responses(
+    warehouse: Warehouse, responses: DataFrame, on_error: OnError = OnError.REJECT_DOCUMENT
+) -> DataFrame:
+    """Parse `responses` once, store their bars and their rejects, and return the documents that loaded."""
+    documents = materialize(read_documents(responses))
+    loads = is_usable() if on_error is OnError.REJECT_BAR else is_flawless()
+    loading, failed = documents.where(loads), with_failure(documents.where(~loads))
+    if on_error is OnError.FAIL and (example := failed.select("symbol", "problem", "reason").first()):
+        raise BadResponse(f"{example.symbol}: {example.problem}: {example.reason}")
+
     actions = [
         lambda: warehouse.prices.upsert(with_lineage(flatten(loading), "response", "response_id")),
-        lambda: warehouse.rejected_responses.insert_absent(with_failure(documents.where(~loads))),
+        lambda: warehouse.rejected_responses.insert_absent(failed),
     ]
-    if keep_valid_bars:
+    if on_error is OnError.REJECT_BAR:
         actions.append(lambda: warehouse.rejected_bars.insert_absent(bad_bars(documents)))
     concurrently(warehouse.spark, *actions)
     return loading
-
-
-def parse(responses: DataFrame) -> DataFrame:
-    """The typed documents. Parsing happens where the bodies are read; only its far smaller result is shuffled."""
-    return read_documents(use_all_cores(responses)).drop(*NOTE_KEYS)
-
-
-def parse_once(responses: DataFrame) -> DataFrame:
-    """`parse` for a job with several outputs."""
-    return materialize(parse(responses))
-
-
-def flatten(documents: DataFrame) -> DataFrame:
-    """One row for each valid bar, beside its document's other columns. The symbol is the one that was asked for."""
-    return documents.select("*", F.inline("bars")).drop("bars", "bad_bars")
-
-
-def bad_bars(documents: DataFrame) -> DataFrame:
-    """One row for each invalid bar, with its text, the first `field` at fault and the `problem`."""
-    rows = documents.drop("problem").select("*", F.inline("bad_bars"))
-    return rows.select("*", "fault.*").drop("bars", "bad_bars", "fault")
-
-
-def with_failure(documents: DataFrame) -> DataFrame:
-    """Fill `problem` and `reason` also for usable documents that hold a bad bar."""
-    first = F.get("bad_bars", 0)
-    fault = F.format_string("%s in %s of %s", first["fault"]["problem"], first["fault"]["field"], first["date_text"])
-    has_bad_bar = first.isNotNull()
-    return documents.withColumns(
-        {
-            "problem": F.when(has_bad_bar, "bad_bar").otherwise(F.col("problem")),
-            "reason": F.when(has_bad_bar, fault).otherwise(F.col("reason")),
-        }
-    )
-
-
-def flattened_responses(responses: DataFrame) -> DataFrame:
-    """Every valid bar of every usable response, before any upsert. Copies of a response count once."""
-    usable = parse(responses).where(is_usable()).select("response_id", "symbol", "bars")
-    return flatten(usable.dropDuplicates(["response_id"])).select("response_id", "symbol", "date", *VALUES)

@@ -1,6 +1,7 @@
 """The strict load: a run goes through its ticker list in order and stops at the first failure.
 
-Nothing loops over tickers. Where each run stops is an aggregate, and what lies before the stop is a join.
+Nothing loops over tickers, and a run is never paired with its whole list. Only its answers are placed on the list:
+the entries it loaded are those whose place equals their count, because no entry before them is missing.
 """
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 
 from barkeep.concurrency import concurrently
 from barkeep.ingest.prices import set_up, with_lineage
-from barkeep.ingest.responses import flatten, parse_once, with_failure
 from barkeep.operators.dedupe import earliest_per_key
-from barkeep.operators.skew import skew_join
+from barkeep.operators.running import running_count
+from barkeep.operators.skew import many_to_many_join, skew_join
 from barkeep.scratch import materialize
-from barkeep.sources.documents import is_usable
+from barkeep.sources.documents import flatten, is_usable, read_documents, with_failure
 from barkeep.storage.warehouse import Warehouse
 
+# The first try and three retries.
 MAX_ATTEMPTS = 4
 
 
@@ -25,61 +27,64 @@ def load_runs_strictly(
     responses: DataFrame,
     max_attempts: int = MAX_ATTEMPTS,
 ) -> DataFrame:
-    """Upsert what each run fetched before its first failed entry; record and return how each run ended.
+    """Upsert what each run fetched before its first failed entry; record and return how each run ended and why.
 
     An entry takes the earliest usable answer among its attempts. It fails if there is none or a bar is invalid.
     """
     set_up(warehouse)
-    documents, listed = concurrently(
+    runs = runs.select("run_id", "list_id")
+    documents, entries = concurrently(
         warehouse.spark,
-        lambda: parse_once(responses.where(F.col("attempt") <= max_attempts)),
-        lambda: materialize(_list_entries(runs, watchlists)),
-    )
-    entries = materialize(skew_join(listed, _answers(documents), ["run_id", "symbol"], ["slot"], "left"))
-    stops = materialize(_first_failures(entries))
-    loaded = materialize(
-        skew_join(entries, stops.select("run_id", "failed_slot"), ["run_id"], ["slot"], "left").where(
-            F.col("failed_slot").isNull() | (F.col("slot") < F.col("failed_slot"))
-        )
+        lambda: materialize(read_documents(responses.where(F.col("attempt") <= max_attempts))),
+        lambda: materialize(running_count(watchlists, ["list_id"], ["slot"], "place")),
     )
+    answers = materialize(_answers(documents))
+    loaded = materialize(_loaded_entries(runs, entries, answers))
     loading = documents.dropDuplicates(["response_id"]).join(
         loaded.select("response_id").distinct(), "response_id", "left_semi"
     )
-    warehouse.prices.upsert(with_lineage(flatten(loading), "response", "response_id"))
-    return warehouse.record_report("run_outcomes", _outcomes(runs, loaded, stops))
-
-
-def _list_entries(runs: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """Each run with each entry of its list. A lane takes few runs, because each one multiplies by the list's length."""
-    entries = skew_join(runs.select("run_id", "list_id"), watchlists, ["list_id"], ["run_id"], rows_per_lane=1_000)
-    return entries.select("run_id", "slot", "symbol")
+    _, outcomes = concurrently(
+        warehouse.spark,
+        lambda: warehouse.prices.upsert(with_lineage(flatten(loading), "response", "response_id")),
+        lambda: _outcomes(runs, entries, answers, loaded),
+    )
+    return warehouse.record_report("run_outcomes", outcomes)
 
 
 def _answers(documents: DataFrame) -> DataFrame:
     """For each run and symbol the earliest usable answer, or else the earliest failed one for its reason."""
+    turn = ["unusable", "fetched_at", "response_id"]
     summaries = with_failure(documents.withColumn("unusable", ~is_usable())).select(
-        "run_id", "symbol", "unusable", "fetched_at", "response_id", "problem", "reason", F.size("bars").alias("n_rows")
+        "run_id", "symbol", *turn, "problem", "reason", F.size("bars").alias("n_rows")
     )
-    return earliest_per_key(summaries, ["run_id", "symbol"], ["unusable", "fetched_at", "response_id"])
+    return earliest_per_key(summaries, ["run_id", "symbol"], turn)
 
 
-def _first_failures(entries: DataFrame) -> DataFrame:
-    failures = entries.where(F.col("response_id").isNull() | F.col("problem").isNotNull())
-    return earliest_per_key(failures, ["run_id"], ["slot"]).select(
-        "run_id",
-        F.col("slot").alias("failed_slot"),
-        F.col("symbol").alias("failed_symbol"),
-        F.coalesce("problem", F.lit("no_response")).alias("problem"),
-        "reason",
-    )
+def _loaded_entries(runs: DataFrame, entries: DataFrame, answers: DataFrame) -> DataFrame:
+    """One row for each entry that a run loaded, with the `response_id` it used and that one's `n_rows`."""
+    good = answers.where(F.col("problem").isNull()).select("run_id", "symbol", "response_id", "n_rows")
+    listed = skew_join(good, runs, ["run_id"], spread_by=["symbol"])
+    succeeded = materialize(many_to_many_join(listed, entries, ["list_id", "symbol"], ["run_id"], ["place"]))
+    return running_count(succeeded, ["run_id"], ["place"], "count").where(F.col("count") == F.col("place"))
 
 
-def _outcomes(runs: DataFrame, loaded: DataFrame, stops: DataFrame) -> DataFrame:
+def _outcomes(runs: DataFrame, entries: DataFrame, answers: DataFrame, loaded: DataFrame) -> DataFrame:
+    """A run failed if its list has an entry after the last one that it loaded."""
     totals = loaded.groupBy("run_id").agg(F.count("*").alias("tickers_loaded"), F.sum("n_rows").alias("rows_written"))
+    progress = materialize(runs.join(totals, "run_id", "left").fillna(0))
+    next_place = progress.withColumn("place", F.col("tickers_loaded") + 1)
+    failed = F.col("symbol").isNotNull()
     return (
-        runs.select("run_id")
-        .join(totals, "run_id", "left")
-        .join(stops, "run_id", "left")
-        .fillna(0, ["tickers_loaded", "rows_written"])
-        .withColumn("status", F.when(F.col("failed_slot").isNull(), "completed").otherwise("failed"))
+        skew_join(next_place, entries, ["list_id", "place"], spread_by=["run_id"], how="left")
+        .join(answers, ["run_id", "symbol"], "left")
+        .select(
+            "run_id",
+            F.when(failed, "failed").otherwise("completed").alias("status"),
+            "tickers_loaded",
+            "rows_written",
+            F.col("symbol").alias("failed_symbol"),
+            F.col("slot").alias("failed_slot"),
+            F.when(failed, F.coalesce("problem", F.lit("no_response"))).alias("problem"),
+            "reason",
+        )
     )

@@ -1,20 +1,15 @@
 """The simple load into the untyped table: no retries, no checks on values, and all of a run or nothing."""
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.concurrency import concurrently
 from barkeep.ingest.prices import report_rows_written
-from barkeep.operators.skew import skew_join, use_all_cores
+from barkeep.operators.skew import skew_join
 from barkeep.scratch import materialize
-from barkeep.sources.documents import BAR_KEYS, NOTE_KEYS, SERIES_KEY, is_usable, read_series
+from barkeep.sources.documents import BAR_KEYS, is_usable, read_as_text
 from barkeep.storage.warehouse import VERSION, Warehouse
 
-_BAR_KEY = "|".join(re.escape(key) for key in BAR_KEYS.values())
-_UNQUOTED_VALUE = rf'("(?:{_BAR_KEY})"\s*+:\s*+)(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)'
-
 
 def import_legacy_prices(warehouse: Warehouse, legacy_stocks: DataFrame) -> None:
     """Take over the rows of an existing untyped table, keyed by symbol and date. Rows already stored stay."""
@@ -23,14 +18,15 @@ def import_legacy_prices(warehouse: Warehouse, legacy_stocks: DataFrame) -> None
 
 
 def load_responses_as_text(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Replace rows of the untyped table with the first attempts' text; return the days written per symbol and in total.
+    """Replace rows of the untyped table with the first attempts' text; record and return the days written.
 
     A JSON object without the series key is an error note: its ticker is skipped and the run goes on. Any other
     body that is not a series of complete bars voids its whole run. Both are listed in `rejected_responses`.
     """
-    documents = materialize(_read_as_text(use_all_cores(responses.where(F.col("attempt") == 1))))
+    documents = materialize(_classified(responses.where(F.col("attempt") == 1)))
     voided_runs = documents.where(F.col("problem") == "voids_run").select("run_id").distinct()
-    loading = materialize(skew_join(documents.where(is_usable()), voided_runs, ["run_id"], ["response_id"], "left_anti"))
+    usable = documents.where(is_usable())
+    loading = skew_join(usable, voided_runs, ["run_id"], spread_by=["response_id"], how="left_anti")
     rows = loading.select("symbol", "fetched_at", F.col("response_id").alias("source_id"), F.inline("series")).select(
         "symbol",
         F.col("key").alias("date"),
@@ -45,31 +41,26 @@ def load_responses_as_text(warehouse: Warehouse, responses: DataFrame) -> DataFr
     return report_rows_written(warehouse, loading, F.size("series"))
 
 
-def _read_as_text(responses: DataFrame) -> DataFrame:
-    """Each response's `series` of text maps, and as `problem` 'skipped', 'voids_run' or null."""
-    prepared = responses.select(
-        "response_id",
-        "run_id",
-        "symbol",
-        "fetched_at",
-        F.lit(200).alias("http_status"),
-        # Quoting a number first keeps its digits as they were sent.
-        F.regexp_replace("body", _UNQUOTED_VALUE, '$1"$2"').alias("body"),
-        F.array_contains(F.json_object_keys("body"), SERIES_KEY).alias("has_series_key"),
+def _classified(responses: DataFrame) -> DataFrame:
+    """Each response's `series` whatever its status, and as `problem` 'skipped', 'voids_run' or null."""
+    documents = read_as_text(responses.withColumn("http_status", F.lit(200)))
+    needed = F.lit(list(BAR_KEYS.values()))
+    incomplete = F.exists("series", lambda entry: F.size(F.array_except(needed, _keys(entry["value"]))) > 0)
+    is_note = (F.col("problem") == "no_series") & ~F.col("has_series_key")
+    return documents.withColumn("incomplete", incomplete).withColumns(
+        {
+            "problem": F.when(is_note, "skipped").when(~is_usable() | F.col("incomplete"), "voids_run"),
+            "reason": F.when(F.col("incomplete"), "a bar lacks one of its four keys").otherwise(F.col("reason")),
+        }
     )
-    needed = F.array(*map(F.lit, BAR_KEYS.values()))
-    complete = F.forall("series", lambda entry: F.size(F.array_intersect(needed, F.map_keys(entry["value"]))) == 4)
-    problem = (
-        F.when(is_usable() & complete, None)
-        .when((F.col("problem") == "no_series") & ~F.col("has_series_key"), "skipped")
-        .otherwise("voids_run")
-    )
-    reason = F.when(is_usable() & problem.isNotNull(), "a bar lacks one of its four keys").otherwise(F.col("reason"))
-    documents = read_series(prepared, bar_type="map<string, string>")
-    return documents.withColumns({"problem": problem, "reason": reason}).drop("has_series_key", *NOTE_KEYS)
+
+
+def _keys(bar: Column) -> Column:
+    """The bar's keys; none if it is no object."""
+    return F.coalesce(F.map_keys(bar), F.array())
 
 
 def _last_value(bar: Column, key: str) -> Column:
-    """The map's value for `key`. A plain lookup would find the first of a repeated key."""
+    """The bar's value for `key`. A plain lookup would find the first of a repeated key."""
     place_from_end = F.array_position(F.reverse(F.map_keys(bar)), key).cast("int")
     return F.element_at(F.map_values(bar), -place_from_end)

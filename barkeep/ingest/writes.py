@@ -9,42 +9,25 @@ from pyspark.sql import functions as F
 
 from barkeep.concurrency import concurrently
 from barkeep.ingest.prices import set_up, with_lineage
-from barkeep.operators.dedupe import earliest_per_key, latest_per_key
+from barkeep.operators.running import running_sum
 from barkeep.operators.skew import skew_join
-from barkeep.schemas import BAR, KEY
+from barkeep.schemas import KEY
 from barkeep.scratch import materialize
+from barkeep.sources.writes import WRITE_ORDER, dated, split_by_landing, undated
 from barkeep.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-WRITE_ORDER = ("fetched_at", "write_id")
-
-
-def dated(writes: DataFrame) -> DataFrame:
-    return writes.where(F.col("date").isNotNull())
-
-
-def winning_writes(writes: DataFrame) -> DataFrame:
-    """For each symbol and date the write that was fetched last."""
-    return latest_per_key(dated(writes), KEY, WRITE_ORDER)
-
 
 def load_writes(warehouse: Warehouse, writes: DataFrame, increment: int | None = None) -> None:
     """Upsert `writes`, the latest fetch winning whenever it lands. Those without a date go to `rejected_writes`."""
     concurrently(
         warehouse.spark,
         lambda: warehouse.prices.upsert(with_lineage(dated(writes), "write", "write_id", increment)),
-        lambda: warehouse.rejected_writes.insert_absent(writes.where(F.col("date").isNull())),
+        lambda: warehouse.rejected_writes.insert_absent(undated(writes)),
     )
 
 
-def split_by_landing(rows: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:
-    """The rows that landed before the first cut-off, between each two, and from the last one on."""
-    before = [F.col("landed_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz") for cutoff in sorted(cutoffs)]
-    bounds = [F.lit(False), *before, F.lit(True)]
-    return [rows.where(upper & ~lower) for lower, upper in zip(bounds, bounds[1:])]
-
-
 def load_in_increments(
     warehouse: Warehouse,
     writes: DataFrame,
@@ -77,25 +60,27 @@ def append_strictly(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
     """
     set_up(warehouse)
     prices = warehouse.prices
-    distinct = materialize(writes.drop("landed_at").distinct())
-    stored_keys = prices.read(prices.partitions_of(dated(distinct))).select(*KEY)
-    new = materialize(earliest_per_key(dated(distinct), KEY, WRITE_ORDER).join(stored_keys, list(KEY), "left_anti"))
-    stored = skew_join(dated(distinct).select("batch_id", "write_id", *KEY), stored_keys, KEY, ["write_id"], "left_semi")
-
-    tallies = (
-        distinct.select("batch_id", F.when(F.col("date").isNull(), "no_date").otherwise("dated").alias("tally"))
-        .unionByName(stored.select("batch_id", F.lit("stored").alias("tally")))
-        .unionByName(new.select("batch_id", F.lit("new").alias("tally")))
-    )
-    count = {tally: F.count_if(F.col("tally") == tally) for tally in ("no_date", "dated", "stored", "new")}
-    batches = tallies.groupBy("batch_id").agg(
-        count["no_date"].alias("n_no_date"),
-        count["stored"].alias("n_stored"),
-        (count["dated"] - count["stored"] - count["new"]).alias("n_repeated"),
-        count["new"].alias("n_new"),
-        (count["new"] == count["dated"] + count["no_date"]).alias("accepted"),
+    classified = materialize(_classified(writes, prices.read(prices.partitions_of(dated(writes)))))
+    kind = F.col("kind")
+    batches = materialize(
+        classified.groupBy("batch_id").agg(
+            *[F.count_if(kind == name).alias(f"n_{name}") for name in ("no_date", "stored", "repeated", "new")],
+            F.every(kind == "new").alias("accepted"),
+        )
     )
-    report = warehouse.record_report("appended_batches", batches)
-    accepted = skew_join(new, report.where("accepted").select("batch_id"), ["batch_id"], ["write_id"], "left_semi")
-    prices.append(with_lineage(accepted.select(*BAR, *WRITE_ORDER), "write", "write_id"))
-    return report
+    new = classified.where(kind == "new")
+    accepted = skew_join(new, batches.where("accepted"), ["batch_id"], spread_by=["write_id"], how="left_semi")
+    prices.append(with_lineage(accepted, "write", "write_id"))
+    return warehouse.record_report("appended_batches", batches)
+
+
+def _classified(writes: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each write once, with its `kind`: 'no_date', 'stored', 'repeated' or 'new'."""
+    distinct = materialize(writes.drop("landed_at").distinct())
+    stored_keys = prices.select(*KEY, F.lit(1).alias("stored"))
+    # A stored key has no fetch time, which puts it ahead of all its writes.
+    lines = dated(distinct).unionByName(stored_keys, allowMissingColumns=True)
+    turns = running_sum(lines, KEY, WRITE_ORDER, {"turn": F.lit(1), "stored_before": "stored"})
+    kind = F.when(F.col("stored_before") > 0, "stored").when(F.col("turn") > 1, "repeated").otherwise("new")
+    keyed = turns.where(F.col("stored").isNull()).select(*distinct.columns, kind.alias("kind"))
+    return keyed.unionByName(undated(distinct).withColumn("kind", F.lit("no_date")))

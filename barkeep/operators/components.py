@@ -1,9 +1,11 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barkeep.operators.skew import skew_join
+from barkeep.operators.skew import rows_per_task, skew_join
 from barkeep.scratch import materialize
 
 
@@ -11,36 +13,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(`node`, `component`) for every node of an undirected edge (`a`, `b`) between two different nodes.
 
     Each pass merges every node into the neighbour that comes first in a fresh hash order. That removes a constant
-    share of the nodes whatever the graph's shape, so a long chain takes a logarithmic number of passes. A component
-    is named after one of its nodes; which one is arbitrary.
+    share of the nodes whatever the graph's shape, so even a long chain takes a logarithmic number of passes. Once
+    the edges that are left are counted to fit one task, that task finishes. A component is named after one of its
+    nodes; which one is arbitrary.
     """
-    links = materialize(_both_ways(edges))
+    links = materialize(_simplified(edges))
     merges = []
-    while not links.isEmpty():
+    while links.count() > rows_per_task(edges.sparkSession):
         merges.append(materialize(_merge_targets(links, seed=len(merges))))
-        links = materialize(_both_ways(_renamed(_renamed(links, "a", "b", merges[-1]), "b", "a", merges[-1])))
-    if not merges:
-        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        half_renamed = materialize(_renamed(links, "a", "b", merges[-1]))
+        links = materialize(_simplified(_renamed(half_renamed, "b", "a", merges[-1])))
 
-    labels = merges.pop()
+    labels = links.groupBy(F.lit("rest")).applyInArrow(_label, links.toDF("node", "component").schema)
     for merge in reversed(merges):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        joined = skew_join(merge, later, ["component"], spread_by=["node"], how="left")
+        joined = skew_join(merge, labels.toDF("component", "final"), ["component"], spread_by=["node"], how="left")
         labels = joined.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return edges.where(F.col("a") != F.col("b")).select(F.inline(ends)).distinct()
+def least_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to `n_nodes` - 1, the least node that the edges from `a` to `b` connect each of them to."""
+    least = np.arange(n_nodes)
+    while (least[a] != least[b]).any():
+        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
+
+
+def _label(links: pa.Table) -> pa.Table:
+    ends = pa.concat_arrays([*links["a"].chunks, *links["b"].chunks]).dictionary_encode()
+    nodes = ends.dictionary
+    least = least_connected(len(nodes), *np.split(ends.indices.to_numpy(), 2))
+    return pa.table({"node": nodes, "component": nodes.take(least)})
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    """Each edge once, and none from a node to itself."""
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    def turn(node: str):
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("turn"), F.col(node).alias("node"))
+    def turn(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("turn"), F.col(end).alias("node"))
 
-    first = F.min(F.least(turn("a"), turn("b")))
-    return links.groupBy(F.col("a").alias("node")).agg(first["node"].alias("component"))
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(turn("a"), turn("b")).alias("first"))
+    return offers.groupBy("node").agg(F.min("first")["node"].alias("component"))
 
 
 def _renamed(links: DataFrame, end: str, other_end: str, merge: DataFrame) -> DataFrame:

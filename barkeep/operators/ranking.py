@@ -1,66 +1,66 @@
-"""Ranks without sending a whole group to one task.
+"""Ranks without sending a large group to one task.
 
-A week holds every symbol of the market, and on its first day all of them tie at a gain of 0. Both operators
-therefore rank a histogram of the scores, in which a tie of any size is a few rows, and join the ranks back.
-A rank is 1 plus the number of the group's rows with a greater score.
+A week holds every symbol of the market, and on its first day all of them tie at a gain of 0. So neither a group
+nor a tie within it can be taken to be small. A rank is 1 plus the number of the group's rows with a greater score.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barkeep.operators.running import running_sum
+from barkeep.operators.barrier import evaluated_once
+from barkeep.operators.dedupe import latest_per_key
+from barkeep.operators.slices import SLICE, earlier_slices, in_order, with_totals
 from barkeep.scratch import materialize
 
-TIE_LANES = 256
-BANDS_PER_LOG_UNIT = 512
 
+def rank_within(rows: DataFrame, group: Sequence[str], score: str, name: str) -> DataFrame:
+    """Add each row's rank in its group as `name`. Null scores come last and tie."""
 
-def rank_within(
-    rows: DataFrame,
-    group: Sequence[str],
-    score: str,
-    name: str,
-    magnitude: Callable[[Column], Column] = lambda score: score,
-    spread_by: str = "symbol",
-) -> DataFrame:
-    """Add each row's rank in its group as `name`. Null scores come last and tie.
+    def whole(groups: DataFrame) -> DataFrame:
+        return groups.withColumn(name, _rank(group, score))
 
-    Scores are cut into narrow logarithmic bands that are ranked apart, and tied rows are dealt over lanes by
-    `spread_by`. For a score that is no number, `magnitude` maps it to one without changing the order.
-    """
-    cell = [*group, "_lane"]
-    laned = materialize(rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), F.lit(TIE_LANES))))
-    histogram = laned.groupBy(*cell, score).agg(F.count("*").alias("_tied"))
-    best_first = _band(magnitude(F.col(score)))
-    ahead = running_sum(histogram, group, best_first, [F.desc_nulls_last(score)], {name: "_tied"}, inclusive=False)
-    # A join never matches null, but it does match a struct that holds one.
-    boxed = F.struct(score).alias("_score")
-    ranks = ahead.select(*cell, boxed, (F.col(name) + 1).alias(name))
-    return laned.select("*", boxed).join(ranks, [*cell, "_score"]).select(*rows.columns, name)
+    def sliced(slices: DataFrame) -> DataFrame:
+        tied_ahead = F.when(F.col(score).eqNullSafe(F.col("_open_score")), F.col("_open_rows"))
+        ahead = F.zeroifnull("_rows_ahead") - F.zeroifnull(tied_ahead)
+        placed = with_totals(slices, _what_precedes(slices, group, score), group)
+        return placed.withColumn(name, ahead + _rank([SLICE, *group], score))
+
+    return in_order(materialize(rows), group, [F.desc_nulls_last(score)], whole, sliced)
 
 
 def top_ranked(rows: DataFrame, period: Sequence[str], score: str, name: str, k: int) -> DataFrame:
     """The rows that rank k or better in their calendar period, with the rank as `name`. Ties stay; nulls go.
 
-    What is broadcast has at most k rows per period, so the calendar bounds it.
+    Each task sends on only its k best scores per period. The k best of those, which the calendar bounds, are
+    broadcast and pick out their rows, so that even a huge tie is never shuffled.
     """
-    scored = materialize(rows.where(F.col(score).isNotNull()))
-    best_first = Window.partitionBy(*period).orderBy(F.desc(score))
-    ahead = F.sum("_tied").over(best_first.rowsBetween(Window.unboundedPreceding, -1))
-    ranks = (
-        scored.groupBy(*period, score)
-        .agg(F.count("*").alias("_tied"))
-        .withColumn("_place", F.row_number().over(best_first))
-        .where(F.col("_place") <= k)
-        .select(*period, score, (F.coalesce(ahead, F.lit(0)) + 1).alias(name))
-        .where(F.col(name) <= k)
-    )
+    scored = evaluated_once(rows).where(F.col(score).isNotNull())
+    best_scores = latest_per_key(scored.select(*period, score), period, [score], k)
+    ranks = best_scores.withColumn(name, _rank(period, score)).distinct()
     return scored.join(F.broadcast(ranks), [*period, score]).select(*rows.columns, name)
 
 
-def _band(score: Column) -> Column:
-    """A band number that falls as the score rises, with nulls in a last band of their own."""
-    size = F.signum(score) * F.log1p(F.least(F.abs(score), F.lit(1e308)))
-    return F.coalesce(-F.floor(size * BANDS_PER_LOG_UNIT), F.lit(2**31))
+def _rank(partition: Sequence[str], score: str) -> Column:
+    return F.rank().over(Window.partitionBy(*partition).orderBy(F.desc_nulls_last(score))).cast("bigint")
+
+
+def _what_precedes(slices: DataFrame, group: Sequence[str], score: str) -> DataFrame:
+    """For each group and slice: the rows of earlier slices, the score they end on, and how many of them have it."""
+    cell = [SLICE, *group]
+    last_score = F.when(F.count(score) == F.count("*"), F.min(score))
+    endings = slices.groupBy(*cell).agg(last_score.alias("_last_score"))
+    totals = (
+        slices.join(F.broadcast(endings), cell)
+        .groupBy(*cell, "_last_score")
+        .agg(F.count("*").alias("_rows"), F.count_if(F.col(score).eqNullSafe(F.col("_last_score"))).alias("_tail"))
+    )
+    tie_so_far = F.sum("_tail").over(Window.partitionBy(*group, "_last_score").orderBy(SLICE))
+    by_slice = Window.partitionBy(*group).orderBy(SLICE)
+    return totals.withColumn("_tie", tie_so_far).select(
+        *cell,
+        F.sum("_rows").over(earlier_slices(group)).alias("_rows_ahead"),
+        F.lag("_last_score").over(by_slice).alias("_open_score"),
+        F.lag("_tie").over(by_slice).alias("_open_rows"),
+    )

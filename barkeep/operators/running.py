@@ -1,74 +1,60 @@
-"""Running aggregates over groups too large for one task.
-
-A plain window sends a whole group to one task. Here the caller cuts each group into slices that follow its order,
-such as the minutes of a timeline. Slices are processed apart, and only their totals meet to tell each slice what
-came before it. Group and slice values must not be null, and `rows` is read twice.
-"""
+"""Running aggregates over groups of any size. Rows that tie in `order` are taken in any order."""
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barkeep.operators.slices import SLICE, earlier_slices, in_order, with_totals
+
 
 def running_sum(
-    rows: DataFrame,
-    group: Sequence[str],
-    slice_of: Column,
-    order: Sequence[Column | str],
-    sums: Mapping[str, str],
-    inclusive: bool = True,
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], sums: Mapping[str, Column | str]
 ) -> DataFrame:
-    """Add, for each name -> column in `sums`, the column's sum over the group's rows up to this one.
+    """Add, for each name -> value in `sums`, the value's sum over the group's rows up to and including this one."""
 
-    Rows that tie in `order` count together: all of them if `inclusive`, else none.
-    """
-    carried = _with_earlier_slices(rows, group, slice_of, F.sum, sums)
-    in_slice = _slice_window(group, order)
+    def add(one: Column, other: Column) -> Column:
+        return F.coalesce(one + other, one, other)
 
-    def total(name: str, column: str) -> Column:
-        through_ties = F.coalesce(name, F.lit(0)) + F.sum(column).over(in_slice)
-        return through_ties if inclusive else through_ties - F.sum(column).over(in_slice.rangeBetween(0, 0))
+    return _running(rows, group, order, sums, F.sum, add, last_row=0)
 
-    return carried.withColumns({name: total(name, column) for name, column in sums.items()}).drop("_slice")
+
+def running_count(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's place in its group, from 1, as `name`."""
+    return running_sum(rows, group, order, {name: F.lit(1)})
 
 
 def running_max(
     rows: DataFrame,
     group: Sequence[str],
-    slice_of: Column,
-    order: Sequence[Column | str],
-    maxima: Mapping[str, str],
+    order: Sequence[str],
+    maxima: Mapping[str, Column | str],
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add, for each name -> column in `maxima`, the column's greatest value over the group's rows up to this one.
-
-    `order` must tell the rows of a group apart. This row itself counts only if `inclusive`.
-    """
-    carried = _with_earlier_slices(rows, group, slice_of, F.max, maxima)
-    frame = _slice_window(group, order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    greatest = {name: F.greatest(name, F.max(column).over(frame)) for name, column in maxima.items()}
-    return carried.withColumns(greatest).drop("_slice")
-
-
-def _slice_window(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*group, "_slice").orderBy(*order)
+    """Add, for each name -> value in `maxima`, its greatest value so far. This row counts only if `inclusive`."""
+    return _running(rows, group, order, maxima, F.max, F.greatest, last_row=0 if inclusive else -1)
 
 
-def _with_earlier_slices(
+def _running(
     rows: DataFrame,
     group: Sequence[str],
-    slice_of: Column,
-    aggregate: Callable[[str], Column],
-    columns: Mapping[str, str],
+    order: Sequence[str],
+    values: Mapping[str, Column | str],
+    aggregate: Callable[[Column | str], Column],
+    combine: Callable[[Column, Column], Column],
+    last_row: int,
 ) -> DataFrame:
-    """`rows` with their slice and, under each new name, the aggregate over all earlier slices of their group."""
-    cell = [*group, "_slice"]
-    sliced = rows.withColumn("_slice", slice_of)
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        sliced.groupBy(*cell)
-        .agg(*[aggregate(column).alias(name) for name, column in columns.items()])
-        .select(*cell, *[aggregate(name).over(earlier).alias(name) for name in columns])
-    )
-    return sliced.join(carry, cell)
+    def so_far(*partition: str) -> dict[str, Column]:
+        frame = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+        return {name: aggregate(value).over(frame) for name, value in values.items()}
+
+    def sliced(slices: DataFrame) -> DataFrame:
+        carried = (
+            slices.groupBy(SLICE, *group)
+            .agg(*[aggregate(value).alias(name) for name, value in values.items()])
+            .withColumns({name: aggregate(name).over(earlier_slices(group)) for name in values})
+        )
+        combined = {name: combine(F.col(name), in_slice) for name, in_slice in so_far(SLICE, *group).items()}
+        return with_totals(slices, carried, group).withColumns(combined)
+
+    return in_order(rows, group, order, lambda groups: groups.withColumns(so_far(*group)), sliced)

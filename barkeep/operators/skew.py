@@ -1,13 +1,54 @@
-"""Keeping tasks evenly loaded."""
+"""Keeping tasks evenly loaded when one key holds a large share of the rows.
 
+An operator first asks which keys are hot. If none is, it runs Spark's plain join or window. Otherwise the hot keys
+alone are spread over many tasks. The answer only ever decides where rows are processed, never which: both ways give
+the same whole result.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROWS_PER_LANE = 100_000
+# The session setting for how many rows of one key a single task may be given.
+ROWS_PER_TASK_SETTING = "spark.barkeep.rowsPerTask"
+ROWS_PER_TASK = 50_000
+
 MAX_HOT_KEYS = 10_000
-MAX_LANES = 2_048
+MAX_LANES = 16_384
+
+# A key is counted on a random part of the rows, so large that a key on the verge of being hot is seen this often.
+_SIGHTINGS = 100
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str], weight: int = 1) -> DataFrame | None:
+    """The keys with too many rows for one task, each with the `_lanes` it needs; None if there are none.
+
+    A row counts `weight` times if it will be multiplied or widened. The list has at most MAX_HOT_KEYS rows, which
+    makes it safe to broadcast; a key that misses it has less than that share of the rows. Keys that hold a null
+    are left out. This reads the key columns of `rows` at once, so materialize them if they are costly.
+    """
+    spark = rows.sparkSession
+    lane_rows = max(1, rows_per_task(spark) // weight)
+    share = min(1.0, _SIGHTINGS / lane_rows)
+    found = (
+        rows.select(*key)
+        .dropna()
+        .sample(share, seed=0)
+        .groupBy(*key)
+        .count()
+        .where(F.col("count") > lane_rows * share)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+        .select(*key, F.least(F.ceil(F.col("count") / (lane_rows * share)), F.lit(MAX_LANES)).alias("_lanes"))
+    )
+    table = found.toArrow()
+    return F.broadcast(spark.createDataFrame(table, found.schema)) if table.num_rows else None
 
 
 def skew_join(
@@ -16,38 +57,57 @@ def skew_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_lane: int = ROWS_PER_LANE,
+    weight: int = 1,
 ) -> DataFrame:
     """An equi-join in which the `facts` of a hot key are dealt over several lanes, by a hash of `spread_by`.
 
-    Only hot keys have their `lookup` rows repeated per lane. The list of hot keys is broadcast and has at most
-    MAX_HOT_KEYS rows; a key that misses it has less than that share of the facts and is joined the plain way.
-    `facts` is read twice, so materialize it if it is costly.
+    `lookup` must have few rows per key. Only those of hot keys are repeated, once per lane.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return repeated lookup rows.")
-    on = list(on)
-    hot_keys = F.broadcast(
-        facts.groupBy(*on)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_lane)
-        .dropna(subset=on)
-        .orderBy(F.desc("_rows"), *on)
-        .limit(MAX_HOT_KEYS)
-        .select(*on, F.least(F.ceil(F.col("_rows") / rows_per_lane), F.lit(MAX_LANES)).alias("_lanes"))
-    )
-    lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = facts.join(hot_keys, on, "left").withColumn("_lane", F.pmod(F.xxhash64(*spread_by), lanes))
-    repeated = lookup.join(hot_keys, on, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.drop("_lanes").join(repeated.drop("_lanes"), [*on, "_lane"], how).drop("_lane")
+    hot = hot_keys(facts, on, weight)
+    if hot is None:
+        return facts.join(lookup, list(on), how)
+    dealt, repeated = _dealt(facts, hot, on, spread_by, "_lane"), _repeated(lookup, hot, on, "_lane")
+    return dealt.join(repeated, [*on, "_lane"], how).drop("_lane")
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_spread: Sequence[str], right_spread: Sequence[str]
+) -> DataFrame:
+    """An inner equi-join in which a key may be hot on either side or both. Its matches are cut into a grid of lanes."""
+    weight = math.isqrt(rows_per_task(left.sparkSession))
+    hot_left, hot_right = hot_keys(left, on, weight), hot_keys(right, on, weight)
+    lanes = []
+    if hot_left is not None:
+        lanes.append("_left_lane")
+        left, right = _dealt(left, hot_left, on, left_spread, lanes[-1]), _repeated(right, hot_left, on, lanes[-1])
+    if hot_right is not None:
+        lanes.append("_right_lane")
+        left, right = _repeated(left, hot_right, on, lanes[-1]), _dealt(right, hot_right, on, right_spread, lanes[-1])
+    return left.join(right, [*on, *lanes]).drop(*lanes)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores, ahead of costly per-row work.
+    """Spread a scan of few splits over the whole cluster, ahead of costly per-row work.
 
-    Compressed JSON is small on disk and slow to parse. A large scan is returned as it is, without a shuffle.
+    Compressed JSON is small on disk and slow to parse, and the splits of a small file may be empty but for one.
+    A large scan is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() > 2 * cores:
         return rows
     return rows.repartition(cores)
+
+
+def _dealt(rows: DataFrame, hot: DataFrame, on: Sequence[str], spread_by: Sequence[str], lane: str) -> DataFrame:
+    """Each row in one lane of its key. The partition number spreads exact copies, and a repeated task keeps it."""
+    turn = F.xxhash64(F.spark_partition_id(), *spread_by)
+    marked = rows.join(hot, list(on), "left")
+    return marked.withColumn(lane, F.pmod(turn, F.coalesce("_lanes", F.lit(1)))).drop("_lanes")
+
+
+def _repeated(rows: DataFrame, hot: DataFrame, on: Sequence[str], lane: str) -> DataFrame:
+    """Each row in every lane of its key."""
+    every_lane = F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
+    return rows.join(hot, list(on), "left").withColumn(lane, F.explode(every_lane)).drop("_lanes")

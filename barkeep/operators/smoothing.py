@@ -2,7 +2,10 @@
 
 from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -14,23 +17,16 @@ def with_smoothed(rows: DataFrame, smoothed: Mapping[str, tuple[str, float]]) ->
     nulls leave it as it is. `rows` must be partitioned by symbol, as `repartition("symbol")` or a window over the
     symbol leaves them. Many symbols are smoothed per Arrow batch, and only the last average is carried to the next.
     """
-    recipes = dict(smoothed)
-    schema = StructType([*rows.schema.fields, *[StructField(name, DoubleType()) for name in recipes]])
+    schema = StructType([*rows.schema.fields, *[StructField(name, DoubleType()) for name in smoothed]])
 
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import numpy as np
-        import pandas as pd
-        import pyarrow.compute as pc
-
-        last_symbol, carried = None, dict.fromkeys(recipes, np.nan)
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        last_symbol, carried = None, dict.fromkeys(smoothed, np.nan)
+        for batch in filter(len, batches):
             symbols = batch["symbol"]
             # The carried average goes in front as one more value, of the first symbol only if that one continues.
             starts = pc.not_equal(symbols[1:], symbols[:-1]).to_numpy(zero_copy_only=False)
             series_no = np.cumsum(np.concatenate([[False, symbols[0].as_py() != last_symbol], starts]))
-            for name, (column, weight) in recipes.items():
+            for name, (column, weight) in smoothed.items():
                 values = pd.Series(np.concatenate([[carried[name]], batch[column].to_numpy(zero_copy_only=False)]))
                 averages = values.groupby(series_no).ewm(alpha=weight, adjust=False, ignore_na=True).mean().to_numpy()
                 carried[name] = averages[-1]

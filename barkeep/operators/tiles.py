@@ -1,10 +1,12 @@
 """Comparing the symbols of each watchlist with one another, in pieces of bounded size.
 
-Pairs are never joined or shuffled. Each symbol's series travels once per tile, and a tile compares its series as
-one matrix. A short list is a single tile; a long one is cut into shards, with one tile for each two of them.
+No join forms pairs. Each symbol's series, which the calendar bounds, travels once per tile, and a tile compares
+its series as one matrix. A short list is a single tile; a long one is cut into shards, with one tile for each two
+of them.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +18,32 @@ from barkeep.scratch import materialize
 
 SHARD_SIZE = 256
 
-# Takes the tile's symbols in code point order, their values as a symbols x days matrix with NaN where a day is
-# missing, and a symbols x symbols mask of the pairs that this tile answers for, each once with the lesser first.
-TileFunction = Callable[[np.ndarray, np.ndarray, np.ndarray], dict[str, np.ndarray]]
+_TILE = ["list_id", "low_shard", "high_shard"]
+
+# A row that carries a whole series is about as much work as this many ordinary ones.
+_SERIES_WEIGHT = 50
+
+
+class Tile(NamedTuple):
+    """`symbols` are in code point order, and `values` is a symbols x days matrix with NaN where a day is missing.
+
+    `pairs` is a symbols x symbols mask of the pairs that this tile answers for, each once with the lesser first.
+    """
+
+    symbols: pa.Array
+    values: np.ndarray
+    pairs: np.ndarray
 
 
 def compare_within_lists(
     watchlists: DataFrame,
     values: DataFrame,
     min_days: int,
-    compare: TileFunction,
+    compare: Callable[[Tile], pa.Table],
     schema: str,
     shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
-    """Run `compare` on every tile and return its columns. Two symbols meet once for each list they share.
+    """Run `compare` on every tile and return its rows. Two symbols meet once for each list they share.
 
     `values` has `symbol`, `date` and a double `value`. Symbols with fewer than `min_days` of them take no part.
     """
@@ -40,25 +54,8 @@ def compare_within_lists(
         .select("symbol", F.col("points.day").alias("days"), F.col("points.value").alias("values"))
     )
     seats = materialize(_seats(watchlists, shard_size))
-    filled = skew_join(seats, series, ["symbol"], ["list_id", "low_shard", "high_shard"], rows_per_lane=10_000)
-
-    def run_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("symbol")
-        days, points = tile["days"].combine_chunks(), tile["values"].combine_chunks()
-        all_days, column = np.unique(days.flatten().to_numpy(), return_inverse=True)
-        matrix = np.full((tile.num_rows, len(all_days)), np.nan)
-        matrix[days.value_parent_indices().to_numpy(), column] = points.flatten().to_numpy()
-        shard = tile["shard"].to_numpy()
-        pairs = np.triu((shard[:, None] != shard) | (tile["low_shard"][0] == tile["high_shard"][0]), 1)
-        columns = compare(tile["symbol"].to_numpy(), matrix, pairs)
-        return pa.table(
-            {
-                name: pa.array(column, pa.string() if column.dtype == object else None, from_pandas=True)
-                for name, column in columns.items()
-            }
-        )
-
-    return filled.groupBy("list_id", "low_shard", "high_shard").applyInArrow(run_tile, schema)
+    seated = skew_join(seats, series, ["symbol"], spread_by=_TILE, weight=_SERIES_WEIGHT)
+    return seated.groupBy(*_TILE).applyInArrow(lambda rows: compare(_as_tile(rows)), schema)
 
 
 def _seats(watchlists: DataFrame, shard_size: int) -> DataFrame:
@@ -71,7 +68,7 @@ def _seats(watchlists: DataFrame, shard_size: int) -> DataFrame:
         .select("list_id", F.ceil(F.col("count") / shard_size).alias("n_shards"))
     )
     return (
-        skew_join(members, shards, ["list_id"], spread_by=["symbol"], rows_per_lane=10_000)
+        skew_join(members, shards, ["list_id"], spread_by=["symbol"], weight=_SERIES_WEIGHT)
         .withColumn("shard", F.pmod(F.xxhash64("symbol"), F.col("n_shards")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
         .select(
@@ -82,3 +79,14 @@ def _seats(watchlists: DataFrame, shard_size: int) -> DataFrame:
             F.greatest("shard", "other").alias("high_shard"),
         )
     )
+
+
+def _as_tile(rows: pa.Table) -> Tile:
+    rows = rows.sort_by("symbol")
+    days, points = rows["days"].combine_chunks(), rows["values"].combine_chunks()
+    all_days, column = np.unique(days.flatten().to_numpy(), return_inverse=True)
+    values = np.full((rows.num_rows, len(all_days)), np.nan)
+    values[days.value_parent_indices().to_numpy(), column] = points.flatten().to_numpy()
+    shard = rows["shard"].to_numpy()
+    is_one_shard = rows["low_shard"][0] == rows["high_shard"][0]
+    return Tile(rows["symbol"].combine_chunks(), values, np.triu((shard[:, None] != shard) | is_one_shard, 1))

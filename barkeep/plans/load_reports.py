@@ -2,30 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barkeep.analytics import fetch_log, write_log
-from barkeep.ingest.legacy import reconcile
-from barkeep.ingest.responses import flattened_responses
+from barkeep.analytics import fetch_log, payloads, quality, write_log
 from barkeep.sources.tables import InputTables
 
 
 def payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched document as typed rows, one per valid day."""
-    return flattened_responses(InputTables(spark, data_dir).responses)
+    return payloads.valid_bars(InputTables(spark, data_dir).responses)
 
 
 def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that bring no daily series, with the service's own reason."""
-    return fetch_log.failed_responses(InputTables(spark, data_dir).responses)
+    return payloads.failed_responses(InputTables(spark, data_dir).responses)
 
 
 def bar_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days inside usable documents that can't be typed, with the first field at fault."""
-    return fetch_log.failed_bars(InputTables(spark, data_dir).responses)
+    return payloads.failed_bars(InputTables(spark, data_dir).responses)
+
+
+def symbol_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers whose answers name another symbol than the one that their bars are stored under."""
+    return payloads.symbol_mismatches(InputTables(spark, data_dir).responses)
 
 
 def ingest_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows written for each ticker of each run, with the run's totals."""
-    return fetch_log.run_totals(InputTables(spark, data_dir).responses)
+    return payloads.run_totals(InputTables(spark, data_dir).responses)
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +42,11 @@ def request_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_log.quota_usage(tables.responses, tables.flow_runs)
 
 
+def missed_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekdays on which a list's scheduled run did not start."""
+    return fetch_log.missed_runs(InputTables(spark, data_dir).flow_runs)
+
+
 def upsert_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, how many days a load adds, really changes or merely writes again."""
     tables = InputTables(spark, data_dir)
@@ -70,7 +78,7 @@ def prices_as_of_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the closes of the untyped table compare with the current ones, symbol by symbol."""
     tables = InputTables(spark, data_dir)
-    return reconcile(tables.legacy_stocks, tables.stocks)
+    return quality.reconcile(tables.legacy_stocks, tables.stocks)
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:

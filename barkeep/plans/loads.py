@@ -11,13 +11,14 @@ from barkeep.ingest.files import land_latest_bodies, load_files
 from barkeep.ingest.indicator_table import build_indicators, refresh_indicators
 from barkeep.ingest.legacy import migrate
 from barkeep.ingest.prices import coverage, import_prices, set_up, table_figures
-from barkeep.ingest.responses import load_responses
+from barkeep.ingest.responses import OnError, load_responses
 from barkeep.ingest.strict_runs import load_runs_strictly
 from barkeep.ingest.untyped import import_legacy_prices, load_responses_as_text
-from barkeep.ingest.writes import append_strictly, load_in_increments, load_writes, winning_writes
+from barkeep.ingest.writes import append_strictly, load_in_increments, load_writes
 from barkeep.schemas import BAR, KEY
 from barkeep.scratch import materialize, new_folder
 from barkeep.sources.tables import InputTables
+from barkeep.sources.writes import winning_writes
 from barkeep.storage.csv_export import export_sorted, read_export
 from barkeep.storage.warehouse import Warehouse
 
@@ -58,7 +59,7 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after a load that keeps every valid bar, with the response that each row came from."""
     tables = InputTables(spark, data_dir)
     warehouse = warehouse_with_prices(tables, "quarantine")
-    load_responses(warehouse, tables.responses, keep_valid_bars=True)
+    load_responses(warehouse, tables.responses, OnError.REJECT_BAR)
     return warehouse.prices.read().select(*BAR, F.col("source_id").alias("response_id"))
 
 

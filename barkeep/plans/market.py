@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barkeep.analytics import comovement, leaderboards, market
 from barkeep.analytics.trends import typed_closes
-from barkeep.ingest.writes import winning_writes
 from barkeep.sources.tables import InputTables
+from barkeep.sources.writes import winning_writes
 
 
 def recent_weekly_rank(spark: SparkSession, data_dir: str) -> DataFrame:

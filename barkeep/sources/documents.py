@@ -2,73 +2,76 @@
 
 A good document holds an object from dates to bars under one key. Anything else can arrive instead: an error note,
 another series, cut-off JSON or HTML. Nothing here raises on bad input; what is wrong with it becomes a column.
-All functions work on streams too.
+
+A well-formed body is parsed once, inside the JVM and where it is read. Its bars stay nested in their row, so that
+deciding whether all of them are valid takes no shuffle. All functions work on streams too.
 """
 
-from collections.abc import Callable
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barkeep.functions.parsing import parse_date, parse_price
+from barkeep.functions.parsing import date_sql, price_sql
+from barkeep.operators.barrier import evaluated_once
+from barkeep.operators.skew import use_all_cores
 
-# The service's key names: the daily series, the fields of a bar by price column, and the keys of an error note
-# in the order in which they are consulted.
+# The service's key names: the daily series, the fields of a bar by price column, the keys of an error note in the
+# order in which they are consulted, and the path to the symbol in the metadata.
 SERIES_KEY = "Time Series (Daily)"
 BAR_KEYS = {"open": "1. open", "high": "2. high", "low": "3. low", "price": "4. close"}
 NOTE_KEYS = {"note": "Note", "information": "Information", "error_message": "Error Message"}
+METADATA_KEY, SYMBOL_KEY = "Meta Data", "2. Symbol"
 
-BAR_TYPE = "struct<" + ", ".join(f"`{key}`: string" for key in BAR_KEYS.values()) + ">"
-
-_MISMATCH = "_mismatch"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MISMATCH}
-_END_MARK = "end of the document"
+_SERIES = f"`{SERIES_KEY}`"
+_BAR_TYPE = "struct<" + ", ".join(f"`{key}`: string" for key in BAR_KEYS.values()) + ">"
+_NOTES = ", ".join(f"`{key}`: variant" for key in NOTE_KEYS.values())
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_mismatch'
+)"""
+_ANY_BAR_KEY = "|".join(re.escape(key) for key in BAR_KEYS.values())
+_UNQUOTED_VALUE = rf'("(?:{_ANY_BAR_KEY})"\s*+:\s*+)(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)'
 
 
 def read_envelopes(responses: DataFrame) -> DataFrame:
-    """Judge each `http_status` and `body` without looking at the bars.
+    """Classify each `http_status` and `body` without looking at the bars.
 
     Adds `problem` (null for a usable response, else 'no_answer', 'http_error', 'not_json_object' or 'no_series'),
     `reason` (the service's own words for a failure, or else the whole body) and the three notes; drops the body.
     """
-    parsed = responses.withColumn("_fields", _fields(F.col("body"), "struct<ignored: string>"))
-    has_series = F.when(_fits_schema(), F.col("_fields")[SERIES_KEY].isNotNull()).otherwise(
-        _series_of_text(F.col("body")).isNotNull()
-    )
-    return _evaluated_once(_judged(parsed, has_series))
+    opened = _opened(use_all_cores(responses), series_type="struct<ignored: string>")
+    return _in_place_of_body(responses, opened, *NOTE_KEYS)
 
 
-def read_series(responses: DataFrame, bar_type: str = BAR_TYPE) -> DataFrame:
-    """`read_envelopes` plus `series`: the usable response's (`key`, `value`) entries as text, one per date.
+def read_documents(responses: DataFrame) -> DataFrame:
+    """`problem` and `reason` as in `read_envelopes`, plus a usable response's typed `bars` and its `bad_bars`.
 
-    An unquoted number is read as a double, so it keeps some fifteen digits; a quoted one keeps all.
+    Of a repeated date the last bar counts. A quoted number is read exactly, an unquoted one by way of a double.
     """
-    parsed = responses.withColumn("_fields", _fields(F.col("body"), f"map<string, {bar_type}>"))
-    # One bar that is no object makes Spark drop the whole map, so such a document is read again bar by bar.
-    bar_by_bar = F.transform_values(_series_of_text(F.col("body")), lambda _, bar: F.from_json(bar, bar_type))
-    with_map = parsed.withColumn("_map", F.when(_fits_schema(), F.col("_fields")[SERIES_KEY]).otherwise(bar_by_bar))
-    judged = _judged(with_map, F.col("_map").isNotNull())
-    series = F.when(F.col("problem").isNull(), _last_entry_per_key(F.col("_map")))
-    return _evaluated_once(judged.withColumn("series", series).drop("_map"))
+    values = ", ".join(f"{price_sql(f'entry.value.`{key}`')} AS {name}" for name, key in BAR_KEYS.items())
+    is_valid = " AND ".join(f"bar.{name} IS NOT NULL" for name in ("date", *BAR_KEYS))
+    bad_bar = f"struct(entry.key AS date_text, to_json(entry.value) AS bar_text, {_first_fault_sql()} AS fault)"
+    typed = _with_series(use_all_cores(responses), _BAR_TYPE).selectExpr(
+        "*", f"transform(series, entry -> struct({date_sql('entry.key')} AS date, {values})) AS _typed"
+    )
+    sorted_out = typed.selectExpr(
+        "*",
+        f"filter(_typed, bar -> {is_valid}) AS bars",
+        f"array_compact(zip_with(series, _typed, (entry, bar) -> if({is_valid}, NULL, {bad_bar}))) AS bad_bars",
+    )
+    return _in_place_of_body(responses, sorted_out, "bars", "bad_bars")
 
 
-def read_documents(responses: DataFrame) -> DataFrame:
-    """`read_envelopes` plus the typed `bars` of a usable response and its `bad_bars` with what is wrong.
+def read_as_text(responses: DataFrame) -> DataFrame:
+    """`problem` and `reason` as in `read_envelopes`, plus `has_series_key` and a usable response's untyped `series`.
 
-    Bars stay nested in their document, so that deciding whether all of them are valid takes no shuffle.
+    Each entry has the date as its `key` and the bar, a map of texts, as its `value`. An unquoted number is put in
+    quotes before it is parsed, which keeps its digits as they were sent.
     """
-    series = F.col("series")
-    typed = read_series(responses).withColumn("_typed", F.transform(series, _typed_bar))
-    bad_places = F.filter(
-        F.transform("_typed", lambda bar, place: F.when(~_is_valid(bar), place)), lambda place: place.isNotNull()
-    )
-    split = typed.withColumns(
-        {
-            "bars": F.filter("_typed", _is_valid),
-            "bad_bars": F.transform(bad_places, lambda place: _bad_bar(series[place], F.col("_typed")[place])),
-        }
-    )
-    return _evaluated_once(split.drop("series", "_typed"))
+    quoted = use_all_cores(responses).withColumn("body", F.regexp_replace("body", _UNQUOTED_VALUE, '$1"$2"'))
+    has_series_key = is_usable() | F.array_contains(F.json_object_keys("body"), SERIES_KEY)
+    read = _with_series(quoted, "map<string, string>").withColumn("has_series_key", has_series_key)
+    return _in_place_of_body(responses, read, "has_series_key", "series")
 
 
 def is_usable() -> Column:
@@ -80,102 +83,105 @@ def is_flawless() -> Column:
     return is_usable() & (F.size("bad_bars") == 0)
 
 
-def _fields(body: Column, series_type: str) -> Column:
-    notes = ", ".join(f"`{key}` variant" for key in NOTE_KEYS.values())
-    return F.from_json(body, f"`{SERIES_KEY}` {series_type}, {notes}, {_MISMATCH} string", _STRICT_JSON)
+def stated_symbol() -> Column:
+    """The symbol that the metadata in `body` names, if any."""
+    metadata = _whole_object_sql(f"`{METADATA_KEY}`: struct<`{SYMBOL_KEY}`: string>")
+    return F.expr(metadata)[METADATA_KEY][SYMBOL_KEY]
+
 
+def flatten(documents: DataFrame) -> DataFrame:
+    """One row for each valid bar, beside its document's other columns. The symbol is the one that was asked for."""
+    return documents.select("*", F.inline("bars")).drop("bars", "bad_bars")
 
-def _fits_schema() -> Column:
-    return F.col("_fields")[_MISMATCH].isNull()
 
+def bad_bars(documents: DataFrame) -> DataFrame:
+    """One row for each invalid bar, with its text, the first `field` at fault and the `problem`."""
+    rows = documents.drop("problem").select("*", F.inline("bad_bars"))
+    return rows.select("*", "fault.*").drop("bars", "bad_bars", "fault")
 
-def _series_of_text(body: Column) -> Column:
-    """The series with each bar left as JSON text, or null if the last value under its key is no object."""
-    last_value = F.from_json(body, f"`{SERIES_KEY}` string", _STRICT_JSON)[SERIES_KEY]
-    as_map = F.from_json(body, f"`{SERIES_KEY}` map<string, string>", _STRICT_JSON)[SERIES_KEY]
-    return F.when(last_value.startswith("{"), as_map)
+
+def with_failure(documents: DataFrame) -> DataFrame:
+    """Fill `problem` and `reason` also for usable documents that hold a bad bar."""
+    first = F.get("bad_bars", 0)
+    fault = F.format_string("%s in %s of %s", first["fault"]["problem"], first["fault"]["field"], first["date_text"])
+    return documents.withColumns(
+        {
+            "problem": F.when(first.isNotNull(), "bad_bar").otherwise(F.col("problem")),
+            "reason": F.when(first.isNotNull(), fault).otherwise(F.col("reason")),
+        }
+    )
 
 
-def _is_json_object(body: Column) -> Column:
-    """Whether the whole body is one JSON object.
+def _whole_object_sql(fields: str) -> str:
+    """SQL for `body` as a struct of `fields`; null unless the whole body is one JSON object of that shape.
 
     `from_json` ignores whatever follows the first value, so the body is read as the first of two list items,
     and the second must be reached.
     """
-    listed = F.concat(F.lit('{"items": ['), body, F.lit(f', {{"{_END_MARK}": "here"}}]}}'))
-    parsed = F.from_json(listed, f"items array<struct<`{_END_MARK}`: string>>, {_MISMATCH} string", _STRICT_JSON)
+    listed = """concat('{"items": [', body, ', {"_end": "here"}]}')"""
+    parsed = f"from_json({listed}, 'items array<struct<{fields}, _end: string>>, _mismatch string', {_STRICT_JSON})"
+    is_whole = "it._mismatch IS NULL AND size(it.items) = 2 AND get(it.items, 1)._end IS NOT NULL"
+    return f"get(filter(array({parsed}), it -> {is_whole}), 0).items[0]"
 
-    def is_sound(it: Column) -> Column:
-        first, second = F.get(it["items"], 0), F.get(it["items"], 1)
-        return it[_MISMATCH].isNull() & (F.size(it["items"]) == 2) & first.isNotNull() & second[_END_MARK].isNotNull()
 
-    return F.coalesce(_let(parsed, is_sound), F.lit(False))
+def _opened(responses: DataFrame, series_type: str) -> DataFrame:
+    """Add `problem`, `reason`, the notes, and the series as either `_regular` or `_bar_texts`.
 
-
-def _judged(parsed: DataFrame, has_series: Column) -> DataFrame:
-    status, is_object = F.col("http_status"), F.col("_is_object")
-
-    def note(key: str) -> Column:
-        value = F.col("_fields")[key]
-        return F.when(is_object & (F.schema_of_variant(value) == "STRING"), F.nullif(value.cast("string"), F.lit("")))
-
-    problem = (
-        F.when(status.isNull(), "no_answer")
-        .when(status >= 400, "http_error")
-        .when(~is_object, "not_json_object")
-        .when(~has_series, "no_series")
-    )
+    One bar that is no object makes Spark drop the whole series. Only a body that does not fit `series_type` is
+    therefore read again, with its series and then each of its bars left as text.
+    """
+    as_texts = f"from_json(body, '{_SERIES} map<string, string>', {_STRICT_JSON}).{_SERIES}"
     return (
-        parsed.withColumn("_is_object", _is_json_object(F.col("body")))
-        .withColumns({"problem": problem, **{name: note(key) for name, key in NOTE_KEYS.items()}})
-        .withColumn("reason", F.when(~is_usable(), F.coalesce(*NOTE_KEYS, "body")))
-        .drop("body", "_fields", "_is_object")
+        use_all_cores(responses)
+        .selectExpr("*", f"{_whole_object_sql(f'{_SERIES}: {series_type}, {_NOTES}')} AS _regular")
+        .selectExpr("*", f"if(_regular IS NULL, {_whole_object_sql(f'{_SERIES}: string, {_NOTES}')}, NULL) AS _loose")
+        .selectExpr(
+            "*",
+            f"if(startswith(_loose.{_SERIES}, '{{'), {as_texts}, NULL) AS _bar_texts",
+            *[f"{_note_sql(key)} AS {name}" for name, key in NOTE_KEYS.items()],
+        )
+        .selectExpr(
+            "*",
+            f"""CASE
+                WHEN http_status IS NULL THEN 'no_answer'
+                WHEN http_status >= 400 THEN 'http_error'
+                WHEN _regular IS NULL AND _loose IS NULL THEN 'not_json_object'
+                WHEN _regular.{_SERIES} IS NULL AND _bar_texts IS NULL THEN 'no_series'
+            END AS problem""",
+        )
+        .selectExpr("*", f"if(problem IS NULL, NULL, coalesce({', '.join(NOTE_KEYS)}, body)) AS reason")
     )
 
 
-def _last_entry_per_key(series: Column) -> Column:
-    """The map's entries. `from_json` keeps every entry of a repeated key, and only the last should count."""
-    keys, entries = F.map_keys(series), F.map_entries(series)
-    by_key = F.sort_array(F.transform(keys, lambda key, place: F.struct(key.alias("key"), place.alias("place"))))
-
-    def last_entries(it: Column) -> Column:
-        lasts = F.filter(it["by_key"], lambda this, i: ~this["key"].eqNullSafe(F.get(it["by_key"], i + 1)["key"]))
-        return F.transform(lasts, lambda last: it["entries"][last["place"]])
-
-    without_repeats = _let(F.struct(by_key.alias("by_key"), entries.alias("entries")), last_entries)
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(without_repeats)
-
+def _note_sql(key: str) -> str:
+    """The value under `key` if it is a JSON string and not empty."""
+    value = f"coalesce(_regular.`{key}`, _loose.`{key}`)"
+    return f"if(schema_of_variant({value}) = 'STRING', nullif(CAST({value} AS string), ''), NULL)"
 
-def _typed_bar(entry: Column) -> Column:
-    values = [parse_price(entry["value"][key]).alias(name) for name, key in BAR_KEYS.items()]
-    return F.struct(parse_date(entry["key"]).alias("date"), *values)
 
+def _with_series(responses: DataFrame, bar_type: str) -> DataFrame:
+    """Add `series`. `from_json` keeps every entry of a repeated key; sorting by key and place finds the last."""
+    bar_by_bar = f"transform_values(_bar_texts, (day, bar) -> from_json(bar, '{bar_type}'))"
+    places = "sort_array(transform(_entries, (entry, place) -> struct(entry.key AS key, place AS place)))"
+    last_places = "filter(_places, (it, i) -> it.key IS DISTINCT FROM get(_places, i + 1).key)"
+    return (
+        _opened(responses, series_type=f"map<string, {bar_type}>")
+        .selectExpr("*", f"if(problem IS NULL, coalesce(_regular.{_SERIES}, {bar_by_bar}), NULL) AS _days")
+        .selectExpr("*", "map_entries(_days) AS _entries")
+        .selectExpr("*", f"if(size(array_distinct(_entries.key)) < size(_entries), {places}, NULL) AS _places")
+        .selectExpr("*", f"coalesce(transform({last_places}, it -> _entries[it.place]), _entries) AS series")
+    )
 
-def _is_valid(bar: Column) -> Column:
-    valid = bar["date"].isNotNull()
-    for name in BAR_KEYS:
-        valid &= bar[name].isNotNull()
-    return valid
-
-
-def _bad_bar(entry: Column, typed: Column) -> Column:
-    """The bar's text and its first fault. Fields go by the document's names, so the price is 'close'."""
-
-    def fault(field: str, problem: Column) -> Column:
-        return F.struct(F.lit(field).alias("field"), problem.alias("problem"))
 
-    first = F.when(typed["date"].isNull(), fault("date", F.lit("bad_date")))
+def _first_fault_sql() -> str:
+    """What is first wrong with an `entry` and its typed `bar`. Fields go by the document's names, such as 'close'."""
+    cases = ["WHEN bar.date IS NULL THEN struct('date' AS field, 'bad_date' AS problem)"]
     for name, key in BAR_KEYS.items():
-        problem = F.when(entry["value"][key].isNull(), "missing_value").otherwise("bad_number")
-        first = first.when(typed[name].isNull(), fault(key.split()[-1], problem))
-    return F.struct(entry["key"].alias("date_text"), F.to_json(entry["value"]).alias("bar_text"), first.alias("fault"))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
+        problem = f"if(entry.value.`{key}` IS NULL, 'missing_value', 'bad_number')"
+        cases.append(f"WHEN bar.{name} IS NULL THEN struct('{key.split()[-1]}' AS field, {problem} AS problem)")
+    return f"CASE {' '.join(cases)} END"
 
 
-def _evaluated_once(rows: DataFrame) -> DataFrame:
-    """The same rows from behind a generator. Catalyst would otherwise copy the parsing into each later filter."""
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+def _in_place_of_body(responses: DataFrame, parsed: DataFrame, *findings: str) -> DataFrame:
+    kept = [name for name in responses.columns if name != "body"]
+    return evaluated_once(parsed.select(*kept, "problem", "reason", *findings))

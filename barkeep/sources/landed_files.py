@@ -1,67 +1,85 @@
 """A folder with one JSON file per ticker, named `daily-<symbol>.json`.
 
 In the name, everything but capital letters, digits, dots and hyphens is percent-encoded. That keeps slashes and
-spaces out of paths, and `abc` apart from `ABC` on file systems that ignore case.
+spaces out of paths, and `abc` apart from `ABC` on file systems that ignore case. A name too long for one file goes
+on through subfolders, as in `daily-<start>~/daily-<rest>.json`.
 """
 
+import re
+import uuid
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.storage import folders
 
-_PREFIX, _SUFFIX = "daily-", ".json"
+_LONGEST_PIECE = 200
+_FILE_GLOB = "daily-*.json"
+_PIECES_OF_PATH = r"((?:/daily-[^/]*~)*/daily-[^/]*)\.json$"
 
 
-def land_files(documents: DataFrame, folder: str) -> None:
-    """Write the `body` of each `symbol` to its file, from the executors.
+def file_name(symbol: str) -> str:
+    """Where the symbol's document lies within a landing folder."""
+    encoded = re.sub(r"[^A-Z0-9.-]", lambda letter: "%" + letter.group().encode().hex("%").upper(), symbol)
+    pieces = [encoded[start : start + _LONGEST_PIECE] for start in range(0, len(encoded), _LONGEST_PIECE)]
+    return f"daily-{'~/daily-'.join(pieces)}.json"
+
+
+def land_files(documents: DataFrame, folder: str) -> int:
+    """Write the `body` of each `symbol` to its file, from the executors, and return the number of files.
 
     A file appears under its name only when it is complete, and a task that runs again writes the same files.
     """
-    spark = documents.sparkSession
-    folders.make_folder(spark, folder)
-    uri, prefix, suffix = folders.full_uri(spark, folder), _PREFIX, _SUFFIX
+    folders.make_folder(documents.sparkSession, folder)
+    uri = folders.full_uri(documents.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import re
-        import uuid
-
-        from pyarrow.fs import FileSystem
-
         file_system, path = FileSystem.from_uri(uri)
         for batch in batches:
             for symbol, body in zip(batch["symbol"].to_pylist(), batch["body"]):
-                name = re.sub(r"[^A-Z0-9.-]", lambda it: "%" + it.group().encode().hex("%").upper(), symbol)
-                unfinished = f"{path}/_{uuid.uuid4().hex}"
+                name, unfinished = file_name(symbol), f"{path}/_{uuid.uuid4().hex}"
                 with file_system.open_output_stream(unfinished) as file:
                     file.write(body.as_buffer())
-                file_system.move(unfinished, f"{path}/{prefix}{name}{suffix}")
+                if "/" in name:
+                    file_system.create_dir(f"{path}/{name.rpartition('/')[0]}")
+                file_system.move(unfinished, f"{path}/{name}")
             yield batch.select(["symbol"])
 
-    documents.select("symbol", "body").mapInArrow(write, "symbol string").write.format("noop").mode("append").save()
+    return documents.select("symbol", "body").mapInArrow(write, "symbol string").count()
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(`symbol`, `body`, `modified_at`) of each file that is not empty. A file is one document, however many lines."""
-    # The name comes as part of a URI, so it is encoded a second time.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    encoded = F.substring(name, len(_PREFIX) + 1, F.length(name) - len(_PREFIX + _SUFFIX))
-    return _text_files(spark, folder).select(
-        F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("symbol"),
+    """(`symbol`, `body`, `modified_at`) of each file. A file is one document, however many lines it has, or none."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter=_FILE_GLOB, recursiveFileLookup=True).select(
+        # The path comes as a URI, so its names are encoded a second time.
+        _decoded(F.col("_metadata.file_path")).alias("path"),
         F.col("value").alias("body"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time")).alias("modified_at"),
+        F.unix_micros("_metadata.file_modification_time").alias("micros"),
     )
+    encoded_symbol = F.regexp_replace(F.regexp_extract("path", _PIECES_OF_PATH, 1), "~?/daily-", "")
+    return files.unionByName(_empty_files(spark, folder)).select(
+        _decoded(encoded_symbol).alias("symbol"),
+        "body",
+        F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + micros * INTERVAL '0.000001' SECOND").alias("modified_at"),
+    )
+
 
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's scans pass over empty files, so a task looks for them in the folder's listing."""
+    uri = folders.full_uri(spark, folder)
+
+    def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = FileSystem.from_uri(uri)
+        for file in file_system.get_file_info(FileSelector(path, recursive=True)):
+            if file.size == 0 and re.search(_PIECES_OF_PATH, file.path):
+                yield pa.record_batch({"path": [file.path], "body": [""], "micros": [file.mtime_ns // 1000]})
 
-def listed_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    """The `symbol` of every file. Spark's scans pass over empty files, and only its listing knows of them."""
-    names = (unquote(uri.rpartition("/")[2]) for uri in _text_files(spark, folder).inputFiles())
-    symbols = [unquote(name.removeprefix(_PREFIX).removesuffix(_SUFFIX)) for name in names]
-    return spark.createDataFrame(pa.table({"symbol": pa.array(symbols, pa.string())}))
+    return spark.range(1, numPartitions=1).mapInArrow(find, "path string, body string, micros bigint")
 
 
-def _text_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.text(folder, wholetext=True, pathGlobFilter=f"{_PREFIX}*{_SUFFIX}")
+def _decoded(text: Column) -> Column:
+    """Percent-decoded, or as it is if a file was named by hand with a bare percent sign. A plus is no space here."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

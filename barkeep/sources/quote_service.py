@@ -1,25 +1,54 @@
 """Fetching daily series from the quote service, on the executors."""
 
+import logging
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from functools import partial, reduce
+from http.client import HTTPException
+from itertools import islice
+from typing import NamedTuple
+from urllib.error import HTTPError
+from urllib.parse import urlencode
+from urllib.request import urlopen
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from barkeep.schemas import RESPONSES
+from barkeep.schemas import RESPONSES, ddl
 from barkeep.scratch import materialize
 from barkeep.sources.documents import is_usable, read_envelopes
 
-# Takes a symbol and an output size, and gives the HTTP status and the body; both are None if nothing came back.
-Client = Callable[[str, str], tuple[int | None, str | None]]
+log = logging.getLogger(__name__)
 
-# A response id is the run's id, then four bits of attempt, then the request's place within the attempt.
-_PLACE_BITS, _ATTEMPT_BITS, _RUN_BITS = 27, 4, 32
+# A response id is the run's id, then the attempt, then the request's place within the attempt.
+_RUN_BITS, _ATTEMPT_BITS, _PLACE_BITS = 32, 3, 28
 _ANSWERS_PER_BATCH = 50
 
 
+class Request(NamedTuple):
+    """`output_size` is 'compact' for the latest 100 days or 'full' for all history; `attempt` counts from 1."""
+
+    symbol: str
+    output_size: str
+    attempt: int
+
+
+class Answer(NamedTuple):
+    """Both are None if nothing came back."""
+
+    http_status: int | None
+    body: str | None
+
+
+Client = Callable[[Request], Answer]
+
+
 @dataclass(frozen=True)
 class FetchPolicy:
     """How hard the service is pressed. `requests_per_minute` is shared by all `connections`; None means no limit."""
@@ -32,26 +61,21 @@ class FetchPolicy:
 
 def http_client(url: str, api_key: str, timeout_seconds: float = 30) -> Client:
     """A client for the service's query endpoint at `url`."""
-    api_key = api_key.strip()
-    if not api_key:
+    if not api_key.strip():
         raise ValueError("The quote service needs an API key.")
 
-    def ask(symbol: str, output_size: str) -> tuple[int | None, str | None]:
-        from http.client import HTTPException
-        from urllib.error import HTTPError
-        from urllib.parse import urlencode
-        from urllib.request import urlopen
-
-        query = urlencode({"function": "TIME_SERIES_DAILY", "symbol": symbol, "outputsize": output_size, "apikey": api_key})
+    def ask(request: Request) -> Answer:
+        # The service's parameter names.
+        parameters = {
+            "function": "TIME_SERIES_DAILY",
+            "symbol": request.symbol,
+            "outputsize": request.output_size,
+            "apikey": api_key.strip(),
+        }
         try:
-            try:
-                answer = urlopen(f"{url}?{query}", timeout=timeout_seconds)
-            except HTTPError as refusal:
-                answer = refusal
-            with answer:
-                return answer.status, answer.read().decode(errors="replace")
+            return _get(f"{url}?{urlencode(parameters)}", timeout_seconds)
         except (OSError, HTTPException):
-            return None, None
+            return Answer(None, None)
 
     return ask
 
@@ -64,64 +88,66 @@ def fetch_and_land(
     A symbol is asked for once however many lists hold it, in full if any request says so. Retries go in waves: all
     failures of one attempt wait together, instead of each holding up its task. Returns the landed responses.
     """
-    if not (0 <= run_id < 2**_RUN_BITS and 0 <= policy.retries < 2**_ATTEMPT_BITS - 1):
+    if not (0 <= run_id < 2**_RUN_BITS and 0 <= policy.retries < 2**_ATTEMPT_BITS):
         raise ValueError(f"Run {run_id} with {policy.retries} retries does not fit a response id.")
     size = F.when(F.bool_or(F.col("output_size") == "full"), "full").otherwise("compact")
     pending = requests.groupBy("symbol").agg(size.alias("output_size"))
-    landed = None
-    for attempt in range(1, policy.retries + 2):
-        # Materialized, because computing it again would ask the service again.
-        answers = materialize(_ask(pending, client, run_id, attempt, policy))
-        responses = answers.select(*RESPONSES)
-        responses.write.mode("append").parquet(folder)
-        landed = responses if landed is None else landed.union(responses)
-        if attempt > policy.retries:
-            break
-        pending = read_envelopes(answers).where(~is_usable()).select("symbol", "output_size")
+    waves = [_land_wave(pending, client, folder, run_id, 1, policy)]
+    for attempt in range(2, policy.retries + 2):
+        pending = materialize(read_envelopes(waves[-1]).where(~is_usable()).select("symbol", "output_size"))
         if pending.isEmpty():
             break
+        log.info("Run %d has failed tickers; attempt %d follows in %g s", run_id, attempt, policy.retry_delay_seconds)
         time.sleep(policy.retry_delay_seconds)
-    return landed
-
-
-def _ask(pending: DataFrame, client: Client, run_id: int, attempt: int, policy: FetchPolicy) -> DataFrame:
-    connections = policy.connections
-    pause = 60 * connections / policy.requests_per_minute if policy.requests_per_minute else 0
-    first_id, batch_size = (run_id << _ATTEMPT_BITS | attempt) << _PLACE_BITS, _ANSWERS_PER_BATCH
-    schema = pa.schema(
-        {
-            "response_id": pa.int64(),
-            "symbol": pa.string(),
-            "output_size": pa.string(),
-            "http_status": pa.int32(),
-            "body": pa.string(),
-            "fetched_at": pa.timestamp("us"),
+        waves.append(_land_wave(pending, client, folder, run_id, attempt, policy))
+    return reduce(DataFrame.union, waves).select(*RESPONSES)
+
+
+def _get(url: str, timeout_seconds: float) -> Answer:
+    try:
+        reply = urlopen(url, timeout=timeout_seconds)
+    except HTTPError as refusal:
+        reply = refusal
+    with reply:
+        return Answer(reply.status, reply.read().decode(errors="replace"))
+
+
+def _land_wave(
+    pending: DataFrame, client: Client, folder: str, run_id: int, attempt: int, policy: FetchPolicy
+) -> DataFrame:
+    """One attempt for each pending symbol, with one task per connection."""
+    schema = StructType.fromDDL(ddl({**RESPONSES, "output_size": "string"}))
+    arrow_schema = to_arrow_schema(schema)
+    ask = partial(_ask_in_turn, client=client, run_id=run_id, policy=policy)
+
+    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        responses = ask(Request(**row, attempt=attempt) for batch in batches for row in batch.to_pylist())
+        while some := list(islice(responses, _ANSWERS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    queues = pending.repartition(policy.connections, "symbol").sortWithinPartitions("symbol")
+    # Materialized, because computing it again would ask the service again.
+    wave = materialize(queues.mapInArrow(ask_all, schema))
+    wave.select(*RESPONSES).write.mode("append").parquet(folder)
+    return wave
+
+
+def _ask_in_turn(requests: Iterator[Request], client: Client, run_id: int, policy: FetchPolicy) -> Iterator[dict]:
+    """One connection's requests, paced so that all connections together keep to the policy's rate."""
+    connection, connections = TaskContext.get().partitionId(), policy.connections
+    spacing = 60 / policy.requests_per_minute if policy.requests_per_minute else 0
+    for turn, request in enumerate(requests):
+        place = turn * connections + connection
+        if place >= 2**_PLACE_BITS:
+            raise OverflowError("Too many symbols for the ids of one run; fetch them in several.")
+        time.sleep(spacing * (connections if turn else connection))
+        answer = client(request)
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        yield {
+            "response_id": (run_id << _ATTEMPT_BITS | request.attempt - 1) << _PLACE_BITS | place,
+            "run_id": run_id,
+            "fetched_at": now,
+            "landed_at": now,
+            **request._asdict(),
+            **answer._asdict(),
         }
-    )
-
-    def ask_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from datetime import datetime, timezone
-        from itertools import islice
-
-        from pyspark import TaskContext
-
-        def answers() -> Iterator[dict]:
-            connection = TaskContext.get().partitionId()
-            for turn, request in enumerate(row for batch in batches for row in batch.to_pylist()):
-                time.sleep(pause if turn else pause * connection / connections)
-                status, body = client(request["symbol"], request["output_size"])
-                now = datetime.now(timezone.utc).replace(tzinfo=None)
-                response_id = first_id + turn * connections + connection
-                yield {**request, "response_id": response_id, "http_status": status, "body": body, "fetched_at": now}
-
-        remaining = answers()
-        while some := list(islice(remaining, batch_size)):
-            yield pa.RecordBatch.from_pylist(some, schema)
-
-    columns = "response_id bigint, symbol string, output_size string, http_status int, body string, fetched_at timestamp_ntz"
-    return (
-        pending.repartition(connections, "symbol")
-        .sortWithinPartitions("symbol")
-        .mapInArrow(ask_in_turn, columns)
-        .withColumns({"run_id": F.lit(run_id).cast("bigint"), "attempt": F.lit(attempt), "landed_at": F.col("fetched_at")})
-    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barkeep.schemas import BAR, KEY, STOCKS, ddl
+from barkeep.scratch import materialize
 
 # Part files are numbered with five digits, so only up to this many sort by name.
 MAX_FILES = 100_000
@@ -29,25 +30,22 @@ def export_sorted(prices: DataFrame, folder: str) -> None:
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The exported rows with `row_no`, their place across all files.
 
-    Rows are numbered within their file; the files' sizes, a row each and at most MAX_FILES, give the offsets.
+    A task reads a file whole and numbers its rows as they come, so no row is shuffled. The files' sizes, a row
+    each and at most MAX_FILES, give the offsets.
     """
     reader = spark.read.schema(ddl(STOCKS)).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    rows = reader.csv(folder).select(
+    numbered = reader.csv(folder).select(
         # CSV reads empty text as null, and a symbol is never null.
         F.coalesce("symbol", F.lit("")).alias("symbol"),
         *BAR[1:],
         F.col("_metadata.file_name").alias("file"),
+        F.monotonically_increasing_id().alias("line"),
     )
+    rows = materialize(numbered)
     earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         rows.groupBy("file")
-        .count()
-        .select("file", F.coalesce(F.sum("count").over(earlier_files), F.lit(0)).alias("offset"))
-    )
-    in_file = Window.partitionBy("file").orderBy("line")
-    return (
-        rows.withColumn("line", F.monotonically_increasing_id())
-        .withColumn("place", F.row_number().over(in_file))
-        .join(F.broadcast(offsets), "file")
-        .select(*BAR, (F.col("offset") + F.col("place")).alias("row_no"))
+        .agg(F.count("*").alias("n_rows"), F.min("line").alias("first_line"))
+        .select("file", (F.zeroifnull(F.sum("n_rows").over(earlier_files)) + 1 - F.col("first_line")).alias("offset"))
     )
+    return rows.join(F.broadcast(offsets), "file").select(*BAR, (F.col("offset") + F.col("line")).alias("row_no"))

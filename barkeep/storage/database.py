@@ -1,19 +1,22 @@
-"""Upserting bars into an outside database that knows `INSERT ... ON CONFLICT`, such as PostgreSQL or SQLite.
+"""The price table of an outside database that knows `INSERT ... ON CONFLICT`, such as PostgreSQL or SQLite.
 
 Spark's JDBC writer can append and overwrite but not upsert, so the executors use a Python DB-API module instead.
+Values travel as text, which every database converts to and from its own types without losing a digit.
 """
 
 import re
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barkeep.schemas import BAR, KEY, VALUES
+from barkeep.schemas import BAR, KEY, LEGACY_STOCKS, VALUES, ddl
 from barkeep.scratch import materialize
 
 
@@ -35,12 +38,11 @@ class DatabaseTable:
             raise ValueError(f"{self.name!r} is not a plain table name.")
 
     def create(self, price_type: str = "NUMERIC") -> None:
-        """Create the table if it is absent."""
-        values = ", ".join(f"{name} {price_type}" for name in VALUES)
+        """Create the table if it is absent. For SQLite pass 'TEXT': it keeps a NUMERIC as a double."""
+        columns = ", ".join(["symbol TEXT", "date DATE", *[f"{name} {price_type}" for name in VALUES]])
+        statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, PRIMARY KEY ({', '.join(KEY)}))"
         with closing(self.connect()) as connection:
-            connection.cursor().execute(
-                f"CREATE TABLE IF NOT EXISTS {self.name} (symbol TEXT, date DATE, {values}, PRIMARY KEY (symbol, date))"
-            )
+            connection.cursor().execute(statement)
             connection.commit()
 
     def upsert(self, bars: DataFrame) -> DataFrame:
@@ -56,17 +58,30 @@ class DatabaseTable:
         )
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            from itertools import groupby
-
-            rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
             with closing(connect()) as connection:
-                for symbol, its_rows in groupby(rows, key=lambda row: row[0]):
+                for symbol, its_rows in groupby(rows, key=itemgetter(0)):
                     days = list(its_rows)
                     connection.cursor().executemany(statement, days)
                     connection.commit()
                     yield pa.record_batch({"symbol": [symbol], "rows_written": [len(days)]})
 
-        # As text, which every database converts to its own types without losing a digit.
-        as_text = bars.select(*[F.col(name).cast("string") for name in BAR])
-        in_order = as_text.repartition(self.connections, "symbol").sortWithinPartitions(*KEY)
-        return materialize(in_order.mapInArrow(write, "symbol string, rows_written bigint"))
+        in_order = bars.select(*BAR).repartition(self.connections, "symbol").sortWithinPartitions(*KEY)
+        as_text = in_order.select(*[F.col(name).cast("string") for name in BAR])
+        return materialize(as_text.mapInArrow(write, "symbol string, rows_written bigint"))
+
+    def read(self, symbols: DataFrame) -> DataFrame:
+        """The rows of each `symbol`, fetched by key from the executors, as the untyped table that `migrate` takes."""
+        connect, columns = self.connect, ", ".join(f"CAST({name} AS TEXT)" for name in BAR)
+        statement = f"SELECT {columns} FROM {self.name} WHERE symbol = {self.placeholder}"
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(connect()) as connection:
+                cursor = connection.cursor()
+                for symbol in (symbol for batch in batches for symbol in batch["symbol"].to_pylist()):
+                    cursor.execute(statement, (symbol,))
+                    if days := cursor.fetchall():
+                        yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*days)], names=BAR)
+
+        queues = symbols.select("symbol").distinct().repartition(self.connections)
+        return materialize(queues.mapInArrow(fetch, ddl(LEGACY_STOCKS)))

@@ -1,8 +1,22 @@
 """Small file operations through the file system that Spark itself uses for a path (local, HDFS, S3 and so on)."""
 
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def modified_at(spark: SparkSession, location: str) -> int:
+    """When `location` was last written, in milliseconds since 1970."""
+    file_system, path = _locate(spark, location)
+    return file_system.getFileStatus(path).getModificationTime()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly in `folder`; none if it does not exist."""
     file_system, path = _locate(spark, folder)
@@ -16,35 +30,34 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def read_text(spark: SparkSession, file: str) -> str | None:
-    """The content of a small file; None if it does not exist."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _locate(spark, source)
+    if not file_system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small file."""
     file_system, path = _locate(spark, file)
-    if not file_system.exists(path):
-        return None
-    stream = file_system.open(path)
-    try:
+    with closing(file_system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_new_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a small file, with its folders. Fails if it exists."""
     file_system, path = _locate(spark, file)
-    stream = file_system.create(path, False)
-    try:
+    with closing(file_system.create(path, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def full_uri(spark: SparkSession, location: str) -> str:
-    """`location` with its scheme and host, so that code outside the JVM finds the same place."""
+    """`location` with its scheme and host, so that Arrow finds the same place from inside a task."""
     file_system, path = _locate(spark, location)
-    return file_system.makeQualified(path).toUri().toString()
+    scheme, _, rest = file_system.makeQualified(path).toUri().toASCIIString().partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
 
 
-def _locate(spark: SparkSession, location: str):
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     context = spark.sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path

@@ -21,6 +21,9 @@ from barkeep.storage import folders
 PARTITION = "part"
 LAYOUT_FILE = "_layout.json"
 
+# Where Spark gathers the new partitions of an overwrite, and the file that says they are complete.
+_STAGING_PREFIX, _STAGED_MARK = ".spark-staging-", "_SUCCESS"
+
 
 class LayoutMismatch(Exception):
     """The folder holds something other than the table that was asked for."""
@@ -49,22 +52,25 @@ class KeyedTable:
     layout: Layout
 
     def create(self) -> None:
-        """Declare the table if it is absent. An existing one is only checked, and a foreign folder is refused."""
+        """Declare the table if it is absent. An existing one keeps its rows, and a foreign folder is refused."""
         declared = json.dumps(asdict(self.layout), indent=2)
-        stored = folders.read_text(self.spark, f"{self.path}/{LAYOUT_FILE}")
-        if stored is None:
-            if folders.child_names(self.spark, self.path):
-                raise LayoutMismatch(f"{self.path} is not empty and has no {LAYOUT_FILE}.")
+        children = folders.child_names(self.spark, self.path)
+        if not children:
             folders.write_new_text(self.spark, f"{self.path}/{LAYOUT_FILE}", declared)
-        elif stored != declared:
+        elif LAYOUT_FILE not in children:
+            raise LayoutMismatch(f"{self.path} is not empty and has no {LAYOUT_FILE}.")
+        elif (stored := folders.read_text(self.spark, f"{self.path}/{LAYOUT_FILE}")) != declared:
             raise LayoutMismatch(f"{self.path} was created with another layout:\n{stored}")
+        else:
+            self._finish_broken_swap(children)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The stored rows, or only those of some partitions."""
-        rows = self.spark.read.schema(ddl({**self.layout.columns, PARTITION: "int"})).parquet(self.path)
-        if partitions is not None:
-            rows = rows.where(F.col(PARTITION).isin(list(partitions)))
-        return rows.drop(PARTITION)
+        """The stored rows, or only those of some partitions, in which case no other folder is listed."""
+        reader = self.spark.read.schema(ddl({**self.layout.columns, PARTITION: "int"}))
+        if partitions is None:
+            return reader.parquet(self.path).drop(PARTITION)
+        paths = [f"{self.path}/{PARTITION}={number}" for number in sorted(self.partitions() & set(partitions))]
+        return reader.option("basePath", self.path).parquet(*paths).drop(PARTITION)
 
     def partitions(self) -> set[int]:
         prefix = f"{PARTITION}="
@@ -81,39 +87,40 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, unique: bool = False) -> None:
         """Add new keys and replace whole rows by version. Writing the same rows again changes nothing."""
         self.create()
-        incoming = materialize(self._one_per_key(rows, unique))
+        incoming = self._one_per_key(rows, unique)
+        if not self.partitions():
+            self.append(incoming)
+            return
+        incoming = materialize(incoming)
         touched = self.partitions_of(incoming)
         if not touched:
             return
         stored = self.read(touched).withColumn("_incoming", F.lit(False))
         both = stored.unionByName(incoming.withColumn("_incoming", F.lit(True)))
-        # The one shuffle that lays the files out also brings the two rows of a key together.
-        merged = latest_per_key(
-            self._in_file_ranges(both), [PARTITION, *self.layout.key], [*self.layout.version, "_incoming"]
-        )
-        self._write(merged.drop("_incoming"), "overwrite")
+        # Ranges give tasks of equal size however uneven the partitions are, and files that a key filter can skip.
+        # The same shuffle brings the two rows of a key together.
+        place = [PARTITION, *self.layout.key]
+        ranges = both.withColumn(PARTITION, self.partition_column()).repartitionByRange(*place)
+        self._write(latest_per_key(ranges, place, [*self.layout.version, "_incoming"]).drop("_incoming"), "overwrite")
 
     def insert_absent(self, rows: DataFrame, unique: bool = False) -> None:
         """Append the rows whose key is not stored yet. No stored file is rewritten."""
         self.create()
         incoming = self._one_per_key(rows, unique)
         if self.partitions():
-            incoming = materialize(incoming)
-            stored_keys = self.read(self.partitions_of(incoming)).select(*self.layout.key)
+            stored_keys = self.read(self.partitions_of(rows)).select(*self.layout.key)
             incoming = incoming.join(stored_keys, list(self.layout.key), "left_anti")
         self.append(incoming)
 
     def append(self, rows: DataFrame) -> None:
         """Append rows whose keys the caller has checked to be unique and new."""
         self.create()
-        placed = self._conformed(rows).withColumn(PARTITION, self.partition_column())
-        self._write(placed.hint("rebalance", PARTITION), "append")
+        self._write(self._rebalanced(rows), "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows`, which have unique keys, the whole content of the partitions they fall into."""
         self.create()
-        placed = self._conformed(rows).withColumn(PARTITION, self.partition_column())
-        self._write(placed.hint("rebalance", PARTITION), "overwrite")
+        self._write(self._rebalanced(rows), "overwrite")
 
     def _one_per_key(self, rows: DataFrame, unique: bool) -> DataFrame:
         key, version = self.layout.key, self.layout.version
@@ -126,11 +133,21 @@ class KeyedTable:
         columns = self.layout.columns.items()
         return rows.selectExpr(*[f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in columns])
 
-    def _in_file_ranges(self, rows: DataFrame) -> DataFrame:
-        """Ranges give tasks of equal size however uneven the partitions are, and files that a key filter can skip."""
-        return rows.withColumn(PARTITION, self.partition_column()).repartitionByRange(PARTITION, *self.layout.key)
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Adaptive execution splits a large partition over many tasks and gives small ones a single file."""
+        return self._conformed(rows).withColumn(PARTITION, self.partition_column()).hint("rebalance", PARTITION)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.sortWithinPartitions(PARTITION, *self.layout.key).write.partitionBy(PARTITION)
         # Set on the writer: under the session's default, an overwrite would first remove the whole table.
         writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)
+
+    def _finish_broken_swap(self, children: list[str]) -> None:
+        """Put in place a partition that a killed application had taken out and not yet replaced."""
+        stagings = [f"{self.path}/{name}" for name in children if name.startswith(_STAGING_PREFIX)]
+        complete = [staging for staging in stagings if folders.exists(self.spark, f"{staging}/{_STAGED_MARK}")]
+        complete.sort(key=lambda staging: folders.modified_at(self.spark, f"{staging}/{_STAGED_MARK}"), reverse=True)
+        for staging in complete:
+            for name in folders.child_names(self.spark, staging):
+                if name.startswith(f"{PARTITION}=") and not folders.exists(self.spark, f"{self.path}/{name}"):
+                    folders.move(self.spark, f"{staging}/{name}", f"{self.path}/{name}")

@@ -19,5 +19,5 @@ class Progress:
 
     def record(self, step: int) -> None:
         file = f"{self.path}/{step}"
-        if folders.read_text(self.spark, file) is None:
+        if not folders.exists(self.spark, file):
             folders.write_new_text(self.spark, file, "")

@@ -1,7 +1,7 @@
 """The stored tables, all under one folder. Each is a plain Parquet folder named `<table>.parquet`."""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ VERSION = tuple(VERSION_COLUMNS)
 # `origin` is 'import', 'legacy', 'response', 'write' or 'file'; `increment` is set by a load in increments.
 LINEAGE_COLUMNS = {"origin": "string", **VERSION_COLUMNS, "increment": "int"}
 
-_BY_YEAR = "year(date)"
+# Years far from the present share a partition, so that mistyped dates cannot open thousands of folders.
+_BY_YEAR = "least(greatest(year(date), 1970), 2070)"
 _BY_YEAR_OF_TEXT = "coalesce(try_cast(regexp_extract(date, '^((?:19|20)[0-9]{2})-', 1) AS int), 0)"
 _BY_FETCH_MONTH = "year(fetched_at) * 100 + month(fetched_at)"
 UNPARTITIONED = "0"
@@ -50,8 +51,15 @@ REJECTED_LEGACY_ROWS = Layout({**LEGACY_STOCKS, "field": "string", "problem": "s
 
 @dataclass(frozen=True)
 class Warehouse:
+    """An upsert rewrites the years that it touches.
+
+    If loads bring only a few of very many symbols, set `symbol_buckets` when the warehouse is created and ever
+    after: each year is then cut into that many partitions by symbol, and a load rewrites only those of its symbols.
+    """
+
     spark: SparkSession
     root: str
+    symbol_buckets: int = 1
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Warehouse":
@@ -63,15 +71,15 @@ class Warehouse:
 
     @property
     def prices(self) -> KeyedTable:
-        return self.table("stocks", PRICES)
+        return self.table("stocks", self._bucketed(PRICES))
 
     @property
     def legacy_prices(self) -> KeyedTable:
-        return self.table("legacy_stocks", LEGACY_PRICES)
+        return self.table("legacy_stocks", self._bucketed(LEGACY_PRICES))
 
     @property
     def indicators(self) -> KeyedTable:
-        return self.table("indicators", INDICATORS)
+        return self.table("indicators", self._bucketed(INDICATORS))
 
     @property
     def rejected_responses(self) -> KeyedTable:
@@ -113,3 +121,9 @@ class Warehouse:
     def report_history(self, name: str) -> DataFrame:
         """All editions of a report, told apart by `edition` and `recorded_at`."""
         return self.spark.read.parquet(f"{self.root}/reports/{name}")
+
+    def _bucketed(self, layout: Layout) -> Layout:
+        buckets = self.symbol_buckets
+        if buckets == 1:
+            return layout
+        return replace(layout, partition=f"{layout.partition} * {buckets} + pmod(xxhash64(symbol), {buckets})")

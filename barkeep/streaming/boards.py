@@ -4,7 +4,9 @@ Days are never removed from a history, so a day that has dropped out of a board'
 therefore stores only the closes it can still show, with their versions, and never rereads the price table.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 from barkeep.analytics.leaderboards import weekly_top
 from barkeep.functions.arithmetic import percent_change
 from barkeep.functions.dates import WEEK_KEY_SQL
-from barkeep.ingest.writes import dated
 from barkeep.operators.dedupe import latest_per_key
 from barkeep.schemas import BAR_WRITES, KEY, PRICE_TYPE
+from barkeep.sources.writes import dated
 from barkeep.storage.keyed_table import KeyedTable, Layout
+from barkeep.storage.progress import Progress
 from barkeep.storage.warehouse import UNPARTITIONED, VERSION, VERSION_COLUMNS, Warehouse
 from barkeep.streaming.landing import read_landed, start
 
+AVERAGED_DAYS = 5
+
 _CLOSE = {"date": "date", "price": PRICE_TYPE, **VERSION_COLUMNS}
 
 QUOTE_BOARD = Layout(
@@ -43,37 +48,67 @@ LEADERBOARD_EDITIONS = Layout(
 
 
 @dataclass(frozen=True)
-class QuoteBoard:
-    """Each symbol's latest close, five-day average and percent change."""
+class Board(ABC):
+    """A stored view of the price table that is kept current from the writes alone."""
 
     warehouse: Warehouse
 
+    name: ClassVar[str]
+    layout: ClassVar[Layout]
+
+    @abstractmethod
     def read(self) -> DataFrame:
-        return self._table.read().drop("closes")
+        """The board as of the last finished micro-batch."""
 
     def seed(self, prices: DataFrame) -> None:
-        """Take in stored prices. Unless they have versions, any write beats them."""
-        self._add(latest_per_key(_stored_closes(prices), ["symbol"], ["date"], 5))
+        """Take in the stored prices, if the board has not done so yet. Rows without a version lose to any write."""
+        seeded = self.warehouse.progress(f"{self.name}_seed")
+        if seeded.finished():
+            return
+        unknown = {name: F.lit(None).cast(kind) for name, kind in VERSION_COLUMNS.items() if name not in prices.columns}
+        self._add(prices.withColumns(unknown).select("symbol", *_CLOSE), unique=True)
+        seeded.record(1)
 
     def follow(self, folder: str, every: str | None = None) -> StreamingQuery:
         """Keep the board current with the flattened rows that land in `folder`."""
         self._table.create()
-        stream = read_landed(self.warehouse.spark, folder, BAR_WRITES)
-        checkpoint = self.warehouse.stream_checkpoint("quote_board")
-        return start(stream, checkpoint, lambda batch, _: self._add(_written_closes(batch)), every)
+        writes = dated(read_landed(self.warehouse.spark, folder, BAR_WRITES))
+        closes = writes.select(*KEY, "price", "fetched_at", F.col("write_id").alias("source_id"))
+        checkpoint = self.warehouse.stream_checkpoint(self.name)
+        return start(closes, checkpoint, lambda batch: self._add(batch, unique=False), every)
 
     @property
     def _table(self) -> KeyedTable:
-        return self.warehouse.table("quote_board", QUOTE_BOARD)
+        return self.warehouse.table(self.name, self.layout)
+
+    @abstractmethod
+    def _add(self, closes: DataFrame, unique: bool) -> None:
+        """Merge versioned closes in; `unique` says that they have no day twice. Repeating it changes nothing."""
+
+
+class QuoteBoard(Board):
+    """Each symbol's latest close, five-day average and percent change."""
+
+    name, layout = "quote_board", QUOTE_BOARD
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("closes")
+
+    def _add(self, closes: DataFrame, unique: bool) -> None:
+        def latest_days(days: DataFrame) -> DataFrame:
+            return latest_per_key(days, ["symbol"], ["date"], AVERAGED_DAYS)
 
-    def _add(self, closes: DataFrame) -> None:
         self._table.create()
         known = self._table.read().select("symbol", F.inline("closes"))
         # Per day first: a busy symbol's many writes then reach the step per symbol as one row a day.
-        latest_five = latest_per_key(latest_per_key(known.unionByName(closes), KEY, VERSION), ["symbol"], ["date"], 5)
-        board = latest_five.groupBy("symbol").agg(
-            F.sort_array(F.collect_list(F.struct(*_CLOSE)), asc=False).alias("closes"),
-            F.try_divide(F.sum("price").cast("double"), F.count("price")).alias("moving_avg_5d"),
+        days = latest_per_key(known.unionByName(latest_days(closes) if unique else closes), KEY, VERSION)
+        board = (
+            latest_days(days)
+            .groupBy("symbol")
+            .agg(
+                F.sort_array(F.collect_list(F.struct(*_CLOSE)), asc=False).alias("closes"),
+                F.try_divide(F.sum("price").cast("double"), F.count("price")).alias("moving_avg_5d"),
+            )
         )
         today, day_before = F.get("closes", 0), F.get("closes", 1)
         change = percent_change(today["price"], day_before["price"])
@@ -83,48 +118,32 @@ class QuoteBoard:
 
 
 @dataclass(frozen=True)
-class WeeklyLeaderboard:
+class WeeklyLeaderboard(Board):
     """The k best weekly gains of each of the latest weeks, ties kept.
 
     Each micro-batch writes a new edition and records it when it is complete, so a reader never sees half of one.
     """
 
-    warehouse: Warehouse
     weeks: int = 4
     k: int = 10
 
-    def read(self) -> DataFrame:
-        self._editions.create()
-        latest = sorted(self.warehouse.progress("weekly_leaderboard").finished())[-1:]
-        return self._editions.read(latest).drop("edition")
-
-    def seed(self, prices: DataFrame) -> None:
-        """Take in stored prices. Unless they have versions, any write beats them."""
-        self._add(_stored_closes(prices))
+    name, layout = "weekly_leaderboard", LEADERBOARD_EDITIONS
 
-    def follow(self, folder: str, every: str | None = None) -> StreamingQuery:
-        """Keep the leaderboard current with the flattened rows that land in `folder`."""
-        stream = read_landed(self.warehouse.spark, folder, BAR_WRITES)
-        checkpoint = self.warehouse.stream_checkpoint("weekly_leaderboard")
-        return start(stream, checkpoint, lambda batch, _: self._add(_written_closes(batch)), every)
+    def read(self) -> DataFrame:
+        return self._table.read([self._latest_edition()]).drop("edition")
 
     @property
-    def _editions(self) -> KeyedTable:
-        return self.warehouse.table("weekly_leaderboard", LEADERBOARD_EDITIONS)
-
-    def _add(self, closes: DataFrame) -> None:
-        recent, published = self.warehouse.table("recent_closes", RECENT_CLOSES), self.warehouse.progress("weekly_leaderboard")
-        weeks = sorted(recent.partitions() | recent.partitions_of(closes))[-self.weeks :]
-        recent.upsert(closes.where(recent.partition_column().isin(weeks)))
-        edition = max(published.finished(), default=0) + 1
-        self._editions.replace_partitions(weekly_top(recent.read(weeks), self.k).withColumn("edition", F.lit(edition)))
-        published.record(edition)
+    def _published(self) -> Progress:
+        return self.warehouse.progress(self.name)
 
+    def _latest_edition(self) -> int:
+        return max(self._published.finished(), default=0)
 
-def _stored_closes(prices: DataFrame) -> DataFrame:
-    unknown = {name: F.lit(None).cast(kind) for name, kind in VERSION_COLUMNS.items() if name not in prices.columns}
-    return prices.withColumns(unknown).select("symbol", *_CLOSE)
-
-
-def _written_closes(writes: DataFrame) -> DataFrame:
-    return dated(writes).select(*KEY, "price", "fetched_at", F.col("write_id").alias("source_id"))
+    def _add(self, closes: DataFrame, unique: bool) -> None:
+        recent = self.warehouse.table("recent_closes", RECENT_CLOSES)
+        recent.create()
+        weeks = sorted(recent.partitions() | recent.partitions_of(closes))[-self.weeks :]
+        recent.upsert(closes.where(recent.partition_column().isin(weeks)), unique)
+        edition = self._latest_edition() + 1
+        self._table.replace_partitions(weekly_top(recent.read(weeks), self.k).withColumn("edition", F.lit(edition)))
+        self._published.record(edition)

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barkeep.analytics.fetch_log import fetch_outcome
-from barkeep.ingest.writes import dated
 from barkeep.schemas import BAR_WRITES, RESPONSES
-from barkeep.scratch import materialize
 from barkeep.sources.documents import read_envelopes
+from barkeep.sources.writes import dated
 from barkeep.storage.keyed_table import KeyedTable, Layout
 from barkeep.storage.warehouse import Warehouse
 from barkeep.streaming.landing import read_landed, start
@@ -44,7 +43,7 @@ def start_fetch_health(warehouse: Warehouse, folder: str, every: str | None = No
     """Keep `fetch_health`, the responses and retries per hour and outcome, current with what lands in `folder`.
 
     The ids seen and the counts are stream state. There is no watermark, because late answers must count too;
-    bodies are judged and dropped first, so the state holds eight bytes of id per response.
+    bodies are classified and dropped first, so the state holds eight bytes of id per response.
     """
     table = fetch_health(warehouse)
     table.create()
@@ -57,37 +56,39 @@ def start_fetch_health(warehouse: Warehouse, folder: str, every: str | None = No
         .withColumn("hour_start", F.col("window.start"))
     )
     checkpoint = warehouse.stream_checkpoint("fetch_health")
-    return start(counts, checkpoint, lambda changed, _: table.upsert(changed, unique=True), every, "update")
+    return start(counts, checkpoint, lambda changed: table.upsert(changed, unique=True), every, "update")
 
 
 def start_load_counts(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep `load_counts`, the rows written per fetch day and symbol, current with what lands in `folder`."""
     load_counts(warehouse).create()
-    stream = read_landed(warehouse.spark, folder, BAR_WRITES)
-    return start(stream, warehouse.stream_checkpoint("load_counts"), lambda batch, _: count_writes(warehouse, batch), every)
+    entries = dated(read_landed(warehouse.spark, folder, BAR_WRITES)).select(
+        "write_id",
+        F.col("fetched_at").cast("date").alias("fetch_day"),
+        "symbol",
+        "date",
+        (F.col("landed_at") > F.col("fetched_at") + F.expr("INTERVAL 1 HOUR")).alias("is_late"),
+    )
+    return start(entries, warehouse.stream_checkpoint("load_counts"), lambda batch: _count(warehouse, batch), every)
 
 
-def count_writes(warehouse: Warehouse, writes: DataFrame) -> None:
-    """Enter `writes` in the ledger of counted ones and recount the fetch days they belong to.
+def _count(warehouse: Warehouse, entries: DataFrame) -> None:
+    """Enter new writes in the ledger of counted ones and recount the fetch days they belong to.
 
     Writes are a hundred times as many as responses, too many for stream state. A copy has its original's fetch
     day, so only those days of the ledger are read; and recounting, unlike adding, can safely be repeated.
     """
     ledger = warehouse.table("counted_writes", COUNTED_WRITES)
-    entries = materialize(
-        dated(writes)
-        .select(
-            "write_id",
-            F.col("fetched_at").cast("date").alias("fetch_day"),
-            "symbol",
-            "date",
-            (F.col("landed_at") > F.col("fetched_at") + F.expr("INTERVAL 1 HOUR")).alias("is_late"),
-        )
-        .distinct()
-    )
+    ledger.create()
     days = ledger.partitions_of(entries)
-    ledger.append(entries.join(ledger.read(days), "write_id", "left_anti") if ledger.partitions() & days else entries)
-    counts = ledger.read(days).groupBy("fetch_day", "symbol").agg(
-        F.count("*").alias("rows_written"), F.count_if("is_late").alias("rows_late"), F.max("date").alias("newest_date")
+    ledger.append(entries.distinct().join(ledger.read(days), "write_id", "left_anti"))
+    counts = (
+        ledger.read(days)
+        .groupBy("fetch_day", "symbol")
+        .agg(
+            F.count("*").alias("rows_written"),
+            F.count_if("is_late").alias("rows_late"),
+            F.max("date").alias("newest_date"),
+        )
     )
     load_counts(warehouse).replace_partitions(counts)

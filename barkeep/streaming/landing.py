@@ -1,15 +1,13 @@
 """Reading a landing folder as a stream, and feeding one from a recorded table."""
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barkeep.functions.dates import minute_number
-from barkeep.ingest.writes import split_by_landing
 from barkeep.schemas import ddl
+from barkeep.sources.writes import split_by_landing
 from barkeep.storage import folders
 
 # Bounds a micro-batch, and with it what any one task can be sent. The rest waits for the next micro-batch.
@@ -26,7 +24,7 @@ def read_landed(spark: SparkSession, folder: str, columns: dict[str, str]) -> Da
 def start(
     stream: DataFrame,
     checkpoint: str,
-    apply_batch: Callable[[DataFrame, int], object],
+    apply_batch: Callable[[DataFrame], object],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -37,7 +35,7 @@ def start(
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(apply_batch).start()
+    return writer.foreachBatch(lambda batch, _: apply_batch(batch)).start()
 
 
 def replay(rows: DataFrame, folder: str, start_job: Callable[[], StreamingQuery], increments: int = 3) -> None:
@@ -46,8 +44,7 @@ def replay(rows: DataFrame, folder: str, start_job: Callable[[], StreamingQuery]
     The job stops between increments and resumes from its saved progress, as it would under a schedule.
     """
     shares = [place / increments for place in range(1, increments)]
-    minutes = rows.agg(F.percentile_approx(minute_number(F.col("landed_at")), shares, 100)).first()[0] if shares else []
-    cutoffs = [datetime(1970, 1, 1) + timedelta(minutes=minute) for minute in minutes or ()]
-    for increment in split_by_landing(rows, cutoffs):
+    cutoffs = rows.agg(F.percentile_approx("landed_at", shares, 100)).first()[0] if shares else None
+    for increment in split_by_landing(rows, cutoffs or []):
         increment.write.mode("append").parquet(folder)
         start_job().awaitTermination()

@@ -7,7 +7,7 @@ may come late, twice and in any order.
 from pyspark.sql.streaming import StreamingQuery
 
 from barkeep.ingest.prices import set_up
-from barkeep.ingest.responses import load_documents, parse_once
+from barkeep.ingest.responses import store_responses
 from barkeep.ingest.writes import load_writes
 from barkeep.schemas import BAR_WRITES, RESPONSES
 from barkeep.storage.warehouse import Warehouse
@@ -20,7 +20,7 @@ def start_response_load(warehouse: Warehouse, folder: str, every: str | None = N
     return start(
         read_landed(warehouse.spark, folder, RESPONSES),
         warehouse.stream_checkpoint("response_load"),
-        lambda batch, _: load_documents(warehouse, parse_once(batch)),
+        lambda batch: store_responses(warehouse, batch),
         every,
     )
 
@@ -31,6 +31,6 @@ def start_write_load(warehouse: Warehouse, folder: str, every: str | None = None
     return start(
         read_landed(warehouse.spark, folder, BAR_WRITES),
         warehouse.stream_checkpoint("write_load"),
-        lambda batch, _: load_writes(warehouse, batch),
+        lambda batch: load_writes(warehouse, batch),
         every,
     )

@@ -16,7 +16,10 @@ from barkeep import schemas
 from barkeep.sources.documents import BAR_KEYS, SERIES_KEY
 from tests.support import arrow_table
 
-SYMBOLS = ["ZYVRO", "abc", "ABC", "ABC ", " X/Y", "Å,\"Q\"", "_.a+b%20", "😀", "￮", "", "#1", "line\nbreak", "FLAT", "TWIN"]
+SYMBOLS = [
+    *("ZYVRO", "abc", "ABC", "ABC ", " X/Y", 'Å,"Q"', "_.a+b%20", "😀", "￮", "", "#1", "line\nbreak"),
+    *("FLAT", "TWIN", "långt" * 30),
+]
 FIRST_DAY, LAST_DAY = date(2024, 11, 20), date(2026, 1, 9)
 START = datetime(2026, 1, 19, 23, 58)
 
@@ -98,21 +101,19 @@ def _legacy_stocks(chance: random.Random, stocks: list[dict]) -> list[dict]:
     rows = {}
     for row in chance.sample(stocks, 300):
         symbol = chance.choice([row["symbol"], row["symbol"], "OLD"])
-        on = chance.choice(BAD_DATES) if chance.random() < 0.1 else str(row["date"] - timedelta(days=chance.choice((0, 0, 1))))
+        nearby = row["date"] - timedelta(days=chance.choice((0, 0, 1)))
+        on = chance.choice(BAD_DATES) if chance.random() < 0.1 else str(nearby)
         rows[symbol, on] = {"symbol": symbol, "date": on, **{name: text(row[name]) for name in schemas.VALUES}}
     return list(rows.values())
 
 
 def _closes(chance: random.Random, stocks: list[dict]) -> list[dict]:
     odd = [None, float("nan"), float("inf"), float("-inf"), 0.0, -0.0]
-    rows = [
-        {
-            "symbol": row["symbol"],
-            "date": str(row["date"]),
-            "close_price": chance.choice(odd) if row["price"] is None or chance.random() < 0.05 else float(row["price"]),
-        }
-        for row in stocks
-    ]
+
+    def close(price: Decimal | None) -> float | None:
+        return chance.choice(odd) if price is None or chance.random() < 0.05 else float(price)
+
+    rows = [{"symbol": row["symbol"], "date": str(row["date"]), "close_price": close(row["price"])} for row in stocks]
     return rows + [{"symbol": "ABC", "date": on, "close_price": 1.0} for on in BAD_DATES]
 
 
@@ -141,7 +142,7 @@ def _document(chance: random.Random, clean: bool) -> str:
         fault = 1 if clean else chance.random()
         entries.append(f'"{chance.choice(BAD_DATES) if fault < 0.05 else on}": {_bar_text(chance, 0.05 <= fault < 0.25)}')
     note = chance.choice(["", '"Note": "beside a series",\n'])
-    return f' {{"Meta Data": {{"2. Symbol": "OTHER"}}, {note}"{SERIES_KEY}": {{{", ".join(entries)}}}}}\n'
+    return f' {{"Meta Data": {{"2. Symbol": "ABC"}}, {note}"{SERIES_KEY}": {{{", ".join(entries)}}}}}\n'
 
 
 def _responses(chance: random.Random) -> list[dict]:
@@ -179,7 +180,13 @@ def _bar_writes(chance: random.Random, stocks: list[dict]) -> list[dict]:
 
 
 def _watchlists(chance: random.Random) -> list[dict]:
-    lists = {1: [*SYMBOLS, "UNKNOWN", "abc"], 2: ["ZYVRO", "abc", "ZYVRO"], 3: ["NEW", "ONCE"], 4: ["ABC"], 9: ["TWIN", "ABC "]}
+    lists = {
+        1: [*SYMBOLS, "UNKNOWN", "abc"],
+        2: ["ZYVRO", "abc", "ZYVRO"],
+        3: ["NEW", "ONCE"],
+        4: ["ABC"],
+        9: ["TWIN", "ABC "],
+    }
     return [
         {"list_id": list_id, "slot": slot * 2 + chance.randrange(2), "symbol": symbol}
         for list_id, symbols in lists.items()

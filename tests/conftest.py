@@ -2,9 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
+from barkeep.operators.skew import ROWS_PER_TASK_SETTING
 from barkeep.session import build_session
 from barkeep.storage.warehouse import Warehouse
+from tests.awkward_tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,26 +15,47 @@ def spark(tmp_path_factory):
     session = build_session(
         "barkeep-tests",
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            # Two attempts per task, as on a cluster a failed task runs again.
+            "spark.master": "local[*,2]",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with summer time, to show that no result depends on the session's.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
-            "spark.log.level": "ERROR",
+            "spark.log.level": "OFF",
         },
     )
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def crowded_spark(spark) -> SparkSession:
+    """A session that treats small tables as huge: a key with a few rows is hot, and Spark broadcasts nothing."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "4")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -50,10 +50,10 @@ def history(symbol: str, prices: list, first_day: int = 0) -> list[dict]:
     return [bar(symbol, day(first_day + number), price) for number, price in enumerate(prices)]
 
 
-def write(write_id: int, symbol: str, on: date | None, price, minute: int = 0, batch_id: int = 1, delay: int = 0) -> dict:
+def write(write_id: int, symbol: str, on: date | None, price, minute: int = 0, delay: int = 0, **columns) -> dict:
     fetched_at = NOON + timedelta(minutes=minute)
     arrival = {"fetched_at": fetched_at, "landed_at": fetched_at + timedelta(minutes=delay)}
-    return {"write_id": write_id, "batch_id": batch_id, **bar(symbol, on, price), **arrival}
+    return {"write_id": write_id, "batch_id": 1, **bar(symbol, on, price), **arrival, **columns}
 
 
 def response(response_id: int, symbol: str, body: str | None, minute: int = 0, **columns) -> dict:
@@ -72,6 +72,19 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def sorted_tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows in order, nulls first."""
+    return sorted(tuples(rows, *columns), key=lambda row: [(value is not None, value) for value in row])
+
+
+def closes_of(prices: DataFrame) -> list[tuple]:
+    return sorted_tuples(prices, "symbol", "date", "price")
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    return set(Path(folder).rglob("part-*"))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in schemas.TABLES:
@@ -79,6 +92,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def histories(data_dir: str, condition: str = "true") -> dict[str, list[tuple[date, Decimal | None]]]:
+    """Each symbol's stored dates and prices in date order."""
+    closes = {}
+    for symbol, *close in tuples(run_sql(f"SELECT symbol, date, price FROM stocks WHERE {condition}", data_dir)):
+        closes.setdefault(symbol, []).append(tuple(close))
+    return {symbol: sorted(its_closes) for symbol, its_closes in closes.items()}
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The same rows in any order, doubles to nine digits."""
 
