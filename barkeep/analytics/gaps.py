@@ -1,4 +1,7 @@
-"""Days that a symbol lacks. A trading day is a weekday on which any symbol has a row."""
+"""Days that a symbol lacks. A trading day is a weekday on which any symbol has a row.
+
+All that is broadcast here is the trading calendar, which has one row per date.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +18,13 @@ def fetch_worklist(watchlists: DataFrame, prices: DataFrame, compact_days: int =
     """For every listed symbol, how many trading days it is behind and which fetch would close the gap."""
     listed = watchlists.groupBy("symbol").agg(F.count_distinct("list_id").alias("n_lists"))
     stored = prices.groupBy("symbol").agg(F.max("date").alias("last_date"))
-    calendar = trading_calendar(prices).select(F.col("date").alias("last_date"), F.col("days_after").alias("days_behind"))
+    calendar = trading_calendar(prices).select("date", "days_after").toDF("last_date", "days_behind")
     behind = F.col("days_behind")
     action = (
-        F.when(behind.isNull(), "backfill").when(behind == 0, "none").when(behind <= compact_days, "compact").otherwise("full")
+        F.when(behind.isNull(), "backfill")
+        .when(behind == 0, "none")
+        .when(behind <= compact_days, "compact")
+        .otherwise("full")
     )
     return (
         listed.join(stored, "symbol", "left")
@@ -56,15 +62,16 @@ def filled_prices(prices: DataFrame) -> DataFrame:
         F.coalesce(following("days_before"), "day_no").alias("last_day"),
     )
     trading_days = calendar.where("is_trading").select("day_no", "date")
+    filled = F.coalesce(F.col("price_date") < F.col("date"), F.lit(False))
     return (
         spans.where(F.col("first_day") <= F.col("last_day"))
         .withColumn("day_no", F.explode(F.sequence("first_day", "last_day")))
         .join(F.broadcast(trading_days), "day_no")
-        .select(*KEY, "price", "price_date", F.coalesce(F.col("price_date") < F.col("date"), F.lit(False)).alias("filled"))
+        .select(*KEY, "price", "price_date", filled.alias("filled"))
     )
 
 
 def _on_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the number of trading days up to the row's date, `day_no`, and strictly before it, `days_before`."""
-    numbers = calendar.select("date", "day_no", (F.col("day_no") - F.col("is_trading").cast("int")).alias("days_before"))
-    return rows.join(F.broadcast(numbers), "date")
+    days_before = F.col("day_no") - F.col("is_trading").cast("int")
+    return rows.join(F.broadcast(calendar.select("date", "day_no", days_before.alias("days_before"))), "date")

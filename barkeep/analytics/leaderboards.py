@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barkeep.functions.arithmetic import exact_ratio, percent_change, rounded_percent_change
-from barkeep.functions.dates import week_key, week_label, week_number, zero_padded
+from barkeep.functions.dates import monday_of, week_key, week_label, week_number, zero_padded
 from barkeep.functions.history import previous
 from barkeep.operators.calendar import in_recent_weeks, numbered_weeks
 from barkeep.operators.ranking import rank_within, top_ranked
@@ -41,11 +41,6 @@ def recent_weekly_ranks(prices: DataFrame, weeks: int = 4) -> DataFrame:
     return with_week_labels(ranked).orderBy(F.desc("week"), "rank_in_week", "symbol")
 
 
-def weekly_top(prices: DataFrame, k: int = 10) -> DataFrame:
-    """The symbols that rank k or better by rounded gain in each week of `prices`."""
-    return with_week_labels(top_ranked(weekly_gains(prices), ["week"], "weekly_gain", "rank_in_week", k))
-
-
 def weekly_rank_history(prices: DataFrame) -> DataFrame:
     """Closes, unrounded gain and rank in every week. Gains are ranked as exact fractions."""
     first, last = F.col("first_close"), F.col("last_close")
@@ -65,6 +60,13 @@ def ranks_by_week_number(closes: DataFrame, price: str = "close_price") -> DataF
     return ranked.withColumn("week", zero_padded(F.col("week"), 2)).orderBy("week", "rank_in_week", "symbol")
 
 
+def calendar_week_ranks(prices: DataFrame) -> DataFrame:
+    """Ranks by rounded gain in every Monday-to-Sunday week. Unlike a labelled week, New Year does not split it."""
+    weeks = first_and_last_closes(prices, monday_of(F.col("date")).alias("week_start"))
+    gains = weeks.select("week_start", "symbol", _rounded_gain().alias("weekly_gain"))
+    return rank_within(gains, ["week_start"], "weekly_gain", "rank_in_week")
+
+
 def watchlist_ranks(watchlists: DataFrame, prices: DataFrame, weeks: int = 4) -> DataFrame:
     """Each list's own leaderboard for the latest weeks. A gain is computed once, however many lists hold the symbol."""
     members = watchlists.select("list_id", "symbol").distinct()

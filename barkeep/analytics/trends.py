@@ -3,7 +3,7 @@
 `prices` has one row per `symbol` and `date`, with a decimal `price` unless said otherwise.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barkeep.functions.arithmetic import direction, percent_change, rounded_percent_change
@@ -38,7 +38,8 @@ def positive_prices(prices: DataFrame) -> DataFrame:
 
 def sorted_moving_average(prices: DataFrame, n: int, price: str = "price") -> DataFrame:
     """The n-row moving average of a decimal or double column, sorted by symbol and date."""
-    return _by_symbol_range(prices).select(*KEY, price, moving_average(price, n).alias(f"moving_avg_{n}d")).orderBy(*KEY)
+    average = moving_average(price, n).alias(f"moving_avg_{n}d")
+    return _by_symbol_range(prices).select(*KEY, price, average).orderBy(*KEY)
 
 
 def sorted_percent_change(prices: DataFrame, price: str = "price") -> DataFrame:
@@ -50,9 +51,8 @@ def sorted_percent_change(prices: DataFrame, price: str = "price") -> DataFrame:
 def daily_changes(prices: DataFrame) -> DataFrame:
     """Each row's change against the symbol's previous row, however long ago, in money and in percent."""
     price, before = F.col("price"), F.col("prev_close")
-    return prices.select(*KEY, "price", previous("date").alias("prev_date"), previous("price").alias("prev_close")).select(
-        "*", (price - before).alias("price_change"), percent_change(price, before).alias("pct_change")
-    )
+    steps = prices.select(*KEY, price, previous("date").alias("prev_date"), previous(price).alias("prev_close"))
+    return steps.withColumns({"price_change": price - before, "pct_change": percent_change(price, before)})
 
 
 def latest_days(prices: DataFrame, days: int, average_of: int = 5) -> DataFrame:
@@ -177,11 +177,11 @@ def relative_strength(prices: DataFrame, n: int = 14) -> DataFrame:
     change, zero = F.col("change"), F.lit(0)
     moves = (
         positive_prices(prices)
-        .select(*KEY, (F.col("price") - previous("price")).alias("change"), F.row_number().over(by_date()).alias("place"))
+        .withColumns({"change": F.col("price") - previous("price"), "place": F.row_number().over(by_date())})
         .withColumns({"gain": F.greatest(change, zero), "loss": F.greatest(-change, zero)})
     )
 
-    def seeded(move: str):
+    def seeded(move: str) -> Column:
         """Smoothing starts from the plain mean of the first n moves."""
         first_mean = F.sum(move).over(so_far()).cast("double") / n
         return F.when(F.col("place") == n + 1, first_mean).otherwise(F.col(move).cast("double")).alias(move)

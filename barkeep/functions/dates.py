@@ -3,18 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WEEK_NUMBER_SQL = "CAST((dayofyear(date) + 6 - weekday(date)) DIV 7 AS int)"
-WEEK_KEY_SQL = f"year(date) * 100 + {WEEK_NUMBER_SQL}"
 
+def week_number_sql(column: str) -> str:
+    """SQL for a date's week, 0 to 53. Weeks start on Monday and days before the first Monday are week 0 (not ISO)."""
+    return f"CAST((dayofyear(`{column}`) + 6 - weekday(`{column}`)) DIV 7 AS int)"
 
-def week_number() -> Column:
-    """The week of `date`, 0 to 53. Weeks start on Monday and days before the first Monday are week 0 (not ISO)."""
-    return F.expr(WEEK_NUMBER_SQL)
 
+def week_number(column: str = "date") -> Column:
+    return F.expr(week_number_sql(column))
 
-def week_key() -> Column:
-    """Year and week of `date` as the number yyyyWW, cheaper to shuffle than its label. New Year splits a week."""
-    return F.expr(WEEK_KEY_SQL)
+
+def week_key(column: str = "date") -> Column:
+    """Year and week of a date as the number yyyyWW, cheaper to shuffle than its label. New Year splits a week."""
+    return F.year(column) * 100 + week_number(column)
 
 
 def week_label(key: Column) -> Column:

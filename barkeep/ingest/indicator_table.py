@@ -12,7 +12,7 @@ from barkeep.storage.warehouse import Warehouse
 
 def build_indicators(warehouse: Warehouse, prices: DataFrame) -> None:
     """Compute the indicators of every row of `prices` and replace those years of the table."""
-    warehouse.indicators.replace_partitions(with_indicators(prices.select(*KEY, "price")))
+    warehouse.indicators.replace_partitions(materialize(with_indicators(prices.select(*KEY, "price"))))
 
 
 def refresh_indicators(warehouse: Warehouse, loaded: DataFrame) -> DataFrame:

@@ -24,5 +24,5 @@ def migrate(warehouse: Warehouse, legacy: DataFrame) -> None:
     concurrently(
         warehouse.spark,
         lambda: warehouse.prices.insert_absent(with_lineage(readable, "legacy"), unique=True),
-        lambda: warehouse.rejected_legacy_rows.insert_absent(unreadable, unique=True),
+        lambda: warehouse.rejected_legacy_rows.insert_absent(unreadable),
     )

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from barkeep.concurrency import concurrently
 from barkeep.ingest.prices import set_up, with_lineage
-from barkeep.operators.running import running_sum
+from barkeep.operators.dedupe import earliest_per_key
 from barkeep.operators.skew import skew_join
 from barkeep.schemas import KEY
 from barkeep.scratch import materialize
-from barkeep.sources.writes import WRITE_ORDER, dated, split_by_landing, undated
+from barkeep.sources.writes import WRITE_ORDER, dated, landing_spans, undated
 from barkeep.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,11 +42,11 @@ def load_in_increments(
     """
     progress = warehouse.progress(job)
     finished, loaded = progress.finished(), []
-    for increment, rows in enumerate(split_by_landing(writes, cutoffs), start=1):
+    for increment, span in enumerate(landing_spans(cutoffs), start=1):
         if increment in finished:
             log.info("Increment %d of %s is already loaded", increment, job)
             continue
-        load_writes(warehouse, rows, increment)
+        load_writes(warehouse, writes.where(span), increment)
         after_writing(increment)
         progress.record(increment)
         loaded.append(increment)
@@ -60,27 +60,27 @@ def append_strictly(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
     """
     set_up(warehouse)
     prices = warehouse.prices
-    classified = materialize(_classified(writes, prices.read(prices.partitions_of(dated(writes)))))
-    kind = F.col("kind")
-    batches = materialize(
-        classified.groupBy("batch_id").agg(
-            *[F.count_if(kind == name).alias(f"n_{name}") for name in ("no_date", "stored", "repeated", "new")],
-            F.every(kind == "new").alias("accepted"),
-        )
-    )
-    new = classified.where(kind == "new")
+    stored = prices.read(prices.partitions_of(dated(writes))).select(*KEY, F.lit(True).alias("is_stored"))
+    firsts = materialize(earliest_per_key(dated(writes), KEY, WRITE_ORDER).join(stored, list(KEY), "left"))
+    batches = materialize(_batch_counts(writes, firsts))
+    new = firsts.where(F.col("is_stored").isNull())
     accepted = skew_join(new, batches.where("accepted"), ["batch_id"], spread_by=["write_id"], how="left_semi")
     prices.append(with_lineage(accepted, "write", "write_id"))
     return warehouse.record_report("appended_batches", batches)
 
 
-def _classified(writes: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each write once, with its `kind`: 'no_date', 'stored', 'repeated' or 'new'."""
-    distinct = materialize(writes.drop("landed_at").distinct())
-    stored_keys = prices.select(*KEY, F.lit(1).alias("stored"))
-    # A stored key has no fetch time, which puts it ahead of all its writes.
-    lines = dated(distinct).unionByName(stored_keys, allowMissingColumns=True)
-    turns = running_sum(lines, KEY, WRITE_ORDER, {"turn": F.lit(1), "stored_before": "stored"})
-    kind = F.when(F.col("stored_before") > 0, "stored").when(F.col("turn") > 1, "repeated").otherwise("new")
-    keyed = turns.where(F.col("stored").isNull()).select(*distinct.columns, kind.alias("kind"))
-    return keyed.unionByName(undated(distinct).withColumn("kind", F.lit("no_date")))
+def _batch_counts(writes: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Each batch's different writes by kind, given each key's first write and whether the key `is_stored`."""
+    ids = ["batch_id", "write_id"]
+    keys = firsts.select(*KEY, "is_stored", F.col("write_id").alias("first_id"))
+    is_first = F.col("write_id") == F.col("first_id")
+    kind = F.when(F.col("is_stored"), "stored").when(is_first, "new").otherwise("repeated")
+    counts = [F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in ("no_date", "stored", "repeated", "new")]
+    return (
+        skew_join(dated(writes).select(*ids, *KEY), keys, KEY, spread_by=["write_id"])
+        .select(*ids, kind.alias("kind"))
+        .unionByName(undated(writes).select(*ids, F.lit("no_date").alias("kind")))
+        .distinct()
+        .groupBy("batch_id")
+        .agg(*counts, F.every(F.col("kind") == "new").alias("accepted"))
+    )

@@ -34,7 +34,8 @@ def cluster_symbols(prices: DataFrame, k: int = 4, min_changes: int = 20, seed:
         return symbols.withColumn("cluster", F.lit(0))
 
     standardised = [
-        (F.col(trait) - mean) / deviation if deviation else F.lit(0.0) for trait, (mean, deviation) in zip(TRAITS, scales)
+        (F.col(trait) - mean) / deviation if deviation else F.lit(0.0)
+        for trait, (mean, deviation) in zip(TRAITS, scales)
     ]
     points = symbols.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=k, seed=seed, maxIter=50, tol=5e-3, predictionCol="cluster").fit(points)

@@ -23,6 +23,11 @@ def weekly_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.weekly_rank_history(InputTables(spark, data_dir).stocks)
 
 
+def calendar_week_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded gain and rank of every symbol in every whole calendar week, across New Year too."""
+    return leaderboards.calendar_week_ranks(InputTables(spark, data_dir).stocks)
+
+
 def watchlist_weekly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker list's own leaderboard for the four most recent weeks."""
     tables = InputTables(spark, data_dir)

@@ -1,7 +1,10 @@
 WITH ${answers},
 ${bar_texts},
 files AS (
-    SELECT last(response_id ORDER BY fetched_at, response_id) AS response_id FROM responses WHERE body IS NOT NULL GROUP BY symbol
+    SELECT last(response_id ORDER BY fetched_at, response_id) AS response_id
+    FROM responses
+    WHERE body IS NOT NULL
+    GROUP BY symbol
 )
 SELECT symbol, date, open, high, low, price
 FROM (SELECT *, ${typed_date} AS date, ${typed_values} FROM bar_texts SEMI JOIN files USING (response_id))

@@ -6,7 +6,8 @@ troughs AS (
     FROM peaks
     QUALIFY row_number() OVER (
         PARTITION BY symbol
-        ORDER BY CAST(price::DECIMAL(38, 4) * 10000 AS HUGEINT) * 100000000000000000000 // CAST(peak::DECIMAL(38, 4) * 10000 AS HUGEINT), date
+        ORDER BY CAST(price::DECIMAL(38, 4) * 10000 AS HUGEINT) * 100000000000000000000
+            // CAST(peak::DECIMAL(38, 4) * 10000 AS HUGEINT), date
     ) = 1
 )
 SELECT

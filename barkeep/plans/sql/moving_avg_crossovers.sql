@@ -1,5 +1,8 @@
 WITH sums AS (
-    SELECT symbol, date, sum(price) OVER (history ROWS 4 PRECEDING) AS five, sum(price) OVER (history ROWS 6 PRECEDING) AS seven
+    SELECT
+        symbol, date,
+        sum(price) OVER (history ROWS 4 PRECEDING) AS five,
+        sum(price) OVER (history ROWS 6 PRECEDING) AS seven
     FROM stocks
     WHERE price IS NOT NULL
     WINDOW history AS (PARTITION BY symbol ORDER BY date)

@@ -5,7 +5,9 @@ WITH periods AS (
     FROM (SELECT *, unnest(['month', 'quarter', 'year']) AS period FROM stocks)
     GROUP BY ALL
 )
-SELECT period, period_start, symbol, gain, rank() OVER (PARTITION BY period, period_start ORDER BY gain DESC) AS rank_in_period
+SELECT
+    period, period_start, symbol, gain,
+    rank() OVER (PARTITION BY period, period_start ORDER BY gain DESC) AS rank_in_period
 FROM (SELECT *, ${rounded_change} AS gain FROM periods)
 WHERE gain IS NOT NULL
 QUALIFY rank_in_period <= 10

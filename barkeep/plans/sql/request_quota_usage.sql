@@ -1,7 +1,9 @@
 WITH requests AS (
     SELECT
         list_id, fetched_at::DATE AS day, attempt, fetched_at,
-        count(*) OVER (PARTITION BY list_id, fetched_at::DATE ORDER BY epoch_us(fetched_at) RANGE 59999999 PRECEDING) AS in_minute,
+        count(*) OVER (
+            PARTITION BY list_id, fetched_at::DATE ORDER BY epoch_us(fetched_at) RANGE 59999999 PRECEDING
+        ) AS in_minute,
         row_number() OVER (PARTITION BY list_id, fetched_at::DATE ORDER BY fetched_at) AS place
     FROM (SELECT DISTINCT response_id, run_id, attempt, fetched_at FROM responses) JOIN flow_runs USING (run_id)
 )

@@ -1,6 +1,8 @@
 WITH ${typed_closes},
 weeks AS (
-    SELECT strftime(date, '%W') AS week, symbol, first(close_price ORDER BY date) AS opening, last(close_price ORDER BY date) AS closing
+    SELECT
+        strftime(date, '%W') AS week, symbol,
+        first(close_price ORDER BY date) AS opening, last(close_price ORDER BY date) AS closing
     FROM typed_closes
     GROUP BY ALL
 )

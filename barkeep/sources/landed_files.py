@@ -20,6 +20,9 @@ _LONGEST_PIECE = 200
 _FILE_GLOB = "daily-*.json"
 _PIECES_OF_PATH = r"((?:/daily-[^/]*~)*/daily-[^/]*)\.json$"
 
+# Spark reckons each file as 4 MB at least, and so would give a task only some thirty of these small ones.
+_SPLITS_PER_TASK = 64
+
 
 def file_name(symbol: str) -> str:
     """Where the symbol's document lies within a landing folder."""
@@ -59,8 +62,10 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").alias("body"),
         F.unix_micros("_metadata.file_modification_time").alias("micros"),
     )
+    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    all_files = files.coalesce(tasks).unionByName(_empty_files(spark, folder))
     encoded_symbol = F.regexp_replace(F.regexp_extract("path", _PIECES_OF_PATH, 1), "~?/daily-", "")
-    return files.unionByName(_empty_files(spark, folder)).select(
+    return all_files.select(
         _decoded(encoded_symbol).alias("symbol"),
         "body",
         F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + micros * INTERVAL '0.000001' SECOND").alias("modified_at"),

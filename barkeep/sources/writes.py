@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.operators.dedupe import latest_per_key
@@ -27,8 +27,8 @@ def winning_writes(writes: DataFrame) -> DataFrame:
     return latest_per_key(dated(writes), KEY, WRITE_ORDER)
 
 
-def split_by_landing(rows: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:
-    """The rows that landed before the first cut-off, between each two, and from the last one on."""
+def landing_spans(cutoffs: Sequence[datetime]) -> list[Column]:
+    """Whether a row landed before the first cut-off, between each two, and from the last one on."""
     before = [F.col("landed_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz") for cutoff in sorted(cutoffs)]
     bounds = [F.lit(False), *before, F.lit(True)]
-    return [rows.where(upper & ~lower) for lower, upper in zip(bounds, bounds[1:])]
+    return [upper & ~lower for lower, upper in zip(bounds, bounds[1:])]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from barkeep.functions.dates import WEEK_NUMBER_SQL
+from barkeep.functions.dates import week_number_sql
 from barkeep.sources.tables import InputTables
 
 # The strftime codes that name a part of a date, each with the Spark SQL that gives it.
@@ -12,7 +12,7 @@ _DATE_CODES = {
     "%d": "date_format(date, 'dd')",
     "%j": "date_format(date, 'DDD')",
     "%w": "CAST(dayofweek(date) - 1 AS string)",
-    "%W": f"lpad(CAST({WEEK_NUMBER_SQL} AS string), 2, '0')",
+    "%W": f"lpad(CAST({week_number_sql('date')} AS string), 2, '0')",
 }
 
 

@@ -35,12 +35,17 @@ class Layout:
 
     `partition` is a SQL expression that gives a whole number with few values, such as a year, and is the same for
     all rows of a key. Of two rows with one key the greater `version` wins, and on a tie the incoming one.
+
+    A `clustered` table is written in key ranges. That costs a pass to find the bounds, and gives tasks of equal
+    size however uneven the partitions are, few files, and files that a key filter can skip. Any other table is
+    written by the tasks that hold its rows, which suits rows that come from a shuffle and fall into few partitions.
     """
 
     columns: dict[str, str]
     key: tuple[str, ...]
     partition: str
     version: tuple[str, ...] = ()
+    clustered: bool = False
 
 
 @dataclass(frozen=True)
@@ -87,21 +92,18 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, unique: bool = False) -> None:
         """Add new keys and replace whole rows by version. Writing the same rows again changes nothing."""
         self.create()
-        incoming = self._one_per_key(rows, unique)
+        incoming = materialize(self._one_per_key(rows, unique))
         if not self.partitions():
             self.append(incoming)
             return
-        incoming = materialize(incoming)
         touched = self.partitions_of(incoming)
         if not touched:
             return
         stored = self.read(touched).withColumn("_incoming", F.lit(False))
         both = stored.unionByName(incoming.withColumn("_incoming", F.lit(True)))
-        # Ranges give tasks of equal size however uneven the partitions are, and files that a key filter can skip.
-        # The same shuffle brings the two rows of a key together.
-        place = [PARTITION, *self.layout.key]
-        ranges = both.withColumn(PARTITION, self.partition_column()).repartitionByRange(*place)
-        self._write(latest_per_key(ranges, place, [*self.layout.version, "_incoming"]).drop("_incoming"), "overwrite")
+        # One shuffle both brings the two rows of a key together and lays the files out.
+        key, version = [PARTITION, *self.layout.key], [*self.layout.version, "_incoming"]
+        self._write(latest_per_key(self._placed(both), key, version).drop("_incoming"), "overwrite")
 
     def insert_absent(self, rows: DataFrame, unique: bool = False) -> None:
         """Append the rows whose key is not stored yet. No stored file is rewritten."""
@@ -115,12 +117,12 @@ class KeyedTable:
     def append(self, rows: DataFrame) -> None:
         """Append rows whose keys the caller has checked to be unique and new."""
         self.create()
-        self._write(self._rebalanced(rows), "append")
+        self._write(self._placed(self._conformed(rows)), "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows`, which have unique keys, the whole content of the partitions they fall into."""
         self.create()
-        self._write(self._rebalanced(rows), "overwrite")
+        self._write(self._placed(self._conformed(rows)), "overwrite")
 
     def _one_per_key(self, rows: DataFrame, unique: bool) -> DataFrame:
         key, version = self.layout.key, self.layout.version
@@ -133,9 +135,9 @@ class KeyedTable:
         columns = self.layout.columns.items()
         return rows.selectExpr(*[f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in columns])
 
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        """Adaptive execution splits a large partition over many tasks and gives small ones a single file."""
-        return self._conformed(rows).withColumn(PARTITION, self.partition_column()).hint("rebalance", PARTITION)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn(PARTITION, self.partition_column())
+        return placed.repartitionByRange(PARTITION, *self.layout.key) if self.layout.clustered else placed
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.sortWithinPartitions(PARTITION, *self.layout.key).write.partitionBy(PARTITION)

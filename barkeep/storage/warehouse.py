@@ -28,8 +28,8 @@ UNPARTITIONED = "0"
 _RESPONSE = {"response_id": "bigint", "run_id": "bigint", "symbol": "string", "fetched_at": "timestamp_ntz"}
 _FAILURE = {"problem": "string", "reason": "string"}
 
-PRICES = Layout({**STOCKS, **LINEAGE_COLUMNS}, KEY, _BY_YEAR, VERSION)
-LEGACY_PRICES = Layout({**LEGACY_STOCKS, **VERSION_COLUMNS}, KEY, _BY_YEAR_OF_TEXT, VERSION)
+PRICES = Layout({**STOCKS, **LINEAGE_COLUMNS}, KEY, _BY_YEAR, VERSION, clustered=True)
+LEGACY_PRICES = Layout({**LEGACY_STOCKS, **VERSION_COLUMNS}, KEY, _BY_YEAR_OF_TEXT, VERSION, clustered=True)
 INDICATORS = Layout(
     {
         **{name: STOCKS[name] for name in (*KEY, "price")},
@@ -38,6 +38,7 @@ INDICATORS = Layout(
     },
     KEY,
     _BY_YEAR,
+    clustered=True,
 )
 REJECTED_RESPONSES = Layout({**_RESPONSE, **_FAILURE}, ("response_id",), _BY_FETCH_MONTH)
 REJECTED_BARS = Layout(

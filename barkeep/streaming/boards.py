@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barkeep.analytics.leaderboards import weekly_top
-from barkeep.functions.arithmetic import percent_change
-from barkeep.functions.dates import WEEK_KEY_SQL
+from barkeep.analytics.leaderboards import with_week_labels
+from barkeep.concurrency import concurrently
+from barkeep.functions.arithmetic import percent_change, rounded_percent_change
+from barkeep.functions.dates import week_key
 from barkeep.operators.dedupe import latest_per_key
-from barkeep.schemas import BAR_WRITES, KEY, PRICE_TYPE
+from barkeep.operators.ranking import top_ranked
+from barkeep.schemas import BAR_WRITES, KEY, PRICE_TYPE, ddl
+from barkeep.scratch import materialize
 from barkeep.sources.writes import dated
 from barkeep.storage.keyed_table import KeyedTable, Layout
 from barkeep.storage.progress import Progress
@@ -27,6 +30,10 @@ AVERAGED_DAYS = 5
 
 _CLOSE = {"date": "date", "price": PRICE_TYPE, **VERSION_COLUMNS}
 
+# A candidate for a week's first or last close. The greatest wins: by `day`, counted backwards for the first close,
+# and then by version.
+_WEEK_END = f"struct<day int, {ddl(VERSION_COLUMNS)}, price {PRICE_TYPE}>"
+
 QUOTE_BOARD = Layout(
     {
         "symbol": "string",
@@ -34,12 +41,14 @@ QUOTE_BOARD = Layout(
         "price": PRICE_TYPE,
         "moving_avg_5d": "double",
         "pct_change": "double",
-        "closes": "array<struct<" + ", ".join(f"{name}: {data_type}" for name, data_type in _CLOSE.items()) + ">>",
+        "closes": f"array<struct<{ddl(_CLOSE)}>>",
     },
     ("symbol",),
     UNPARTITIONED,
 )
-RECENT_CLOSES = Layout({"symbol": "string", **_CLOSE}, KEY, WEEK_KEY_SQL, VERSION)
+WEEK_ENDS = Layout(
+    {"week": "int", "symbol": "string", "first": _WEEK_END, "last": _WEEK_END}, ("week", "symbol"), "week"
+)
 LEADERBOARD_EDITIONS = Layout(
     {"edition": "int", "week": "string", "symbol": "string", "weekly_gain": "double", "rank_in_week": "bigint"},
     ("edition", "week", "symbol"),
@@ -66,7 +75,7 @@ class Board(ABC):
         if seeded.finished():
             return
         unknown = {name: F.lit(None).cast(kind) for name, kind in VERSION_COLUMNS.items() if name not in prices.columns}
-        self._add(prices.withColumns(unknown).select("symbol", *_CLOSE), unique=True)
+        self._add(self._in_view(prices).withColumns(unknown).select("symbol", *_CLOSE))
         seeded.record(1)
 
     def follow(self, folder: str, every: str | None = None) -> StreamingQuery:
@@ -74,16 +83,19 @@ class Board(ABC):
         self._table.create()
         writes = dated(read_landed(self.warehouse.spark, folder, BAR_WRITES))
         closes = writes.select(*KEY, "price", "fetched_at", F.col("write_id").alias("source_id"))
-        checkpoint = self.warehouse.stream_checkpoint(self.name)
-        return start(closes, checkpoint, lambda batch: self._add(batch, unique=False), every)
+        return start(closes, self.warehouse.stream_checkpoint(self.name), self._add, every)
 
     @property
     def _table(self) -> KeyedTable:
         return self.warehouse.table(self.name, self.layout)
 
+    def _in_view(self, prices: DataFrame) -> DataFrame:
+        """The stored prices that are worth handing to `_add`."""
+        return prices
+
     @abstractmethod
-    def _add(self, closes: DataFrame, unique: bool) -> None:
-        """Merge versioned closes in; `unique` says that they have no day twice. Repeating it changes nothing."""
+    def _add(self, closes: DataFrame) -> None:
+        """Merge versioned closes in. Adding the same ones again changes nothing."""
 
 
 class QuoteBoard(Board):
@@ -94,16 +106,16 @@ class QuoteBoard(Board):
     def read(self) -> DataFrame:
         return self._table.read().drop("closes")
 
-    def _add(self, closes: DataFrame, unique: bool) -> None:
-        def latest_days(days: DataFrame) -> DataFrame:
-            return latest_per_key(days, ["symbol"], ["date"], AVERAGED_DAYS)
+    def _in_view(self, prices: DataFrame) -> DataFrame:
+        return latest_per_key(prices, ["symbol"], ["date"], AVERAGED_DAYS)
 
+    def _add(self, closes: DataFrame) -> None:
         self._table.create()
         known = self._table.read().select("symbol", F.inline("closes"))
         # Per day first: a busy symbol's many writes then reach the step per symbol as one row a day.
-        days = latest_per_key(known.unionByName(latest_days(closes) if unique else closes), KEY, VERSION)
+        days = latest_per_key(known.unionByName(closes), KEY, VERSION)
         board = (
-            latest_days(days)
+            self._in_view(days)
             .groupBy("symbol")
             .agg(
                 F.sort_array(F.collect_list(F.struct(*_CLOSE)), asc=False).alias("closes"),
@@ -139,11 +151,28 @@ class WeeklyLeaderboard(Board):
     def _latest_edition(self) -> int:
         return max(self._published.finished(), default=0)
 
-    def _add(self, closes: DataFrame, unique: bool) -> None:
-        recent = self.warehouse.table("recent_closes", RECENT_CLOSES)
-        recent.create()
-        weeks = sorted(recent.partitions() | recent.partitions_of(closes))[-self.weeks :]
-        recent.upsert(closes.where(recent.partition_column().isin(weeks)), unique)
+    def _add(self, closes: DataFrame) -> None:
+        week_ends, day = self.warehouse.table("week_ends", WEEK_ENDS), F.unix_date("date")
+        week_ends.create()
+        candidates = closes.select(
+            week_key().alias("week"),
+            "symbol",
+            F.struct((-day).alias("day"), *VERSION, "price").alias("first"),
+            F.struct(day.alias("day"), *VERSION, "price").alias("last"),
+        )
+        weeks = sorted(week_ends.partitions() | week_ends.partitions_of(candidates))[-self.weeks :]
+        merged = materialize(
+            week_ends.read(weeks)
+            .unionByName(candidates.where(F.col("week").isin(weeks)))
+            .groupBy("week", "symbol")
+            .agg(F.max("first").alias("first"), F.max("last").alias("last"))
+            .withColumn("weekly_gain", rounded_percent_change(F.col("last.price"), F.col("first.price")))
+        )
+        leaders = top_ranked(merged.drop("first", "last"), ["week"], "weekly_gain", "rank_in_week", self.k)
         edition = self._latest_edition() + 1
-        self._table.replace_partitions(weekly_top(recent.read(weeks), self.k).withColumn("edition", F.lit(edition)))
+        concurrently(
+            self.warehouse.spark,
+            lambda: week_ends.replace_partitions(merged),
+            lambda: self._table.replace_partitions(with_week_labels(leaders).withColumn("edition", F.lit(edition))),
+        )
         self._published.record(edition)

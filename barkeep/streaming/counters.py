@@ -81,7 +81,7 @@ def _count(warehouse: Warehouse, entries: DataFrame) -> None:
     ledger = warehouse.table("counted_writes", COUNTED_WRITES)
     ledger.create()
     days = ledger.partitions_of(entries)
-    ledger.append(entries.distinct().join(ledger.read(days), "write_id", "left_anti"))
+    ledger.append(entries.dropDuplicates(["write_id"]).join(ledger.read(days), "write_id", "left_anti"))
     counts = (
         ledger.read(days)
         .groupBy("fetch_day", "symbol")

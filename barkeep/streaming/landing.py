@@ -1,5 +1,6 @@
 """Reading a landing folder as a stream, and feeding one from a recorded table."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barkeep.schemas import ddl
-from barkeep.sources.writes import split_by_landing
+from barkeep.scratch import new_folder
+from barkeep.sources.writes import landing_spans
 from barkeep.storage import folders
 
 # Bounds a micro-batch, and with it what any one task can be sent. The rest waits for the next micro-batch.
@@ -15,9 +17,9 @@ MAX_BYTES_PER_BATCH = 256 * 2**30
 
 
 def read_landed(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:
-    """The Parquet files of `folder` as a stream. No file is ever too old to be picked up."""
+    """The Parquet files in and below `folder` as a stream. No file is ever too old to be picked up."""
     folders.make_folder(spark, folder)
-    reader = spark.readStream.schema(ddl(columns))
+    reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
     return reader.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d").parquet(folder)
 
 
@@ -43,8 +45,13 @@ def replay(rows: DataFrame, folder: str, start_job: Callable[[], StreamingQuery]
 
     The job stops between increments and resumes from its saved progress, as it would under a schedule.
     """
+    spark, staging = rows.sparkSession, new_folder(rows.sparkSession, "increments")
     shares = [place / increments for place in range(1, increments)]
     cutoffs = rows.agg(F.percentile_approx("landed_at", shares, 100)).first()[0] if shares else None
-    for increment in split_by_landing(rows, cutoffs or []):
-        increment.write.mode("append").parquet(folder)
+    spans = [F.when(span, number) for number, span in enumerate(landing_spans(cutoffs or []))]
+    rows.withColumn("increment", F.coalesce(*spans)).write.partitionBy("increment").parquet(staging)
+    folders.make_folder(spark, folder)
+    for number in range(len(spans)):
+        if folders.exists(spark, f"{staging}/increment={number}"):
+            folders.move(spark, f"{staging}/increment={number}", f"{folder}/{uuid.uuid4().hex}")
         start_job().awaitTermination()

@@ -120,7 +120,8 @@ def _closes(chance: random.Random, stocks: list[dict]) -> list[dict]:
 def _arrival(chance: random.Random) -> dict:
     offset = chance.choice((0, 30, 59.999999, 60, 61, 119, 120, 150, 3600, 90_000, 200_000))
     fetched_at = START + timedelta(seconds=offset + chance.choice((0, 0, 0.5, 20)))
-    return {"fetched_at": fetched_at, "landed_at": fetched_at + timedelta(seconds=chance.choice((0, 3600, 3601, 400_000)))}
+    delay = timedelta(seconds=chance.choice((0, 3600, 3601, 400_000)))
+    return {"fetched_at": fetched_at, "landed_at": fetched_at + delay}
 
 
 def _bar_text(chance: random.Random, flawed: bool) -> str:
@@ -140,7 +141,8 @@ def _document(chance: random.Random, clean: bool) -> str:
     for _ in range(chance.randrange(7)):
         on = str(LAST_DAY + timedelta(days=chance.randrange(-4, 12)))
         fault = 1 if clean else chance.random()
-        entries.append(f'"{chance.choice(BAD_DATES) if fault < 0.05 else on}": {_bar_text(chance, 0.05 <= fault < 0.25)}')
+        key = chance.choice(BAD_DATES) if fault < 0.05 else on
+        entries.append(f'"{key}": {_bar_text(chance, 0.05 <= fault < 0.25)}')
     note = chance.choice(["", '"Note": "beside a series",\n'])
     return f' {{"Meta Data": {{"2. Symbol": "ABC"}}, {note}"{SERIES_KEY}": {{{", ".join(entries)}}}}}\n'
 

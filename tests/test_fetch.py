@@ -84,7 +84,8 @@ def test_the_http_client_reports_answers_refusals_and_silence(monkeypatch):
     answers = [client(Request("A&B/W", "full", 1)) for _ in range(4)]
     assert answers == [(200, "{}é"), (429, "later"), (None, None), (None, None)]
     query, timeout = asked[0]
-    assert (query["symbol"], query["outputsize"], query["apikey"], timeout) == (["A&B/W"], ["full"], ["made-up-key"], 30)
+    assert (query["symbol"], query["outputsize"], query["apikey"]) == (["A&B/W"], ["full"], ["made-up-key"])
+    assert timeout == 30
 
 
 def test_the_http_client_needs_a_key():

@@ -16,7 +16,7 @@ LAST_YEAR = day(-30)
 
 
 def versioned(spark, *rows: tuple):
-    return frame(spark, COLUMNS, [{**bar(symbol, on, price), "version": version} for symbol, on, price, version in rows])
+    return frame(spark, COLUMNS, [{**bar(*row), "version": version} for *row, version in rows])
 
 
 @pytest.fixture

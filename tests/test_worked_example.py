@@ -1,4 +1,4 @@
-"""A small example whose results were worked out by hand, with exact decimals."""
+"""A small example whose results were worked out apart from Spark, with exact decimals."""
 
 from datetime import date, timedelta
 
