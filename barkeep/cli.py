@@ -2,6 +2,7 @@
 
 import argparse
 import importlib
+import inspect
 import logging
 import os
 import time
@@ -64,7 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("barkeep").setLevel(logging.INFO)
-    result = options.command(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
+    result = options.command(spark, options)
     if result is not None:
         _present(result, options)
 
@@ -140,7 +142,11 @@ def _pull(spark: SparkSession, options: Options) -> None:
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a named query."""
     query = named_queries()[options.name]
-    return query(spark, options.data) if options.symbol is None else query(spark, options.data, symbol=options.symbol)
+    if options.symbol is None:
+        return query(spark, options.data)
+    if "symbol" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} is not about one symbol.")
+    return query(spark, options.data, symbol=options.symbol)
 
 
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
@@ -171,6 +177,11 @@ def _secret(variable: str) -> str:
     return os.environ[variable]
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _present(result: DataFrame, options: Options) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -193,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--rows", type=int, default=20, help="without --output, how many rows to show")
 
     parser = argparse.ArgumentParser(prog="barkeep", description="Load daily price bars and analyse them, on Spark.")
+    parser.add_argument("--conf", action="append", type=_setting, default=[], metavar="KEY=VALUE", help="for Spark")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:

@@ -22,7 +22,7 @@ def refresh_indicators(warehouse: Warehouse, loaded: DataFrame) -> DataFrame:
     touched rows and the few after each are written and returned; no indicator looks further back.
     """
     table = warehouse.indicators
-    table.create()
+    table.open_for_writing()
     loaded = materialize(loaded.select(*KEY, "price"))
     stored = table.read().select(*KEY, F.col("price").alias("old_price"), F.lit(True).alias("was_stored"))
     history = stored.join(loaded.select("symbol").distinct(), "symbol", "left_semi")

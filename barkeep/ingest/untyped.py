@@ -21,7 +21,7 @@ def load_responses_as_text(warehouse: Warehouse, responses: DataFrame) -> DataFr
     """Replace rows of the untyped table with the first attempts' text; record and return the days written.
 
     A JSON object without the series key is an error note: its ticker is skipped and the run goes on. Any other
-    body that is not a series of complete bars voids its whole run. Both are listed in `rejected_responses`.
+    body that is not a series of complete bars voids its whole run. Both are listed in `skipped_responses`.
     """
     documents = materialize(_classified(responses.where(F.col("attempt") == 1)))
     voided_runs = documents.where(F.col("problem") == "voids_run").select("run_id").distinct()
@@ -36,7 +36,7 @@ def load_responses_as_text(warehouse: Warehouse, responses: DataFrame) -> DataFr
     concurrently(
         warehouse.spark,
         lambda: warehouse.legacy_prices.upsert(rows),
-        lambda: warehouse.rejected_responses.insert_absent(documents.where(~is_usable())),
+        lambda: warehouse.skipped_responses.insert_absent(documents.where(~is_usable())),
     )
     return report_rows_written(warehouse, loading, F.size("series"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.concurrency import concurrently
-from barkeep.ingest.prices import set_up, with_lineage
+from barkeep.ingest.prices import with_lineage
 from barkeep.operators.dedupe import earliest_per_key
 from barkeep.operators.skew import skew_join
 from barkeep.schemas import KEY
@@ -58,8 +58,8 @@ def append_strictly(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
 
     A write is refused if it has no date, if its key is stored, or if an earlier write of any batch has its key.
     """
-    set_up(warehouse)
     prices = warehouse.prices
+    prices.open_for_writing()
     stored = prices.read(prices.partitions_of(dated(writes))).select(*KEY, F.lit(True).alias("is_stored"))
     firsts = materialize(earliest_per_key(dated(writes), KEY, WRITE_ORDER).join(stored, list(KEY), "left"))
     batches = materialize(_batch_counts(writes, firsts))

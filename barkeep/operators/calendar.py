@@ -35,13 +35,10 @@ def numbered_weeks(prices: DataFrame) -> DataFrame:
 def in_recent_weeks(prices: DataFrame, n: int) -> DataFrame:
     """The rows of the n latest weeks that have any.
 
-    The first date is looked up from the date column alone, so that the filter reaches the scan as a constant.
+    They begin within the 7 * n latest dates. Those are looked up from the date column alone, so that the filter
+    reaches the scan as a constant.
     """
-    first_date = start_of_recent_weeks(prices, n)
-    return prices if first_date is None else prices.where(F.col("date") >= F.date_from_unix_date(F.lit(first_date)))
-
-
-def start_of_recent_weeks(dated: DataFrame, n: int) -> int | None:
-    """The earliest date in the n latest weeks of `dated`, in days since 1970; None if there are no rows."""
-    weeks = dated.groupBy(week_key()).agg(F.min(F.unix_date("date")).alias("first_day"))
-    return min((week.first_day for week in weeks.orderBy(F.desc("first_day")).take(n)), default=None)
+    dates = prices.select("date").distinct().orderBy(F.desc("date")).limit(7 * n)
+    first_day_of_week = dict(sorted(dates.select(week_key(), F.unix_date("date")).collect(), reverse=True))
+    first_day = min(list(first_day_of_week.values())[:n], default=None)
+    return prices.where(F.col("date") >= F.date_from_unix_date(F.lit(first_day)))

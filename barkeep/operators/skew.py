@@ -8,17 +8,19 @@ the same whole result.
 import math
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The session setting for how many rows of one key a single task may be given.
-ROWS_PER_TASK_SETTING = "spark.barkeep.rowsPerTask"
+# A key is hot if it has more than ROWS_PER_TASK rows and would fill over half of an average shuffle partition.
+# The session setting replaces both conditions with a number of rows.
 ROWS_PER_TASK = 50_000
+ROWS_PER_TASK_SETTING = "spark.barkeep.rowsPerTask"
 
 MAX_HOT_KEYS = 10_000
 MAX_LANES = 16_384
 
-# A key is counted on a random part of the rows, so large that a key on the verge of being hot is seen this often.
+# Keys are counted on a random part of the rows, so large that a key on the verge of being hot is seen this often.
 _SIGHTINGS = 100
 
 
@@ -26,29 +28,42 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str], weight: int = 1) -> DataFrame | None:
-    """The keys with too many rows for one task, each with the `_lanes` it needs; None if there are none.
+    """The hot keys, each with the number of `_lanes` it needs; None if there are none.
+
+    The list has at most MAX_HOT_KEYS rows, which makes it safe to broadcast; a key that misses it has less than
+    that share of the rows. Keys that hold a null are left out. This reads the key columns of `rows` at once, so
+    materialize them if they are costly.
 
-    A row counts `weight` times if it will be multiplied or widened. The list has at most MAX_HOT_KEYS rows, which
-    makes it safe to broadcast; a key that misses it has less than that share of the rows. Keys that hold a null
-    are left out. This reads the key columns of `rows` at once, so materialize them if they are costly.
+    A row that will be multiplied or widened counts `weight` times. Its key's share of the input then says nothing
+    about its share of the work, so only the number of rows decides.
     """
     spark = rows.sparkSession
     lane_rows = max(1, rows_per_task(spark) // weight)
     share = min(1.0, _SIGHTINGS / lane_rows)
-    found = (
+    largest = (
         rows.select(*key)
         .dropna()
         .sample(share, seed=0)
-        .groupBy(*key)
-        .count()
-        .where(F.col("count") > lane_rows * share)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .select(*key, F.least(F.ceil(F.col("count") / (lane_rows * share)), F.lit(MAX_LANES)).alias("_lanes"))
+        .groupingSets([list(key), []], *key)
+        .agg((F.count("*") / share).alias("_rows"))
+        .where(F.col("_rows") > lane_rows)
+        .orderBy(F.desc("_rows"))
+        .limit(MAX_HOT_KEYS + 1)
     )
-    table = found.toArrow()
-    return F.broadcast(spark.createDataFrame(table, found.schema)) if table.num_rows else None
+    # The one row without a key is the total.
+    counts = largest.toArrow()
+    hot = counts.drop_null()
+    if hot.num_rows and weight == 1 and spark.conf.get(ROWS_PER_TASK_SETTING, None) is None:
+        hot = hot.filter(pc.field("_rows") > pc.max(counts["_rows"]).as_py() / shuffle_partitions(spark) / 2)
+    if not hot.num_rows:
+        return None
+    lanes = F.least(F.ceil(F.col("_rows") / lane_rows), F.lit(MAX_LANES))
+    return F.broadcast(spark.createDataFrame(hot, largest.schema).select(*key, lanes.alias("_lanes")))
 
 
 def skew_join(

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barkeep.operators.skew import hot_keys
+from barkeep.operators.skew import hot_keys, shuffle_partitions
 from barkeep.scratch import materialize
 
 SLICE = "_slice"
@@ -57,4 +57,4 @@ def with_totals(slices: DataFrame, totals: DataFrame, group: Sequence[str]) -> D
 
 
 def _slice_count(rows: DataFrame) -> int:
-    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    return min(shuffle_partitions(rows.sparkSession), MAX_SLICES)

@@ -86,28 +86,43 @@ def year_high_low(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far behind each listed ticker is, and whether the 100-day fetch can close the gap."""
+    """How far behind each listed ticker is, and whether the 100-day fetch can close the gap.
+
+    A full history is many times the size, so it is asked for only where it is needed.
+    """
     tables = InputTables(spark, data_dir)
     return gaps.fetch_worklist(tables.watchlists, tables.stocks)
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in each symbol's history."""
+    """The holes in each symbol's history.
+
+    Averages and changes count rows, so a hole silently stretches them over more days.
+    """
     return gaps.missing_days(InputTables(spark, data_dir).stocks)
 
 
 def filled_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free close for every symbol and trading day."""
+    """A gap-free close for every symbol and trading day.
+
+    The last known close is carried forward, which lets thinly traded symbols be compared day by day.
+    """
     return gaps.filled_prices(InputTables(spark, data_dir).stocks)
 
 
 def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored bars whose values or date can't be right."""
+    """Stored bars whose values or date can't be right.
+
+    A load checks only that values are numbers, so these get through.
+    """
     return quality.impossible_bars(InputTables(spark, data_dir).stocks)
 
 
 def price_jump_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jumps in the unadjusted close, with one-day glitches told from lasting shifts."""
+    """Jumps in the unadjusted close, with one-day glitches told from lasting shifts.
+
+    Either kind, a bad tick or a split, would otherwise top the leaderboards as a huge gain or loss.
+    """
     return quality.price_jumps(InputTables(spark, data_dir).stocks)
 
 

@@ -12,7 +12,10 @@ def payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers that bring no daily series, with the service's own reason."""
+    """The answers that bring no daily series, with the service's own reason.
+
+    The service reports throttling and unknown tickers under status 200, so the status alone does not show them.
+    """
     return payloads.failed_responses(InputTables(spark, data_dir).responses)
 
 
@@ -37,18 +40,27 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each list's daily requests, retries included, against the allowance of 25."""
+    """Each list's daily requests, retries included, against the allowance of 25.
+
+    A list that goes over it, or bursts within a minute, gets notes instead of prices.
+    """
     tables = InputTables(spark, data_dir)
     return fetch_log.quota_usage(tables.responses, tables.flow_runs)
 
 
 def missed_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekdays on which a list's scheduled run did not start."""
+    """The weekdays on which a list's scheduled run did not start.
+
+    A run that never starts leaves no failure behind, so no other report shows it.
+    """
     return fetch_log.missed_runs(InputTables(spark, data_dir).flow_runs)
 
 
 def upsert_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, how many days a load adds, really changes or merely writes again."""
+    """Per symbol, how many days a load adds, really changes or merely writes again.
+
+    Fetches overlap by design, so the rows written say little about what a load is worth.
+    """
     tables = InputTables(spark, data_dir)
     return write_log.change_counts(tables.bar_writes, tables.stocks)
 
@@ -64,28 +76,43 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit trail of closes that overlapping loads overwrote with a different value."""
+    """The audit trail of closes that overlapping loads overwrote with a different value.
+
+    An upsert keeps only the last value; this tells what readers may have seen before.
+    """
     tables = InputTables(spark, data_dir)
     return write_log.price_revisions(tables.bar_writes, tables.stocks)
 
 
 def prices_as_of_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest close that each run could see for its tickers when it started."""
+    """The latest close that each run could see for its tickers when it started.
+
+    This reconstructs what a decision was based on, although the table has been overwritten since.
+    """
     tables = InputTables(spark, data_dir)
     return write_log.prices_as_of(tables.flow_runs, tables.watchlists, tables.bar_writes, tables.stocks)
 
 
 def legacy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the closes of the untyped table compare with the current ones, symbol by symbol."""
+    """How the closes of the untyped table compare with the current ones, symbol by symbol.
+
+    Run it before a migration, which lets the current table win wherever the two differ.
+    """
     tables = InputTables(spark, data_dir)
     return quality.reconcile(tables.legacy_stocks, tables.stocks)
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated symbols and keys that the loads touch, per fetch day and so far."""
+    """Estimated symbols and keys that the loads touch, per fetch day and so far.
+
+    They size an upsert in one pass, without the shuffle that exact counts would take.
+    """
     return write_log.distinct_key_estimates(InputTables(spark, data_dir).bar_writes)
 
 
 def approx_frequent_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickers with half a percent or more of all writes."""
+    """The tickers with half a percent or more of all writes.
+
+    These are reloaded far more often than one fetch a day would explain.
+    """
     return write_log.frequent_symbols(InputTables(spark, data_dir).bar_writes)

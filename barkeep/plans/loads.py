@@ -26,7 +26,10 @@ log = logging.getLogger(__name__)
 
 
 def price_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals of the price table after it is created, after it is filled, and after a repeated setup."""
+    """Control totals of the price table after it is created, after it is filled, and after a repeated setup.
+
+    Every load begins with the setup, so it must leave an existing table as it is. The last two rows show that.
+    """
     warehouse = Warehouse.scratch(spark, "setup")
 
     def figures(stage: str) -> DataFrame:
@@ -41,7 +44,10 @@ def price_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price table after the fetched documents are validated, flattened and upserted into it."""
+    """The price table after the fetched documents are validated, flattened and upserted into it.
+
+    This is the main job. Failed responses are recorded with their reason, and the rows written are reported.
+    """
     tables = InputTables(spark, data_dir)
     warehouse = warehouse_with_prices(tables, "daily-ingest")
     load_responses(warehouse, tables.responses)
@@ -49,14 +55,20 @@ def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_run_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each symbol has after the documents are loaded into an empty store."""
+    """What each symbol has after the documents are loaded into an empty store.
+
+    This is the first start of a new installation: the table is created, then filled with all history that came.
+    """
     warehouse = Warehouse.scratch(spark, "backfill")
     load_responses(warehouse, InputTables(spark, data_dir).responses)
     return coverage(warehouse.bars())
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price table after a load that keeps every valid bar, with the response that each row came from."""
+    """The price table after a load that keeps every valid bar, with the response that each row came from.
+
+    One bad day then does not cost a ticker its other days. Bad bars and bad documents are set aside with a reason.
+    """
     tables = InputTables(spark, data_dir)
     warehouse = warehouse_with_prices(tables, "quarantine")
     load_responses(warehouse, tables.responses, OnError.REJECT_BAR)
@@ -64,7 +76,10 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_stop_on_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each run gets when it loads its list in order and stops at the first failure."""
+    """How far each run gets when it loads its list in order and stops at the first failure.
+
+    What a run fetched before its stop is upserted, and why it stopped is recorded.
+    """
     tables = InputTables(spark, data_dir)
     warehouse = warehouse_with_prices(tables, "strict-runs")
     outcomes = load_runs_strictly(warehouse, tables.flow_runs, tables.watchlists, tables.responses)
@@ -72,7 +87,10 @@ def ingest_stop_on_failure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_skip_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The untyped table after a load that skips error notes and stores each run whole or not at all."""
+    """The untyped table after a load that skips error notes and stores each run whole or not at all.
+
+    This serves those who still read the older table, which keeps dates and values as the text that came.
+    """
     tables = InputTables(spark, data_dir)
     warehouse = Warehouse.scratch(spark, "untyped")
     import_legacy_prices(warehouse, tables.legacy_stocks)
@@ -86,7 +104,10 @@ def ingest_to_weekly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new price table, loaded from a folder in which each ticker's latest answer has landed as a JSON file."""
+    """A new price table, loaded from a folder in which each ticker's latest answer has landed as a JSON file.
+
+    This is the way in for a fetcher that writes plain files. Those that don't load are recorded with a reason.
+    """
     folder, warehouse = new_folder(spark, "landing"), Warehouse.scratch(spark, "landed-files")
     land_latest_bodies(InputTables(spark, data_dir).responses, folder)
     load_files(warehouse, folder)
@@ -122,13 +143,19 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str, cutoff: datetim
 
 
 def strict_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which batches a plain insert under the primary key accepts, and why it refuses the others."""
+    """Which batches a plain insert under the primary key accepts, and why it refuses the others.
+
+    This is for imports that must not change a stored day: a batch goes in whole, or not at all.
+    """
     tables = InputTables(spark, data_dir)
     return append_strictly(warehouse_with_prices(tables, "strict-append"), tables.bar_writes)
 
 
 def legacy_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price table after the readable rows of the untyped table are added, with each row's origin."""
+    """The price table after the readable rows of the untyped table are added, with each row's origin.
+
+    Current rows are never replaced, and unreadable ones are set aside, so the old table can be retired safely.
+    """
     tables = InputTables(spark, data_dir)
     warehouse = warehouse_with_prices(tables, "migration")
     migrate(warehouse, tables.legacy_stocks)
@@ -137,21 +164,30 @@ def legacy_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sorted_price_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price table as read back from sorted CSV files, with each row's place in the export."""
+    """The price table as read back from sorted CSV files, with each row's place in the export.
+
+    The files are for tools that can't read Parquet; reading them back shows that no digit or space was lost.
+    """
     folder = new_folder(spark, "export")
     export_sorted(InputTables(spark, data_dir).stocks, folder)
     return read_export(spark, folder)
 
 
 def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of moving averages, daily change and week-to-date gain."""
+    """The stored table of moving averages, daily change and week-to-date gain.
+
+    It is built once so that its readers need not run the windows themselves.
+    """
     warehouse = Warehouse.scratch(spark, "indicators")
     build_indicators(warehouse, InputTables(spark, data_dir).stocks)
     return warehouse.indicators.read()
 
 
 def indicator_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the indicator table that a load of flattened rows makes it rewrite."""
+    """The rows of the indicator table that a load of flattened rows makes it rewrite.
+
+    Most loaded days repeat what is stored, so only new or changed days and the six rows after each are written.
+    """
     tables = InputTables(spark, data_dir)
     warehouse = Warehouse.scratch(spark, "indicator-refresh")
     build_indicators(warehouse, tables.stocks)

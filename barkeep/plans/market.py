@@ -40,7 +40,10 @@ def weekly_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_rank_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published weekly gains and ranks that a load of corrected days changes."""
+    """The published weekly gains and ranks that a load of corrected days changes.
+
+    This tells which leaderboards have to be sent out again.
+    """
     tables = InputTables(spark, data_dir)
     return leaderboards.restated_weeks(tables.stocks, winning_writes(tables.bar_writes))
 
@@ -56,7 +59,10 @@ def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, how many symbols rose, fell or closed above their seven-day average."""
+    """For every day, how many symbols rose, fell or closed above their seven-day average.
+
+    This tells a move of the whole market from that of a few symbols.
+    """
     return market.breadth(InputTables(spark, data_dir).stocks)
 
 
@@ -72,6 +78,9 @@ def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def co_moving_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of listed tickers that rise and fall together, directly or through a chain of others."""
+    """Groups of listed tickers that rise and fall together, directly or through a chain of others.
+
+    A list whose tickers all fall into one group is less diverse than it looks.
+    """
     tables = InputTables(spark, data_dir)
     return comovement.co_moving_groups(tables.watchlists, tables.stocks)

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -22,8 +21,5 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(app_name: str = "barkeep", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. `settings` win over `spark-submit --conf`, which wins over the defaults above."""
-    builder = SparkSession.builder.appName(app_name)
-    submitted = dict(SparkConf().getAll())
-    defaults = {name: value for name, value in DEFAULT_SETTINGS.items() if name not in submitted}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    """Start a session with the defaults above and `settings` over them. All else is as Spark is configured."""
+    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

@@ -3,7 +3,7 @@
 A good document holds an object from dates to bars under one key. Anything else can arrive instead: an error note,
 another series, cut-off JSON or HTML. Nothing here raises on bad input; what is wrong with it becomes a column.
 
-A well-formed body is parsed once, inside the JVM and where it is read. Its bars stay nested in their row, so that
+A good document is parsed once, inside the JVM and where it is read. Its bars stay nested in their row, so that
 deciding whether all of them are valid takes no shuffle. All functions work on streams too.
 """
 
@@ -12,9 +12,11 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barkeep.functions.json_text import marked_sql, members_sql, string_sql, unmarked_sql, whole_object_sql
 from barkeep.functions.parsing import date_sql, price_sql
 from barkeep.operators.barrier import evaluated_once
 from barkeep.operators.skew import use_all_cores
+from barkeep.schemas import ddl
 
 # The service's key names: the daily series, the fields of a bar by price column, the keys of an error note in the
 # order in which they are consulted, and the path to the symbol in the metadata.
@@ -24,11 +26,7 @@ NOTE_KEYS = {"note": "Note", "information": "Information", "error_message": "Err
 METADATA_KEY, SYMBOL_KEY = "Meta Data", "2. Symbol"
 
 _SERIES = f"`{SERIES_KEY}`"
-_BAR_TYPE = "struct<" + ", ".join(f"`{key}`: string" for key in BAR_KEYS.values()) + ">"
-_NOTES = ", ".join(f"`{key}`: variant" for key in NOTE_KEYS.values())
-_STRICT_JSON = """map(
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_mismatch'
-)"""
+_BAR_TYPE = f"struct<{ddl(dict.fromkeys(BAR_KEYS.values(), 'string'))}>"
 _ANY_BAR_KEY = "|".join(re.escape(key) for key in BAR_KEYS.values())
 _UNQUOTED_VALUE = rf'("(?:{_ANY_BAR_KEY})"\s*+:\s*+)(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)'
 
@@ -54,11 +52,9 @@ def read_documents(responses: DataFrame) -> DataFrame:
     typed = _with_series(use_all_cores(responses), _BAR_TYPE).selectExpr(
         "*", f"transform(series, entry -> struct({date_sql('entry.key')} AS date, {values})) AS _typed"
     )
-    sorted_out = typed.selectExpr(
-        "*",
-        f"filter(_typed, bar -> {is_valid}) AS bars",
-        f"array_compact(zip_with(series, _typed, (entry, bar) -> if({is_valid}, NULL, {bad_bar}))) AS bad_bars",
-    )
+    with_bars = typed.selectExpr("*", f"filter(_typed, bar -> {is_valid}) AS bars")
+    others = f"array_compact(zip_with(series, _typed, (entry, bar) -> if({is_valid}, NULL, {bad_bar})))"
+    sorted_out = with_bars.selectExpr("*", f"if(size(bars) < size(series), {others}, array()) AS bad_bars")
     return _in_place_of_body(responses, sorted_out, "bars", "bad_bars")
 
 
@@ -85,7 +81,7 @@ def is_flawless() -> Column:
 
 def stated_symbol() -> Column:
     """The symbol that the metadata in `body` names, if any."""
-    metadata = _whole_object_sql(f"`{METADATA_KEY}`: struct<`{SYMBOL_KEY}`: string>")
+    metadata = whole_object_sql("body", f"`{METADATA_KEY}`: struct<`{SYMBOL_KEY}`: string>")
     return F.expr(metadata)[METADATA_KEY][SYMBOL_KEY]
 
 
@@ -112,62 +108,43 @@ def with_failure(documents: DataFrame) -> DataFrame:
     )
 
 
-def _whole_object_sql(fields: str) -> str:
-    """SQL for `body` as a struct of `fields`; null unless the whole body is one JSON object of that shape.
-
-    `from_json` ignores whatever follows the first value, so the body is read as the first of two list items,
-    and the second must be reached.
-    """
-    listed = """concat('{"items": [', body, ', {"_end": "here"}]}')"""
-    parsed = f"from_json({listed}, 'items array<struct<{fields}, _end: string>>, _mismatch string', {_STRICT_JSON})"
-    is_whole = "it._mismatch IS NULL AND size(it.items) = 2 AND get(it.items, 1)._end IS NOT NULL"
-    return f"get(filter(array({parsed}), it -> {is_whole}), 0).items[0]"
-
-
 def _opened(responses: DataFrame, series_type: str) -> DataFrame:
-    """Add `problem`, `reason`, the notes, and the series as either `_regular` or `_bar_texts`.
+    """Add `problem`, `reason`, the notes, and a usable response's series as either `_regular` or `_bar_texts`.
 
-    One bar that is no object makes Spark drop the whole series. Only a body that does not fit `series_type` is
-    therefore read again, with its series and then each of its bars left as text.
+    One bar that is no object makes Spark drop the whole series. So a body that yields no `series_type` is read a
+    second time, with its strings marked and every value left as text: its notes, its series, and then each bar.
     """
-    as_texts = f"from_json(body, '{_SERIES} map<string, string>', {_STRICT_JSON}).{_SERIES}"
+    regular = whole_object_sql("body", f"{_SERIES}: {series_type}")
+    loose = whole_object_sql(marked_sql("body"), ddl(dict.fromkeys([SERIES_KEY, *NOTE_KEYS.values()], "string")))
     return (
-        use_all_cores(responses)
-        .selectExpr("*", f"{_whole_object_sql(f'{_SERIES}: {series_type}, {_NOTES}')} AS _regular")
-        .selectExpr("*", f"if(_regular IS NULL, {_whole_object_sql(f'{_SERIES}: string, {_NOTES}')}, NULL) AS _loose")
+        responses.selectExpr("*", f"if(http_status < 400, {regular}.{_SERIES}, NULL) AS _regular")
+        .selectExpr("*", f"if(_regular IS NULL, {loose}, NULL) AS _loose")
         .selectExpr(
             "*",
-            f"if(startswith(_loose.{_SERIES}, '{{'), {as_texts}, NULL) AS _bar_texts",
-            *[f"{_note_sql(key)} AS {name}" for name, key in NOTE_KEYS.items()],
+            f"{members_sql(f'_loose.{_SERIES}')} AS _bar_texts",
+            *[f"nullif({string_sql(f'_loose.`{key}`')}, '') AS {name}" for name, key in NOTE_KEYS.items()],
         )
         .selectExpr(
             "*",
-            f"""CASE
+            """CASE
                 WHEN http_status IS NULL THEN 'no_answer'
                 WHEN http_status >= 400 THEN 'http_error'
                 WHEN _regular IS NULL AND _loose IS NULL THEN 'not_json_object'
-                WHEN _regular.{_SERIES} IS NULL AND _bar_texts IS NULL THEN 'no_series'
+                WHEN _regular IS NULL AND _bar_texts IS NULL THEN 'no_series'
             END AS problem""",
         )
         .selectExpr("*", f"if(problem IS NULL, NULL, coalesce({', '.join(NOTE_KEYS)}, body)) AS reason")
     )
 
 
-def _note_sql(key: str) -> str:
-    """The value under `key` if it is a JSON string and not empty."""
-    value = f"coalesce(_regular.`{key}`, _loose.`{key}`)"
-    return f"if(schema_of_variant({value}) = 'STRING', nullif(CAST({value} AS string), ''), NULL)"
-
-
 def _with_series(responses: DataFrame, bar_type: str) -> DataFrame:
     """Add `series`. `from_json` keeps every entry of a repeated key; sorting by key and place finds the last."""
-    bar_by_bar = f"transform_values(_bar_texts, (day, bar) -> from_json(bar, '{bar_type}'))"
+    bar_by_bar = f"transform_values(_bar_texts, (day, bar) -> from_json({unmarked_sql('bar')}, '{bar_type}'))"
     places = "sort_array(transform(_entries, (entry, place) -> struct(entry.key AS key, place AS place)))"
     last_places = "filter(_places, (it, i) -> it.key IS DISTINCT FROM get(_places, i + 1).key)"
     return (
         _opened(responses, series_type=f"map<string, {bar_type}>")
-        .selectExpr("*", f"if(problem IS NULL, coalesce(_regular.{_SERIES}, {bar_by_bar}), NULL) AS _days")
-        .selectExpr("*", "map_entries(_days) AS _entries")
+        .selectExpr("*", f"if(problem IS NULL, map_entries(coalesce(_regular, {bar_by_bar})), NULL) AS _entries")
         .selectExpr("*", f"if(size(array_distinct(_entries.key)) < size(_entries), {places}, NULL) AS _places")
         .selectExpr("*", f"coalesce(transform({last_places}, it -> _entries[it.place]), _entries) AS series")
     )

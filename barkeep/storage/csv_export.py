@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barkeep.operators.skew import shuffle_partitions
 from barkeep.schemas import BAR, KEY, STOCKS, ddl
 from barkeep.scratch import materialize
 
@@ -22,7 +23,7 @@ _DIALECT = {
 
 def export_sorted(prices: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files that, in name order, hold the rows by symbol and date. Fails if it exists."""
-    too_many_tasks = int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_FILES
+    too_many_tasks = shuffle_partitions(prices.sparkSession) > MAX_FILES
     ranges = prices.repartitionByRange(MAX_FILES, *KEY) if too_many_tasks else prices.repartitionByRange(*KEY)
     ranges.select(*BAR).sortWithinPartitions(*KEY).write.options(**_DIALECT).csv(folder)
 

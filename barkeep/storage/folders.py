@@ -11,12 +11,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def modified_at(spark: SparkSession, location: str) -> int:
-    """When `location` was last written, in milliseconds since 1970."""
-    file_system, path = _locate(spark, location)
-    return file_system.getFileStatus(path).getModificationTime()
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly in `folder`; none if it does not exist."""
     file_system, path = _locate(spark, folder)

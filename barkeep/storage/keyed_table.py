@@ -7,6 +7,8 @@ table as it was. The swap goes folder by folder, so a table takes one writer at
 """
 
 import json
+import logging
+import secrets
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
@@ -17,13 +19,13 @@ from barkeep.operators.dedupe import latest_per_key
 from barkeep.schemas import ddl
 from barkeep.scratch import materialize
 from barkeep.storage import folders
+from barkeep.storage.recovery import finish_broken_swaps
+
+log = logging.getLogger(__name__)
 
 PARTITION = "part"
 LAYOUT_FILE = "_layout.json"
 
-# Where Spark gathers the new partitions of an overwrite, and the file that says they are complete.
-_STAGING_PREFIX, _STAGED_MARK = ".spark-staging-", "_SUCCESS"
-
 
 class LayoutMismatch(Exception):
     """The folder holds something other than the table that was asked for."""
@@ -50,7 +52,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Every write creates the table if it is absent. Pass `unique=True` for rows known to have no key twice."""
+    """Every write opens the table for writing first. Pass `unique=True` for rows known to have no key twice."""
 
     spark: SparkSession
     path: str
@@ -66,8 +68,11 @@ class KeyedTable:
             raise LayoutMismatch(f"{self.path} is not empty and has no {LAYOUT_FILE}.")
         elif (stored := folders.read_text(self.spark, f"{self.path}/{LAYOUT_FILE}")) != declared:
             raise LayoutMismatch(f"{self.path} was created with another layout:\n{stored}")
-        else:
-            self._finish_broken_swap(children)
+
+    def open_for_writing(self) -> None:
+        """`create`, and mend what a killed writer left. Call it before reading rows that a write will be based on."""
+        self.create()
+        finish_broken_swaps(self.spark, self.path)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or only those of some partitions, in which case no other folder is listed."""
@@ -91,7 +96,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, unique: bool = False) -> None:
         """Add new keys and replace whole rows by version. Writing the same rows again changes nothing."""
-        self.create()
+        self.open_for_writing()
         incoming = materialize(self._one_per_key(rows, unique))
         if not self.partitions():
             self.append(incoming)
@@ -99,6 +104,7 @@ class KeyedTable:
         touched = self.partitions_of(incoming)
         if not touched:
             return
+        log.info("Merging into %d partitions of %s", len(touched), self.path)
         stored = self.read(touched).withColumn("_incoming", F.lit(False))
         both = stored.unionByName(incoming.withColumn("_incoming", F.lit(True)))
         # One shuffle both brings the two rows of a key together and lays the files out.
@@ -107,7 +113,7 @@ class KeyedTable:
 
     def insert_absent(self, rows: DataFrame, unique: bool = False) -> None:
         """Append the rows whose key is not stored yet. No stored file is rewritten."""
-        self.create()
+        self.open_for_writing()
         incoming = self._one_per_key(rows, unique)
         if self.partitions():
             stored_keys = self.read(self.partitions_of(rows)).select(*self.layout.key)
@@ -116,12 +122,12 @@ class KeyedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows whose keys the caller has checked to be unique and new."""
-        self.create()
+        self.open_for_writing()
         self._write(self._placed(self._conformed(rows)), "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows`, which have unique keys, the whole content of the partitions they fall into."""
-        self.create()
+        self.open_for_writing()
         self._write(self._placed(self._conformed(rows)), "overwrite")
 
     def _one_per_key(self, rows: DataFrame, unique: bool) -> DataFrame:
@@ -141,15 +147,10 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.sortWithinPartitions(PARTITION, *self.layout.key).write.partitionBy(PARTITION)
-        # Set on the writer: under the session's default, an overwrite would first remove the whole table.
-        writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)
-
-    def _finish_broken_swap(self, children: list[str]) -> None:
-        """Put in place a partition that a killed application had taken out and not yet replaced."""
-        stagings = [f"{self.path}/{name}" for name in children if name.startswith(_STAGING_PREFIX)]
-        complete = [staging for staging in stagings if folders.exists(self.spark, f"{staging}/{_STAGED_MARK}")]
-        complete.sort(key=lambda staging: folders.modified_at(self.spark, f"{staging}/{_STAGED_MARK}"), reverse=True)
-        for staging in complete:
-            for name in folders.child_names(self.spark, staging):
-                if name.startswith(f"{PARTITION}=") and not folders.exists(self.spark, f"{self.path}/{name}"):
-                    folders.move(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
+        options = {
+            # Under the session's default, an overwrite would first remove the whole table.
+            "partitionOverwriteMode": "dynamic",
+            # A work folder of its own. In the usual one, an append would also commit what a killed one left there.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
+        writer.options(**options).mode(mode).parquet(self.path)

@@ -86,6 +86,11 @@ class Warehouse:
     def rejected_responses(self) -> KeyedTable:
         return self.table("rejected_responses", REJECTED_RESPONSES)
 
+    @property
+    def skipped_responses(self) -> KeyedTable:
+        """What the untyped load passed over. Its rules differ, so it keeps a list of its own."""
+        return self.table("skipped_responses", REJECTED_RESPONSES)
+
     @property
     def rejected_bars(self) -> KeyedTable:
         return self.table("rejected_bars", REJECTED_BARS)

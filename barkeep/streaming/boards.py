@@ -110,7 +110,7 @@ class QuoteBoard(Board):
         return latest_per_key(prices, ["symbol"], ["date"], AVERAGED_DAYS)
 
     def _add(self, closes: DataFrame) -> None:
-        self._table.create()
+        self._table.open_for_writing()
         known = self._table.read().select("symbol", F.inline("closes"))
         # Per day first: a busy symbol's many writes then reach the step per symbol as one row a day.
         days = latest_per_key(known.unionByName(closes), KEY, VERSION)
@@ -153,7 +153,7 @@ class WeeklyLeaderboard(Board):
 
     def _add(self, closes: DataFrame) -> None:
         week_ends, day = self.warehouse.table("week_ends", WEEK_ENDS), F.unix_date("date")
-        week_ends.create()
+        week_ends.open_for_writing()
         candidates = closes.select(
             week_key().alias("week"),
             "symbol",

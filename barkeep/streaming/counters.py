@@ -79,7 +79,7 @@ def _count(warehouse: Warehouse, entries: DataFrame) -> None:
     day, so only those days of the ledger are read; and recounting, unlike adding, can safely be repeated.
     """
     ledger = warehouse.table("counted_writes", COUNTED_WRITES)
-    ledger.create()
+    ledger.open_for_writing()
     days = ledger.partitions_of(entries)
     ledger.append(entries.dropDuplicates(["write_id"]).join(ledger.read(days), "write_id", "left_anti"))
     counts = (

@@ -1,5 +1,7 @@
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barkeep.schemas import KEY, STOCKS
 from barkeep.storage.keyed_table import KeyedTable, Layout, LayoutMismatch
-from tests.support import bar, closes_of, data_files, day, frame, sorted_tuples
+from tests.support import bar, closes_of, data_files, day, frame, sorted_tuples, tuples
 
 COLUMNS = {**STOCKS, "version": "int"}
 LAYOUT = Layout(COLUMNS, KEY, "year(date)", ("version",))
@@ -54,6 +56,18 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert closes_of(table.read()) == [("A", LAST_YEAR, 1), ("A", day(0), 2), ("a", day(0), 3)]
 
 
+def test_a_clustered_table_spreads_its_largest_partition_over_sorted_key_ranges(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = KeyedTable(session, str(tmp_path), replace(LAYOUT, clustered=True))
+    rows = [("A", LAST_YEAR, 1, 1), *[(f"S{n % 97}", day(n // 97), 1, 1) for n in range(2_000)]]
+    for _ in range(2):
+        table.upsert(versioned(session, *rows))
+        files = [tuples(pq.read_table(file, columns=list(KEY))) for file in sorted(data_files(tmp_path / "part=2026"))]
+        assert sum(files, []) == sorted(row[:2] for row in rows[1:])
+        assert max(map(len, files)) < len(rows) / 5
+
+
 def test_insert_absent_never_replaces_a_row(spark, table):
     files = data_files(table.path)
     table.insert_absent(versioned(spark, ("A", day(0), 9, 9), ("B", day(0), 3, 1), ("B", day(0), 4, 2)))
@@ -82,15 +96,36 @@ def test_tasks_that_fail_and_run_again_lose_and_repeat_nothing(spark, table):
     assert closes_of(table.read().where(F.col("symbol") == "B")) == closes_of(rows)
 
 
-@pytest.mark.parametrize("complete", [True, False])
-def test_a_swap_that_was_killed_is_finished_only_from_complete_output(table, complete):
-    staging = Path(table.path, ".spark-staging-1")
-    staging.mkdir()
-    Path(table.path, "part=2026").rename(staging / "part=2026")
-    if complete:
+def test_an_append_does_not_take_in_what_a_killed_one_left_behind(spark, table):
+    rows = versioned(spark, ("B", day(0), 3, 1))
+    finished_task = Path(table.path, "_temporary", "0", "task_1_0001_m_000000", "part=2026")
+    finished_task.mkdir(parents=True)
+    pq.write_table(rows.toArrow(), finished_task / "part-00000.parquet")
+    table.insert_absent(rows)
+    assert closes_of(table.read()) == [("A", LAST_YEAR, 1), ("A", day(0), 2), ("B", day(0), 3)]
+
+
+@pytest.mark.parametrize("killed", ["while staging", "before the swap", "with the old file gone", "with one file in"])
+def test_the_next_writer_finishes_a_killed_swap_only_from_complete_output(spark, table, tmp_path, killed):
+    staging, live = Path(table.path, ".spark-staging-job7"), Path(table.path, "part=2026")
+    staged = [staging / live.name / f"part-{symbol}-job7.parquet" for symbol in "AB"]
+    staged[0].parent.mkdir(parents=True)
+    for file, symbol in zip(staged, "AB"):
+        pq.write_table(versioned(spark, (symbol, day(0), 9, 9)).toArrow(), file)
+    if killed != "while staging":
         (staging / "_SUCCESS").touch()
-    table.create()
-    assert table.partitions() == ({2025, 2026} if complete else {2025})
+    if killed.startswith("with"):
+        live.rename(tmp_path / "old")
+    if killed == "with one file in":
+        live.mkdir()
+        staged[0].rename(live / staged[0].name)
+
+    table.open_for_writing()
+    this_year = [("A", day(0), 2)] if killed == "while staging" else [("A", day(0), 9), ("B", day(0), 9)]
+    assert closes_of(table.read()) == [("A", LAST_YEAR, 1), *this_year]
+    for price in (3, 4):
+        table.upsert(versioned(spark, ("C", day(0), price, price)))
+    assert closes_of(table.read([2026])) == [*this_year, ("C", day(0), 4)]
 
 
 WRITES = st.tuples(st.sampled_from("Aa"), st.sampled_from([LAST_YEAR, day(0)]), st.none() | st.integers(-9, 9))

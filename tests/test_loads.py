@@ -123,7 +123,7 @@ def test_the_untyped_load_skips_notes_and_stores_a_run_whole_or_not_at_all(spark
         assert sorted_tuples(report) == [(None, 3), ("A", 3)]
         stored = [("A", "2026-01-05", None), ("A", "2026-01-06", "12345678.50"), ("A", "someday", " x ")]
         assert closes_of(warehouse.legacy_prices.read()) == stored
-        rejected = sorted_tuples(warehouse.rejected_responses.read(), "symbol", "problem")
+        rejected = sorted_tuples(warehouse.skipped_responses.read(), "symbol", "problem")
         assert rejected == [("B", "skipped"), ("D", "voids_run")]
 
 

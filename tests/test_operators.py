@@ -64,6 +64,10 @@ def test_hot_keys_are_found_in_a_large_table(spark):
     assert hot_keys(table.where("key >= 0"), ["key"]) is None
 
 
+def test_large_keys_are_not_hot_if_each_task_gets_many_of_them(spark):
+    assert hot_keys(spark.range(8_000_000).select((F.col("id") % 80).alias("key")), ["key"]) is None
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skew_join_equals_the_plain_join(session, rows, how):
     facts = frame(session, COLUMNS, [*rows, {"id": -1, "key": None, "value": 1}])
