@@ -12,25 +12,40 @@ from barkeep.sources.documents import is_usable, read_envelopes
 # Requests a day that the service allows.
 DAILY_ALLOWANCE = 25
 
+# How a ticker can fare in a run: its first answer is usable, only a later one is, or none.
+OUTCOMES = ("first_try", "recovered", "failed")
+
 
 def retry_outcomes(responses: DataFrame) -> DataFrame:
     """Per run and ticker: how many attempts failed, why the last of them did, and how long a recovery took."""
-    needed = responses.select("response_id", "run_id", "symbol", "fetched_at", "http_status", "body")
-    attempts = read_envelopes(needed).select(
-        "run_id", "symbol", F.struct("fetched_at", "response_id").alias("turn"), is_usable().alias("usable"), "reason"
+    return _tickers(responses).drop("ended_at")
+
+
+def run_summaries(runs: DataFrame, watchlists: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per recorded run: how many tickers its list has, how many it asked for, how they fared and how long it took.
+
+    A run that asked for fewer than are listed stopped or broke off. `seconds` runs from its start to its last answer.
+    """
+    outcomes = [f"n_{outcome}" for outcome in OUTCOMES]
+    asked = (
+        _tickers(responses)
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("n_asked"),
+            *[F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in zip(OUTCOMES, outcomes)],
+            F.max("ended_at").alias("ended_at"),
+        )
     )
-    turn, usable = F.col("turn"), F.col("usable")
-    first, first_usable = F.min(turn), F.min(F.when(usable, turn))
-    outcome = F.when(first_usable.isNull(), "failed").when(first_usable == first, "first_try").otherwise("recovered")
+    list_sizes = watchlists.groupBy("list_id").agg(F.count_distinct("symbol").alias("n_listed"))
     return (
-        attempts.distinct()
-        .groupBy("run_id", "symbol")
-        .agg(
-            F.count("*").alias("n_attempts"),
-            F.count_if(~usable).alias("n_failed"),
-            outcome.alias("outcome"),
-            seconds_between(first["fetched_at"], first_usable["fetched_at"]).alias("wait_seconds"),
-            F.max_by("reason", F.when(~usable, turn)).alias("last_reason"),
+        skew_join(runs, list_sizes, ["list_id"], spread_by=["run_id"], how="left")
+        .join(asked, "run_id", "left")
+        .select(
+            "run_id",
+            "list_id",
+            "started_at",
+            *[F.zeroifnull(name).alias(name) for name in ("n_listed", "n_asked", *outcomes)],
+            seconds_between(F.col("started_at"), F.col("ended_at")).alias("seconds"),
         )
     )
 
@@ -110,3 +125,25 @@ def fetch_outcome() -> Column:
         .when(F.col("error_message").isNotNull(), "unknown_ticker")
         .otherwise("no_series")
     )
+
+
+def _tickers(responses: DataFrame) -> DataFrame:
+    needed = responses.select("response_id", "run_id", "symbol", "fetched_at", "http_status", "body")
+    attempts = read_envelopes(needed).select(
+        "run_id", "symbol", F.struct("fetched_at", "response_id").alias("turn"), is_usable().alias("usable"), "reason"
+    )
+    turn, usable = F.col("turn"), F.col("usable")
+    first, first_usable = F.min(turn), F.min(F.when(usable, turn))
+    outcome = F.when(first_usable.isNull(), "failed").when(first_usable == first, "first_try").otherwise("recovered")
+    return (
+        attempts.distinct()
+        .groupBy("run_id", "symbol")
+        .agg(
+            F.count("*").alias("n_attempts"),
+            F.count_if(~usable).alias("n_failed"),
+            outcome.alias("outcome"),
+            seconds_between(first["fetched_at"], first_usable["fetched_at"]).alias("wait_seconds"),
+            F.max_by("reason", F.when(~usable, turn)).alias("last_reason"),
+            F.max("turn.fetched_at").alias("ended_at"),
+        )
+    )

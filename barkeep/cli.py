@@ -5,15 +5,14 @@ import importlib
 import inspect
 import logging
 import os
-import time
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.analytics.fetch_log import retry_outcomes
 from barkeep.catalog import named_queries
+from barkeep.ingest.daily import Run, fetch_and_load
 from barkeep.ingest.files import load_files
 from barkeep.ingest.indicator_table import build_indicators
 from barkeep.ingest.legacy import migrate
@@ -23,7 +22,7 @@ from barkeep.ingest.strict_runs import load_runs_strictly
 from barkeep.ingest.untyped import load_responses_as_text
 from barkeep.ingest.writes import append_strictly, load_writes
 from barkeep.session import build_session
-from barkeep.sources.quote_service import FetchPolicy, fetch_and_land, http_client
+from barkeep.sources.quote_service import FetchPolicy, http_client
 from barkeep.sources.tables import InputTables, read_table
 from barkeep.sql import sql_session
 from barkeep.storage.csv_export import export_sorted
@@ -78,12 +77,10 @@ def _setup(spark: SparkSession, options: Options) -> None:
 
 def _fetch(spark: SparkSession, options: Options) -> None:
     """The daily job: fetch tickers, land the answers and load them. Exits with 1 if a ticker failed for good."""
-    client, warehouse = http_client(options.url, _secret(API_KEY_VARIABLE)), _warehouse(spark, options)
+    client = http_client(options.url, _secret(API_KEY_VARIABLE))
+    run = Run(options.run_id, options.list_id, "schedule" if options.scheduled else "manual", options.output_size)
     policy = FetchPolicy(options.retries, options.retry_delay, options.connections, options.requests_per_minute)
-    requests = _symbols(spark, options).withColumn("output_size", F.lit(options.output_size))
-    responses = fetch_and_land(requests, client, warehouse.responses_folder, options.run_id, policy)
-    load_responses(warehouse, responses)
-    outcomes = retry_outcomes(responses)
+    outcomes = fetch_and_load(_warehouse(spark, options), _symbols(spark, options), client, run, policy)
     _present(outcomes, options)
     if n_failed := outcomes.where(F.col("outcome") == "failed").count():
         raise SystemExit(f"No usable answer for {n_failed} of the tickers; the others are loaded.")
@@ -217,7 +214,9 @@ def _parser() -> argparse.ArgumentParser:
     fetch = command("fetch", _fetch, warehouse, tickers, result)
     fetch.add_argument("--url", required=True, help=f"the service's query endpoint; the key is ${API_KEY_VARIABLE}")
     fetch.add_argument("--output-size", choices=("compact", "full"), default="compact")
-    fetch.add_argument("--run-id", type=int, default=int(time.time()), help="unique per run; by default the time")
+    fetch.add_argument("--run-id", type=int, default=Run().run_id, help="unique per run; by default the time")
+    fetch.add_argument("--list-id", type=int, default=Run.list_id, help="the list that the requests are counted for")
+    fetch.add_argument("--scheduled", action="store_true", help="record the run as scheduled, not manual")
     fetch.add_argument("--retries", type=int, default=FetchPolicy.retries)
     fetch.add_argument("--retry-delay", type=float, default=FetchPolicy.retry_delay_seconds, metavar="SECONDS")
     fetch.add_argument("--connections", type=int, default=FetchPolicy.connections)

@@ -27,6 +27,7 @@ _SERIES_WEIGHT = 50
 class Tile(NamedTuple):
     """`symbols` are in code point order, and `values` is a symbols x days matrix with NaN where a day is missing.
 
+    A day that only one symbol has belongs to no pair and has no column, so one long history does not widen it.
     `pairs` is a symbols x symbols mask of the pairs that this tile answers for, each once with the lesser first.
     """
 
@@ -84,9 +85,12 @@ def _seats(watchlists: DataFrame, shard_size: int) -> DataFrame:
 def _as_tile(rows: pa.Table) -> Tile:
     rows = rows.sort_by("symbol")
     days, points = rows["days"].combine_chunks(), rows["values"].combine_chunks()
-    all_days, column = np.unique(days.flatten().to_numpy(), return_inverse=True)
-    values = np.full((rows.num_rows, len(all_days)), np.nan)
-    values[days.value_parent_indices().to_numpy(), column] = points.flatten().to_numpy()
+    row, day, value = (array.to_numpy() for array in (days.value_parent_indices(), days.flatten(), points.flatten()))
+    _, which_day, n_symbols = np.unique(day, return_inverse=True, return_counts=True)
+    shared = n_symbols[which_day] > 1
+    shared_days, column = np.unique(day[shared], return_inverse=True)
+    values = np.full((rows.num_rows, len(shared_days)), np.nan)
+    values[row[shared], column] = value[shared]
     shard = rows["shard"].to_numpy()
     is_one_shard = rows["low_shard"][0] == rows["high_shard"][0]
     return Tile(rows["symbol"].combine_chunks(), values, np.triu((shard[:, None] != shard) | is_one_shard, 1))

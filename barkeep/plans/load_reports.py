@@ -39,6 +39,15 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_log.retry_outcomes(InputTables(spark, data_dir).responses)
 
 
+def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run at a glance: tickers listed, asked for, recovered and failed, and how long it took.
+
+    It also shows the runs that broke off or never got an answer, which reports built on answers alone miss.
+    """
+    tables = InputTables(spark, data_dir)
+    return fetch_log.run_summaries(tables.flow_runs, tables.watchlists, tables.responses)
+
+
 def request_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list's daily requests, retries included, against the allowance of 25.
 

@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Spark removes an intermediate checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A body with a full history is nearly a megabyte, and Spark would otherwise read 4,096 of them at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Stream state holds one entry per response ever seen, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

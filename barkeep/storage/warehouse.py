@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.schemas import BAR, BAR_WRITES, KEY, LEGACY_STOCKS, STOCKS
+from barkeep.schemas import BAR, BAR_WRITES, FLOW_RUNS, KEY, LEGACY_STOCKS, STOCKS
 from barkeep.scratch import new_folder
 from barkeep.storage.keyed_table import KeyedTable, Layout
 from barkeep.storage.progress import Progress
@@ -40,6 +40,7 @@ INDICATORS = Layout(
     _BY_YEAR,
     clustered=True,
 )
+RUNS = Layout(FLOW_RUNS, ("run_id",), "year(started_at)")
 REJECTED_RESPONSES = Layout({**_RESPONSE, **_FAILURE}, ("response_id",), _BY_FETCH_MONTH)
 REJECTED_BARS = Layout(
     {**_RESPONSE, **dict.fromkeys(("date_text", "bar_text", "field", "problem"), "string")},
@@ -70,17 +71,27 @@ class Warehouse:
     def table(self, name: str, layout: Layout) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}.parquet", layout)
 
+    def bucketed_table(self, name: str, layout: Layout) -> KeyedTable:
+        """A table whose partitions are cut further, into the warehouse's `symbol_buckets`."""
+        if (buckets := self.symbol_buckets) > 1:
+            layout = replace(layout, partition=f"({layout.partition}) * {buckets} + pmod(xxhash64(symbol), {buckets})")
+        return self.table(name, layout)
+
     @property
     def prices(self) -> KeyedTable:
-        return self.table("stocks", self._bucketed(PRICES))
+        return self.bucketed_table("stocks", PRICES)
 
     @property
     def legacy_prices(self) -> KeyedTable:
-        return self.table("legacy_stocks", self._bucketed(LEGACY_PRICES))
+        return self.bucketed_table("legacy_stocks", LEGACY_PRICES)
 
     @property
     def indicators(self) -> KeyedTable:
-        return self.table("indicators", self._bucketed(INDICATORS))
+        return self.bucketed_table("indicators", INDICATORS)
+
+    @property
+    def runs(self) -> KeyedTable:
+        return self.table("flow_runs", RUNS)
 
     @property
     def rejected_responses(self) -> KeyedTable:
@@ -127,9 +138,3 @@ class Warehouse:
     def report_history(self, name: str) -> DataFrame:
         """All editions of a report, told apart by `edition` and `recorded_at`."""
         return self.spark.read.parquet(f"{self.root}/reports/{name}")
-
-    def _bucketed(self, layout: Layout) -> Layout:
-        buckets = self.symbol_buckets
-        if buckets == 1:
-            return layout
-        return replace(layout, partition=f"{layout.partition} * {buckets} + pmod(xxhash64(symbol), {buckets})")

@@ -63,7 +63,6 @@ class Board(ABC):
     warehouse: Warehouse
 
     name: ClassVar[str]
-    layout: ClassVar[Layout]
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -86,8 +85,9 @@ class Board(ABC):
         return start(closes, self.warehouse.stream_checkpoint(self.name), self._add, every)
 
     @property
+    @abstractmethod
     def _table(self) -> KeyedTable:
-        return self.warehouse.table(self.name, self.layout)
+        """Where the board is stored."""
 
     def _in_view(self, prices: DataFrame) -> DataFrame:
         """The stored prices that are worth handing to `_add`."""
@@ -101,17 +101,23 @@ class Board(ABC):
 class QuoteBoard(Board):
     """Each symbol's latest close, five-day average and percent change."""
 
-    name, layout = "quote_board", QUOTE_BOARD
+    name = "quote_board"
 
     def read(self) -> DataFrame:
         return self._table.read().drop("closes")
 
+    @property
+    def _table(self) -> KeyedTable:
+        return self.warehouse.bucketed_table(self.name, QUOTE_BOARD)
+
     def _in_view(self, prices: DataFrame) -> DataFrame:
         return latest_per_key(prices, ["symbol"], ["date"], AVERAGED_DAYS)
 
     def _add(self, closes: DataFrame) -> None:
-        self._table.open_for_writing()
-        known = self._table.read().select("symbol", F.inline("closes"))
+        table = self._table
+        table.open_for_writing()
+        touched = table.partitions_of(closes) if self.warehouse.symbol_buckets > 1 else None
+        known = table.read(touched).select("symbol", F.inline("closes"))
         # Per day first: a busy symbol's many writes then reach the step per symbol as one row a day.
         days = latest_per_key(known.unionByName(closes), KEY, VERSION)
         board = (
@@ -124,7 +130,7 @@ class QuoteBoard(Board):
         )
         today, day_before = F.get("closes", 0), F.get("closes", 1)
         change = percent_change(today["price"], day_before["price"])
-        self._table.replace_partitions(
+        table.replace_partitions(
             board.withColumns({"date": today["date"], "price": today["price"], "pct_change": change})
         )
 
@@ -139,11 +145,15 @@ class WeeklyLeaderboard(Board):
     weeks: int = 4
     k: int = 10
 
-    name, layout = "weekly_leaderboard", LEADERBOARD_EDITIONS
+    name = "weekly_leaderboard"
 
     def read(self) -> DataFrame:
         return self._table.read([self._latest_edition()]).drop("edition")
 
+    @property
+    def _table(self) -> KeyedTable:
+        return self.warehouse.table(self.name, LEADERBOARD_EDITIONS)
+
     @property
     def _published(self) -> Progress:
         return self.warehouse.progress(self.name)

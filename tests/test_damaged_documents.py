@@ -7,8 +7,10 @@ from contextlib import suppress
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+
 from barkeep.schemas import RESPONSES
-from barkeep.sources.documents import BAR_KEYS, NOTE_KEYS, SERIES_KEY, read_documents, read_envelopes
+from barkeep.sources.documents import BAR_KEYS, NOTE_KEYS, SERIES_KEY, read_as_text, read_documents, read_envelopes
 from tests.support import frame, response, sorted_tuples
 
 BAR = json.dumps(dict.fromkeys(BAR_KEYS.values(), "1.5"))
@@ -64,10 +66,18 @@ def expected_reading(body: str) -> tuple:
     return None, None, sorted(filter(None, bars.values())), sorted(text for text, bar in bars.items() if not bar)
 
 
-def test_spark_reads_what_python_reads(spark):
+@pytest.fixture(scope="module")
+def bodies() -> list[str]:
     chance = random.Random(1)
-    bodies = [damaged_document(chance) for _ in range(20_000)]
-    responses = frame(spark, RESPONSES, [response(number, "A", body) for number, body in enumerate(bodies)])
+    return [damaged_document(chance) for _ in range(20_000)]
+
+
+@pytest.fixture(scope="module")
+def responses(spark, bodies):
+    return frame(spark, RESPONSES, [response(number, "A", body) for number, body in enumerate(bodies)])
+
+
+def test_spark_reads_what_python_reads(bodies, responses):
     documents = sorted_tuples(read_documents(responses), "response_id", "problem", "reason", "bars", "bad_bars")
 
     for body, (_, problem, reason, bars, bad_bars) in zip(bodies, documents, strict=True):
@@ -75,3 +85,18 @@ def test_spark_reads_what_python_reads(spark):
         assert (problem, reason, sorted(valid), sorted(bad)) == expected_reading(body), body
     envelopes = sorted_tuples(read_envelopes(responses), "response_id", "problem", "reason")
     assert envelopes == [document[:3] for document in documents]
+
+
+def test_untyped_values_keep_their_text(bodies, responses):
+    documents = sorted_tuples(read_as_text(responses), "response_id", "problem", "has_series_key", "series")
+    for body, (_, problem, has_series_key, series) in zip(bodies, documents, strict=True):
+        assert problem == expected_reading(body)[0], body
+        if problem == "not_json_object":
+            continue
+        fields = json.loads(body, parse_float=str, parse_int=str)
+        assert has_series_key == (SERIES_KEY in fields), body
+        for entry in series or []:
+            sent, read = fields[SERIES_KEY][entry["key"]], dict(entry["value"] or [])
+            assert set(read) == set(sent if isinstance(sent, dict) else []), body
+            scalars = [key for key in BAR_KEYS.values() if key in read and isinstance(sent[key], str | None)]
+            assert [read[key] for key in scalars] == [sent[key] for key in scalars], body

@@ -2,6 +2,7 @@
 
 import io
 import time
+from datetime import timedelta
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlparse
 from urllib.response import addinfourl
@@ -9,10 +10,12 @@ from urllib.response import addinfourl
 import pytest
 
 from barkeep.analytics.fetch_log import retry_outcomes
+from barkeep.ingest.daily import Run, fetch_and_load
+from barkeep.plans.load_reports import request_quota_usage
 from barkeep.sources import quote_service
 from barkeep.sources.quote_service import Answer, FetchPolicy, Request, fetch_and_land, http_client
 from barkeep.sources.tables import read_table
-from tests.support import day, document, frame, sorted_tuples, tuples
+from tests.support import closes_of, day, document, frame, sorted_tuples, tuples
 
 GOOD = document({day(0): "1"})
 
@@ -44,6 +47,25 @@ def test_failures_are_retried_after_the_delay_and_every_answer_lands(spark, tmp_
     assert outcomes.where("symbol = 'SLOW'").first().wait_seconds >= 4
 
 
+def test_daily_runs_keep_the_table_current_and_leave_what_the_reports_need(spark, warehouse):
+    def answering(closes: dict):
+        answer = Answer(200, document(closes))
+        return lambda _: answer
+
+    symbols = requests_for(spark, ("A", "compact"))
+    fetch_and_load(warehouse, symbols, answering({day(0): "1", day(1): "2"}), Run(1, list_id=5))
+    outcomes = fetch_and_load(warehouse, symbols, answering({day(1): "3", day(2): "4"}), Run(2, 5, "schedule"))
+    with pytest.raises(ValueError, match="already recorded"):
+        fetch_and_load(warehouse, symbols, answering({}), Run(2))
+
+    assert tuples(outcomes, "run_id", "symbol", "outcome") == [(2, "A", "first_try")]
+    assert closes_of(warehouse.bars()) == [("A", day(0), 1), ("A", day(1), 3), ("A", day(2), 4)]
+    assert tuples(request_quota_usage(spark, warehouse.root).groupBy("list_id").sum("n_requests")) == [(5, 2)]
+    answers = warehouse.runs.read().join(read_table(spark, "responses", warehouse.responses_folder), "run_id")
+    for started_at, fetched_at in tuples(answers, "started_at", "fetched_at"):
+        assert timedelta(0) < fetched_at - started_at < timedelta(minutes=10)
+
+
 def test_a_symbol_is_asked_for_once_and_in_full_if_anyone_wants_that(spark, tmp_path):
     def client(request: Request) -> Answer:
         return Answer(404, request.output_size)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barkeep.schemas import BAR_WRITES, RESPONSES, STOCKS
+from barkeep.storage.warehouse import Warehouse
 from barkeep.streaming import boards, counters, landing, loads
 from barkeep.streaming.boards import QuoteBoard, WeeklyLeaderboard
 from barkeep.streaming.counters import fetch_health, load_counts, start_fetch_health, start_load_counts
@@ -114,6 +115,15 @@ def test_the_quote_board_follows_new_days_and_corrections(spark, warehouse, fold
     assert tuples(board.read()) == [("A", day(6), 30, 15, 100)]
 
 
+def test_a_bucketed_quote_board_rewrites_only_the_buckets_of_a_batch(spark, tmp_path, folder, deliver):
+    board = QuoteBoard(Warehouse(spark, str(tmp_path / "bucketed"), symbol_buckets=4))
+    board.seed(frame(spark, STOCKS, [row for number in range(40) for row in history(f"S{number}", [1])]))
+    files = data_files(board.warehouse.root)
+    deliver(BAR_WRITES, [write(1, "S7", day(1), 2)], lambda: board.follow(folder))
+    assert len({file.parent for file in files - data_files(board.warehouse.root)}) == 1
+    assert board.read().count() == 40 and tuples(board.read().where("price = 2")) == [("S7", day(1), 2, 1.5, 100)]
+
+
 def test_the_leaderboard_follows_corrections_and_drops_old_weeks(spark, warehouse, folder, deliver):
     board = WeeklyLeaderboard(warehouse, weeks=2, k=1)
     board.seed(frame(spark, STOCKS, [*history("A", [1], -7), *history("A", [10, 11]), *history("B", [10, 12])]))
