@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.analytics.trends import INDICATOR_ROWS, with_indicators
-from barkeep.functions.history import last_rows
+from barkeep.functions.history import by_date, last_rows
 from barkeep.schemas import KEY
 from barkeep.scratch import materialize
 from barkeep.storage.warehouse import Warehouse
@@ -18,8 +18,8 @@ def build_indicators(warehouse: Warehouse, prices: DataFrame) -> None:
 def refresh_indicators(warehouse: Warehouse, loaded: DataFrame) -> DataFrame:
     """Bring the table up to date with `loaded`, the current price of each key that a load wrote.
 
-    A row is `touched` if its key is new or its price changed. Only the loaded symbols are recomputed, and only
-    touched rows and the few after each are written and returned; no indicator looks further back.
+    A row is `touched` if its key is new or its price changed. Only touched rows and the few after each are
+    recomputed, written and returned, with the few before each as their input; no indicator looks further back.
     """
     table = warehouse.indicators
     table.open_for_writing()
@@ -39,7 +39,13 @@ def refresh_indicators(warehouse: Warehouse, loaded: DataFrame) -> DataFrame:
             (was_loaded & ~(was_stored & new_price.eqNullSafe(old_price))).alias("touched"),
         )
     )
-    affected = current.withColumn("affected", F.bool_or("touched").over(last_rows(INDICATOR_ROWS)))
-    refreshed = materialize(with_indicators(affected).where("affected").drop("affected"))
+    any_touched, reach = F.bool_or("touched"), INDICATOR_ROWS - 1
+    nearby = current.withColumns(
+        {
+            "affected": any_touched.over(last_rows(INDICATOR_ROWS)),
+            "needed": any_touched.over(by_date().rowsBetween(-reach, reach)),
+        }
+    ).where("needed")
+    refreshed = materialize(with_indicators(nearby).where("affected").drop("affected", "needed"))
     table.upsert(refreshed, unique=True)
     return refreshed
