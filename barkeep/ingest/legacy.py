@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from barkeep.concurrency import concurrently
 from barkeep.functions.parsing import is_bad_price, parse_date, parse_price
 from barkeep.ingest.prices import with_lineage
-from barkeep.schemas import VALUES
+from barkeep.operators.dedupe import require_unique
+from barkeep.schemas import KEY, VALUES
 from barkeep.storage.warehouse import Warehouse
 
 
-def migrate(warehouse: Warehouse, legacy: DataFrame) -> None:
-    """Add the readable rows whose day the price table lacks. The others go to `rejected_legacy_rows`."""
+def migrate(warehouse: Warehouse, legacy: DataFrame, check_key: bool = True) -> None:
+    """Add the readable rows whose day the price table lacks. The others go to `rejected_legacy_rows`.
+
+    `check_key` is as in `import_prices`.
+    """
+    if check_key:
+        require_unique(legacy, KEY)
     faults = [F.when(parse_date("date").isNull(), "date"), *[F.when(is_bad_price(name), name) for name in VALUES]]
     checked = legacy.withColumn("field", F.coalesce(*faults))
     readable = checked.where(F.col("field").isNull()).select(

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barkeep.schemas import BAR
+from barkeep.operators.dedupe import require_unique
+from barkeep.schemas import BAR, KEY
 from barkeep.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -16,8 +17,13 @@ def set_up(warehouse: Warehouse) -> None:
     warehouse.prices.create()
 
 
-def import_prices(warehouse: Warehouse, stocks: DataFrame) -> None:
-    """Take over the rows of an existing price table, keyed by symbol and date. Rows already stored stay."""
+def import_prices(warehouse: Warehouse, stocks: DataFrame, check_key: bool = True) -> None:
+    """Take over the rows of an existing price table. Rows already stored stay.
+
+    A table that has a symbol and date twice is refused. Leave that check out only for one that is keyed itself.
+    """
+    if check_key:
+        require_unique(stocks, KEY)
     warehouse.prices.insert_absent(with_lineage(stocks, "import"), unique=True)
 
 

@@ -39,6 +39,7 @@ def in_recent_weeks(prices: DataFrame, n: int) -> DataFrame:
     reaches the scan as a constant.
     """
     dates = prices.select("date").distinct().orderBy(F.desc("date")).limit(7 * n)
-    first_day_of_week = dict(sorted(dates.select(week_key(), F.unix_date("date")).collect(), reverse=True))
-    first_day = min(list(first_day_of_week.values())[:n], default=None)
+    days = dates.select(week_key().alias("week"), F.unix_date("date").alias("number")).collect()
+    weeks = sorted({day.week for day in days})[-n:]
+    first_day = min((day.number for day in days if day.week in weeks), default=None)
     return prices.where(F.col("date") >= F.date_from_unix_date(F.lit(first_day)))

@@ -6,6 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+class RepeatedKey(Exception):
+    """Rows that should have each key once have one several times."""
+
+
+def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
+    """Raise `RepeatedKey`, with an example, if any key occurs more than once."""
+    example = rows.groupBy(*key).count().where(F.col("count") > 1).first()
+    if example:
+        raise RepeatedKey(f"The key {tuple(example)[:-1]} occurs {example['count']} times.")
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str], n: int = 1) -> DataFrame:
     """The n whole rows of each key with the greatest version. A null version is the oldest."""
     return _leading_rows(rows, key, [F.desc_nulls_last(name) for name in version], n)

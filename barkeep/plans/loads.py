@@ -158,7 +158,7 @@ def legacy_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = InputTables(spark, data_dir)
     warehouse = warehouse_with_prices(tables, "migration")
-    migrate(warehouse, tables.legacy_stocks)
+    migrate(warehouse, tables.legacy_stocks, check_key=False)
     origin = F.when(F.col("origin") == "legacy", "legacy").otherwise("current")
     return warehouse.prices.read().select(*BAR, origin.alias("origin"))
 
@@ -198,5 +198,5 @@ def indicator_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_with_prices(tables: InputTables, purpose: str) -> Warehouse:
     """A new warehouse whose price table starts as a copy of `stocks`, which itself is never written."""
     warehouse = Warehouse.scratch(tables.spark, purpose)
-    import_prices(warehouse, tables.stocks)
+    import_prices(warehouse, tables.stocks, check_key=False)
     return warehouse

@@ -138,8 +138,15 @@ class KeyedTable:
         return latest_per_key(conformed, key, version) if version else conformed.dropDuplicates(list(key))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        columns = self.layout.columns.items()
-        return rows.selectExpr(*[f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in columns])
+        """The declared columns in their declared types. A null in the key fails the write."""
+
+        def column(name: str, data_type: str) -> str:
+            value = f"CAST(`{name}` AS {data_type})"
+            if name in self.layout.key:
+                value = f"coalesce({value}, raise_error('The key column {name} must not be null.'))"
+            return f"{value} AS `{name}`"
+
+        return rows.selectExpr(*[column(name, data_type) for name, data_type in self.layout.columns.items()])
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         placed = rows.withColumn(PARTITION, self.partition_column())

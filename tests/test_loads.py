@@ -14,6 +14,7 @@ from barkeep.ingest.responses import BadResponse, OnError, load_responses
 from barkeep.ingest.strict_runs import load_runs_strictly
 from barkeep.ingest.untyped import load_responses_as_text
 from barkeep.ingest.writes import append_strictly, load_in_increments, load_writes
+from barkeep.operators.dedupe import RepeatedKey
 from barkeep.schemas import BAR_WRITES, FLOW_RUNS, KEY, LEGACY_STOCKS, RESPONSES, STOCKS, VALUES, WATCHLISTS
 from barkeep.sources.tables import InputTables
 from barkeep.sources.writes import winning_writes
@@ -21,6 +22,7 @@ from barkeep.storage.warehouse import Warehouse
 from tests.support import (
     NOON,
     assert_same_rows,
+    bar,
     closes_of,
     data_files,
     day,
@@ -50,6 +52,17 @@ def responses(spark):
     return frame(spark, RESPONSES, [newer, older, older, flawed, flawed, response(4, "C", THROTTLED)])
 
 
+def test_an_import_refuses_a_repeated_or_incomplete_key(spark, stocked):
+    files = data_files(stocked.root)
+    with pytest.raises(RepeatedKey, match="2 times"):
+        import_prices(stocked, frame(spark, STOCKS, [bar("B", day(0), 1), bar("B", day(0), 2)]))
+    with pytest.raises(RepeatedKey, match="2 times"):
+        migrate(stocked, frame(spark, LEGACY_STOCKS, [{"symbol": "B", "date": "2026-01-05"}] * 2))
+    with pytest.raises(Exception, match="date must not be null"):
+        import_prices(stocked, frame(spark, STOCKS, [bar("B", day(0), 1), bar("B", None, 2)]))
+    assert data_files(stocked.root) == files
+
+
 def test_the_main_load_reports_rejects_and_can_be_repeated(stocked, responses):
     for _ in range(2):
         report = load_responses(stocked, responses)
