@@ -20,8 +20,8 @@ THRESHOLD = 0.3
 # The share of its texts that must be toxic for a term to join a voter, and to be a feature of the classifier.
 _VOTER_PRECISION = 0.9
 _FEATURE_PRECISION = 0.6
-_RIDGE = 0.03
-_STEPS = 400
+_LASSO, _RIDGE = 0.5, 0.01
+_STEPS = 600
 
 
 @dataclass(frozen=True)
@@ -68,35 +68,37 @@ def train(
 
     1. Telling words and stems of up to `max_examples` labelled documents become voters beside the seed `voters`.
     2. All voters vote on all documents, and the label model is fitted to the counts of their votes and all labels.
-    3. The classifier is fitted to the label model's posteriors for up to `max_examples` documents, with up to
-       `max_terms` telling terms as features. The two bounds also bound what is collected.
+    3. The classifier is fitted to the posterior labels of those documents, which are their own, and of up to
+       `max_examples` unlabelled ones. Each of the two samples gives it up to `max_terms` telling terms as features.
+
+    The two bounds also bound what is collected to fit the classifier.
 
     A null text is empty. Labels that are null, neither 0 nor 1, or without a document are ignored; a document with
-    several is toxic if any says so. Rows without `doc_id` vote but are no examples, and repeated rows count each
+    several is toxic if any says so. Rows without `doc_id` take no part in training; repeated rows count each
     time. Other columns are ignored. With no documents, or no sign of toxicity, every text gets the same low score.
     """
-    texts = ids_and_texts(documents)
+    texts = ids_and_texts(documents).dropna(subset=["doc_id"])
     valid = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     known = stored(valid.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label")), "known-labels")
     labelled = texts.join(F.broadcast(bounded_sample(known, max_examples, known.count())), "doc_id")
-    mined = telling_terms(stored(labelled, "labelled-texts"), _VOTER_PRECISION, max_terms)
+    labelled = stored(labelled, "labelled-texts")
+    mined = telling_terms(labelled, _VOTER_PRECISION, max_terms)
     voters = (voters or Voters.seeds()).with_mined(mined)
 
-    voted = stored(texts.select("doc_id", _of_text(voters.vote, "bigint").alias("votes")), "votes")
-    identified = voted.dropna(subset=["doc_id"])
-    with_labels = identified.join(known, "doc_id", "left").unionByName(voted.where(F.isnull("doc_id")), True)
+    voted = texts.select("doc_id", _of_text(voters.vote, "bigint").alias("votes"))
+    voted = stored(voted.join(known, "doc_id", "left"), "votes")
     # At most 3 * 2 ** MAX_VOTERS rows.
-    tally = with_labels.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    tally = voted.groupBy("votes", "label").count().toArrow().sort_by("label").sort_by("votes")
     votes, counts, given = (tally[name].to_numpy() for name in ("votes", "count", "label"))
     label_model = LabelModel.fit(votes, counts, given, len(voters.names))
 
-    chosen = bounded_sample(identified.select("doc_id"), max_examples, int(counts.sum()))
-    posterior = _of_text(lambda batch: label_model.posterior(voters.vote(batch)), "double")
-    examples = texts.join(F.broadcast(chosen), "doc_id", "left_semi").withColumn("label", posterior)
-    examples = stored(examples, "weakly-labelled-texts")
-    terms = telling_terms(examples, _FEATURE_PRECISION, max_terms)
-    weights, intercept = fit_logistic(*_design(examples, terms, max_examples), len(terms), label_model.toxic_share)
-    return ToxicityModel(terms, weights, intercept, voters, label_model)
+    chosen = bounded_sample(voted.where(F.isnull("label")), max_examples, int(counts[np.isnan(given)].sum()))
+    posterior = F.arrow_udf(lambda cast: pa.array(label_model.posterior(cast.to_numpy())), "double")
+    inferred = texts.join(F.broadcast(chosen.select("doc_id", "votes")), "doc_id")
+    inferred = stored(inferred.select("doc_id", "text", posterior("votes").alias("label")), "weakly-labelled-texts")
+    terms = list(dict.fromkeys([*mined, *telling_terms(inferred, _FEATURE_PRECISION, max_terms)]))
+    design = _design(labelled.unionByName(inferred), terms, 2 * max_examples)
+    return ToxicityModel(terms, *fit_logistic(*design, len(terms), label_model.toxic_share), voters, label_model)
 
 
 def fit_logistic(
@@ -104,8 +106,8 @@ def fit_logistic(
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and an intercept, from sets of `features` with their `counts` of texts and `toxic` ones.
 
-    This is accelerated gradient descent on the ridge-penalised log loss, each weight's step scaled by a bound on
-    its curvature. One further text without features, toxic with the chance `prior`, keeps the intercept finite.
+    This is accelerated gradient descent on the log loss with an elastic net, each step scaled by a bound on the
+    curvature. One further text without features, toxic with the chance `prior`, keeps the intercept finite.
     """
     row, column = features.owners, features.values
     load = counts * (features.lengths + 1) / 4
@@ -114,7 +116,7 @@ def fit_logistic(
     for step in range(_STEPS):
         weights, intercept = ahead[:-1], ahead[-1]
         excess = counts * logistic(intercept + np.bincount(row, weights[column], len(counts))) - toxic
-        slopes = np.bincount(column, excess[row], n_features) + _RIDGE * weights
+        slopes = np.bincount(column, excess[row], n_features) + _LASSO + _RIDGE * weights
         moved = ahead - steps * np.append(slopes, excess.sum() + logistic(intercept) - prior)
         moved[:-1] = moved[:-1].clip(min=0)
         fitted, ahead = moved, moved + step / (step + 3) * (moved - fitted)

@@ -2,7 +2,8 @@
 
 Given the true class, each voter depends on at most one other. That tree is the one with the most mutual information
 (Chow and Liu, 1968) and is chosen anew in every step, so voters that echo each other are not counted twice. Rows
-with a known label keep it, which ties the two classes to their meaning.
+with a known label keep it, which ties the two classes to their meaning. All other rows together weigh no more than
+those (Nigam and others, 2000); otherwise a large corpus would pull the classes towards any other division in it.
 """
 
 from dataclasses import dataclass
@@ -34,6 +35,8 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, n_voters: int) -> "LabelModel":
         """From distinct `votes`, the `counts` of texts that got them, and their `labels`: 0, 1 or NaN if unknown."""
         fired, unknown = _bits(votes, n_voters), np.isnan(labels)
+        if 0 < counts[~unknown].sum() < counts[unknown].sum():
+            counts = counts * np.where(unknown, counts[~unknown].sum() / counts[unknown].sum(), 1)
         toxic = np.where(unknown, np.where(votes > 0, 0.8, 0.01), labels)
         for _ in range(_MAX_STEPS):
             model = cls._estimate(fired.astype(float), counts * np.stack([1 - toxic, toxic]))
@@ -69,7 +72,8 @@ class LabelModel:
         expected = firings[:, :, None] * firings[:, None, :] / np.maximum(totals, 1e-12)[:, None, None]
         covariances = (pairs[..., 1, 1] - expected).sum(axis=0)
         spread = np.sqrt(np.maximum(covariances.diagonal(), 1e-12))
-        return cls(toxic_share, parents, rates.clip(1e-12, 1 - 1e-12), accuracies, covariances / np.outer(spread, spread))
+        correlations = covariances / np.outer(spread, spread)
+        return cls(toxic_share, parents, rates.clip(1e-12, 1 - 1e-12), accuracies, correlations)
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
