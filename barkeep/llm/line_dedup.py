@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from barkeep.llm.frames import join_edits, join_groups, stored
 from barkeep.llm.tables import whole_text
-from barkeep.operators.barrier import evaluated_once
 
 _ROW = ("doc_id", "text_hash")
 
@@ -50,11 +49,6 @@ def remove_common_lines(documents: DataFrame, min_documents: int = 3, min_length
 def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
     lines = texts.select(*_ROW, F.posexplode(F.split("text", "\n")).alias("position", "line"))
     stripped = lines.withColumn("line", F.btrim("line", F.lit(string.whitespace))).where(F.length("line") >= min_length)
-    keys = evaluated_once(stripped.select(*_ROW, "position", _ascii_lower(F.col("line")).alias("key")))
+    key = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
+    keys = stripped.select(*_ROW, "position", key.alias("key"))
     return keys.select(*_ROW, "position", F.xxhash64("key").alias("hash_a"), F.xxhash64(F.lit(1), "key").alias("hash_b"))
-
-
-def _ascii_lower(text: Column) -> Column:
-    # `lower` is far quicker than `translate`, but would also change letters outside ASCII.
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
