@@ -66,6 +66,10 @@ class LabelModel:
         with_parent = pairs[:, voters, parents]
         rates = (with_parent[:, :, 1] + _PRIOR_ROWS * alone[:, :, None]) / (with_parent.sum(axis=2) + _PRIOR_ROWS)
         rates[:, 0] = alone[:, :1]
+        # A true echo shows in both classes. Voters that agree only on supposedly clean texts have found toxic ones.
+        pull = rates[:, :, 1] - rates[:, :, 0]
+        excess = (pull[0] - pull[1].clip(min=0)).clip(min=0)
+        rates[0] -= excess[:, None] * (np.arange(2) - alone[0, parents, None])
 
         toxic_share = (totals[1] + _PRIOR_ROWS * _PRIOR_SHARE) / (totals.sum() + _PRIOR_ROWS)
         accuracies = toxic_share * alone[1] / (toxic_share * alone[1] + (1 - toxic_share) * alone[0])
