@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -72,6 +72,23 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit hashes of each non-empty range of bytes: one of its first eight bytes, and one of all of them."""
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+    def chunks(at: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        return scrambled(eight_from[at] << (8 * np.maximum(8 - bytes_left, 0)).view(np.uint64))
+
+    heads = chunks(starts, lengths)
+    hashes = heads + lengths.view(np.uint64)
+    long = np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) // 8
+    owner, skipped = np.repeat(long, more), 8 * ranges(1, more)
+    later = chunks(starts[owner] + skipped, lengths[owner] - skipped)
+    np.add.at(hashes, owner, scrambled(later + skipped.view(np.uint64)))
+    return heads, scrambled(hashes)
+
+
 def utf8_bytes(texts: pa.Array) -> Ragged:
     """The bytes of texts without nulls, not copied."""
     binary = texts.cast(pa.large_binary())
@@ -88,6 +105,9 @@ def utf8_strings(texts: Ragged) -> pa.Array:
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of at most `max_bytes` of `text` plus one row, which bounds a task's working memory."""
+    # Once the C library has seen so large a block freed, it keeps one slice's memory for the next instead of
+    # returning it to the system and faulting it in again.
+    np.empty(30 << 20, np.uint8)
     for batch in batches:
         bytes_before = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         starts = np.unique(bytes_before // max_bytes, return_index=True)[1].tolist()

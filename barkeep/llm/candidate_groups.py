@@ -27,6 +27,7 @@ MAX_HOT_SIGNATURES = 1_000_000
 
 # Hot signatures are looked for in so large a random part of the documents that each is seen about this often.
 _SIGHTINGS = 32
+_POSTING_SLICE_BYTES = 2 << 20
 _POSTINGS = "bucket int, signatures binary, doc_ids binary"
 _SHARED = "doc_id bigint, parity int, frequency bigint, group bigint, n bigint"
 
@@ -42,7 +43,7 @@ def candidate_groups(texts: DataFrame, quotas: DataFrame, scheme: PartEnum, widt
     hot = spark.sparkContext.broadcast(_hot_signatures(texts, scheme, width, n_buckets))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, _POSTING_SLICE_BYTES):
             yield _postings(*_keyed_signatures(rows, scheme, width, n_buckets), n_buckets, hot.value)
 
     def count(postings: pa.Table) -> pa.Table:

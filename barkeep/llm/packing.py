@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from barkeep.llm.arrays import text_slices
 from barkeep.llm.tables import ids_and_texts
-from barkeep.llm.vocabularies import ENCODING_SLICE_BYTES, shipped_encoder
+from barkeep.llm.vocabularies import shipped_encoder
 
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
 _SEQUENCES = pa.schema([("n_tokens", pa.int64()), ("ids", pa.binary()), ("pieces", pa.list_(_PIECE))])
@@ -110,7 +110,7 @@ def pack_documents(
     get_encoder = shipped_encoder(documents.sparkSession, tokenizer_path)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for rows in text_slices(batches, ENCODING_SLICE_BYTES):
+        for rows in text_slices(batches):
             for doc_id, ids in zip(rows["doc_id"].to_pylist(), get_encoder().encode(rows["text"], end_id)):
                 yield Piece(doc_id, 0, len(ids), ids)
 

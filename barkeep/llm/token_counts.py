@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from barkeep.llm.arrays import Ragged, text_slices, utf8_bytes
 from barkeep.llm.tables import ids_and_texts
-from barkeep.llm.vocabularies import ENCODING_SLICE_BYTES, Vocabulary, read_vocabulary, shipped_encoder
+from barkeep.llm.vocabularies import Vocabulary, read_vocabulary, shipped_encoder
 
 
 def whole_tokens(vocabulary: Vocabulary) -> list[str]:
@@ -18,7 +18,7 @@ def whole_tokens(vocabulary: Vocabulary) -> list[str]:
     Being in the vocabulary is not enough: the merges of a string may lead elsewhere, and `<s>` is only a name.
     """
     strings = vocabulary.strings()
-    return [text for text, ids in zip(strings, vocabulary.encode(strings)) if len(ids) == 1]
+    return [text for text, n_ids in zip(strings, vocabulary.encode(pa.array(strings)).lengths) if n_ids == 1]
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -37,7 +37,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = get_encoder()
-        for rows in text_slices(batches, ENCODING_SLICE_BYTES):
+        for rows in text_slices(batches):
             pre_tokens, firsts = encoder.vocabulary.pre_tokens(rows["text"])
             is_whole = pc.is_in(pre_tokens, proved.value).to_numpy(zero_copy_only=False)
             counts = np.ones(len(pre_tokens), np.int64)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from barkeep.llm.arrays import Ragged, offsets_of, text_slices
 from barkeep.llm.bit_packing import bits_for, pack_bits, unpack_bits
 from barkeep.llm.tables import ids_and_texts
-from barkeep.llm.vocabularies import ENCODING_SLICE_BYTES, read_vocabulary, shipped_encoder
+from barkeep.llm.vocabularies import read_vocabulary, shipped_encoder
 from barkeep.storage import folders
 
 BLOCK_TOKENS = 1 << 16
@@ -58,7 +58,7 @@ def write_token_files(
     uri = folders.full_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = text_slices(batches, ENCODING_SLICE_BYTES)
+        slices = text_slices(batches)
         encoded = ((rows["doc_id"].to_numpy().copy(), get_encoder().encode(rows["text"], end_id)) for rows in slices)
         if (first := next(encoded, None)) is not None:
             name = f"shard-{first[0][0]}-{uuid.uuid4().hex[:12]}.bin"

@@ -7,27 +7,27 @@ after another. Text repeats its pre-tokens so often that the tokenizer's library
 import json
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from barkeep.llm.arrays import Ragged, offsets_of, utf8_bytes, utf8_strings
+from barkeep.llm.arrays import Ragged, byte_hashes, offsets_of, utf8_bytes, utf8_strings
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
-# A worker remembers the ids of this many pre-tokens, or of this many bytes of them; then it forgets the rarer ones.
-MAX_REMEMBERED = 900_000
-MAX_REMEMBERED_BYTES = 32 << 20
-# So much text is encoded at a time, which spreads the cost of searching what is remembered.
-ENCODING_SLICE_BYTES = 6 << 20
+# A worker remembers this many pre-tokens, or this many ids of them, some 100 MB; then it starts afresh.
+MAX_REMEMBERED = 2_000_000
+MAX_REMEMBERED_IDS = 12_000_000
 
-_PRE_TOKENS_PER_CALL = 2048
+_PRE_TOKENS_PER_STEP = 1 << 16
+_PRE_TOKENS_PER_CALL = 128
 
 # The normalizers and pre-tokenizers, as a tokenizer's JSON file states them, after which a token always ends before
 # white space, and between a letter and a punctuation mark.
@@ -43,6 +43,9 @@ _WORDWISE_PIPELINES = (
     ],
 )
 
+# How a byte-level vocabulary writes a space.
+_SPACE = "Ġ"
+
 # A SentencePiece model message whose normalizer has no character map, adds no leading space and trims no white
 # space. Protocol buffers merge when they are concatenated, so a model followed by this reads its input as it is.
 _NORMALIZER_OFF = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
@@ -63,9 +66,14 @@ class JsonVocabulary:
         self._library = tokenizers.Tokenizer.from_buffer(content)
         self._library.no_padding()
         self._library.no_truncation()
-        self.size = max(self._library.get_vocab().values()) + 1
-        self._may_cut = np.zeros((256, 256), bool)
-        if self._is_wordwise(json.loads(content)):
+        tokens = self._library.get_vocab()
+        self.size = max(tokens.values()) + 1
+        self._word_end = getattr(self._library.model, "end_of_word_suffix", None) or ""
+        self._marks_edge = np.zeros(self.size, bool)
+        for token, number in tokens.items():
+            self._marks_edge[number] = token.endswith(self._word_end) if self._word_end else token.startswith(_SPACE)
+        self._may_cut, self._is_cut = np.zeros((256, 256), bool), self._is_wordwise(json.loads(content))
+        if self._is_cut:
             self._may_cut[0x21:, list(string.whitespace.encode())] = True
             self._may_cut[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?"))] = True
             for added in self._library.get_added_tokens_decoder().values():
@@ -79,16 +87,30 @@ class JsonVocabulary:
         two_back, three_back = text.values.take(cuts - 2, mode="clip"), text.values.take(cuts - 3, mode="clip")
         return _cut(text, cuts[(two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))])
 
-    def encode(self, pre_tokens: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._library.encode_batch_fast(pre_tokens, add_special_tokens=False)]
+    def encode(self, pre_tokens: pa.Array) -> Ragged:
+        """The ids of each pre-token. Plain words are encoded many to a text, which halves the library's work."""
+        is_plain = pc.match_substring_regex(pre_tokens, r"^ \pL+$").to_numpy(zero_copy_only=False) & self._is_cut
+        plain, others = pre_tokens.filter(is_plain).to_pylist(), pre_tokens.filter(~is_plain).to_pylist()
+        ids = _ragged(self._encode_each(["".join(some)])[0] for some in _in_calls(plain)).values
+        # Each word has one token that marks its edge; if the library saw more words in one, there are more.
+        edges = np.flatnonzero(self._marks_edge[ids])
+        if len(edges) != len(plain):
+            return _ragged(self._encode_each(pre_tokens.to_pylist()))
+        bounds = np.append(0, edges + 1) if self._word_end else np.append(edges, len(ids))
+        rest = _ragged(self._encode_each(others))
+        both = Ragged(np.append(ids, rest.values), np.append(bounds, len(ids) + rest.offsets[1:]))
+        return both.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
 
     def strings(self) -> list[str]:
         """The text of every token, with and without a leading space."""
-        word_end = getattr(self._library.model, "end_of_word_suffix", None) or ""
         decoder = self._library.decoder or tokenizers.decoders.ByteLevel()
-        plain = {decoder.decode([token.removesuffix(word_end)]) for token in self._library.get_vocab()}
+        plain = {decoder.decode([token.removesuffix(self._word_end)]) for token in self._library.get_vocab()}
         return sorted(plain | {f" {text}" for text in plain if not text.startswith(" ")})
 
+    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+        calls = (self._library.encode_batch_fast(some, add_special_tokens=False) for some in _in_calls(texts))
+        return [encoding.ids for encodings in calls for encoding in encodings]
+
     @staticmethod
     def _is_wordwise(config: dict) -> bool:
         stages = [(config.get("normalizer"), "normalizers"), (config.get("pre_tokenizer"), "pretokenizers")]
@@ -120,8 +142,9 @@ class PieceVocabulary:
         text = utf8_bytes(pa.array(normalized, pa.large_string()))
         return _cut(text, _allowed_cuts(text.values, self._may_cut))
 
-    def encode(self, pre_tokens: list[str]) -> list[list[int]]:
-        return self._library.encode(pre_tokens, num_threads=1)
+    def encode(self, pre_tokens: pa.Array) -> Ragged:
+        """The ids of each pre-token."""
+        return _ragged(self._library.encode(pre_tokens.to_pylist(), num_threads=1))
 
     def strings(self) -> list[str]:
         """The text of every token."""
@@ -132,51 +155,70 @@ Vocabulary = JsonVocabulary | PieceVocabulary
 
 
 class Encoder:
-    """Encodes texts as the vocabulary's library does, without begin or end tokens, remembering pre-tokens' ids."""
+    """Encodes texts as the vocabulary's library does, without begin or end tokens.
+
+    The ids of the pre-tokens seen so far are kept in a hash table of NumPy arrays, so that a pre-token costs no
+    Python object. Its key is its first eight bytes and a 64-bit hash of all of them.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self._known = pa.array([], pa.large_string())
-        self._ids = Ragged(np.empty(0, np.uint32), np.zeros(1, np.int64))
-        self._uses = np.empty(0, np.int64)
+        capacity = MAX_REMEMBERED + _PRE_TOKENS_PER_STEP
+        self._slots, self._n_entries = np.full(2 * capacity, -1, np.int32), 0
+        self._keys = np.empty((capacity, 2), np.uint64)
+        self._ids = Ragged(np.empty(MAX_REMEMBERED_IDS, np.uint32), np.zeros(capacity + 1, np.int64))
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by `end_id`."""
         pre_tokens, firsts = self.vocabulary.pre_tokens(texts)
-        places = self._learn(pre_tokens)
-        ids = self._ids.take(places)
-        bounds = ids.offsets[firsts]
-        return Ragged(np.insert(ids.values, bounds[1:], end_id), bounds + np.arange(len(bounds)))
+        steps = [self._ids.take(entries) for entries in self._entries(pre_tokens)]
+        bounds = offsets_of(np.concatenate([step.lengths for step in steps]))[firsts]
+        ids = np.insert(np.concatenate([step.values for step in steps]), bounds[1:], end_id)
+        return Ragged(ids, bounds + np.arange(len(bounds)))
 
     def count(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of ids of each pre-token."""
-        places = self._learn(pre_tokens)
-        return self._ids.lengths[places]
-
-    def _learn(self, pre_tokens: pa.Array) -> np.ndarray:
-        """Have the library encode the pre-tokens that are new, and give the place of each among the known."""
-        if not len(pre_tokens):
-            return np.empty(0, np.int64)
-        if len(self._known) > MAX_REMEMBERED or self._known.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget_rare()
-        # A dictionary lists its values in order of first appearance, so the known keep their places.
-        numbered = pa.chunked_array([self._known, pre_tokens]).dictionary_encode().chunks[-1]
-        values, lengths = [self._ids.values], [self._ids.lengths]
-        for start in range(len(self._known), len(numbered.dictionary), _PRE_TOKENS_PER_CALL):
-            encoded = self.vocabulary.encode(numbered.dictionary.slice(start, _PRE_TOKENS_PER_CALL).to_pylist())
-            values.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
-        places = numbered.indices.to_numpy().astype(np.int64)
-        uses = np.bincount(places, minlength=len(numbered.dictionary))
-        uses[: len(self._uses)] += self._uses
-        self._known, self._uses = numbered.dictionary, uses
-        self._ids = Ragged(np.concatenate(values), offsets_of(np.concatenate(lengths)))
-        return places
-
-    def _forget_rare(self) -> None:
-        common = np.argsort(-self._uses, kind="stable")[: MAX_REMEMBERED * 2 // 3]
-        kept = np.sort(common[np.cumsum(utf8_bytes(self._known).lengths[common]) <= MAX_REMEMBERED_BYTES // 2])
-        self._known, self._ids, self._uses = self._known.take(kept), self._ids.take(kept), self._uses[kept]
+        offsets = self._ids.offsets
+        return np.concatenate([offsets[entries + 1] - offsets[entries] for entries in self._entries(pre_tokens)])
+
+    def _entries(self, pre_tokens: pa.Array) -> Iterator[np.ndarray]:
+        """The entry of each pre-token, a step's worth at a time. They are good until the next step."""
+        for start in range(0, max(len(pre_tokens), 1), _PRE_TOKENS_PER_STEP):
+            if self._n_entries > MAX_REMEMBERED or self._ids.offsets[self._n_entries] > MAX_REMEMBERED_IDS:
+                self._slots[:], self._n_entries = -1, 0
+            some, known = pre_tokens.slice(start, _PRE_TOKENS_PER_STEP), self._n_entries
+            entries, new = self._find_or_add(utf8_bytes(some))
+            if len(new):
+                self._store(known, self.vocabulary.encode(some.take(new)))
+            yield entries
+
+    def _find_or_add(self, pre_tokens: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The entry of each pre-token, and the pre-token of each added entry. All probe their next slot at once."""
+        heads, hashes = byte_hashes(pre_tokens.values, pre_tokens.offsets[:-1], pre_tokens.lengths)
+        slots = (hashes >> np.uint64(32)).view(np.int64) * len(self._slots) >> 32
+        entries, searching, new = np.empty(len(slots), np.int64), np.arange(len(slots)), [np.empty(0, np.int64)]
+        while len(searching):
+            at_free = np.flatnonzero(self._slots[slots] < 0)
+            first = at_free[np.unique(slots[at_free], return_index=True)[1]]
+            added = self._n_entries + np.arange(len(first))
+            self._slots[slots[first]], self._keys[added, 0], self._keys[added, 1] = added, heads[first], hashes[first]
+            self._n_entries += len(added)
+            new.append(searching[first])
+
+            entries[searching] = found = self._slots[slots]
+            keys = self._keys.take(found, axis=0)
+            missed = np.flatnonzero((keys[:, 0] != heads) | (keys[:, 1] != hashes))
+            searching, heads, hashes = searching[missed], heads[missed], hashes[missed]
+            slots = (slots[missed] + 1) % len(self._slots)
+        return entries, np.concatenate(new)
+
+    def _store(self, first_entry: int, ids: Ragged) -> None:
+        offsets = self._ids.offsets
+        start, end = offsets[first_entry], offsets[first_entry] + len(ids.values)
+        if end > len(self._ids.values):
+            self._ids = Ragged(np.resize(self._ids.values, end), offsets)
+        self._ids.values[start:end] = ids.values
+        offsets[first_entry : first_entry + len(ids) + 1] = start + ids.offsets
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -208,6 +250,15 @@ def _kind_of(path: str) -> type[Vocabulary]:
     return kinds[Path(path).suffix]
 
 
+def _in_calls(texts: list[str]) -> Iterator[list[str]]:
+    return (texts[start : start + _PRE_TOKENS_PER_CALL] for start in range(0, len(texts), _PRE_TOKENS_PER_CALL))
+
+
+def _ragged(id_lists: Iterable[list[int]]) -> Ragged:
+    lists = list(id_lists)
+    return Ragged(np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of(np.fromiter(map(len, lists), int)))
+
+
 def _forbid_cuts_in(token: str, may_cut: np.ndarray) -> None:
     encoded = token.encode()
     for pair in zip(encoded, encoded[1:]):

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barkeep.llm.arrays import Ragged, offsets_of, ranges, scrambled, utf8_bytes
+from barkeep.llm.arrays import Ragged, byte_hashes, offsets_of, ranges, scrambled, utf8_bytes
 
 
 @dataclass(frozen=True)
@@ -30,8 +30,8 @@ def split_words(texts: pa.Array) -> Words:
     at_edge = ~(in_word[:-1] & in_word[1:])
     at_edge[lowered.offsets] = True
     starts, ends = np.flatnonzero(at_edge & in_word[1:]), np.flatnonzero(at_edge & in_word[:-1])
-    hashes = Ragged(_hashes(data, starts, ends - starts), np.searchsorted(starts, lowered.offsets))
-    return Words(lowered, starts, ends, hashes)
+    _, hashes = byte_hashes(data, starts, ends - starts)
+    return Words(lowered, starts, ends, Ragged(hashes, np.searchsorted(starts, lowered.offsets)))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -54,19 +54,3 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     is_new[1:-1] = shingles.values[1:] != shingles.values[:-1]
     is_new[shingles.offsets] = True
     return shingles.where(is_new[:-1])
-
-
-def _hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A hash of each range of bytes, taken eight bytes at a time."""
-    eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
-
-    def chunks(at: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-        return scrambled(eight_from[at] << (8 * np.maximum(8 - bytes_left, 0)).view(np.uint64))
-
-    hashes = chunks(starts, lengths) + lengths.view(np.uint64)
-    long = np.flatnonzero(lengths > 8)
-    more = (lengths[long] - 1) // 8
-    word, skipped = np.repeat(long, more), 8 * ranges(1, more)
-    later = chunks(starts[word] + skipped, lengths[word] - skipped)
-    np.add.at(hashes, word, scrambled(later + skipped.view(np.uint64)))
-    return scrambled(hashes)

@@ -24,10 +24,11 @@ def test_encoding_by_pre_tokens_equals_encoding_whole_texts(name):
     assert encoded(Encoder(read_vocabulary(tokenizer_file(name))), texts) == [[*ids, 9] for ids in library_ids(name, texts)]
 
 
-def test_an_encoder_that_forgets_gives_the_same_ids(monkeypatch):
-    monkeypatch.setattr(vocabularies, "MAX_REMEMBERED", 30)
-    encoder, texts = Encoder(read_vocabulary(tokenizer_file(TOKENIZERS[0]))), ["", *[text for _, text in prose(20)], ""]
-    assert [encoded(encoder, [text])[0][:-1] for text in texts] == library_ids(TOKENIZERS[0], texts)
+@pytest.mark.parametrize(("name", "bound"), [(TOKENIZERS[0], "MAX_REMEMBERED"), (TOKENIZERS[1], "MAX_REMEMBERED_IDS")])
+def test_an_encoder_that_forgets_gives_the_same_ids(monkeypatch, name, bound):
+    monkeypatch.setattr(vocabularies, bound, 200)
+    encoder, texts = Encoder(read_vocabulary(tokenizer_file(name))), [*[text for _, text in prose(20)], *ODD_TEXTS]
+    assert [encoded(encoder, [text])[0][:-1] for text in texts] == library_ids(name, texts)
 
 
 def test_texts_stay_uncut_for_an_unknown_pipeline():
