@@ -25,7 +25,7 @@ def test_only_strings_that_encode_as_one_token_are_whole():
 
 
 def test_whole_tokens_are_counted_without_merging(spark):
-    counts = count_tokens(documents(spark, [(1, "the house, the zzyzxq")]), tokenizer_file(PIECES))
+    counts = count_tokens(documents(spark, [(1, "the house, the tarimonel")]), tokenizer_file(PIECES))
     assert tuples(counts, "n_whole") == [(4,)]
 
 
