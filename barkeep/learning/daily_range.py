@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.functions.history import following, moving_average
-from barkeep.learning.holdout import MIN_TRAINING_EXAMPLES, Backtest, split_at
+from barkeep.learning.holdout import Backtest, split_at
 from barkeep.schemas import KEY
 
 # The last day, week and month, as in the heterogeneous autoregressive model of volatility (Corsi, 2009).
@@ -24,7 +24,7 @@ def backtest_range(prices: DataFrame, cutoff: date) -> Backtest:
     training, test = split_at(_examples(prices), cutoff)
     n_examples = training.count()
 
-    if n_examples >= MIN_TRAINING_EXAMPLES:
+    if n_examples:
         learner = LinearRegression(solver="normal", regParam=1e-6)
         model = learner.fit(training.select(F.log1p("next_range").alias("label"), _features()))
         forecast = F.greatest(F.lit(0.0), F.expm1(F.least("prediction", F.lit(100.0))))
@@ -34,6 +34,7 @@ def backtest_range(prices: DataFrame, cutoff: date) -> Backtest:
 
     scores = scored.agg(
         F.lit(n_examples).alias("n_training"),
+        F.lit(n_examples > 0).alias("is_fitted"),
         F.count("*").alias("n_test"),
         F.avg(F.abs(F.col("forecast") - F.col("next_range"))).alias("mean_absolute_error"),
         F.avg(F.abs(F.col("range") - F.col("next_range"))).alias("baseline_mean_absolute_error"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barkeep.analytics.trends import positive_prices
 from barkeep.functions.history import following, moving_average, previous
-from barkeep.learning.holdout import MIN_TRAINING_EXAMPLES, Backtest, split_at
+from barkeep.learning.holdout import Backtest, split_at
 from barkeep.schemas import KEY
 
 _CERTAINTY_MARGIN = 1e-4
@@ -21,7 +21,8 @@ def backtest_direction(prices: DataFrame, cutoff: date) -> Backtest:
     n_examples, n_rises = training.agg(F.count("*"), F.count_if("went_up")).first()
     base_rate = F.lit(n_rises / n_examples if n_examples else 0.5)
 
-    if n_examples >= MIN_TRAINING_EXAMPLES and 0 < n_rises < n_examples:
+    is_fitted = 0 < n_rises < n_examples
+    if is_fitted:
         learner = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4)
         model = learner.fit(training.select(F.col("went_up").cast("double").alias("label"), _features()))
         scored = model.transform(test.select("*", _features())).withColumn("prob_up", vector_to_array("probability")[1])
@@ -31,6 +32,7 @@ def backtest_direction(prices: DataFrame, cutoff: date) -> Backtest:
     predictions = scored.select(*KEY, "went_up", _uncertain(F.col("prob_up")).alias("prob_up"))
     scores = predictions.agg(
         F.lit(n_examples).alias("n_training"),
+        F.lit(is_fitted).alias("is_fitted"),
         F.count("*").alias("n_test"),
         _log_loss(F.col("prob_up")).alias("log_loss"),
         _log_loss(_uncertain(base_rate)).alias("baseline_log_loss"),

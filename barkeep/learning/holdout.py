@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from barkeep.scratch import materialize
 
-# With fewer training examples than this, a model falls back to its baseline.
-MIN_TRAINING_EXAMPLES = 50
-
 
 @dataclass(frozen=True)
 class Backtest:
-    """The predictions for the test period, and one row that scores them beside a baseline."""
+    """The predictions for the test period, and one row that scores them beside a baseline.
+
+    The scores' `is_fitted` is false if the training period allows no fit at all; the predictions are then the baseline.
+    """
 
     predictions: DataFrame
     scores: DataFrame

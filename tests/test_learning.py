@@ -44,7 +44,7 @@ def test_the_direction_model_beats_the_training_share_and_reports_both(spark, da
     outcomes, chances = map(np.array, zip(*tuples(backtest.predictions, "went_up", "prob_up")))
     training = [went_up for _, _, went_up, next_on in direction_examples(data_dir) if next_on < FIRST_TEST_DAY]
     loss, baseline = log_loss(outcomes, chances), log_loss(outcomes, np.mean(training))
-    assert tuples(backtest.scores) == [pytest.approx((len(training), len(outcomes), loss, baseline))]
+    assert tuples(backtest.scores) == [pytest.approx((len(training), True, len(outcomes), loss, baseline))]
     assert loss < baseline
 
 
@@ -103,8 +103,22 @@ def test_clusters_are_tight_and_settled(spark, data_dir):
     assert ((points - means[clusters]) ** 2).sum() <= (points**2).sum() / 2
 
 
-def test_too_little_data_falls_back_to_the_baselines(spark):
+@pytest.mark.parametrize("n_examples", [3, 49])
+def test_few_examples_still_give_a_fitted_model(spark, n_examples):
+    zigzag = [{**row, "high": row["price"] * 2 - 9} for row in history("A", [10, 11] * 30)]
+    direction = backtest_direction(frame(spark, STOCKS, zigzag), day(n_examples + 2))
+    ranges = backtest_range(frame(spark, STOCKS, zigzag), day(n_examples + 1))
+    for backtest in (direction, ranges):
+        assert tuples(backtest.scores, "n_training", "is_fitted") == [(n_examples, True)]
+    assert all((prob_up > 0.5) == went_up for went_up, prob_up in tuples(direction.predictions, "went_up", "prob_up"))
+    assert ranges.scores.first().mean_absolute_error < ranges.scores.first().baseline_mean_absolute_error / 2
+
+
+def test_the_scores_tell_when_no_fit_exists(spark):
     flat = frame(spark, STOCKS, [*history("A", [5] * 25), *history("B", [5] * 25)])
-    assert set(tuples(backtest_direction(flat, day(0)).predictions, "prob_up")) == {(0.5,)}
+    no_examples, one_class = backtest_direction(flat, day(0)), backtest_direction(flat, day(9))
+    for backtest in (no_examples, one_class, backtest_range(flat, day(0))):
+        assert tuples(backtest.scores, "is_fitted") == [(False,)]
+    assert set(tuples(no_examples.predictions, "prob_up")) == {(0.5,)}
     assert set(tuples(backtest_range(flat, day(9)).predictions, "forecast")) == {(0,)}
     assert sorted_tuples(cluster_symbols(flat)) == [("A", 0, 0, 0), ("B", 0, 0, 0)]
