@@ -4,23 +4,29 @@
 text. Each function takes a SQL expression and returns one.
 """
 
+import secrets
+
 _STRICT = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_mismatch'
 )"""
 
 # What follows a string's opening quote. The patterns match every string, so that they never start inside one.
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_MAX_DEPTH = 32
+_SECRET = f"items_{secrets.token_hex(12)}"
 
 
 def whole_object_sql(text: str, fields: str) -> str:
     """`text` as a struct of `fields`; null unless all of it is one JSON object of that shape.
 
-    The text is read as the first of two list items, and the second must be reached.
+    The text is read as the first of two list items, and the second must be reached. The list's name and the second
+    item's value are random, so no text can close the list early and supply them itself.
     """
-    listed = f"""concat('{{"items": [', {text}, ', {{"_end": "here"}}]}}')"""
-    parsed = f"from_json({listed}, 'items array<struct<{fields}, _end: string>>, _mismatch string', {_STRICT})"
-    is_whole = "it._mismatch IS NULL AND size(it.items) = 2 AND get(it.items, 1)._end IS NOT NULL"
-    return f"get(filter(array({parsed}), it -> {is_whole}), 0).items[0]"
+    listed = f"""concat('{{"{_SECRET}": [', {text}, ', {{"_end": "{_SECRET}"}}]}}')"""
+    parsed = f"from_json({listed}, '{_SECRET} array<struct<{fields}, _end: string>>, _mismatch string', {_STRICT})"
+    is_whole = f"it._mismatch IS NULL AND size(it.{_SECRET}) = 2 AND get(it.{_SECRET}, 1)._end = '{_SECRET}'"
+    return f"get(filter(array({parsed}), it -> {is_whole}), 0).{_SECRET}[0]"
 
 
 def marked_sql(text: str) -> str:
@@ -41,3 +47,16 @@ def string_sql(value: str) -> str:
 def members_sql(value: str) -> str:
     """A `value` that was read as text from marked JSON, as a map of such values if it is an object; else null."""
     return f"if(startswith({value}, '{{'), from_json({value}, 'map<string, string>'), NULL)"
+
+
+def member_texts_sql(text: str) -> str:
+    """The value of each member of the well-formed JSON object `text`, in order and exactly as it is written.
+
+    The list ends before a value that is nested more than _MAX_DEPTH levels deep.
+    """
+    inside = rf'[^"\[\]{{}}]++|{_STRING}'
+    nested = rf"[\[{{](?:{inside})*+[\]}}]"
+    for _ in range(_MAX_DEPTH - 1):
+        nested = rf"[\[{{](?:{inside}|{nested})*+[\]}}]"
+    member = rf'\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+({_STRING}|{nested}|[^"\[{{,}}\s]++)'
+    return f"regexp_extract_all({text}, r'{member}', 1)"

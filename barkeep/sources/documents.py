@@ -12,7 +12,14 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barkeep.functions.json_text import marked_sql, members_sql, string_sql, unmarked_sql, whole_object_sql
+from barkeep.functions.json_text import (
+    marked_sql,
+    member_texts_sql,
+    members_sql,
+    string_sql,
+    unmarked_sql,
+    whole_object_sql,
+)
 from barkeep.functions.parsing import date_sql, price_sql
 from barkeep.operators.barrier import evaluated_once
 from barkeep.operators.skew import use_all_cores
@@ -37,36 +44,39 @@ def read_envelopes(responses: DataFrame) -> DataFrame:
     Adds `problem` (null for a usable response, else 'no_answer', 'http_error', 'not_json_object' or 'no_series'),
     `reason` (the service's own words for a failure, or else the whole body) and the three notes; drops the body.
     """
-    opened = _opened(use_all_cores(responses), series_type="struct<ignored: string>")
+    opened = _opened(use_all_cores(responses), "body", series_type="struct<ignored: string>")
     return _in_place_of_body(responses, opened, *NOTE_KEYS)
 
 
 def read_documents(responses: DataFrame) -> DataFrame:
     """`problem` and `reason` as in `read_envelopes`, plus a usable response's typed `bars` and its `bad_bars`.
 
-    Of a repeated date the last bar counts. A quoted number is read exactly, an unquoted one by way of a double.
+    Of a repeated date the last bar counts. Numbers are read exactly, quoted or not. A bad bar keeps its text as it
+    was sent, which is cut out of the body only for the documents that have one.
     """
     values = ", ".join(f"{price_sql(f'entry.value.`{key}`')} AS {name}" for name, key in BAR_KEYS.items())
     is_valid = " AND ".join(f"bar.{name} IS NOT NULL" for name in ("date", *BAR_KEYS))
-    bad_bar = f"struct(entry.key AS date_text, to_json(entry.value) AS bar_text, {_first_fault_sql()} AS fault)"
+    bad_bar = f"struct(entry.key AS date_text, to_json(entry.value) AS parsed, {_first_fault_sql()} AS fault)"
     typed = _with_series(use_all_cores(responses), _BAR_TYPE).selectExpr(
         "*", f"transform(series, entry -> struct({date_sql('entry.key')} AS date, {values})) AS _typed"
     )
     with_bars = typed.selectExpr("*", f"filter(_typed, bar -> {is_valid}) AS bars")
-    others = f"array_compact(zip_with(series, _typed, (entry, bar) -> if({is_valid}, NULL, {bad_bar})))"
-    sorted_out = with_bars.selectExpr("*", f"if(size(bars) < size(series), {others}, array()) AS bad_bars")
+    sent = f"coalesce({_sent_bars_sql()}, array())"
+    with_texts = with_bars.selectExpr("*", f"if(size(bars) < size(series), {sent}, NULL) AS _sent")
+    faults = f"zip_with(series, _typed, (entry, bar) -> if({is_valid}, NULL, {bad_bar}))"
+    text = "coalesce(get(_sent, coalesce(get(_last_places, i), i)), it.parsed)"
+    others = f"transform({faults}, (it, i) -> if(it IS NULL, NULL, struct(it.date_text, {text} AS bar_text, it.fault)))"
+    sorted_out = with_texts.selectExpr("*", f"if(_sent IS NULL, array(), array_compact({others})) AS bad_bars")
     return _in_place_of_body(responses, sorted_out, "bars", "bad_bars")
 
 
 def read_as_text(responses: DataFrame) -> DataFrame:
     """`problem` and `reason` as in `read_envelopes`, plus `has_series_key` and a usable response's untyped `series`.
 
-    Each entry has the date as its `key` and the bar, a map of texts, as its `value`. An unquoted number is put in
-    quotes before it is parsed, which keeps its digits as they were sent.
+    Each entry has the date as its `key` and the bar, a map of texts, as its `value`. Numbers keep their digits.
     """
-    quoted = use_all_cores(responses).withColumn("body", F.regexp_replace("body", _UNQUOTED_VALUE, '$1"$2"'))
     has_series_key = is_usable() | F.array_contains(F.json_object_keys("body"), SERIES_KEY)
-    read = _with_series(quoted, "map<string, string>").withColumn("has_series_key", has_series_key)
+    read = _with_series(use_all_cores(responses), "map<string, string>").withColumn("has_series_key", has_series_key)
     return _in_place_of_body(responses, read, "has_series_key", "series")
 
 
@@ -108,14 +118,15 @@ def with_failure(documents: DataFrame) -> DataFrame:
     )
 
 
-def _opened(responses: DataFrame, series_type: str) -> DataFrame:
+def _opened(responses: DataFrame, text: str, series_type: str) -> DataFrame:
     """Add `problem`, `reason`, the notes, and a usable response's series as either `_regular` or `_bar_texts`.
 
-    One bar that is no object makes Spark drop the whole series. So a body that yields no `series_type` is read a
-    second time, with its strings marked and every value left as text: its notes, its series, and then each bar.
+    The column `text` is what is parsed. One bar that is no object makes Spark drop the whole series. So a text that
+    yields no `series_type` is read a second time, with its strings marked and every value left as text: its notes,
+    its series, and then each bar.
     """
-    regular = whole_object_sql("body", f"{_SERIES}: {series_type}")
-    loose = whole_object_sql(marked_sql("body"), ddl(dict.fromkeys([SERIES_KEY, *NOTE_KEYS.values()], "string")))
+    regular = whole_object_sql(text, f"{_SERIES}: {series_type}")
+    loose = whole_object_sql(marked_sql(text), ddl(dict.fromkeys([SERIES_KEY, *NOTE_KEYS.values()], "string")))
     return (
         responses.selectExpr("*", f"if(http_status < 400, {regular}.{_SERIES}, NULL) AS _regular")
         .selectExpr("*", f"if(_regular IS NULL, {loose}, NULL) AS _loose")
@@ -138,18 +149,30 @@ def _opened(responses: DataFrame, series_type: str) -> DataFrame:
 
 
 def _with_series(responses: DataFrame, bar_type: str) -> DataFrame:
-    """Add `series`. `from_json` keeps every entry of a repeated key; sorting by key and place finds the last."""
+    """Add `series`. `from_json` keeps every entry of a repeated key; sorting by key and place finds the last.
+
+    Unquoted prices are put in quotes first, or the parser would pass them through a double.
+    """
     bar_by_bar = f"transform_values(_bar_texts, (day, bar) -> from_json({unmarked_sql('bar')}, '{bar_type}'))"
     places = "sort_array(transform(_entries, (entry, place) -> struct(entry.key AS key, place AS place)))"
     last_places = "filter(_places, (it, i) -> it.key IS DISTINCT FROM get(_places, i + 1).key)"
+    quoted = responses.withColumn("_quoted", F.regexp_replace("body", _UNQUOTED_VALUE, '$1"$2"'))
     return (
-        _opened(responses, series_type=f"map<string, {bar_type}>")
+        _opened(quoted, "_quoted", series_type=f"map<string, {bar_type}>")
         .selectExpr("*", f"if(problem IS NULL, map_entries(coalesce(_regular, {bar_by_bar})), NULL) AS _entries")
         .selectExpr("*", f"if(size(array_distinct(_entries.key)) < size(_entries), {places}, NULL) AS _places")
-        .selectExpr("*", f"coalesce(transform({last_places}, it -> _entries[it.place]), _entries) AS series")
+        .selectExpr("*", f"{last_places}.place AS _last_places")
+        .selectExpr("*", "coalesce(transform(_last_places, place -> _entries[place]), _entries) AS series")
     )
 
 
+def _sent_bars_sql() -> str:
+    """The text of every bar in a usable `body`, those of repeated dates included."""
+    place_from_end = f"array_position(reverse(json_object_keys(body)), '{SERIES_KEY}')"
+    place = f"CAST(size(json_object_keys(body)) - {place_from_end} AS int)"
+    return member_texts_sql(f"get({member_texts_sql('body')}, {place})")
+
+
 def _first_fault_sql() -> str:
     """What is first wrong with an `entry` and its typed `bar`. Fields go by the document's names, such as 'close'."""
     cases = ["WHEN bar.date IS NULL THEN struct('date' AS field, 'bad_date' AS problem)"]

@@ -100,3 +100,53 @@ def test_untyped_values_keep_their_text(bodies, responses):
             assert set(read) == set(sent if isinstance(sent, dict) else []), body
             scalars = [key for key in BAR_KEYS.values() if key in read and isinstance(sent[key], str | None)]
             assert [read[key] for key in scalars] == [sent[key] for key in scalars], body
+
+
+def read(spark, *bodies: str):
+    return read_documents(frame(spark, RESPONSES, [response(number, "A", body) for number, body in enumerate(bodies)]))
+
+
+def with_bars(*bars: str) -> str:
+    entries = ",\n".join(f'"2026-01-{10 + number}" : {bar} ' for number, bar in enumerate(bars))
+    earlier = f'"{SERIES_KEY}": {{"2026-01-10": "of an earlier series"}}'
+    return f'{{{earlier}, "{SERIES_KEY}": {{"2026-01-10": 1, {entries}}}}}'
+
+
+def test_a_bad_bar_keeps_its_text_as_it_was_sent(spark):
+    sent = [
+        '"halted \\" }, \\u00e9"',
+        "[1,2, 3.50,4]",
+        "null",
+        "1e999",
+        '{"open":"1","close":"2"}',
+        '{\n  "1. open": 1.50, "2. high": null, "3. low": "1", "4. close": "1", "5. volume": "84000"\n}',
+    ]
+    ((bad_bars,),) = sorted_tuples(read(spark, with_bars(*sent[:3], BAR, *sent[3:])), "bad_bars")
+    assert [bar["bar_text"] for bar in sorted(bad_bars, key=lambda bar: bar["date_text"])] == sent
+
+
+def test_the_texts_of_damaged_bars_are_what_python_finds_under_their_dates(bodies, responses):
+    for number, bad_bars in sorted_tuples(read_documents(responses), "response_id", "bad_bars"):
+        for bar in bad_bars or []:
+            assert bar["bar_text"] in bodies[number]
+            assert json.loads(bar["bar_text"]) == json.loads(bodies[number])[SERIES_KEY][bar["date_text"]]
+
+
+def test_a_bar_that_is_nested_very_deeply_is_still_rejected(spark):
+    ((bars, bad_bars),) = sorted_tuples(read(spark, with_bars("[" * 60 + "]" * 60, BAR)), "bars", "bad_bars")
+    assert (len(bars), [bar["date_text"] for bar in bad_bars]) == (1, ["2026-01-10"])
+
+
+def test_unquoted_numbers_are_read_as_exactly_as_quoted_ones(spark):
+    exact = {"12345678901234.5678": None, "1.00004999999999999999": "1.0000", "99999999999999.9999": None}
+    bodies = [with_bars(BAR.replace('"1.5"', form)) for number in exact for form in (number, f'"{number}"')]
+    prices = [bars[0]["price"] for _, bars in sorted_tuples(read(spark, *bodies), "response_id", "bars")]
+    assert prices == [Decimal(rounded or number) for number, rounded in exact.items() for _ in range(2)]
+
+
+def test_a_body_cannot_pass_for_an_object_and_the_reason_is_the_unchanged_body(spark):
+    good = with_bars(BAR.replace('"1.5"', "1.5"))
+    bodies = [good + ', {"_end": "x"}]} rubbish', '{}], "items": [' + good, '{"1. open": 1.50}']
+    problems = ["not_json_object", "not_json_object", "no_series"]
+    expected = list(zip(range(3), problems, bodies))
+    assert sorted_tuples(read(spark, *bodies), "response_id", "problem", "reason") == expected
