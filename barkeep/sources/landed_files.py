@@ -3,19 +3,25 @@
 In the name, everything but capital letters, digits, dots and hyphens is percent-encoded. That keeps slashes and
 spaces out of paths, and `abc` apart from `ABC` on file systems that ignore case. A name too long for one file goes
 on through subfolders, as in `daily-<start>~/daily-<rest>.json`.
+
+Files are read wherever they lie in the folder. They are landed in subfolders by a hash of the symbol, so that many
+tasks can list them.
 """
 
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.storage import folders
 
+SUBFOLDERS = 32
+
 _LONGEST_PIECE = 200
 _FILE_GLOB = "daily-*.json"
 _PIECES_OF_PATH = r"((?:/daily-[^/]*~)*/daily-[^/]*)\.json$"
@@ -24,17 +30,18 @@ _PIECES_OF_PATH = r"((?:/daily-[^/]*~)*/daily-[^/]*)\.json$"
 _SPLITS_PER_TASK = 64
 
 
-def file_name(symbol: str) -> str:
+def file_name(symbol: str, subfolders: int = SUBFOLDERS) -> str:
     """Where the symbol's document lies within a landing folder."""
     encoded = re.sub(r"[^A-Z0-9.-]", lambda letter: "%" + letter.group().encode().hex("%").upper(), symbol)
     pieces = [encoded[start : start + _LONGEST_PIECE] for start in range(0, len(encoded), _LONGEST_PIECE)]
-    return f"daily-{'~/daily-'.join(pieces)}.json"
+    return f"{zlib.crc32(symbol.encode()) % subfolders}/daily-{'~/daily-'.join(pieces)}.json"
 
 
-def land_files(documents: DataFrame, folder: str) -> int:
+def land_files(documents: DataFrame, folder: str, subfolders: int = SUBFOLDERS) -> int:
     """Write the `body` of each `symbol` to its file, from the executors, and return the number of files.
 
     A file appears under its name only when it is complete, and a task that runs again writes the same files.
+    Choose one of the `subfolders` for every hundred thousand symbols or so, and keep to that number for the folder.
     """
     folders.make_folder(documents.sparkSession, folder)
     uri = folders.full_uri(documents.sparkSession, folder)
@@ -43,11 +50,10 @@ def land_files(documents: DataFrame, folder: str) -> int:
         file_system, path = FileSystem.from_uri(uri)
         for batch in batches:
             for symbol, body in zip(batch["symbol"].to_pylist(), batch["body"]):
-                name, unfinished = file_name(symbol), f"{path}/_{uuid.uuid4().hex}"
+                name, unfinished = file_name(symbol, subfolders), f"{path}/_{uuid.uuid4().hex}"
                 with file_system.open_output_stream(unfinished) as file:
                     file.write(body.as_buffer())
-                if "/" in name:
-                    file_system.create_dir(f"{path}/{name.rpartition('/')[0]}")
+                file_system.create_dir(f"{path}/{name.rpartition('/')[0]}")
                 file_system.move(unfinished, f"{path}/{name}")
             yield batch.select(["symbol"])
 
@@ -73,16 +79,34 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's scans pass over empty files, so a task looks for them in the folder's listing."""
-    uri = folders.full_uri(spark, folder)
+    """Spark's scans pass over empty files. One task lists the top of the folder, and many what lies below it."""
+    uri, columns = folders.full_uri(spark, folder), "path string, micros bigint, is_folder boolean"
+
+    def listing(path: str | None = None) -> Iterator[pa.RecordBatch]:
+        """The empty files below `path`; or those at the top, together with the subfolders."""
+        file_system, top = FileSystem.from_uri(uri)
+        entries = file_system.get_file_info(FileSelector(path or top, recursive=path is not None))
+        rows = [
+            {"path": entry.path, "micros": (entry.mtime_ns or 0) // 1000, "is_folder": not entry.is_file}
+            for entry in entries
+            if _is_empty_document(entry) or (path is None and entry.type == FileType.Directory)
+        ]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            for subfolder in batch.filter(batch["is_folder"])["path"].to_pylist():
+                yield from listing(subfolder)
+
+    top_level = spark.range(1, numPartitions=1).mapInArrow(lambda _: listing(), columns)
+    found = top_level.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(descend, columns)
+    return found.where(~F.col("is_folder")).select("path", F.lit("").alias("body"), "micros")
 
-    def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = FileSystem.from_uri(uri)
-        for file in file_system.get_file_info(FileSelector(path, recursive=True)):
-            if file.size == 0 and re.search(_PIECES_OF_PATH, file.path):
-                yield pa.record_batch({"path": [file.path], "body": [""], "micros": [file.mtime_ns // 1000]})
 
-    return spark.range(1, numPartitions=1).mapInArrow(find, "path string, body string, micros bigint")
+def _is_empty_document(entry: FileInfo) -> bool:
+    return entry.is_file and entry.size == 0 and re.search(_PIECES_OF_PATH, entry.path) is not None
 
 
 def _decoded(text: Column) -> Column:
