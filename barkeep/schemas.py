@@ -42,6 +42,31 @@ FLOW_RUNS = {
     "output_size": "string",
 }
 
+# The periods in which a list's weekday schedule is switched on, both ends included. A null `ends_on` is open.
+LIST_SCHEDULES = {"list_id": "bigint", "starts_on": "date", "ends_on": "date"}
+
+# What the quote service replies to each attempt for a ticker on a day. Without a row it stays silent.
+SERVICE_REPLIES = {
+    "symbol": "string",
+    "day": "date",
+    "attempt": "int",
+    "reply_seconds": "int",
+    "http_status": "int",
+    "body": "string",
+}
+
+# The entries of the ticker list that each run went over.
+RUN_LISTS = {"run_id": "bigint", "started_at": "timestamp_ntz", **WATCHLISTS}
+
+# How each entry's 'extract', 'transform' and 'load' ended: 'completed', 'failed' or, after a failure, 'skipped'.
+RUN_TASKS = {
+    "run_id": "bigint",
+    "started_at": "timestamp_ntz",
+    "slot": "int",
+    **dict.fromkeys(("stage", "state", "problem", "reason"), "string"),
+    "n_rows": "bigint",
+}
+
 TABLES = {
     "stocks": STOCKS,
     "legacy_stocks": LEGACY_STOCKS,
@@ -50,8 +75,13 @@ TABLES = {
     "bar_writes": BAR_WRITES,
     "watchlists": WATCHLISTS,
     "flow_runs": FLOW_RUNS,
+    "list_schedules": LIST_SCHEDULES,
+    "service_replies": SERVICE_REPLIES,
 }
 
+# The tables that only a warehouse has.
+RUN_TABLES = {"run_lists": RUN_LISTS, "run_tasks": RUN_TASKS}
+
 
 def ddl(columns: dict[str, str]) -> str:
     """The columns as the schema text that Spark's readers take."""

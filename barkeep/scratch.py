@@ -5,9 +5,13 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barkeep.storage import folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -37,3 +41,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage: for results that are read twice or whose source is about to change."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint(eager=True)
+
+
+@contextmanager
+def written(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize` as Parquet, for wide rows whose readers need few columns each. It lasts until the block ends."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.parquet(folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        file_system, path = folders.locate(spark, folder)
+        file_system.delete(path, True)

@@ -4,13 +4,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barkeep.schemas import TABLES, ddl
+from barkeep.schemas import RUN_TABLES, TABLES, ddl
 from barkeep.storage import folders
+from barkeep.storage.keyed_table import KeyedTable
+
+_COLUMNS = TABLES | RUN_TABLES
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """The declared columns of the table `name`, from a Parquet file or folder."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(path).select(*TABLES[name])
+    """The declared columns of the table `name`, from a Parquet file or folder or a table of a warehouse."""
+    keyed = KeyedTable.at(spark, path)
+    rows = keyed.read() if keyed else spark.read.schema(ddl(_COLUMNS[name])).parquet(path)
+    return rows.select(*_COLUMNS[name])
 
 
 @dataclass(frozen=True)
@@ -46,10 +51,22 @@ class InputTables:
     def flow_runs(self) -> DataFrame:
         return self._read("flow_runs")
 
+    @property
+    def list_schedules(self) -> DataFrame:
+        return self._read("list_schedules")
+
+    @property
+    def service_replies(self) -> DataFrame:
+        return self._read("service_replies")
+
+    def optional(self, name: str) -> DataFrame | None:
+        """The table if the folder has it."""
+        return self._read(name) if folders.exists(self.spark, f"{self.folder}/{name}.parquet") else None
+
     def present(self) -> dict[str, DataFrame]:
         """The tables that the folder has, by name."""
         children = folders.child_names(self.spark, self.folder)
-        return {name: self._read(name) for name in TABLES if f"{name}.parquet" in children}
+        return {name: self._read(name) for name in _COLUMNS if f"{name}.parquet" in children}
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, name, f"{self.folder}/{name}.parquet")

@@ -7,51 +7,52 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly in `folder`; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, path = _locate(spark, source)
-    if not file_system.rename(path, _locate(spark, target)[1]):
+    file_system, path = locate(spark, source)
+    if not file_system.rename(path, locate(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}.")
 
 
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small file."""
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     with closing(file_system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def write_new_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a small file, with its folders. Fails if it exists."""
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     with closing(file_system.create(path, False)) as stream:
         stream.write(text.encode())
 
 
 def full_uri(spark: SparkSession, location: str) -> str:
     """`location` with its scheme and host, so that Arrow finds the same place from inside a task."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     scheme, _, rest = file_system.makeQualified(path).toUri().toASCIIString().partition(":")
     return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
 
 
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for `location`."""
     context = spark.sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path

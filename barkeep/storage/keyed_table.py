@@ -1,15 +1,17 @@
 """A partitioned Parquet folder with at most one row per key.
 
-Parquet has no MERGE, so an upsert reads the partitions that the new rows fall into, merges, and has Spark replace
-just those. Spark swaps them in only after every task has succeeded: a failed job or a lost executor leaves the
-table as it was. The swap goes folder by folder, so a table takes one writer at a time, and a DataFrame from
-`read` is good until the next write.
+Parquet has no MERGE, and rewriting partitions would make a small load cost as much as the table. So an upsert
+compares its rows with the stored ones and appends only those that win, as a numbered revision under `_changes`.
+`read` lays the revisions over the partitions. `compact`, a step of its own, folds them in.
+
+Spark publishes a write only after every task has succeeded: a failed job or a lost executor leaves the table as it
+was. A table takes one writer at a time, and a DataFrame from `read` is good until partitions are next replaced.
 """
 
 import json
 import logging
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +21,19 @@ from barkeep.operators.dedupe import latest_per_key
 from barkeep.schemas import ddl
 from barkeep.scratch import materialize
 from barkeep.storage import folders
+from barkeep.storage.progress import Progress
 from barkeep.storage.recovery import finish_broken_swaps
 
 log = logging.getLogger(__name__)
 
 PARTITION = "part"
+REVISION = "revision"
 LAYOUT_FILE = "_layout.json"
 
+# Stored rows are narrowed down before their shuffle by an upsert's pairs of partition and leading key,
+# such as year and symbol, if it has at most this many.
+MAX_BROADCAST_KEYS = 500_000
+
 
 class LayoutMismatch(Exception):
     """The folder holds something other than the table that was asked for."""
@@ -58,6 +66,14 @@ class KeyedTable:
     path: str
     layout: Layout
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
+        """The table that is declared at `path`, if any."""
+        if not folders.exists(spark, f"{path}/{LAYOUT_FILE}"):
+            return None
+        declared = json.loads(folders.read_text(spark, f"{path}/{LAYOUT_FILE}"))
+        return cls(spark, path, Layout(**declared | {name: tuple(declared[name]) for name in ("key", "version")}))
+
     def create(self) -> None:
         """Declare the table if it is absent. An existing one keeps its rows, and a foreign folder is refused."""
         declared = json.dumps(asdict(self.layout), indent=2)
@@ -75,17 +91,18 @@ class KeyedTable:
         finish_broken_swaps(self.spark, self.path)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The stored rows, or only those of some partitions, in which case no other folder is listed."""
-        reader = self.spark.read.schema(ddl({**self.layout.columns, PARTITION: "int"}))
-        if partitions is None:
-            return reader.parquet(self.path).drop(PARTITION)
-        paths = [f"{self.path}/{PARTITION}={number}" for number in sorted(self.partitions() & set(partitions))]
-        return reader.option("basePath", self.path).parquet(*paths).drop(PARTITION)
+        """The current rows, or only those of some partitions, in which case no other partition is listed."""
+        changes = self._pending_changes(partitions)
+        if not changes:
+            return self._read_partitions(partitions)
+        key, changed = list(self.layout.key), self._read_changes(changes)
+        untouched = set(self._numbered(self.path, PARTITION) if partitions is None else partitions) - set(changes)
+        not_replaced = self._read_partitions(changes).join(changed.select(*key), key, "left_anti")
+        newest = latest_per_key(changed, key, [REVISION]).drop(REVISION)
+        return self._read_partitions(untouched).unionByName(not_replaced).unionByName(newest)
 
     def partitions(self) -> set[int]:
-        prefix = f"{PARTITION}="
-        names = folders.child_names(self.spark, self.path)
-        return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+        return self._numbered(self.path, PARTITION) | set(self._pending_changes())
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that `rows` fall into."""
@@ -95,21 +112,41 @@ class KeyedTable:
         return F.expr(self.layout.partition).cast("int")
 
     def upsert(self, rows: DataFrame, unique: bool = False) -> None:
-        """Add new keys and replace whole rows by version. Writing the same rows again changes nothing."""
+        """Add new keys and replace whole rows by version. No stored file is rewritten, and a repeat writes none."""
         self.open_for_writing()
         incoming = materialize(self._one_per_key(rows, unique))
         if not self.partitions():
             self.append(incoming)
             return
-        touched = self.partitions_of(incoming)
-        if not touched:
+        stored = self._stored_near(incoming)
+        if stored is None:
             return
-        log.info("Merging into %d partitions of %s", len(touched), self.path)
-        stored = self.read(touched).withColumn("_incoming", F.lit(False))
-        both = stored.unionByName(incoming.withColumn("_incoming", F.lit(True)))
-        # One shuffle both brings the two rows of a key together and lays the files out.
-        key, version = [PARTITION, *self.layout.key], [*self.layout.version, "_incoming"]
-        self._write(latest_per_key(self._placed(both), key, version).drop("_incoming"), "overwrite")
+
+        def of(side: str, columns: Collection[str]) -> Column:
+            """Within a struct a null equals a null, and is less than any value."""
+            return F.struct(*[f"{side}.`{name}`" for name in columns])
+
+        layout = self.layout
+        stays = of("old", layout.columns) == of("new", layout.columns)
+        if layout.version:
+            stays |= of("old", layout.version) > of("new", layout.version)
+        same_key = [F.col(f"old.`{name}`") == F.col(f"new.`{name}`") for name in layout.key]
+        winners = incoming.alias("new").join(stored.alias("old"), [*same_key, stays], "left_anti")
+        revision = max(self._numbered(self._changes_path, REVISION) | self._compacted.finished(), default=0) + 1
+        log.info("Writing revision %d of %s", revision, self.path)
+        numbered = winners.withColumns({REVISION: F.lit(revision), PARTITION: self.partition_column()})
+        self._write(numbered.hint("rebalance", PARTITION), "append", self._changes_path, [REVISION, PARTITION])
+
+    def compact(self) -> None:
+        """Rewrite the partitions that revisions have changed, after which they can be read as plain Parquet.
+
+        The revisions are then marked as done and never read again. Stopped before that, this is simply run again.
+        """
+        self.open_for_writing()
+        if changes := self._pending_changes():
+            log.info("Compacting %d partitions of %s", len(changes), self.path)
+            self._write(self._placed(self.read(changes)), "overwrite")
+            self._compacted.record(max(self._numbered(self._changes_path, REVISION)))
 
     def insert_absent(self, rows: DataFrame, unique: bool = False) -> None:
         """Append the rows whose key is not stored yet. No stored file is rewritten."""
@@ -127,9 +164,66 @@ class KeyedTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows`, which have unique keys, the whole content of the partitions they fall into."""
-        self.open_for_writing()
+        self.compact()
         self._write(self._placed(self._conformed(rows)), "overwrite")
 
+    @property
+    def _changes_path(self) -> str:
+        return f"{self.path}/_changes"
+
+    @property
+    def _compacted(self) -> Progress:
+        return Progress(self.spark, f"{self.path}/_compacted")
+
+    def _numbered(self, folder: str, column: str) -> set[int]:
+        names, prefix = folders.child_names(self.spark, folder), f"{column}="
+        return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+
+    def _pending_changes(self, partitions: Collection[int] | None = None) -> dict[int, list[str]]:
+        """For each partition that has changed since the last compaction, the folders of the revisions that did it."""
+        changes: dict[int, list[str]] = {}
+        done = max(self._compacted.finished(), default=0)
+        for revision in sorted(number for number in self._numbered(self._changes_path, REVISION) if number > done):
+            folder = f"{self._changes_path}/{REVISION}={revision}"
+            for number in self._numbered(folder, PARTITION):
+                if partitions is None or number in partitions:
+                    changes.setdefault(number, []).append(folder)
+        return changes
+
+    def _read_partitions(self, partitions: Collection[int] | None) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**self.layout.columns, PARTITION: "int"}))
+        if partitions is None:
+            return reader.parquet(self.path).drop(PARTITION)
+        present = sorted(self._numbered(self.path, PARTITION) & set(partitions))
+        paths = [f"{self.path}/{PARTITION}={number}" for number in present]
+        return reader.option("basePath", self.path).parquet(*paths).drop(PARTITION)
+
+    def _read_changes(self, changes: dict[int, list[str]]) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**self.layout.columns, REVISION: "int", PARTITION: "int"}))
+        revisions = sorted({folder for of_partition in changes.values() for folder in of_partition})
+        rows = reader.option("basePath", self._changes_path).parquet(*revisions)
+        return rows.where(F.col(PARTITION).isin(list(changes))).drop(PARTITION)
+
+    def _stored_near(self, rows: DataFrame) -> DataFrame | None:
+        """A superset of the stored rows that have the keys of `rows`; None if there are no `rows`.
+
+        The range of each key column reaches the scan, so that one day or one symbol opens few files.
+        """
+        key = self.layout.key
+        leading = rows.select(self.partition_column().alias(PARTITION), key[0])
+        ranges = [extreme(name).cast("string") for name in key for extreme in (F.min, F.max)]
+        n_leading = F.approx_count_distinct(F.xxhash64(self.partition_column(), key[0]))
+        touched, n_leading, *bounds = rows.agg(F.collect_set(self.partition_column()), n_leading, *ranges).first()
+        if not touched:
+            return None
+        stored = self.read(touched)
+        for name, *ends in zip(key, bounds[::2], bounds[1::2]):
+            stored = stored.where(F.col(name).between(*[F.lit(end).cast(self.layout.columns[name]) for end in ends]))
+        if n_leading > MAX_BROADCAST_KEYS:
+            return stored
+        placed = stored.withColumn(PARTITION, self.partition_column())
+        return placed.join(F.broadcast(leading.distinct()), leading.columns, "left_semi")
+
     def _one_per_key(self, rows: DataFrame, unique: bool) -> DataFrame:
         key, version = self.layout.key, self.layout.version
         conformed = self._conformed(rows)
@@ -152,12 +246,12 @@ class KeyedTable:
         placed = rows.withColumn(PARTITION, self.partition_column())
         return placed.repartitionByRange(PARTITION, *self.layout.key) if self.layout.clustered else placed
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.sortWithinPartitions(PARTITION, *self.layout.key).write.partitionBy(PARTITION)
+    def _write(self, rows: DataFrame, mode: str, path: str | None = None, by: Sequence[str] = (PARTITION,)) -> None:
+        writer = rows.sortWithinPartitions(*by, *self.layout.key).write.partitionBy(*by)
         options = {
             # Under the session's default, an overwrite would first remove the whole table.
             "partitionOverwriteMode": "dynamic",
             # A work folder of its own. In the usual one, an append would also commit what a killed one left there.
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
         }
-        writer.options(**options).mode(mode).parquet(self.path)
+        writer.options(**options).mode(mode).parquet(path or self.path)

@@ -1,4 +1,4 @@
-"""The stored tables, all under one folder. Each is a plain Parquet folder named `<table>.parquet`."""
+"""The stored tables, all under one folder. Each is a Parquet folder named `<table>.parquet`."""
 
 import uuid
 from dataclasses import dataclass, replace
@@ -6,8 +6,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.schemas import BAR, BAR_WRITES, FLOW_RUNS, KEY, LEGACY_STOCKS, STOCKS
+from barkeep.functions.dates import week_key
+from barkeep.schemas import BAR, BAR_WRITES, FLOW_RUNS, KEY, LEGACY_STOCKS, RUN_LISTS, RUN_TASKS, STOCKS, WATCHLISTS
 from barkeep.scratch import new_folder
+from barkeep.storage import folders
 from barkeep.storage.keyed_table import KeyedTable, Layout
 from barkeep.storage.progress import Progress
 
@@ -16,13 +18,14 @@ from barkeep.storage.progress import Progress
 VERSION_COLUMNS = {"fetched_at": "timestamp_ntz", "source_id": "bigint"}
 VERSION = tuple(VERSION_COLUMNS)
 
-# `origin` is 'import', 'legacy', 'response', 'write' or 'file'; `increment` is set by a load in increments.
+# `origin` is 'import', 'legacy', 'response', 'write', 'file' or 'schedule'. A load in increments sets `increment`.
 LINEAGE_COLUMNS = {"origin": "string", **VERSION_COLUMNS, "increment": "int"}
 
 # Years far from the present share a partition, so that mistyped dates cannot open thousands of folders.
 _BY_YEAR = "least(greatest(year(date), 1970), 2070)"
 _BY_YEAR_OF_TEXT = "coalesce(try_cast(regexp_extract(date, '^((?:19|20)[0-9]{2})-', 1) AS int), 0)"
 _BY_FETCH_MONTH = "year(fetched_at) * 100 + month(fetched_at)"
+_BY_START_MONTH = "year(started_at) * 100 + month(started_at)"
 UNPARTITIONED = "0"
 
 _RESPONSE = {"response_id": "bigint", "run_id": "bigint", "symbol": "string", "fetched_at": "timestamp_ntz"}
@@ -41,6 +44,9 @@ INDICATORS = Layout(
     clustered=True,
 )
 RUNS = Layout(FLOW_RUNS, ("run_id",), "year(started_at)")
+LISTS = Layout(WATCHLISTS, ("list_id", "slot"), "pmod(list_id DIV 4096, 256)")
+LISTS_OF_RUNS = Layout(RUN_LISTS, ("run_id", "slot"), _BY_START_MONTH)
+TASKS_OF_RUNS = Layout(RUN_TASKS, ("run_id", "slot", "stage"), _BY_START_MONTH)
 REJECTED_RESPONSES = Layout({**_RESPONSE, **_FAILURE}, ("response_id",), _BY_FETCH_MONTH)
 REJECTED_BARS = Layout(
     {**_RESPONSE, **dict.fromkeys(("date_text", "bar_text", "field", "problem"), "string")},
@@ -53,10 +59,10 @@ REJECTED_LEGACY_ROWS = Layout({**LEGACY_STOCKS, "field": "string", "problem": "s
 
 @dataclass(frozen=True)
 class Warehouse:
-    """An upsert rewrites the years that it touches.
+    """A load writes only the rows that it changes, and `compact` rewrites the years that loads have touched.
 
     If loads bring only a few of very many symbols, set `symbol_buckets` when the warehouse is created and ever
-    after: each year is then cut into that many partitions by symbol, and a load rewrites only those of its symbols.
+    after: each year is then cut into that many partitions by symbol, and only those of such symbols are rewritten.
     """
 
     spark: SparkSession
@@ -87,12 +93,29 @@ class Warehouse:
 
     @property
     def indicators(self) -> KeyedTable:
-        return self.bucketed_table("indicators", INDICATORS)
+        """The latest complete build of the indicator table."""
+        return self.indicator_build(max(self.progress("indicators").finished(), default=0))
+
+    def indicator_build(self, number: int) -> KeyedTable:
+        return self.bucketed_table(f"indicators/build-{number}", INDICATORS)
 
     @property
     def runs(self) -> KeyedTable:
         return self.table("flow_runs", RUNS)
 
+    @property
+    def watchlists(self) -> KeyedTable:
+        """Each ticker list as its latest run had it."""
+        return self.table("watchlists", LISTS)
+
+    @property
+    def run_lists(self) -> KeyedTable:
+        return self.table("run_lists", LISTS_OF_RUNS)
+
+    @property
+    def run_tasks(self) -> KeyedTable:
+        return self.table("run_tasks", TASKS_OF_RUNS)
+
     @property
     def rejected_responses(self) -> KeyedTable:
         return self.table("rejected_responses", REJECTED_RESPONSES)
@@ -123,6 +146,23 @@ class Warehouse:
         """The price table without its lineage columns."""
         return self.prices.read().select(*BAR)
 
+    def recent_bars(self, weeks: int) -> DataFrame:
+        """`bars` of as few of the latest years as hold that many weeks. No older year is opened."""
+        prices = self.prices
+        partitions, recent = prices.partitions(), prices.read([])
+        for year in sorted({number // self.symbol_buckets for number in partitions}, reverse=True):
+            recent = prices.read([number for number in partitions if number // self.symbol_buckets >= year])
+            if recent.select(week_key()).distinct().count() >= weeks:
+                break
+        return recent.select(*BAR)
+
+    def compact(self) -> None:
+        """Fold what loads have changed into the partitions of every table."""
+        names = folders.child_names(self.spark, self.root)
+        declared = [KeyedTable.at(self.spark, f"{self.root}/{name}") for name in names]
+        for table in filter(None, [*declared, KeyedTable.at(self.spark, self.indicators.path)]):
+            table.compact()
+
     def progress(self, job: str) -> Progress:
         return Progress(self.spark, f"{self.root}/progress/{job}")
 

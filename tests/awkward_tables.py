@@ -1,4 +1,4 @@
-"""A small, seeded set of all seven tables that is awkward on purpose.
+"""A small, seeded set of all nine tables that is awkward on purpose.
 
 Everything here is made up for the tests, the corrupted documents included. It has what a real feed brings rarely:
 ties, zeros, nulls, huge and negative prices, New Year, odd symbols, repeated rows and broken JSON.
@@ -61,6 +61,8 @@ def write_tables(folder: Path, seed: int = 1, empty: bool = False) -> str:
         "bar_writes": _bar_writes(chance, stocks),
         "watchlists": _watchlists(chance),
         "flow_runs": _flow_runs(chance),
+        "list_schedules": _list_schedules(),
+        "service_replies": _service_replies(random.Random(seed)),
     }
     for name, rows in tables.items():
         chance.shuffle(rows)
@@ -207,3 +209,29 @@ def _flow_runs(chance: random.Random) -> list[dict]:
         }
         for run_id in (*range(1, 13), 20, 21)
     ]
+
+
+def _list_schedules() -> list[dict]:
+    """Periods in January 2026 that are open, overlap, end before they start, cover only a weekend or lie too late."""
+    periods = [(1, 27, None), (2, 9, 14), (2, 13, 20), (3, 20, 12)]
+    periods += [(4, 17, 18), (4, 31, None), (7, 19, 19), (9, 29, 31)]
+    return [
+        {"list_id": list_id, "starts_on": date(2026, 1, first), "ends_on": last and date(2026, 1, last)}
+        for list_id, first, last in periods
+    ]
+
+
+def _service_replies(chance: random.Random) -> list[dict]:
+    return [
+        {
+            "symbol": symbol,
+            "day": date(2026, 1, day),
+            "attempt": attempt,
+            "reply_seconds": chance.choice((0, 1, 2, 30, 31)),
+            "http_status": chance.choice((200,) * 6 + (None, 399, 400)),
+            "body": chance.choice(FAILED_BODIES) if chance.random() < 0.4 else _document(chance, chance.random() < 0.5),
+        }
+        for symbol in SYMBOLS
+        for day in (9, 10, 13, 14, 20, 27, 28, 29, 30, 31)
+        for attempt in chance.sample(range(1, 6), 3)
+    ]

@@ -33,6 +33,11 @@ def frame(spark: SparkSession, columns: dict[str, str], rows: list[dict]) -> Dat
     return spark.createDataFrame(arrow_table(columns, rows), schemas.ddl(columns))
 
 
+def table(spark: SparkSession, columns: dict[str, str], *rows: tuple) -> DataFrame:
+    """Rows given in the order of `columns`; values that are left off at the end are null."""
+    return frame(spark, columns, [dict(zip(columns, row)) for row in rows])
+
+
 def day(number: int) -> date:
     """Day 0 is Monday, 5 January 2026."""
     return date(2026, 1, 5) + timedelta(days=number)

@@ -47,22 +47,46 @@ def test_the_greater_version_replaces_the_whole_row(spark, table):
     assert sorted_tuples(table.read()) == [("A", LAST_YEAR, 1, 1, 1, 1, 5), ("A", day(0), None, None, None, None, 7)]
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
+def test_an_upsert_writes_only_the_rows_that_win_and_rewrites_nothing(spark, table):
     files = data_files(table.path)
-    table.upsert(versioned(spark))
-    assert data_files(table.path) == files
-    table.upsert(versioned(spark, ("a", day(0), 3, 1)))
-    assert {file.parent.name for file in data_files(table.path) & files} == {"part=2025"}
+    for changes_nothing in ([], [("A", day(0), 2, 5), ("A", LAST_YEAR, 9, 4)]):
+        table.upsert(versioned(spark, *changes_nothing))
+        assert data_files(table.path) == files
+    table.upsert(versioned(spark, ("a", day(0), 3, 1), ("A", day(0), 2, 5)))
+    (added,) = data_files(table.path) ^ files
+    assert pq.read_metadata(added).num_rows == 1
     assert closes_of(table.read()) == [("A", LAST_YEAR, 1), ("A", day(0), 2), ("a", day(0), 3)]
 
 
+def test_equal_values_still_take_the_newer_version_and_a_tie_goes_to_the_incoming_row(spark, table):
+    for price, version, expected in ((2, 7, 2), (8, 6, 2), (9, 7, 9), (2, 7, 2)):
+        table.upsert(versioned(spark, ("A", day(0), price, version)))
+        assert tuples(table.read([2026]), "price", "version") == [(expected, 7)]
+
+
+def test_compaction_rewrites_only_the_changed_partitions_and_leaves_plain_parquet(spark, table):
+    files = data_files(table.path)
+    table.upsert(versioned(spark, ("A", day(0), 3, 6), ("A", day(400), 4, 1)))
+    expected = [("A", LAST_YEAR, 1), ("A", day(0), 3), ("A", day(400), 4)]
+    assert (closes_of(table.read()), table.partitions()) == (expected, {2025, 2026, 2027})
+    table.compact()
+    assert {file.parent.name for file in data_files(table.path) & files} == {"part=2025"}
+    assert closes_of(spark.read.parquet(table.path)) == closes_of(table.read()) == expected
+    assert not any("_changes" in file for file in table.read().inputFiles())
+    table.upsert(versioned(spark, ("A", day(0), 5, 7)))
+    assert closes_of(KeyedTable.at(spark, table.path).read([2026])) == [("A", day(0), 5)]
+    table.replace_partitions(versioned(spark, ("B", day(0), 6, 1)))
+    assert closes_of(table.read([2026])) == [("B", day(0), 6)]
+
+
 def test_a_clustered_table_spreads_its_largest_partition_over_sorted_key_ranges(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     table = KeyedTable(session, str(tmp_path), replace(LAYOUT, clustered=True))
     rows = [("A", LAST_YEAR, 1, 1), *[(f"S{n % 97}", day(n // 97), 1, 1) for n in range(2_000)]]
-    for _ in range(2):
-        table.upsert(versioned(session, *rows))
+    for version in range(2):
+        table.upsert(versioned(session, *rows).withColumn("version", F.lit(version)))
+        table.compact()
         files = [tuples(pq.read_table(file, columns=list(KEY))) for file in sorted(data_files(tmp_path / "part=2026"))]
         assert sum(files, []) == sorted(row[:2] for row in rows[1:])
         assert max(map(len, files)) < len(rows) / 5
