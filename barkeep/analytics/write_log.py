@@ -33,6 +33,33 @@ def change_counts(writes: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def receipts(writes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per batch and symbol, what its writes do when they are applied in the order in which they landed.
+
+    A write is skipped if it has no date, added if its key is new, stale if its key already has a later fetch, and
+    otherwise overwrites. `stored` has the table's keys with `fetched_at` and `write_id`, null for an imported row.
+    Having no landing time puts a stored row first in line.
+    """
+    arrivals = writes.select("batch_id", *KEY, *WRITE_ORDER, "landed_at")
+    line = dated(arrivals).unionByName(stored.select(*KEY, *WRITE_ORDER), allowMissingColumns=True)
+    version, turn = F.struct(*WRITE_ORDER), F.struct("landed_at", "write_id")
+    met = running_max(line, KEY, ["landed_at", "write_id"], {"held": version, "last_turn": turn}, inclusive=False)
+    kind = F.when(F.isnull("held"), "added").when(F.col("held") > version, "stale").otherwise("overwritten")
+    # A copy comes straight after its original.
+    originals = met.where(F.col("landed_at").isNotNull() & ~turn.eqNullSafe(F.col("last_turn")))
+    skipped = undated(arrivals).distinct().select("batch_id", "symbol", F.lit("skipped").alias("kind"))
+    counts = {name: F.count_if(F.col("kind") == name) for name in ("added", "overwritten", "stale", "skipped")}
+    return (
+        originals.select("batch_id", "symbol", kind.alias("kind"))
+        .union(skipped)
+        .groupBy("batch_id", "symbol")
+        .agg(
+            (counts["added"] + counts["overwritten"]).alias("rows_written"),
+            *[count.alias(f"n_{name}") for name, count in counts.items()],
+        )
+    )
+
+
 def key_violations(writes: DataFrame) -> DataFrame:
     """The writes that have no date or share their key with another of their batch, and which of them would win."""
     columns, batch_key = ["write_id", "batch_id", *KEY], ["batch_id", *KEY]

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.concurrency import concurrently
-from barkeep.ingest.prices import set_up, with_lineage
+from barkeep.ingest.prices import report_rows_written, set_up, with_lineage
 from barkeep.operators.dedupe import latest_per_key
-from barkeep.scratch import materialize
+from barkeep.scratch import written
 from barkeep.sources.documents import flatten, is_flawless, read_documents, with_failure
 from barkeep.sources.landed_files import land_files, read_files
 from barkeep.storage.warehouse import Warehouse
@@ -22,15 +22,17 @@ def load_files(warehouse: Warehouse, folder: str) -> DataFrame:
     """Upsert every file whose bars are all valid; record and return the other files with their reason.
 
     The symbol comes from the file's name, and the time at which it was last written counts as its fetch time.
+    The rows written are recorded as a report too.
     """
     set_up(warehouse)
     files = read_files(warehouse.spark, folder).withColumnRenamed("modified_at", "fetched_at")
-    documents = materialize(read_documents(files.withColumns({"http_status": F.lit(200), "file_id": F.lit(0)})))
-    bars = with_lineage(flatten(documents.where(is_flawless())), "file", "file_id")
-    rejected = with_failure(documents.where(~is_flawless())).select("symbol", "problem", "reason")
-    _, report = concurrently(
-        warehouse.spark,
-        lambda: warehouse.prices.upsert(bars),
-        lambda: warehouse.record_report("rejected_files", rejected),
-    )
-    return report
+    responses = files.withColumns({"http_status": F.lit(200), "file_id": F.lit(0)})
+    with written(read_documents(responses), "documents") as documents:
+        loading, failed = documents.where(is_flawless()), with_failure(documents.where(~is_flawless()))
+        _, rejected = concurrently(
+            warehouse.spark,
+            lambda: warehouse.prices.upsert(with_lineage(flatten(loading), "file", "file_id")),
+            lambda: warehouse.record_report("rejected_files", failed.select("symbol", "problem", "reason")),
+        )
+        report_rows_written(warehouse, loading, F.size("bars.date"), "file_id")
+    return rejected

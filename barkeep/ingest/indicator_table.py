@@ -11,8 +11,12 @@ from barkeep.storage.warehouse import Warehouse
 
 
 def build_indicators(warehouse: Warehouse, prices: DataFrame) -> None:
-    """Compute the indicators of every row of `prices` and replace those years of the table."""
-    warehouse.indicators.replace_partitions(materialize(with_indicators(prices.select(*KEY, "price"))))
+    """Make the indicators of `prices` the whole table. Readers keep the last build until this one is done."""
+    begun = warehouse.progress("indicators_begun")
+    number = max(begun.finished(), default=0) + 1
+    begun.record(number)
+    warehouse.indicator_build(number).append(materialize(with_indicators(prices.select(*KEY, "price"))))
+    warehouse.progress("indicators").record(number)
 
 
 def refresh_indicators(warehouse: Warehouse, loaded: DataFrame) -> DataFrame:

@@ -39,10 +39,15 @@ def with_lineage(bars: DataFrame, origin: str, source_id: str | None = None, inc
     )
 
 
-def report_rows_written(warehouse: Warehouse, documents: DataFrame, n_rows: Column) -> DataFrame:
-    """Record and return the rows that the documents wrote: per `symbol`, and in total where `symbol` is null."""
-    per_response = documents.select("response_id", "symbol", n_rows.alias("n_rows")).distinct()
-    counts = per_response.rollup("symbol").agg(F.sum("n_rows").alias("rows_written"))
+def report_rows_written(
+    warehouse: Warehouse, sources: DataFrame, n_rows: Column, source_id: str = "response_id"
+) -> DataFrame:
+    """Record and return the rows written: per `symbol`, and in total where `symbol` is null.
+
+    Each of the `sources`, documents or writes, wrote `n_rows`. Its copies have its `source_id` and count once.
+    """
+    per_source = sources.select(source_id, "symbol", n_rows.alias("n_rows")).distinct()
+    counts = per_source.rollup("symbol").agg(F.sum("n_rows").alias("rows_written"))
     report = warehouse.record_report("rows_written", counts)
     if log.isEnabledFor(logging.INFO):
         total = report.where(F.col("symbol").isNull()).first()

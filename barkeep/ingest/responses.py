@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barkeep.concurrency import concurrently
 from barkeep.ingest.prices import report_rows_written, set_up, with_lineage
-from barkeep.scratch import materialize
+from barkeep.scratch import written
 from barkeep.sources.documents import bad_bars, flatten, is_flawless, is_usable, read_documents, with_failure
 from barkeep.storage.warehouse import Warehouse
 
@@ -38,25 +38,17 @@ def load_responses(
     any order, and loading them again changes neither the table nor the rejects.
     """
     set_up(warehouse)
-    loaded = store_responses(warehouse, responses, on_error)
-    return report_rows_written(warehouse, loaded, F.size("bars"))
-
-
-def store_responses(
-    warehouse: Warehouse, responses: DataFrame, on_error: OnError = OnError.REJECT_DOCUMENT
-) -> DataFrame:
-    """Parse `responses` once, store their bars and their rejects, and return the documents that loaded."""
-    documents = materialize(read_documents(responses))
-    loads = is_usable() if on_error is OnError.REJECT_BAR else is_flawless()
-    loading, failed = documents.where(loads), with_failure(documents.where(~loads))
-    if on_error is OnError.FAIL and (example := failed.select("symbol", "problem", "reason").first()):
-        raise BadResponse(f"{example.symbol}: {example.problem}: {example.reason}")
-
-    actions = [
-        lambda: warehouse.prices.upsert(with_lineage(flatten(loading), "response", "response_id")),
-        lambda: warehouse.rejected_responses.insert_absent(failed),
-    ]
-    if on_error is OnError.REJECT_BAR:
-        actions.append(lambda: warehouse.rejected_bars.insert_absent(bad_bars(documents)))
-    concurrently(warehouse.spark, *actions)
-    return loading
+    with written(read_documents(responses), "documents") as documents:
+        loads = is_usable() if on_error is OnError.REJECT_BAR else is_flawless()
+        loading, failed = documents.where(loads), with_failure(documents.where(~loads))
+        if on_error is OnError.FAIL and (example := failed.select("symbol", "problem", "reason").first()):
+            raise BadResponse(f"{example.symbol}: {example.problem}: {example.reason}")
+
+        actions = [
+            lambda: warehouse.prices.upsert(with_lineage(flatten(loading), "response", "response_id")),
+            lambda: warehouse.rejected_responses.insert_absent(failed),
+        ]
+        if on_error is OnError.REJECT_BAR:
+            actions.append(lambda: warehouse.rejected_bars.insert_absent(bad_bars(documents)))
+        concurrently(warehouse.spark, *actions)
+        return report_rows_written(warehouse, loading, F.size("bars.date"))

@@ -12,7 +12,7 @@ from barkeep.ingest.prices import set_up, with_lineage
 from barkeep.operators.dedupe import earliest_per_key
 from barkeep.operators.running import running_count
 from barkeep.operators.skew import many_to_many_join, skew_join
-from barkeep.scratch import materialize
+from barkeep.scratch import materialize, written
 from barkeep.sources.documents import flatten, is_usable, read_documents, with_failure
 from barkeep.storage.warehouse import Warehouse
 
@@ -33,29 +33,24 @@ def load_runs_strictly(
     """
     set_up(warehouse)
     runs = runs.select("run_id", "list_id")
-    documents, entries = concurrently(
-        warehouse.spark,
-        lambda: materialize(read_documents(responses.where(F.col("attempt") <= max_attempts))),
-        lambda: materialize(running_count(watchlists, ["list_id"], ["slot"], "place")),
-    )
-    answers = materialize(_answers(documents))
-    loaded = materialize(_loaded_entries(runs, entries, answers))
-    loading = documents.dropDuplicates(["response_id"]).join(
-        loaded.select("response_id").distinct(), "response_id", "left_semi"
-    )
-    _, outcomes = concurrently(
-        warehouse.spark,
-        lambda: warehouse.prices.upsert(with_lineage(flatten(loading), "response", "response_id")),
-        lambda: _outcomes(runs, entries, answers, loaded),
-    )
-    return warehouse.record_report("run_outcomes", outcomes)
+    with written(read_documents(responses.where(F.col("attempt") <= max_attempts)), "documents") as documents:
+        answers, entries = _answers(documents), running_count(watchlists, ["list_id"], ["slot"], "place")
+        loaded = materialize(_loaded_entries(runs, entries, answers))
+        # Copies of a document need not be dropped here: the upsert keeps one row per key.
+        loading = documents.join(loaded.select("response_id").distinct(), "response_id", "left_semi")
+        _, outcomes = concurrently(
+            warehouse.spark,
+            lambda: warehouse.prices.upsert(with_lineage(flatten(loading), "response", "response_id")),
+            lambda: _outcomes(runs, entries, answers, loaded),
+        )
+        return warehouse.record_report("run_outcomes", outcomes)
 
 
 def _answers(documents: DataFrame) -> DataFrame:
     """For each run and symbol the earliest usable answer, or else the earliest failed one for its reason."""
     turn = ["unusable", "fetched_at", "response_id"]
     summaries = with_failure(documents.withColumn("unusable", ~is_usable())).select(
-        "run_id", "symbol", *turn, "problem", "reason", F.size("bars").alias("n_rows")
+        "run_id", "symbol", *turn, "problem", "reason", F.size("bars.date").alias("n_rows")
     )
     return earliest_per_key(summaries, ["run_id", "symbol"], turn)
 
@@ -71,7 +66,7 @@ def _loaded_entries(runs: DataFrame, entries: DataFrame, answers: DataFrame) ->
 def _outcomes(runs: DataFrame, entries: DataFrame, answers: DataFrame, loaded: DataFrame) -> DataFrame:
     """A run failed if its list has an entry after the last one that it loaded."""
     totals = loaded.groupBy("run_id").agg(F.count("*").alias("tickers_loaded"), F.sum("n_rows").alias("rows_written"))
-    progress = materialize(runs.join(totals, "run_id", "left").fillna(0))
+    progress = runs.join(totals, "run_id", "left").fillna(0)
     next_place = progress.withColumn("place", F.col("tickers_loaded") + 1)
     failed = F.col("symbol").isNotNull()
     return (

@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barkeep.analytics.write_log import receipts
 from barkeep.concurrency import concurrently
-from barkeep.ingest.prices import with_lineage
+from barkeep.ingest.prices import report_rows_written, with_lineage
 from barkeep.operators.dedupe import earliest_per_key
 from barkeep.operators.skew import skew_join
 from barkeep.schemas import KEY
@@ -19,13 +21,31 @@ from barkeep.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def load_writes(warehouse: Warehouse, writes: DataFrame, increment: int | None = None) -> None:
-    """Upsert `writes`, the latest fetch winning whenever it lands. Those without a date go to `rejected_writes`."""
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.prices.upsert(with_lineage(dated(writes), "write", "write_id", increment)),
-        lambda: warehouse.rejected_writes.insert_absent(undated(writes)),
-    )
+class Receipts(NamedTuple):
+    """One row for each batch and ticker of a load, and the rows that all of them wrote."""
+
+    per_ticker: DataFrame
+    rows_written: int
+
+
+def load_writes(warehouse: Warehouse, writes: DataFrame, increment: int | None = None) -> DataFrame:
+    """Upsert `writes`, the latest fetch winning whenever it lands. Those without a date go to `rejected_writes`.
+
+    Records and returns the rows written per symbol and in total.
+    """
+    _store(warehouse, writes, increment)
+    return report_rows_written(warehouse, dated(writes), F.lit(1), "write_id")
+
+
+def load_with_receipts(warehouse: Warehouse, writes: DataFrame) -> Receipts:
+    """`load_writes` that accounts for every write: record and return what each batch did to each of its tickers."""
+    prices = warehouse.prices
+    prices.open_for_writing()
+    # An upsert leaves stored files alone, so this goes on showing the table as it was before the load.
+    before = prices.read(prices.partitions_of(dated(writes))).withColumnRenamed("source_id", "write_id")
+    _, counted = concurrently(warehouse.spark, lambda: _store(warehouse, writes), lambda: receipts(writes, before))
+    per_ticker = warehouse.record_report("load_receipts", counted)
+    return Receipts(per_ticker, per_ticker.agg(F.zeroifnull(F.sum("rows_written"))).first()[0])
 
 
 def load_in_increments(
@@ -69,6 +89,14 @@ def append_strictly(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
     return warehouse.record_report("appended_batches", batches)
 
 
+def _store(warehouse: Warehouse, writes: DataFrame, increment: int | None = None) -> None:
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.prices.upsert(with_lineage(dated(writes), "write", "write_id", increment)),
+        lambda: warehouse.rejected_writes.insert_absent(undated(writes)),
+    )
+
+
 def _batch_counts(writes: DataFrame, firsts: DataFrame) -> DataFrame:
     """Each batch's different writes by kind, given each key's first write and whether the key `is_stored`."""
     ids = ["batch_id", "write_id"]

@@ -16,6 +16,7 @@ from barkeep.analytics.leaderboards import with_week_labels
 from barkeep.concurrency import concurrently
 from barkeep.functions.arithmetic import percent_change, rounded_percent_change
 from barkeep.functions.dates import week_key
+from barkeep.operators.calendar import in_recent_weeks
 from barkeep.operators.dedupe import latest_per_key
 from barkeep.operators.ranking import top_ranked
 from barkeep.schemas import BAR_WRITES, KEY, PRICE_TYPE, ddl
@@ -161,6 +162,9 @@ class WeeklyLeaderboard(Board):
     def _latest_edition(self) -> int:
         return max(self._published.finished(), default=0)
 
+    def _in_view(self, prices: DataFrame) -> DataFrame:
+        return in_recent_weeks(prices, self.weeks)
+
     def _add(self, closes: DataFrame) -> None:
         week_ends, day = self.warehouse.table("week_ends", WEEK_ENDS), F.unix_date("date")
         week_ends.open_for_writing()

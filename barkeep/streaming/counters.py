@@ -8,7 +8,7 @@ from barkeep.analytics.fetch_log import fetch_outcome
 from barkeep.schemas import BAR_WRITES, RESPONSES
 from barkeep.sources.documents import read_envelopes
 from barkeep.sources.writes import dated
-from barkeep.storage.keyed_table import KeyedTable, Layout
+from barkeep.storage.keyed_table import MAX_BROADCAST_KEYS, KeyedTable, Layout
 from barkeep.storage.warehouse import Warehouse
 from barkeep.streaming.landing import read_landed, start
 
@@ -73,17 +73,28 @@ def start_load_counts(warehouse: Warehouse, folder: str, every: str | None = Non
 
 
 def _count(warehouse: Warehouse, entries: DataFrame) -> None:
-    """Enter new writes in the ledger of counted ones and recount the fetch days they belong to.
+    """Enter new writes in the ledger of counted ones and recount the fetch days and symbols they belong to.
 
-    Writes are a hundred times as many as responses, too many for stream state. A copy has its original's fetch
-    day, so only those days of the ledger are read; and recounting, unlike adding, can safely be repeated.
+    Writes are a hundred times as many as responses, too many for stream state. A copy has its original's fetch day
+    and id, so it is looked for only among those days and that range of ids. Recounting, unlike adding, can safely
+    be repeated.
     """
     ledger = warehouse.table("counted_writes", COUNTED_WRITES)
     ledger.open_for_writing()
-    days = ledger.partitions_of(entries)
-    ledger.append(entries.dropDuplicates(["write_id"]).join(ledger.read(days), "write_id", "left_anti"))
+    touched = entries.select("fetch_day", "symbol").distinct()
+    days, n_touched, *ends = entries.agg(
+        F.collect_set(ledger.partition_column()),
+        F.approx_count_distinct(F.xxhash64(*touched.columns)),
+        *[extreme(name) for name in ("write_id", "symbol") for extreme in (F.min, F.max)],
+    ).first()
+    if not days:
+        return
+    counted = ledger.read(days).where(F.col("write_id").between(*ends[:2]))
+    ledger.append(entries.dropDuplicates(["write_id"]).join(counted, "write_id", "left_anti"))
     counts = (
         ledger.read(days)
+        .where(F.col("symbol").between(*ends[2:]))
+        .join(F.broadcast(touched) if n_touched <= MAX_BROADCAST_KEYS else touched, touched.columns, "left_semi")
         .groupBy("fetch_day", "symbol")
         .agg(
             F.count("*").alias("rows_written"),
@@ -91,4 +102,4 @@ def _count(warehouse: Warehouse, entries: DataFrame) -> None:
             F.max("date").alias("newest_date"),
         )
     )
-    load_counts(warehouse).replace_partitions(counts)
+    load_counts(warehouse).upsert(counts, unique=True)

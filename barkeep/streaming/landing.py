@@ -1,5 +1,6 @@
 """Reading a landing folder as a stream, and feeding one from a recorded table."""
 
+import threading
 import uuid
 from collections.abc import Callable
 
@@ -15,6 +16,16 @@ from barkeep.storage import folders
 # Bounds a micro-batch, and with it what any one task can be sent. The rest waits for the next micro-batch.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# Stream state can hold an entry for every response ever seen, which must not live on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
+
 
 def read_landed(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:
     """The Parquet files in and below `folder` as a stream. No file is ever too old to be picked up."""
@@ -33,11 +44,22 @@ def start(
     """Hand each micro-batch to `apply_batch`, carrying on from `checkpoint`.
 
     With an interval such as "5 minutes" the query keeps running; without, it stops once it has caught up. After a
-    failure Spark delivers the last micro-batch again, so `apply_batch` must be idempotent.
+    failure Spark delivers the last micro-batch again, so `apply_batch` must be idempotent. STATE_SETTINGS
+    apply to this query where the session has made no choice of its own.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, _: apply_batch(batch)).start()
+    settings = stream.sparkSession.conf
+    # A query takes a copy of the session's settings when it starts.
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+        for name in unset:
+            settings.set(name, STATE_SETTINGS[name])
+        try:
+            return writer.foreachBatch(lambda batch, _: apply_batch(batch)).start()
+        finally:
+            for name in unset:
+                settings.unset(name)
 
 
 def replay(rows: DataFrame, folder: str, start_job: Callable[[], StreamingQuery], increments: int = 3) -> None:

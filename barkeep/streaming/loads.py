@@ -1,13 +1,13 @@
 """The loads as streams.
 
 They keep no stream state and need no watermark: the price table remembers which fetch each row came from, so rows
-may come late, twice and in any order.
+may come late, twice and in any order. Each micro-batch adds an edition to the report `rows_written`.
 """
 
 from pyspark.sql.streaming import StreamingQuery
 
 from barkeep.ingest.prices import set_up
-from barkeep.ingest.responses import store_responses
+from barkeep.ingest.responses import load_responses
 from barkeep.ingest.writes import load_writes
 from barkeep.schemas import BAR_WRITES, RESPONSES
 from barkeep.storage.warehouse import Warehouse
@@ -20,7 +20,7 @@ def start_response_load(warehouse: Warehouse, folder: str, every: str | None = N
     return start(
         read_landed(warehouse.spark, folder, RESPONSES),
         warehouse.stream_checkpoint("response_load"),
-        lambda batch: store_responses(warehouse, batch),
+        lambda batch: load_responses(warehouse, batch),
         every,
     )
 

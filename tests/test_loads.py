@@ -3,8 +3,10 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from barkeep.analytics.leaderboards import recent_weekly_ranks
 from barkeep.analytics.trends import with_indicators
 from barkeep.ingest.files import land_latest_bodies, load_files
 from barkeep.ingest.indicator_table import build_indicators, refresh_indicators
@@ -13,7 +15,7 @@ from barkeep.ingest.prices import import_prices
 from barkeep.ingest.responses import BadResponse, OnError, load_responses
 from barkeep.ingest.strict_runs import load_runs_strictly
 from barkeep.ingest.untyped import load_responses_as_text
-from barkeep.ingest.writes import append_strictly, load_in_increments, load_writes
+from barkeep.ingest.writes import append_strictly, load_in_increments, load_with_receipts, load_writes
 from barkeep.operators.dedupe import RepeatedKey
 from barkeep.schemas import BAR_WRITES, FLOW_RUNS, KEY, LEGACY_STOCKS, RESPONSES, STOCKS, VALUES, WATCHLISTS
 from barkeep.sources.tables import InputTables
@@ -81,7 +83,8 @@ def test_the_tolerant_load_sets_aside_only_the_bad_bar(warehouse, responses):
         assert closes_of(warehouse.bars().where("symbol = 'B'")) == [("B", day(0), 4)]
         assert tuples(warehouse.rejected_responses.read(), "response_id") == [(4,)]
         ((date_text, bar_text, problem),) = tuples(warehouse.rejected_bars.read(), "date_text", "bar_text", "problem")
-        assert (date_text, problem) == ("2026-01-06", "bad_number") and '"1. open":"N/A"' in bar_text
+        assert (date_text, problem) == ("2026-01-06", "bad_number")
+        assert bar_text == '{"1. open": "N/A", "2. high": "N/A", "3. low": "N/A", "4. close": "N/A"}'
 
 
 def test_a_load_that_must_not_go_on_writes_nothing(stocked, responses):
@@ -147,11 +150,15 @@ def test_landed_files_keep_their_symbols_and_bad_ones_are_set_aside(spark, wareh
     answers += [response(10, "EMPTY", ""), response(11, "NOTE", THROTTLED), response(12, "ABC", None, minute=1)]
     assert land_latest_bodies(frame(spark, RESPONSES, answers), str(folder)) == len(symbols) + 2
     Path(folder, "daily-by hand 5%.json").write_text(document({day(0): "1"}))
+    Path(folder, "daily-TOP.json").touch()
     Path(folder, "notes.txt").write_text("not a document")
 
     rejected = load_files(warehouse, str(folder))
     assert sorted_tuples(warehouse.bars(), "symbol") == [(symbol,) for symbol in sorted([*symbols, "by hand 5%"])]
-    assert sorted_tuples(rejected) == [("EMPTY", "not_json_object", ""), ("NOTE", "no_series", "slow down")]
+    empty = ("not_json_object", "")
+    assert sorted_tuples(rejected) == [("EMPTY", *empty), ("NOTE", "no_series", "slow down"), ("TOP", *empty)]
+    assert sorted_tuples(warehouse.report_history("rows_written"), "symbol", "rows_written")[0] == (None, 7)
+    assert len({file.parent for file in folder.glob("*/daily-*.json")}) > 3
 
 
 def test_a_late_write_does_not_replace_a_newer_one_and_undated_ones_are_set_aside(spark, stocked):
@@ -162,11 +169,56 @@ def test_a_late_write_does_not_replace_a_newer_one_and_undated_ones_are_set_asid
     assert tuples(stocked.rejected_writes.read(), "write_id") == [(3,)]
 
 
+def test_a_load_of_writes_reports_its_rows(spark, stocked):
+    rows = [write(1, "A", day(0), 5), write(2, "A", day(0), 6), write(3, "B", day(0), 7), write(4, "B", None, 8)]
+    assert sorted_tuples(load_writes(stocked, frame(spark, BAR_WRITES, rows * 2))) == [(None, 3), ("A", 2), ("B", 1)]
+
+
+def test_receipts_account_for_every_write_also_against_earlier_loads(spark, stocked):
+    rows = [
+        write(1, "A", day(0), 1),
+        write(2, "A", day(5), 2, minute=9),
+        write(3, "A", None, 3),
+        write(4, "A", day(5), 4, delay=30, batch_id=2),
+        write(5, "A", day(5), 5, minute=40, batch_id=2),
+    ]
+    receipts = load_with_receipts(stocked, frame(spark, BAR_WRITES, rows * 2))
+    assert sorted_tuples(receipts.per_ticker) == [(1, "A", 2, 1, 1, 0, 1), (2, "A", 1, 0, 1, 1, 0)]
+    assert receipts.rows_written == 3 and closes_of(stocked.bars())[2:] == [("A", day(5), 5)]
+    late = load_with_receipts(stocked, frame(spark, BAR_WRITES, [write(6, "A", day(5), 6, minute=39, batch_id=3)]))
+    assert (tuples(late.per_ticker), late.rows_written) == ([(3, "A", 0, 0, 0, 1, 0)], 0)
+
+
+def test_what_a_load_writes_follows_the_batch_and_not_the_table(spark, warehouse):
+    days = [day(-100 * back) for back in range(20)]
+    import_prices(warehouse, frame(spark, STOCKS, [bar(f"S{number}", on, 1) for number in range(50) for on in days]))
+    full_history = response(1, "S7", document(dict.fromkeys(days, "2")))
+    one_day = response(2, "S8", document({days[5]: "3"}))
+    for answer, rows_written in ((full_history, 20), (full_history, 0), (one_day, 1)):
+        files = data_files(warehouse.prices.path)
+        load_responses(warehouse, frame(spark, RESPONSES, [answer]))
+        added = data_files(warehouse.prices.path) - files
+        assert all(map(Path.exists, files)) and bool(added) == bool(rows_written)
+        assert sum(pq.read_metadata(file).num_rows for file in added) == rows_written
+    stocks = InputTables(spark, warehouse.root).stocks
+    assert sorted_tuples(stocks.groupBy("price").count()) == [(1, 979), (2, 20), (3, 1)]
+
+
+@pytest.mark.parametrize(("weeks", "years"), [(2, {"2026"}), (4, {"2025", "2026"})])
+def test_ranking_recent_weeks_opens_no_older_year(spark, warehouse, weeks, years):
+    import_prices(warehouse, frame(spark, STOCKS, history("A", list(range(1, 800)), first_day=-795)))
+    load_writes(warehouse, frame(spark, BAR_WRITES, [write(1, "A", day(1), 5)]))
+    recent = warehouse.recent_bars(weeks)
+    assert {Path(file).parent.name[-4:] for file in recent.inputFiles()} == years
+    assert tuples(recent_weekly_ranks(recent, weeks)) == tuples(recent_weekly_ranks(warehouse.bars(), weeks))
+
+
 def test_with_symbol_buckets_a_small_load_rewrites_a_small_part(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), symbol_buckets=8)
     import_prices(warehouse, frame(spark, STOCKS, [row for n in range(60) for row in history(f"S{n}", [1])]))
     files = data_files(warehouse.prices.path)
     load_writes(warehouse, frame(spark, BAR_WRITES, [write(1, "S7", day(0), 2)]))
+    warehouse.compact()
     assert len(files) == 8 and len(files - data_files(warehouse.prices.path)) == 1
     assert warehouse.bars().count() == 60 and tuples(warehouse.bars().where("price = 2"), "symbol") == [("S7",)]
 
@@ -227,3 +279,10 @@ def test_a_refreshed_indicator_table_equals_a_rebuilt_one(spark, warehouse, awkw
     assert refresh_indicators(warehouse, winning_writes(tables.bar_writes)).isEmpty()
     build_indicators(warehouse, warehouse.bars())
     assert_same_rows(tuples(warehouse.indicators.read()), rebuilt)
+
+
+def test_a_second_build_replaces_the_whole_indicator_table(spark, warehouse):
+    build_indicators(warehouse, frame(spark, STOCKS, [bar("A", day(-500), 1), bar("A", day(0), 2)]))
+    refresh_indicators(warehouse, frame(spark, STOCKS, [bar("A", day(1), 4)]))
+    build_indicators(warehouse, frame(spark, STOCKS, [bar("A", day(0), 3)]))
+    assert tuples(warehouse.indicators.read()) == [("A", day(0), 3, "2026-01", 3, 3, None, 0)]

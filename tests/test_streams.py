@@ -3,6 +3,7 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -91,6 +92,8 @@ def test_fetch_health_counts_late_answers_and_no_copies(warehouse, folder, deliv
     assert sorted_tuples(fetch_health(warehouse).read()) == [(NOON, "ok", 1, 0), unanswered]
     deliver(RESPONSES, [first, response(3, "A", document({}), minute=59, attempt=2)], start_job)
     assert sorted_tuples(fetch_health(warehouse).read()) == [(NOON, "ok", 2, 1), unanswered]
+    assert "RocksDBStateStoreProvider" in Path(warehouse.stream_checkpoint("fetch_health"), "offsets", "0").read_text()
+    assert all(warehouse.spark.conf.get(name, None) is None for name in landing.STATE_SETTINGS)
 
 
 def test_load_counts_count_a_redelivered_write_once(warehouse, folder, deliver):
@@ -102,6 +105,10 @@ def test_load_counts_count_a_redelivered_write_once(warehouse, folder, deliver):
     assert tuples(load_counts(warehouse).read()) == [(NOON.date(), "A", 1, 0, day(1))]
     deliver(BAR_WRITES, [first, write(3, "A", day(0), 1, delay=61)], start_job)
     assert tuples(load_counts(warehouse).read()) == [(NOON.date(), "A", 2, 1, day(1))]
+    files = data_files(load_counts(warehouse).path)
+    deliver(BAR_WRITES, [write(4, "B", day(0), 1)], start_job)
+    (added,) = data_files(load_counts(warehouse).path) ^ files
+    assert tuples(pq.read_table(added, columns=["symbol", "rows_written"])) == [("B", 1)]
 
 
 def test_the_quote_board_follows_new_days_and_corrections(spark, warehouse, folder, deliver):
@@ -132,6 +139,14 @@ def test_the_leaderboard_follows_corrections_and_drops_old_weeks(spark, warehous
     assert sorted_tuples(board.read()) == [("2026-01", "A", 10, 1), ("2026-02", "C", 0, 1)]
 
 
+def test_the_leaderboard_seeds_itself_through_a_pushed_date_filter(spark, warehouse, tmp_path, monkeypatch, capsys):
+    frame(spark, STOCKS, history("A", [1] * 400, first_day=-398)).write.parquet(str(tmp_path / "stocks"))
+    monkeypatch.setattr(WeeklyLeaderboard, "_add", lambda _, closes: closes.explain("formatted"))
+    WeeklyLeaderboard(warehouse).seed(spark.read.parquet(str(tmp_path / "stocks")))
+    # New Year splits a week in two, so the four latest begin only two Mondays back.
+    assert "GreaterThanOrEqual(date,2025-12-22)" in capsys.readouterr().out
+
+
 def test_a_replay_is_one_micro_batch_per_increment(spark, warehouse, folder):
     writes = frame(spark, BAR_WRITES, [write(number, "A", day(0), 1, minute=number) for number in range(30)])
     sizes = []
