@@ -1,9 +1,9 @@
-"""How the fetching itself went: retries, the request allowance and the schedule. Copies of a response count once."""
+"""How the fetching itself went: runs, retries and the request allowance. Copies of a response count once."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barkeep.functions.dates import is_weekday, seconds_between
+from barkeep.functions.dates import seconds_between
 from barkeep.operators.running import running_sum
 from barkeep.operators.skew import skew_join
 from barkeep.scratch import materialize
@@ -25,6 +25,7 @@ def run_summaries(runs: DataFrame, watchlists: DataFrame, responses: DataFrame)
     """Per recorded run: how many tickers its list has, how many it asked for, how they fared and how long it took.
 
     A run that asked for fewer than are listed stopped or broke off. `seconds` runs from its start to its last answer.
+    If `watchlists` has a `run_id`, as a warehouse's `run_lists` do, each run is held against the list as it was then.
     """
     outcomes = [f"n_{outcome}" for outcome in OUTCOMES]
     asked = (
@@ -36,9 +37,10 @@ def run_summaries(runs: DataFrame, watchlists: DataFrame, responses: DataFrame)
             F.max("ended_at").alias("ended_at"),
         )
     )
-    list_sizes = watchlists.groupBy("list_id").agg(F.count_distinct("symbol").alias("n_listed"))
+    list_key = "run_id" if "run_id" in watchlists.columns else "list_id"
+    list_sizes = watchlists.groupBy(list_key).agg(F.count_distinct("symbol").alias("n_listed"))
     return (
-        skew_join(runs, list_sizes, ["list_id"], spread_by=["run_id"], how="left")
+        skew_join(runs, list_sizes, [list_key], spread_by=["run_id"], how="left")
         .join(asked, "run_id", "left")
         .select(
             "run_id",
@@ -85,35 +87,6 @@ def quota_usage(responses: DataFrame, runs: DataFrame, allowance: int = DAILY_AL
     )
 
 
-def missed_runs(runs: DataFrame) -> DataFrame:
-    """The weekdays on which a list's scheduled run did not start, and whether a manual run `made_up` for it that day.
-
-    A list is due from its first scheduled run up to the last day on which any list ran on schedule.
-    """
-    day, on_schedule = F.col("day"), F.col("on_schedule")
-    dated = runs.select(
-        "list_id", F.col("started_at").cast("date").alias("day"), (F.col("kind") == "schedule").alias("on_schedule")
-    )
-    last_due_day = dated.where(on_schedule).agg(F.max(day)).scalar()
-    # One row per list and date by now, so the calendar bounds this window and the days that each row stands for.
-    by_day = Window.partitionBy("list_id").orderBy("day")
-    stretches = (
-        dated.where(day <= last_due_day)
-        .groupBy("list_id", "day")
-        .agg(F.bool_or(on_schedule).alias("on_schedule"))
-        .select("*", F.bool_or(on_schedule).over(by_day).alias("is_due"), F.lead(day).over(by_day).alias("next_day"))
-        .where("is_due")
-        .withColumn("until", F.coalesce(F.col("next_day") - 1, last_due_day))
-    )
-    due_day = F.col("due_day")
-    return (
-        stretches.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.date_diff("until", day))))
-        .withColumn("due_day", F.date_add(day, "days_later"))
-        .where(is_weekday(due_day) & ((due_day > day) | ~on_schedule))
-        .select("list_id", "due_day", (due_day == day).alias("made_up"))
-    )
-
-
 def fetch_outcome() -> Column:
     """What became of a request, from the columns of `read_envelopes`."""
     problem = F.col("problem")

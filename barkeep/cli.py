@@ -6,6 +6,8 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from barkeep.ingest.writes import append_strictly, load_writes
 from barkeep.session import build_session
 from barkeep.sources.quote_service import FetchPolicy, http_client
 from barkeep.sources.tables import InputTables, read_table
-from barkeep.sql import sql_session
+from barkeep.sql import run_sql
 from barkeep.storage.csv_export import export_sorted
 from barkeep.storage.database import DatabaseTable
 from barkeep.storage.warehouse import Warehouse
@@ -51,6 +53,7 @@ STREAMS = {
     "load-counts": start_load_counts,
 }
 BOARDS = {"quote-board": QuoteBoard, "leaderboard": WeeklyLeaderboard}
+PARAMETER_TYPES = {"text": str, "int": int, "decimal": Decimal, "date": date.fromisoformat}
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
@@ -113,6 +116,11 @@ def _stream(spark: SparkSession, options: Options) -> None:
     query.awaitTermination()
 
 
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Fold what loads have changed into the tables' partitions, which keeps reads quick."""
+    _warehouse(spark, options).compact()
+
+
 def _indicators(spark: SparkSession, options: Options) -> None:
     """Rebuild the indicator table from the price table."""
     warehouse = _warehouse(spark, options)
@@ -148,7 +156,7 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
     """Run a SQL statement over the tables of a folder."""
-    return sql_session(spark, options.data).sql(options.statement)
+    return run_sql(spark, options.data, options.statement, dict(options.param))
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
@@ -179,6 +187,16 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    """NAME=TEXT, NAME:TYPE=VALUE, or NAME alone for null."""
+    declared, has_value, value = text.partition("=")
+    name, _, kind = declared.partition(":")
+    try:
+        return name, PARAMETER_TYPES[kind or "text"](value) if has_value else None
+    except (KeyError, ValueError, ArithmeticError):
+        raise argparse.ArgumentTypeError(f"{text} gives no value of a type in {list(PARAMETER_TYPES)}") from None
+
+
 def _present(result: DataFrame, options: Options) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -233,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; else stop when caught up")
 
+    command("compact", _compact, warehouse)
     command("indicators", _indicators, warehouse)
     command("export", _export, warehouse).add_argument("folder")
     command("push", _push, warehouse, database, result).add_argument("--price-type", default="NUMERIC")
@@ -242,5 +261,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, data, result)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--symbol", help="for the queries about one symbol")
-    command("sql", _sql, data, result).add_argument("statement")
+    sql = command("sql", _sql, data, result)
+    sql.add_argument("statement")
+    sql.add_argument("--param", action="append", type=_parameter, default=[], metavar="NAME[:TYPE][=VALUE]")
     return parser

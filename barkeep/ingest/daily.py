@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from barkeep.analytics.fetch_log import retry_outcomes
 from barkeep.ingest.responses import load_responses
+from barkeep.ingest.run_log import record_lists
+from barkeep.operators.running import running_count
+from barkeep.scratch import materialize
 from barkeep.sources.quote_service import Client, FetchPolicy, fetch_and_land
 from barkeep.storage.warehouse import Warehouse
 
@@ -30,17 +33,17 @@ def fetch_and_load(
 ) -> DataFrame:
     """Bring each `symbol` up to date; record and return how each fared. A ticker that fails holds up no other.
 
-    The run and its answers are stored as `flow_runs` and `responses`, with times in UTC, so that the reports on
-    retries, the allowance and the schedule can be run on the warehouse.
+    The run, its ticker list and its answers are stored too, with times in UTC, so that the reports on runs, retries,
+    the allowance and the schedule can be run on the warehouse. The list has each symbol once, in sorted order.
     """
-    _record(warehouse, run)
+    _record(warehouse, run, symbols)
     requests = symbols.select("symbol", F.lit(run.output_size).alias("output_size"))
     responses = fetch_and_land(requests, client, warehouse.responses_folder, run.run_id, policy)
     load_responses(warehouse, responses)
     return warehouse.record_report("fetch_outcomes", retry_outcomes(responses))
 
 
-def _record(warehouse: Warehouse, run: Run) -> None:
+def _record(warehouse: Warehouse, run: Run, symbols: DataFrame) -> None:
     """Response ids are made from the run's, so a second run under it would pass for copies of the first."""
     runs = warehouse.runs
     runs.open_for_writing()
@@ -49,4 +52,8 @@ def _record(warehouse: Warehouse, run: Run) -> None:
     log.info("Starting %s", run)
     columns = {name: F.lit(value) for name, value in asdict(run).items()}
     now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    runs.append(warehouse.spark.range(1, numPartitions=1).withColumns({**columns, "started_at": now}))
+    one_row = warehouse.spark.range(1, numPartitions=1)
+    columns["started_at"] = F.lit(one_row.select(now.cast("string")).first()[0]).cast("timestamp_ntz")
+    runs.append(one_row.withColumns(columns))
+    listed = symbols.select("symbol").distinct().withColumns(columns)
+    record_lists(warehouse, materialize(running_count(listed, ["list_id"], ["symbol"], "slot")))

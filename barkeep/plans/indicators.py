@@ -1,14 +1,31 @@
 """Averages, changes and other measures along each symbol's history."""
 
+from datetime import date
+from decimal import Decimal
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.analytics import gaps, quality, risk, trends
+from barkeep.analytics import gaps, portfolios, quality, risk, trends
 from barkeep.schemas import KEY
 from barkeep.sources.tables import InputTables
+from barkeep.sql import run_sql
 
 FEATURED_SYMBOL = "ZYVRO"
 
+# A null parameter sets no condition.
+CLOSE_RANGES_SQL = """
+    SELECT
+        symbol, count(*) AS n_days, min(date) AS first_date, max(date) AS last_date,
+        min(price) AS low_close, max(price) AS high_close
+    FROM stocks
+    WHERE (:leave_out IS NULL OR symbol != :leave_out)
+        AND (:since IS NULL OR date >= :since)
+        AND (:min_price IS NULL OR price >= :min_price)
+    GROUP BY symbol
+"""
+
 
 def sample_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-day moving average of every symbol in the three-column table."""
@@ -55,6 +72,25 @@ def moving_avg_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.crossovers(InputTables(spark, data_dir).stocks)
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding each symbol only while its five-day average is above its seven-day one earns, against holding it."""
+    return portfolios.crossover_backtest(InputTables(spark, data_dir).stocks)
+
+
+def sql_with_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's range of dates and closes, by one SQL statement that runs with three sets of bound values.
+
+    The first sets no condition, the second all three, and the third shows that a value full of SQL is only data.
+    """
+    calls = [
+        {"leave_out": None, "since": None, "min_price": None},
+        {"leave_out": FEATURED_SYMBOL, "since": date(2025, 1, 2), "min_price": Decimal("10.0000")},
+        {"leave_out": f"{FEATURED_SYMBOL}' OR '1'='1", "since": None, "min_price": Decimal("0.0001")},
+    ]
+    results = [run_sql(spark, data_dir, CLOSE_RANGES_SQL, values) for values in calls]
+    return reduce(DataFrame.union, [rows.select(F.lit(n).alias("call_no"), "*") for n, rows in enumerate(results, 1)])
+
+
 def gain_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken runs of three or more rising or falling closes."""
     return trends.streaks(InputTables(spark, data_dir).stocks)

@@ -1,8 +1,10 @@
 """Reports on fetches and loads. None of them stores anything."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barkeep.analytics import fetch_log, payloads, quality, write_log
+from barkeep.analytics import fetch_log, payloads, quality, schedule, write_log
 from barkeep.sources.tables import InputTables
 
 
@@ -45,7 +47,8 @@ def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     It also shows the runs that broke off or never got an answer, which reports built on answers alone miss.
     """
     tables = InputTables(spark, data_dir)
-    return fetch_log.run_summaries(tables.flow_runs, tables.watchlists, tables.responses)
+    lists = tables.optional("run_lists")
+    return fetch_log.run_summaries(tables.flow_runs, tables.watchlists if lists is None else lists, tables.responses)
 
 
 def request_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +60,13 @@ def request_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_log.quota_usage(tables.responses, tables.flow_runs)
 
 
-def missed_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekdays on which a list's scheduled run did not start.
+def missed_scheduled_runs(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """The weekdays on which a list's scheduled run did not start, up to `as_of` or the last run of any kind.
 
     A run that never starts leaves no failure behind, so no other report shows it.
     """
-    return fetch_log.missed_runs(InputTables(spark, data_dir).flow_runs)
+    tables = InputTables(spark, data_dir)
+    return schedule.missed_runs(tables.flow_runs, tables.optional("list_schedules"), as_of)
 
 
 def upsert_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Loads, each run from the input tables into a stored table and answered from what is read back."""
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,13 @@ from barkeep.ingest.indicator_table import build_indicators, refresh_indicators
 from barkeep.ingest.legacy import migrate
 from barkeep.ingest.prices import coverage, import_prices, set_up, table_figures
 from barkeep.ingest.responses import OnError, load_responses
+from barkeep.ingest.scheduled import entry_results, run_schedule
 from barkeep.ingest.strict_runs import load_runs_strictly
 from barkeep.ingest.untyped import import_legacy_prices, load_responses_as_text
-from barkeep.ingest.writes import append_strictly, load_in_increments, load_writes
+from barkeep.ingest.writes import append_strictly, load_in_increments, load_with_receipts, load_writes
 from barkeep.schemas import BAR, KEY
 from barkeep.scratch import materialize, new_folder
+from barkeep.sources.recorded_replies import RecordedReplies
 from barkeep.sources.tables import InputTables
 from barkeep.sources.writes import winning_writes
 from barkeep.storage.csv_export import export_sorted, read_export
@@ -100,7 +102,21 @@ def ingest_skip_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_to_weekly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: load the fetched documents, then rank the stored table's four latest weeks."""
-    return recent_weekly_ranks(daily_ingest(spark, data_dir))
+    tables = InputTables(spark, data_dir)
+    warehouse = warehouse_with_prices(tables, "daily-ingest")
+    load_responses(warehouse, tables.responses)
+    return recent_weekly_ranks(warehouse.recent_bars(weeks=4), weeks=4)
+
+
+def scheduled_fetch_and_load(spark: SparkSession, data_dir: str, until: date = date(2026, 1, 30)) -> DataFrame:
+    """How every listed ticker fared in every scheduled run up to `until`, read from the store that the job leaves.
+
+    This is the whole job: it fetches from the recorded replies, loads the prices, and keeps each run with its ticker
+    list and the state of each extract, transform and load.
+    """
+    tables, warehouse = InputTables(spark, data_dir), Warehouse.scratch(spark, "scheduled")
+    run_schedule(warehouse, tables.list_schedules, tables.watchlists, RecordedReplies(tables.service_replies), until)
+    return entry_results(warehouse)
 
 
 def landed_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +138,17 @@ def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.bars()
 
 
+def load_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts of a load of the flattened rows: per batch and ticker, the rows added, overwritten and too late.
+
+    The table shows only what won; the receipts tell what became of every write.
+    """
+    tables = InputTables(spark, data_dir)
+    receipts = load_with_receipts(warehouse_with_prices(tables, "receipts"), tables.bar_writes)
+    log.info("The load wrote %d rows", receipts.rows_written)
+    return receipts.per_ticker
+
+
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 1, 21)) -> DataFrame:
     """A recovery drill: load in two increments, stop before the second is recorded, and start again.
 

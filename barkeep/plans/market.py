@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barkeep.analytics import comovement, leaderboards, market
+from barkeep.analytics import comovement, leaderboards, market, portfolios
 from barkeep.analytics.trends import typed_closes
 from barkeep.sources.tables import InputTables
 from barkeep.sources.writes import winning_writes
@@ -71,6 +71,12 @@ def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.change_quantiles(InputTables(spark, data_dir).stocks)
 
 
+def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker list as one equally weighted portfolio: its growth each day, and its value from 100 on."""
+    tables = InputTables(spark, data_dir)
+    return portfolios.list_performance(tables.watchlists, tables.stocks)
+
+
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the daily changes of tickers on the same list move together."""
     tables = InputTables(spark, data_dir)

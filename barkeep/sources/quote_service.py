@@ -26,6 +26,8 @@ from barkeep.sources.documents import is_usable, read_envelopes
 
 log = logging.getLogger(__name__)
 
+TIMEOUT_SECONDS = 30
+
 # A response id is the run's id, then the attempt, then the request's place within the attempt.
 _RUN_BITS, _ATTEMPT_BITS, _PLACE_BITS = 32, 3, 28
 _ANSWERS_PER_BATCH = 50
@@ -59,7 +61,7 @@ class FetchPolicy:
     requests_per_minute: float | None = None
 
 
-def http_client(url: str, api_key: str, timeout_seconds: float = 30) -> Client:
+def http_client(url: str, api_key: str, timeout_seconds: float = TIMEOUT_SECONDS) -> Client:
     """A client for the service's query endpoint at `url`."""
     if not api_key.strip():
         raise ValueError("The quote service needs an API key.")

@@ -1,6 +1,8 @@
 """Ad hoc SQL over a data folder, accepting window queries as they are written for SQLite."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from barkeep.functions.dates import week_number_sql
 from barkeep.sources.tables import InputTables
@@ -16,6 +18,17 @@ _DATE_CODES = {
 }
 
 
+def run_sql(
+    spark: SparkSession, data_dir: str, statement: str, parameters: Mapping[str, object] | Sequence[object] = ()
+) -> DataFrame:
+    """The result of `statement` in a `sql_session`, with values for its markers: by name for `:name`, in turn for `?`.
+
+    Spark binds the values with their Python types, such as `date` and `Decimal`. They are never read as SQL.
+    """
+    values = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
+    return sql_session(spark, data_dir).sql(statement, values or None)
+
+
 def sql_session(spark: SparkSession, data_dir: str) -> SparkSession:
     """A session of its own in which each table of `data_dir` is a view.
 

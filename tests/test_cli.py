@@ -58,6 +58,11 @@ def test_a_warehouse_is_loaded_queried_and_exported(spark, warehouse, awkward_di
     capsys.readouterr()
     run("sql", "SELECT count(*) FROM stocks", "--data", warehouse.root)
     assert str(len(expected)) in capsys.readouterr().out
+    run("sql", "SELECT :on + 1, :none", "--param", "on:date=2026-01-31", "--param", "none", "--data", warehouse.root)
+    assert "2026-02-01" in capsys.readouterr().out
+
+    run("compact", *here)
+    assert sorted_tuples(spark.read.parquet(warehouse.prices.path), *warehouse.bars().columns) == expected
 
 
 def test_prices_go_to_a_database_and_come_back(spark, warehouse, awkward_dir, tmp_path, monkeypatch):

@@ -11,7 +11,8 @@ import pytest
 
 from barkeep.analytics.fetch_log import retry_outcomes
 from barkeep.ingest.daily import Run, fetch_and_load
-from barkeep.plans.load_reports import request_quota_usage
+from barkeep.plans.indicators import fetch_worklist
+from barkeep.plans.load_reports import request_quota_usage, run_summaries
 from barkeep.sources import quote_service
 from barkeep.sources.quote_service import Answer, FetchPolicy, Request, fetch_and_land, http_client
 from barkeep.sources.tables import read_table
@@ -66,6 +67,19 @@ def test_daily_runs_keep_the_table_current_and_leave_what_the_reports_need(spark
         assert timedelta(0) < fetched_at - started_at < timedelta(minutes=10)
 
 
+def test_each_run_is_summarised_against_the_list_that_it_had(spark, warehouse):
+    def client(request: Request) -> Answer:
+        return Answer(200 if request.symbol == "A" else 503, GOOD)
+
+    for run, symbols in ((Run(1, list_id=5), "ABC"), (Run(2, list_id=6), "AD"), (Run(3, list_id=5), "AA")):
+        listed = requests_for(spark, *[(symbol, "compact") for symbol in symbols])
+        fetch_and_load(warehouse, listed, client, run, FetchPolicy(retries=0, connections=1))
+    summaries = sorted_tuples(run_summaries(spark, warehouse.root), "run_id", "n_listed", "n_first_try", "n_failed")
+    assert summaries == [(1, 3, 1, 2), (2, 2, 1, 1), (3, 1, 1, 0)]
+    worklist = sorted_tuples(fetch_worklist(spark, warehouse.root), "symbol", "n_lists", "action")
+    assert worklist == [("A", 2, "none"), ("D", 1, "backfill")]
+
+
 def test_a_symbol_is_asked_for_once_and_in_full_if_anyone_wants_that(spark, tmp_path):
     def client(request: Request) -> Answer:
         return Answer(404, request.output_size)

@@ -1,3 +1,7 @@
+from datetime import date
+from decimal import Decimal
+
+from barkeep import sql
 from barkeep.sql import sql_session
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -25,3 +29,10 @@ def test_a_window_by_week_with_a_zero_divisor(spark, awkward_dir):
 def test_the_callers_session_is_left_alone(spark, awkward_dir):
     sql_session(spark, awkward_dir)
     assert spark.conf.get("spark.sql.ansi.enabled") == "true" and not spark.catalog.tableExists("stocks")
+
+
+def test_bound_values_keep_their_types_and_are_never_read_as_sql(spark, awkward_dir):
+    values = {"a": "'; DROP VIEW stocks -- :b ? {c} ${d} \\", "b": date(2025, 1, 2), "c": Decimal("0.0001"), "d": None}
+    assert tuple(sql.run_sql(spark, awkward_dir, "SELECT :a, :b, :c, :d", values).first()) == tuple(values.values())
+    matches = "SELECT count(DISTINCT symbol) FROM stocks WHERE symbol IN (?, ?)"
+    assert tuples(sql.run_sql(spark, awkward_dir, matches, ['Å,"Q"', "abc') OR ('1'='1"])) == [(1,)]

@@ -9,7 +9,7 @@ from barkeep.analytics.trends import latest_days, sorted_moving_average, sorted_
 from barkeep.schemas import CLOSES, STOCKS
 from tests.support import bar, frame, sorted_tuples, tuples
 
-# Made-up closes of three symbols on the twelve weekdays from 1 to 16 June 2026.
+# The sample closes of FIXTURES.md, section 2, not real prices: three symbols on the weekdays from 1 to 16 June 2026.
 DAYS = [date(2026, 6, 1) + timedelta(days=number) for number in range(16) if number % 7 < 5]
 SERIES = {
     "AAPL": [300.00, 303.50, 301.20, 305.80, 307.34, 309.10, 306.40, 311.75, 314.20, 312.90, 318.05, 320.40],
