@@ -114,7 +114,8 @@ def _postings(keys: np.ndarray, doc_ids: np.ndarray, n_buckets: int, hot: dict[s
 
     def per_bucket(values: np.ndarray) -> pa.Array:
         offsets = (offsets_of(sizes[filled]) * values.itemsize).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(filled), [None, pa.py_buffer(offsets), pa.py_buffer(values[order])])
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]
+        return pa.Array.from_buffers(pa.binary(), len(filled), buffers)
 
     columns = [filled.astype(np.int32), per_bucket(keys.astype(np.uint32)), per_bucket(doc_ids)]
     return pa.record_batch(columns, names=["bucket", "signatures", "doc_ids"])

@@ -42,7 +42,8 @@ class RepeatFilter:
         """The filter for the column `_hash`. Each task sums its own counters, and only blocks of them are shuffled."""
         n_blocks = rows.count() // _ROWS_PER_BLOCK + 1
         blocks = rows.groupBy(_block(n_blocks).alias("block")).agg(
-            F.count("*").alias("n_rows"), *[F.try_sum(_counter(probe)).alias(f"sum_{probe}") for probe in range(_PROBES)]
+            F.count("*").alias("n_rows"),
+            *[F.try_sum(_counter(probe)).alias(f"sum_{probe}") for probe in range(_PROBES)],
         )
         twice = [_at_least_two(F.col(f"sum_{probe}"), F.col("n_rows")) for probe in range(_PROBES)]
         with_repeats = blocks.where(reduce(and_, [counters != 0 for counters in twice]))

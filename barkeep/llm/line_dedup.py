@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.llm.frames import join_edits, join_groups, stored
@@ -51,4 +51,5 @@ def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
     stripped = lines.withColumn("line", F.btrim("line", F.lit(string.whitespace))).where(F.length("line") >= min_length)
     key = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
     keys = stripped.select(*_ROW, "position", key.alias("key"))
-    return keys.select(*_ROW, "position", F.xxhash64("key").alias("hash_a"), F.xxhash64(F.lit(1), "key").alias("hash_b"))
+    hashes = [F.xxhash64("key").alias("hash_a"), F.xxhash64(F.lit(1), "key").alias("hash_b")]
+    return keys.select(*_ROW, "position", *hashes)

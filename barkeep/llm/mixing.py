@@ -116,7 +116,8 @@ def _bisect_exponent(sources: DataFrame, n_sources: int, total: int, target: Mix
     for _ in range(_PASSES):
         width /= 2**_HALVINGS_PER_PASS
         steps = sources.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(2**_HALVINGS_PER_PASS - 1))))
-        tried = steps.withColumn("exponent", high - width * F.col("step")).groupBy("exponent").agg(within.alias("within"))
+        midpoints = steps.withColumn("exponent", high - width * F.col("step"))
+        tried = midpoints.groupBy("exponent").agg(within.alias("within"))
         high = min((midpoint.exponent for midpoint in tried.where("within").collect()), default=high)
     return high
 

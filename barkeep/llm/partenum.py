@@ -30,7 +30,7 @@ class PartEnum:
 
     def __post_init__(self):
         if not 1 <= self.percent <= 100 or self.parts < 2 or self.surplus < 1:
-            raise ValueError("PartEnum needs a percentage from 1 to 100, two parts or more, and a surplus of 1 or more.")
+            raise ValueError("PartEnum needs a percentage from 1 to 100, two or more parts and a surplus of 1 or more.")
 
     def bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(number of the set, band) for each band that a set takes part in. Empty sets take part in none.

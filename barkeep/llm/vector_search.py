@@ -149,7 +149,8 @@ class TopK:
 
     def matches(self) -> pa.Table:
         query_ids = self._query_ids[np.nonzero(self._filled)[0]]
-        return pa.table({"query_id": query_ids, "vec_id": self._vec_ids[self._filled], "score": self._scores[self._filled]})
+        vec_ids, scores = self._vec_ids[self._filled], self._scores[self._filled]
+        return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
 
     def _candidates(self, page: Page, some: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(query, vector, upper bound) where the cells leave a chance, each query's highest bound first."""

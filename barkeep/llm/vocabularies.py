@@ -117,7 +117,8 @@ class JsonVocabulary:
         steps = [step for stage, members in stages if stage for step in stage.get(members, [stage])]
         steps = [{name: value for name, value in step.items() if name != "trim_offsets"} for step in steps]
         flags = ("lstrip", "rstrip", "single_word", "normalized")
-        return steps in _WORDWISE_PIPELINES and not any(added[flag] for added in config["added_tokens"] for flag in flags)
+        is_loose = any(added[flag] for added in config["added_tokens"] for flag in flags)
+        return steps in _WORDWISE_PIPELINES and not is_loose
 
 
 class PieceVocabulary:

@@ -35,7 +35,7 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
-    """Each text's distinct runs of `width` words, as sorted hashes. Fewer words make one shingle, and none make none."""
+    """Each text's distinct runs of `width` words, as sorted hashes. Fewer words make one shingle; none make none."""
     words = split_words(texts).hashes
     # Zeros after each text keep a short text's only shingle from reaching into the next.
     starts = offsets_of(words.lengths + width)

@@ -32,7 +32,8 @@ def groups() -> dict[str, tuple[int | None, int]]:
 def test_marks_equal_a_plain_grouping_however_full_the_filter_is(large_spark, filter_words):
     of_text, whole = groups(), [(doc_id, text or "") for doc_id, text in ROWS]
     expected = [
-        (doc_id, *of_text[text], doc_id == of_text[text][0], sha256(text.encode()).hexdigest()) for doc_id, text in whole
+        (doc_id, *of_text[text], doc_id == of_text[text][0], sha256(text.encode()).hexdigest())
+        for doc_id, text in whole
     ]
     marks = mark_copies(documents(large_spark, ROWS), filter_words)
     assert Counter(tuples(marks)) == Counter(expected) and not runs_python(marks)

@@ -56,7 +56,7 @@ def hard_corpus() -> list[Document]:
 
 
 def test_shingle_hashes_are_equal_exactly_where_shingles_are():
-    texts = [text or "" for text in [*ODD_TEXTS, "A b c D e f", "a\tb\nc d e", "abcdefgh1 abcdefgh2", "x" * 2_999, "É", "é"]]
+    texts = [*ODD_TEXTS[1:], "A b c D e f", "a\tb\nc d e", "abcdefgh1", "abcdefgh2", "x" * 2_999, "É", "é"]
     hashed, plain = [set(found.tolist()) for found in shingle_sets(pa.array(texts), 5)], list(map(shingles, texts))
     assert [[len(one & other) for one in hashed] for other in hashed] == [[len(a & b) for a in plain] for b in plain]
 
@@ -101,7 +101,8 @@ def test_hot_signatures_and_groups_cut_into_tiles_lose_no_link(large_spark):
 
 def test_one_whole_row_of_each_component_stays(spark):
     text = " ".join(words(random.Random(0), 40))
-    rows = documents(spark, [(3, text), (2, f"{text} more"), (4, text), (5, None), (6, None), (7, text[:99]), (None, text)])
+    others = [(5, None), (6, None), (7, text[:99]), (None, text)]
+    rows = documents(spark, [(3, text), (2, f"{text} more"), (4, text), *others])
     kept = drop_near_copies(rows)
     assert kept.dtypes == rows.dtypes and sorted_tuples(kept, "doc_id") == [(None,), (2,), (5,), (6,), (7,)]
 

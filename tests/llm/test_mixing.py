@@ -13,7 +13,8 @@ TOKENS = {"web": 900_000, "books": 90_000, "code": 9_000, None: 1_000}
 
 
 def weights(spark, target: MixTarget) -> list:
-    return source_weights(spark.createDataFrame(TOKENS.items(), "source string, source_tokens bigint"), target).collect()
+    sources = spark.createDataFrame(TOKENS.items(), "source string, source_tokens bigint")
+    return source_weights(sources, target).collect()
 
 
 def entropy(sources: list) -> float:

@@ -48,7 +48,8 @@ def test_padding_is_under_one_percent():
 
 def test_sequences_hold_the_library_ids_of_every_row(large_spark):
     rows = [*prose(80), *odd_documents(), (5_000, "far longer than a sequence " * 5_000)]
-    sequences = pack_documents(documents(large_spark, rows), tokenizer_file(TOKENIZER), 2, HarmonicPacker(512), pad_id=7)
+    corpus = documents(large_spark, rows)
+    sequences = pack_documents(corpus, tokenizer_file(TOKENIZER), 2, HarmonicPacker(512), pad_id=7)
     found, sequences = Counter(), sequences.collect()
     for sequence in sequences:
         ids, offset = np.frombuffer(sequence.ids, "<u4").tolist(), 0

@@ -41,7 +41,8 @@ def test_files_read_back_as_the_library_encodes(large_spark, tmp_path, name, bit
     # What a lost attempt of a task might leave behind.
     (shards[0].parent / "shard-0-lost.bin").write_bytes(shards[0].read_bytes()[:100])
     assert sorted_tuples(read_token_files(large_spark, folder)) == expected
-    assert sorted_tuples(read_token_files(large_spark, folder, (3, 500))) == [row for row in expected if 3 <= row[0] <= 500]
+    some = read_token_files(large_spark, folder, doc_ids=(3, 500))
+    assert sorted_tuples(some) == [row for row in expected if 3 <= row[0] <= 500]
 
 
 def test_a_shard_gives_any_range_and_any_document():

@@ -37,7 +37,8 @@ def fitted(fired: np.ndarray) -> LabelModel:
 
 @pytest.fixture(scope="module")
 def model(large_spark):
-    given = [*[(doc_id, int(doc_id % 7 == 0)) for doc_id in range(300)], (0, 0), (None, 1), (301, None), (302, 5), (-9, 1)]
+    given = [(doc_id, int(doc_id % 7 == 0)) for doc_id in range(300)]
+    given += [(0, 0), (None, 1), (301, None), (302, 5), (-9, 1)]
     rows = [*corpus(KNOWN_INSULTS, INVENTED_INSULTS), *odd_documents()]
     return train(documents(large_spark, rows), labels(large_spark, given), max_examples=280)
 
@@ -77,7 +78,8 @@ def test_the_whole_text_counts_and_odd_rows_are_clean(spark, model):
     rows = documents(spark, [*odd_documents(), (1, long), (2, f"{long} worthless grubnik idiot")])
     scores = tuples(model.score(rows), "doc_id", "score", "predicted")
     assert len(scores) == len(odd_documents()) + 2
-    assert all(0 <= score <= 1 and predicted == (score >= THRESHOLD) == (doc_id == 2) for doc_id, score, predicted in scores)
+    for doc_id, score, predicted in scores:
+        assert 0 <= score <= 1 and predicted == (score >= THRESHOLD) == (doc_id == 2)
     assert sorted_tuples(model.keep_clean(rows)) == sorted_tuples(rows.where("doc_id IS DISTINCT FROM 2"))
 
 

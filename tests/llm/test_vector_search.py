@@ -28,12 +28,14 @@ def all_scores(rows, queries, k: int) -> list[tuple]:
 @pytest.mark.parametrize(("bits", "page_components", "shard_components"), [(5, 1 << 18, 1 << 22), (1, 400, 1_500)])
 def test_results_equal_those_of_scoring_everything(spark, bits, page_components, shard_components):
     chance = np.random.default_rng(0)
-    plain = [*chance.integers(-40, 40, (400, 8)).tolist(), *chance.integers(-1, 2, (100, 8)).tolist(), *[[30] * 8] * 200]
+    spread, tied = chance.integers(-40, 40, (400, 8)).tolist(), chance.integers(-1, 2, (100, 8)).tolist()
+    plain = [*spread, *tied, *[[30] * 8] * 200]
     odd = [None, [], [1, None], [0] * 8, [5], [-3] * 11, [2**62, 1], [-(2**62), 2**40], [2**62, 2], [2**31] * 8]
     rows = [*zip(chance.permutation(len(plain)).tolist(), plain), *enumerate(odd, 1_000), (None, [9] * 8)]
     rows += rows[:2]
     queries = [*rows[::9], *rows[-13:]]
-    found = search(build_index(vectors(spark, rows), bits, page_components), vectors(spark, queries), 7, shard_components)
+    index = build_index(vectors(spark, rows), bits, page_components)
+    found = search(index, vectors(spark, queries), 7, shard_components)
     assert sorted_tuples(found) == all_scores(rows, queries, 7)
 
 

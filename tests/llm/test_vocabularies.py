@@ -21,7 +21,8 @@ def encoded(encoder: Encoder, texts: list[str | None]) -> list[list[int]]:
 def test_encoding_by_pre_tokens_equals_encoding_whole_texts(name):
     chance, fragments = random.Random(1), [*FRAGMENTS, "<|endoftext|>", "<s>"]
     texts = [*ODD_TEXTS, *["".join(chance.choices(fragments, k=chance.randint(0, 12))) for _ in range(10_000)]]
-    assert encoded(Encoder(read_vocabulary(tokenizer_file(name))), texts) == [[*ids, 9] for ids in library_ids(name, texts)]
+    encoder = Encoder(read_vocabulary(tokenizer_file(name)))
+    assert encoded(encoder, texts) == [[*ids, 9] for ids in library_ids(name, texts)]
 
 
 @pytest.mark.parametrize(("name", "bound"), [(TOKENIZERS[0], "MAX_REMEMBERED"), (TOKENIZERS[1], "MAX_REMEMBERED_IDS")])
