@@ -39,7 +39,7 @@ class Ragged:
         return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
     def sums(self) -> np.ndarray:
-        """The sum of each list of counts or booleans."""
+        """The sum of each list of integers or booleans, in 64 bits."""
         return np.diff(offsets_of(self.values)[self.offsets])
 
     def where(self, keep: np.ndarray) -> "Ragged":

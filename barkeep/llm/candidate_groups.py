@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barkeep.llm.arrays import offsets_of, scrambled, text_slices
+from barkeep.llm.arrays import Ragged, offsets_of, scrambled, text_slices
 from barkeep.llm.partenum import PartEnum
 from barkeep.llm.words import shingle_sets
 from barkeep.operators.skew import rows_per_task, shuffle_partitions
@@ -28,7 +28,7 @@ MAX_HOT_SIGNATURES = 1_000_000
 # Hot signatures are looked for in so large a random part of the documents that each is seen about this often.
 _SIGHTINGS = 32
 _POSTING_SLICE_BYTES = 2 << 20
-_POSTINGS = "bucket int, signatures binary, doc_ids binary"
+_POSTINGS = "bucket int, hashes binary, owners binary"
 _SHARED = "doc_id bigint, parity int, frequency bigint, group bigint, n bigint"
 
 
@@ -44,7 +44,8 @@ def candidate_groups(texts: DataFrame, quotas: DataFrame, scheme: PartEnum, widt
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _POSTING_SLICE_BYTES):
-            yield _postings(*_keyed_signatures(rows, scheme, width, n_buckets), n_buckets, hot.value)
+            keys, doc_ids = _keyed_signatures(rows, scheme, width, n_buckets)
+            yield _postings(_salted(keys, doc_ids, n_buckets, hot.value["key"]), doc_ids)
 
     def count(postings: pa.Table) -> pa.Table:
         return _shared_signatures(postings, n_buckets, hot.value)
@@ -62,16 +63,48 @@ def candidate_groups(texts: DataFrame, quotas: DataFrame, scheme: PartEnum, widt
     )
 
 
+def unique_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
+    """(`set_key`, `n_unique`): at least how many shingles of a set are in no other of `texts`, if any.
+
+    A shingle leaves a slice of texts once: with its set's key if only one set there has it, and otherwise with 0.
+    """
+    n_buckets = n_shingles // SIGNATURES_PER_BUCKET + 1
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, _POSTING_SLICE_BYTES):
+            sets = shingle_sets(rows["text"], width)
+            keys, first, counts = np.unique(_keys(sets.values, n_buckets), return_index=True, return_counts=True)
+            yield _postings(keys, np.where(counts == 1, set_keys(sets)[sets.owners[first]], 0))
+
+    def count(postings: pa.Table) -> pa.Table:
+        shingles, owners = _unpacked(postings)
+        _, first, counts = np.unique(shingles, return_index=True, return_counts=True)
+        alone = owners[first[counts == 1]]
+        return pa.table(list(np.unique(alone[alone != 0], return_counts=True)), names=["set_key", "n"])
+
+    counted = texts.mapInArrow(post, _POSTINGS).groupBy("bucket").applyInArrow(count, "set_key bigint, n bigint")
+    return counted.groupBy("set_key").agg(F.sum("n").alias("n_unique"))
+
+
+def set_keys(sets: Ragged) -> np.ndarray:
+    """A 64-bit name for each set of hashes."""
+    return Ragged(sets.values.view(np.int64), sets.offsets).sums()
+
+
+def _keys(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """A bucket below `n_buckets` for each hash, followed by 32 other bits of it."""
+    buckets = (hashes >> np.uint64(32)).view(np.int64) * n_buckets >> 32
+    return buckets << 32 | hashes.view(np.int64) & 0xFFFFFFFF
+
+
 def _keyed_signatures(
     rows: pa.RecordBatch, scheme: PartEnum, width: int, n_buckets: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each signature's key and doc_id. A key is a bucket of the band's parity, followed by 32 bits of the hash."""
+    """Each signature's key and doc_id. Its bucket has the parity of its band."""
     sets = shingle_sets(rows["text"], width)
     members, bands = scheme.bands(sets.lengths)
     signatures = scheme.signatures(sets.take(members), bands)
-    high_bits = (signatures.values >> np.uint64(32)).view(np.int64)
-    buckets = (high_bits * (n_buckets // 2) >> 32 << 1) + np.repeat(bands % 2, signatures.lengths)
-    keys = buckets << 32 | signatures.values.view(np.int64) & 0xFFFFFFFF
+    keys = _keys(signatures.values, n_buckets) & ~(1 << 32) | np.repeat(bands % 2 << 32, signatures.lengths)
     return keys, np.repeat(rows["doc_id"].to_numpy()[members], signatures.lengths)
 
 
@@ -100,14 +133,19 @@ def _hot_signatures(texts: DataFrame, scheme: PartEnum, width: int, n_buckets: i
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
-def _postings(keys: np.ndarray, doc_ids: np.ndarray, n_buckets: int, hot: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row per bucket. A hot signature goes by its place in `hot` to a further bucket, picked by the document."""
-    if len(hot["key"]):
-        place = np.searchsorted(hot["key"], keys)
-        is_hot = hot["key"].take(place, mode="clip") == keys
-        lane = (scrambled(doc_ids[is_hot]) % np.uint64(n_buckets // 2)).view(np.int64)
-        keys[is_hot] = (n_buckets + 2 * lane + (keys[is_hot] >> 32) % 2) << 32 | place[is_hot]
-    buckets = (keys >> 32).astype(np.min_scalar_type(2 * n_buckets))
+def _salted(keys: np.ndarray, doc_ids: np.ndarray, n_buckets: int, hot_keys: np.ndarray) -> np.ndarray:
+    """`keys`, each hot one replaced by a further bucket that the document picks and its place in `hot_keys`."""
+    if not len(hot_keys):
+        return keys
+    place = np.searchsorted(hot_keys, keys)
+    lane = (scrambled(doc_ids) % np.uint64(n_buckets // 2)).view(np.int64)
+    salted = (n_buckets + 2 * lane + (keys >> 32) % 2) << 32 | place
+    return np.where(hot_keys.take(place, mode="clip") == keys, salted, keys)
+
+
+def _postings(keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with the rest of its keys and their owners as bytes."""
+    buckets = (keys >> 32).astype(np.min_scalar_type(keys.max(initial=0) >> 32))
     order = np.argsort(buckets, kind="stable")
     sizes = np.bincount(buckets)
     filled = np.flatnonzero(sizes)
@@ -117,15 +155,19 @@ def _postings(keys: np.ndarray, doc_ids: np.ndarray, n_buckets: int, hot: dict[s
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]
         return pa.Array.from_buffers(pa.binary(), len(filled), buffers)
 
-    columns = [filled.astype(np.int32), per_bucket(keys.astype(np.uint32)), per_bucket(doc_ids)]
-    return pa.record_batch(columns, names=["bucket", "signatures", "doc_ids"])
+    columns = [filled.astype(np.int32), per_bucket(keys.astype(np.uint32)), per_bucket(owners)]
+    return pa.record_batch(columns, names=["bucket", "hashes", "owners"])
+
+
+def _unpacked(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    hashes, owners = (b"".join(postings[name].to_pylist()) for name in ("hashes", "owners"))
+    return np.frombuffer(hashes, np.uint32), np.frombuffer(owners, np.int64)
 
 
 def _shared_signatures(postings: pa.Table, n_buckets: int, hot: dict[str, np.ndarray]) -> pa.Table:
     """For each document, the number `n` of its signatures in one bucket with each frequency above 1 and group."""
     bucket = postings["bucket"][0].as_py()
-    signatures = np.frombuffer(b"".join(postings["signatures"].to_pylist()), np.uint32)
-    doc_ids = np.frombuffer(b"".join(postings["doc_ids"].to_pylist()), np.int64)
+    signatures, doc_ids = _unpacked(postings)
     if bucket >= n_buckets:
         frequency, group = hot["frequency"][signatures], hot["group"][signatures]
     else:

@@ -2,38 +2,26 @@
 
 1. Documents with the same set of shingles are represented by one of them.
 2. PartEnum signatures put the representatives in groups, so that every similar pair shares one.
-3. Each group is cut into tiles of bounded size. A task compares the sets of a tile exactly and returns only the
-   links that join something new, fewer than it has documents. A group's first member is in all of its tiles, so a
-   large group of near copies is connected here, in linear time.
-4. If a group was cut and is not yet one component, the members outside its largest component are compared with
-   all others, again in tiles. So no link is lost.
+3. The members of each group are compared exactly, and the links that are found make the components.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barkeep.llm.arrays import Ragged, offsets_of, text_slices
-from barkeep.llm.candidate_groups import candidate_groups
+from barkeep.llm.arrays import text_slices
+from barkeep.llm.candidate_groups import candidate_groups, set_keys
 from barkeep.llm.frames import broadcast_if_small, join_groups, stored
 from barkeep.llm.partenum import PartEnum
 from barkeep.llm.tables import ids_and_texts
+from barkeep.llm.verification import CHUNK_SHINGLES, Verifier
 from barkeep.llm.words import shingle_sets
-from barkeep.operators.components import connected_components
-from barkeep.operators.skew import shuffle_partitions, skew_join
 
-# A tile holds one or two chunks of about this many shingles, each document counting for _DOCUMENT_WEIGHT more.
-CHUNK_SHINGLES = 500_000
-
-_DOCUMENT_WEIGHT = 250
-_LINKS_PER_BATCH = 10_000
-_PROFILES = "doc_id bigint, n_shingles bigint, set_digest binary, least_shared array<bigint>"
+_PROFILES = "doc_id bigint, n_shingles bigint, set_digest binary, set_key bigint, least_shared array<bigint>"
 
 
 def similar_components(
@@ -54,13 +42,13 @@ def similar_components(
         return (_profiles(rows, scheme, width) for rows in text_slices(batches))
 
     profiles = stored(ids_and_texts(documents).mapInArrow(profile, _PROFILES), "shingle-profiles")
-    classes = profiles.dropna(subset=["set_digest"]).groupBy("set_digest", "n_shingles", "least_shared")
+    classes = profiles.dropna(subset=["set_digest"]).groupBy("set_digest", "set_key", "n_shingles", "least_shared")
     classes = stored(classes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), "equal-sets")
     n_shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
 
     texts = ids_and_texts(documents).dropna(subset=["doc_id"])
-    members = candidate_groups(texts, classes.drop("set_digest", "n"), scheme, width, n_shingles)
-    verifier = _Verifier(texts, width, percent, chunk_shingles)
+    members = candidate_groups(texts, classes.drop("n"), scheme, width, n_shingles)
+    verifier = Verifier(texts, classes, width, percent, chunk_shingles)
     roots = verifier.components(stored(members, "candidate-groups"), _links_through_shared_ids(profiles, classes))
 
     root = F.coalesce("root", "doc_id")
@@ -77,105 +65,6 @@ def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) ->
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
-def spanning_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Similar pairs of the non-empty `sets`, by their places, that connect whatever all similar pairs would.
-
-    Each set that is reached is compared at once with all that are not, so a clique takes a single comparison.
-    """
-    sizes = np.array([len(one) for one in sets])
-    _, features, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = Ragged(features, offsets_of(sizes)).where(counts[features] > 1)
-    waiting = np.flatnonzero(100 * shared.lengths >= percent * sizes)
-    # No pair overlaps in more features than either set shares with the others at all.
-    reach = (100 + percent) * shared.lengths
-    reached, marked = [], np.zeros(len(counts), bool)
-    while len(waiting):
-        if not reached:
-            reached, waiting = [waiting[0]], waiting[1:]
-        one = reached.pop()
-        needed = percent * (sizes[one] + sizes[waiting])
-        is_similar = np.minimum(reach[one], reach[waiting]) >= needed
-        if is_similar.any():
-            its_features = shared.values[shared.offsets[one] : shared.offsets[one + 1]]
-            others = shared.take(waiting[is_similar])
-            marked[its_features] = True
-            overlaps = np.add.reduceat(marked[others.values], others.offsets[:-1], dtype=np.int64)
-            marked[its_features] = False
-            is_similar[is_similar] = (100 + percent) * overlaps >= needed[is_similar]
-            yield from ((one, other) for other in waiting[is_similar])
-            reached.extend(waiting[is_similar])
-            waiting = waiting[~is_similar]
-
-
-class _Verifier:
-    """Finds the links within groups of candidates."""
-
-    def __init__(self, texts: DataFrame, width: int, percent: int, chunk_shingles: int):
-        self._texts, self._width, self._percent, self._chunk_shingles = texts, width, percent, chunk_shingles
-
-    def components(self, members: DataFrame, known_links: DataFrame) -> DataFrame:
-        """(`doc_id`, `root`) for each document with a link; the root is the smallest doc_id of its component."""
-        members = members.withColumn("weight", F.col("n_shingles") + _DOCUMENT_WEIGHT)
-        groups = members.groupBy("group").agg(
-            F.count("*").alias("n"), F.min("doc_id").alias("first"), self._chunks(F.sum("weight")).alias("n_chunks")
-        )
-        groups = stored(groups.where(F.col("n") > 1), "group-sizes")
-        members = join_groups(members, groups, ["group"], "n")
-
-        every_chunk, own_chunk = F.sequence(F.lit(0), F.col("n_chunks") - 1), F.array(_chunk_of("n_chunks"))
-        tiles = F.when(F.col("doc_id") == F.col("first"), every_chunk).otherwise(own_chunk)
-        links = self._links(members.withColumn("root", F.col("doc_id")), tiles).union(known_links)
-        roots = _roots(links)
-        if groups.where(F.col("n_chunks") > 1).isEmpty():
-            return roots
-        of_cut_groups = members.where(F.col("n_chunks") > 1).join(roots, "doc_id", "left")
-        more = self._links_across_chunks(of_cut_groups.withColumn("root", F.coalesce("root", "doc_id")))
-        return roots if more.isEmpty() else _roots(links.union(more))
-
-    def _links_across_chunks(self, members: DataFrame) -> DataFrame:
-        """Chunks of a group's outsiders are numbered first, then those of its largest component, the core.
-
-        Each outer chunk makes a tile with every later chunk, so only pairs within the core are left out.
-        """
-        members = stored(members.select("group", "doc_id", "weight", "root"), "cut-groups")
-        by_root = members.groupBy("group", "root").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
-        plans = by_root.groupBy("group").agg(
-            F.sum("n").alias("n"),
-            F.max(F.struct("weight", "root"))["root"].alias("core"),
-            self._chunks(F.max("weight")).alias("n_inner"),
-            self._chunks(F.sum("weight") - F.max("weight")).alias("n_outer"),
-        )
-        planned = join_groups(members, stored(plans.where(F.col("n_outer") > 0), "open-groups"), ["group"], "n")
-
-        n_outer, n_chunks = F.col("n_outer"), F.col("n_outer") + F.col("n_inner")
-        in_core = F.col("root") == F.col("core")
-        own = F.when(in_core, n_outer + _chunk_of("n_inner")).otherwise(_chunk_of("n_outer"))
-        partners = F.array_remove(F.sequence(F.lit(0), F.when(in_core, n_outer).otherwise(n_chunks) - 1), own)
-        tiles = F.transform(partners, lambda other: F.least(own, other) * n_chunks + F.greatest(own, other))
-        return self._links(planned, tiles)
-
-    def _links(self, members: DataFrame, tiles: Column) -> DataFrame:
-        """Links (`a`, `b`) between the `root`s of similar members of a group that are in the same one of `tiles`."""
-        width, percent = self._width, self._percent
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _links_in_tiles(batches, width, percent)
-
-        seats = stored(members.select("doc_id", "root", "group", F.explode(tiles).alias("tile")), "tile-members")
-        seated = self._texts.join(broadcast_if_small(seats), "doc_id")
-        # A fixed number of partitions, since the bytes of a tile say little about the work in it.
-        by_tile = seated.repartition(shuffle_partitions(seated.sparkSession), "group", "tile")
-        in_order = by_tile.sortWithinPartitions("group", "tile", "doc_id")
-        return stored(in_order.mapInArrow(compare, "a bigint, b bigint"), "similar-links")
-
-    def _chunks(self, weight: Column) -> Column:
-        return F.ceil(weight / self._chunk_shingles)
-
-
-def _chunk_of(n_chunks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(n_chunks))
-
-
 def _profiles(rows: pa.RecordBatch, scheme: PartEnum, width: int) -> pa.RecordBatch:
     sets = shingle_sets(rows["text"], width)
     members, bands = scheme.bands(sets.lengths)
@@ -187,6 +76,7 @@ def _profiles(rows: pa.RecordBatch, scheme: PartEnum, width: int) -> pa.RecordBa
             "doc_id": rows["doc_id"],
             "n_shingles": sets.lengths,
             "set_digest": pa.array([xxhash.xxh128_digest(one) for one in sets], pa.binary(), mask=~can_link),
+            "set_key": set_keys(sets),
             "least_shared": pa.array(least_shared.tolist(), pa.list_(pa.int64())),
         }
     )
@@ -201,29 +91,3 @@ def _links_through_shared_ids(profiles: DataFrame, classes: DataFrame) -> DataFr
         return sets_of.select("doc_id", "doc_id").toDF("a", "b").limit(0)
     of_mixed = sets_of.distinct().join(mixed, "doc_id", "left_semi").withColumnRenamed("doc_id", "a")
     return of_mixed.join(classes.select("set_digest", F.col("doc_id").alias("b")), "set_digest").select("a", "b")
-
-
-def _links_in_tiles(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    def seated_sets() -> Iterator[tuple[tuple[int, int], int, np.ndarray]]:
-        for rows in text_slices(batches):
-            tiles = zip(rows["group"].to_pylist(), rows["tile"].to_pylist())
-            yield from zip(tiles, rows["root"].to_pylist(), shingle_sets(rows["text"], width))
-
-    def as_batch(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
-        return pa.record_batch(list(np.array(list(pairs), np.int64).reshape(-1, 2).T.copy()), names=["a", "b"])
-
-    links: set[tuple[int, int]] = set()
-    for _, tile in groupby(seated_sets(), key=itemgetter(0)):
-        # Repeated rows are held only once.
-        roots, sets = zip(*{(root, xxhash.xxh128_digest(one)): (root, one) for _, root, one in tile}.values())
-        links.update((roots[a], roots[b]) for a, b in spanning_links(list(sets), percent) if roots[a] != roots[b])
-        if len(links) >= _LINKS_PER_BATCH:
-            yield as_batch(links)
-            links.clear()
-    yield as_batch(links)
-
-
-def _roots(links: DataFrame) -> DataFrame:
-    labels = stored(connected_components(links), "components")
-    least = labels.groupBy("component").agg(F.min("node").alias("root"))
-    return skew_join(labels, least, ["component"], spread_by=["node"]).select(F.col("node").alias("doc_id"), "root")

@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from barkeep.llm import frames, verification
 from barkeep.llm.arrays import Ragged, offsets_of
-from barkeep.llm.jaccard_join import drop_near_copies, similar_components, spanning_links
+from barkeep.llm.jaccard_join import drop_near_copies, similar_components
 from barkeep.llm.partenum import PartEnum
+from barkeep.llm.verification import spanning_links
 from barkeep.llm.words import shingle_sets
 from tests.llm.corpus import ODD_TEXTS, Document, documents, odd_documents, prose, words
 from tests.support import sorted_tuples, tuples
@@ -99,6 +101,20 @@ def test_hot_signatures_and_groups_cut_into_tiles_lose_no_link(large_spark):
     assert Counter(tuples(components)) == Counter(all_pairs_components(rows))
 
 
+def test_texts_that_merely_share_a_passage_are_not_compared_across_chunks(spark, monkeypatch):
+    def stored(rows, purpose):
+        table = frames.stored(rows, purpose)
+        seats.extend([table.count()] if purpose == "tile-members" else [])
+        return table
+
+    seats, chance = [], random.Random(0)
+    monkeypatch.setattr(verification, "stored", stored)
+    passage = words(chance, 60)
+    rows = [(doc_id, " ".join([*passage, str(doc_id), *words(chance, chance.randint(9, 20))])) for doc_id in range(600)]
+    components = similar_components(documents(spark, rows), chunk_shingles=10_000)
+    assert components.where("doc_id = component_id").count() == 600 and seats[0] > 600 and seats[1:] == [0]
+
+
 def test_one_whole_row_of_each_component_stays(spark):
     text = " ".join(words(random.Random(0), 40))
     others = [(5, None), (6, None), (7, text[:99]), (None, text)]
