@@ -1,11 +1,13 @@
 """Remove passages that occur more than once in a corpus, found as repeated runs of sentences."""
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from barkeep.llm.arrays import Ragged, ranges, scrambled, text_slices
 from barkeep.llm.frames import join_edits, join_groups, stored
@@ -18,6 +20,8 @@ CLOSING_MARKS = b"\"')]"
 
 _ROW = ("doc_id", "text_hash")
 _SPANS = "doc_id bigint, text_hash int, span_hash bigint, start int, end int, again boolean"
+_PASSAGE = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+_CUT = pa.struct([("text", pa.string()), ("removed", pa.list_(_PASSAGE))])
 
 
 def remove_repeated_spans(documents: DataFrame, span_sentences: int = 3, min_words: int = 20) -> DataFrame:
@@ -113,16 +117,24 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 
 def _without_passages(texts: DataFrame, min_words: int) -> DataFrame:
-    def between(start: Column, end: Column) -> Column:
-        return F.substring("bytes", start + 1, end - start).cast("string")
-
-    def is_long(passage: Column) -> Column:
-        return F.regexp_count(between(passage["start"], passage["end"]), F.lit(r"\S+")) >= min_words
-
-    passages = F.zip_with("starts", "ends", lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-    chosen = texts.withColumn("bytes", F.col("text").cast("binary"))
-    chosen = chosen.withColumn("removed", F.coalesce(F.filter(passages, is_long), F.array()))
-    kept_from, kept_to = F.array_prepend("removed.end", 0), F.array_append("removed.start", F.length("bytes"))
-    left = chosen.withColumn("text", F.array_join(F.zip_with(kept_from, kept_to, between), ""))
-    n_removed_bytes = (F.length("bytes") - F.octet_length("text")).cast("bigint")
-    return left.select("doc_id", "text", "removed", n_removed_bytes.alias("n_removed_bytes"))
+    def cut_all(touched: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rows = zip(touched.cast(pa.large_binary()), starts.to_pylist(), ends.to_pylist())
+        cuts = [_cut(text.as_py(), *edges, min_words) if text.is_valid else None for text, *edges in rows]
+        return pa.array(cuts, _CUT)
+
+    # Only the texts that have a passage go to Python.
+    touched = F.when(F.col("starts").isNotNull(), F.col("text"))
+    cut = texts.withColumn("cut", F.arrow_udf(cut_all, from_arrow_type(_CUT))(touched, "starts", "ends"))
+    left = F.coalesce("cut.text", "text")
+    return cut.select(
+        "doc_id",
+        left.alias("text"),
+        F.coalesce("cut.removed", F.array()).alias("removed"),
+        (F.octet_length(cut["text"]) - F.octet_length(left)).cast("bigint").alias("n_removed_bytes"),
+    )
+
+
+def _cut(text: bytes, starts: list[int], ends: list[int], min_words: int) -> dict:
+    removed = [(start, end) for start, end in zip(starts, ends) if len(text[start:end].split()) >= min_words]
+    bounds = [0, *chain.from_iterable(removed), len(text)]
+    return {"text": b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2])), "removed": removed}
