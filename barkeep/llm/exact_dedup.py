@@ -16,8 +16,8 @@ from barkeep.llm.frames import join_groups, stored
 from barkeep.llm.tables import whole_text
 from barkeep.operators.dedupe import latest_per_key
 
-# The broadcast filter has at most this many 64-bit words. Beyond some four repeated texts a word it lets fewer
-# unique rows pass, which costs shuffle and never changes the result.
+# The broadcast filter has at most this many 64-bit words, 140 MB. Beyond some four repeated texts a word it lets
+# fewer unique rows pass, which costs shuffle and never changes the result.
 MAX_FILTER_WORDS = 1 << 24
 
 # A hash picks a block, and in it one counter from each of _PROBES longs. A long holds 15 counters of four bits.
@@ -27,13 +27,14 @@ _COUNTER_LIMIT = 15
 _LOW_BITS = int("1" * _COUNTERS, 16)
 _ROWS_PER_BLOCK = 2
 _BLOCKS_PER_WORD = 3
+_WORDS_PER_PAGE = 64
 
 
 @dataclass(frozen=True)
 class RepeatFilter:
     """A Bloom filter that holds every hash that occurs twice or more, and about one in a hundred of the others."""
 
-    words: DataFrame
+    pages: DataFrame
     n_blocks: int
     n_words: int
 
@@ -50,15 +51,18 @@ class RepeatFilter:
         kept = stored(with_repeats.select("block", _interleaved(twice).alias("bits")), "repeat-filter")
         # Few blocks are left, so they are folded onto a much smaller number of words.
         n_words = min(kept.count() // _BLOCKS_PER_WORD + 1, max_words)
-        words = kept.groupBy((F.col("block") % n_words).alias("_word")).agg(F.bit_or("bits").alias("_bits"))
-        return cls(words, n_blocks, n_words)
+        words = kept.groupBy(*_address(F.col("block") % n_words)).agg(F.bit_or("bits").alias("bits"))
+        pages = words.groupBy("_page").agg(F.map_from_entries(F.collect_list(F.struct("_place", "bits"))).alias("set"))
+        places = F.sequence(F.lit(0), F.lit(_WORDS_PER_PAGE - 1))
+        dense = F.transform(places, lambda place: F.zeroifnull(F.try_element_at("set", place)))
+        return cls(pages.select("_page", dense.alias("_words")), n_blocks, n_words)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose `_hash` is certainly unique, and those whose `_hash` may be repeated, without a shuffle."""
-        probed = rows.withColumn("_word", _block(self.n_blocks) % self.n_words)
-        probed = probed.join(F.broadcast(self.words), "_word", "left")
+        probed = rows.select("*", *_address(_block(self.n_blocks) % self.n_words))
+        probed = probed.join(F.broadcast(self.pages), "_page", "left")
         wanted = _interleaved([_counter(probe) for probe in range(_PROBES)])
-        found = F.zeroifnull("_bits").bitwiseAND(wanted) == wanted
+        found = F.zeroifnull(F.get("_words", "_place")).bitwiseAND(wanted) == wanted
         return probed.where(~found).select(*rows.columns), probed.where(found).select(*rows.columns)
 
 
@@ -101,6 +105,11 @@ def _block(n_blocks: int) -> Column:
     return F.pmod("_hash", F.lit(n_blocks))
 
 
+def _address(word: Column) -> list[Column]:
+    """Words are kept in pages, since a broadcast row for each would take five times the memory."""
+    return [F.floor(word / _WORDS_PER_PAGE).alias("_page"), (word % _WORDS_PER_PAGE).cast("int").alias("_place")]
+
+
 def _counter(probe: int) -> Column:
     """A long with 1 in the counter that this probe of the row's hash picks."""
     place = F.pmod(F.hash("_hash", F.lit(probe)), F.lit(_COUNTERS))

@@ -30,7 +30,7 @@ ODD_TEXTS = [
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "_bits _doc_id _hash _row _word a b block bytes digest dropped end epoch group ids key label line lines n "
+    "_doc_id _hash _page _row _words a b block bytes digest dropped end epoch group ids key label line lines n "
     "n_shingles n_tokens position predicted quota rank root row score start text_hash tile votes weight"
 ).split()
 
