@@ -124,6 +124,15 @@ def pack_documents(
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed `sequences`, with the `ids` that the sequence has in its place and their checksum."""
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
+    own_ids = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    return pieces.withColumn("ids", own_ids).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
 def _sequence_row(pieces: list[Piece], capacity: int, pad_id: int) -> dict:
     *offsets, n_tokens = accumulate((len(piece.ids) for piece in pieces), initial=0)
     ids = np.full(capacity, pad_id, "<u4")

@@ -8,7 +8,7 @@ from barkeep.llm.exact_dedup import mark_copies
 from barkeep.llm.jaccard_join import similar_components
 from barkeep.llm.line_dedup import remove_common_lines
 from barkeep.llm.mixing import MIX_COLUMNS, MixTarget, mix_sources
-from barkeep.llm.packing import HarmonicPacker, pack_documents
+from barkeep.llm.packing import HarmonicPacker, pack_documents, pieces_of
 from barkeep.llm.span_dedup import remove_repeated_spans
 from barkeep.llm.tables import read_table
 from barkeep.llm.token_counts import count_tokens
@@ -74,7 +74,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies once the corpus is packed into sequences of the context's length."""
-    return piece_report(training_sequences(_spread_documents(spark, data_dir)))
+    return pieces_of(training_sequences(_spread_documents(spark, data_dir))).drop("ids")
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +99,5 @@ def training_sequences(documents: DataFrame) -> DataFrame:
     return pack_documents(documents, tokenizer_file("word_bpe_49k.json"), end_id=2, packer=packer)
 
 
-def piece_report(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed `sequences`, with the checksum of the ids that the sequence has in its place."""
-    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
-    checksum = F.crc32(F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int")))
-    return pieces.select("doc_id", "start", "length", checksum.alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
-
-
 def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "documents"))

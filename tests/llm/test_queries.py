@@ -72,6 +72,10 @@ def test_token_counts_are_those_of_sentencepiece(spark, data_dir, texts):
     assert sorted_tuples(queries.document_token_counts(spark, data_dir).drop("n_whole")) == expected
 
 
+def test_packed_pieces_hold_every_id_with_little_padding(spark, data_dir, texts):
+    assert_packs(tuples(queries.packed_pieces(spark, data_dir)), texts)
+
+
 def test_each_stage_of_the_pipeline_takes_effect_on_what_the_last_one_kept(spark, data_dir, texts):
     documents = read_table(spark, data_dir, "documents")
     results = [documents]
@@ -86,4 +90,5 @@ def test_each_stage_of_the_pipeline_takes_effect_on_what_the_last_one_kept(spark
     assert set(mixed) < set(dissimilar) and len(set(mixed)) == len(mixed)
     n_words = [sum(len(text.split()) + 1 for _, text in rows) for rows in (mixed, dissimilar)]
     assert n_words[0] / n_words[1] == pytest.approx(corpus_pipeline.MIX.budget, abs=0.02)
-    assert_packs(tuples(results[-1]), dict(mixed))
+    assert_packs(tuples(results[-1].drop("ids")), dict(mixed))
+    assert all(zlib.crc32(ids) == ids_crc32 for ids, ids_crc32 in tuples(results[-1], "ids", "ids_crc32"))
