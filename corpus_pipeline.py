@@ -11,6 +11,7 @@ from barkeep.llm.exact_dedup import drop_copies
 from barkeep.llm.frames import stored
 from barkeep.llm.jaccard_join import drop_near_copies
 from barkeep.llm.mixing import MixTarget, draw_documents
+from barkeep.llm.packing import pieces_of
 from barkeep.llm.tables import read_table
 from barkeep.operators.skew import use_all_cores
 
@@ -40,8 +41,8 @@ def balance_sources(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 
 def pack(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a training sequence and the checksum of its ids."""
-    return queries.piece_report(queries.training_sequences(documents))
+    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    return pieces_of(queries.training_sequences(documents))
 
 
 STAGES = [
