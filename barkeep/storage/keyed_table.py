@@ -137,16 +137,17 @@ class KeyedTable:
         numbered = winners.withColumns({REVISION: F.lit(revision), PARTITION: self.partition_column()})
         self._write(numbered.hint("rebalance", PARTITION), "append", self._changes_path, [REVISION, PARTITION])
 
-    def compact(self) -> None:
-        """Rewrite the partitions that revisions have changed, after which they can be read as plain Parquet.
+    def compact(self, min_revisions: int = 1) -> None:
+        """Once there are `min_revisions`, rewrite the partitions that they changed, which are plain Parquet again.
 
         The revisions are then marked as done and never read again. Stopped before that, this is simply run again.
         """
         self.open_for_writing()
-        if changes := self._pending_changes():
+        revisions = self._pending_revisions()
+        if len(revisions) >= min_revisions and (changes := self._pending_changes()):
             log.info("Compacting %d partitions of %s", len(changes), self.path)
             self._write(self._placed(self.read(changes)), "overwrite")
-            self._compacted.record(max(self._numbered(self._changes_path, REVISION)))
+            self._compacted.record(revisions[-1])
 
     def insert_absent(self, rows: DataFrame, unique: bool = False) -> None:
         """Append the rows whose key is not stored yet. No stored file is rewritten."""
@@ -179,11 +180,14 @@ class KeyedTable:
         names, prefix = folders.child_names(self.spark, folder), f"{column}="
         return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
 
+    def _pending_revisions(self) -> list[int]:
+        done = max(self._compacted.finished(), default=0)
+        return sorted(number for number in self._numbered(self._changes_path, REVISION) if number > done)
+
     def _pending_changes(self, partitions: Collection[int] | None = None) -> dict[int, list[str]]:
         """For each partition that has changed since the last compaction, the folders of the revisions that did it."""
         changes: dict[int, list[str]] = {}
-        done = max(self._compacted.finished(), default=0)
-        for revision in sorted(number for number in self._numbered(self._changes_path, REVISION) if number > done):
+        for revision in self._pending_revisions():
             folder = f"{self._changes_path}/{REVISION}={revision}"
             for number in self._numbered(folder, PARTITION):
                 if partitions is None or number in partitions:

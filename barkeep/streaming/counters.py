@@ -10,7 +10,7 @@ from barkeep.sources.documents import read_envelopes
 from barkeep.sources.writes import dated
 from barkeep.storage.keyed_table import MAX_BROADCAST_KEYS, KeyedTable, Layout
 from barkeep.storage.warehouse import Warehouse
-from barkeep.streaming.landing import read_landed, start
+from barkeep.streaming.landing import compacting, read_landed, start
 
 _BY_FETCH_DAY = "date_format(fetch_day, 'yyyyMMdd')"
 
@@ -55,8 +55,8 @@ def start_fetch_health(warehouse: Warehouse, folder: str, every: str | None = No
         .agg(F.count("*").alias("n_responses"), F.count_if(F.col("attempt") > 1).alias("n_retries"))
         .withColumn("hour_start", F.col("window.start"))
     )
-    checkpoint = warehouse.stream_checkpoint("fetch_health")
-    return start(counts, checkpoint, lambda changed: table.upsert(changed, unique=True), every, "update")
+    store = compacting(table, lambda changed: table.upsert(changed, unique=True))
+    return start(counts, warehouse.stream_checkpoint("fetch_health"), store, every, "update")
 
 
 def start_load_counts(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
@@ -69,7 +69,8 @@ def start_load_counts(warehouse: Warehouse, folder: str, every: str | None = Non
         "date",
         (F.col("landed_at") > F.col("fetched_at") + F.expr("INTERVAL 1 HOUR")).alias("is_late"),
     )
-    return start(entries, warehouse.stream_checkpoint("load_counts"), lambda batch: _count(warehouse, batch), every)
+    count = compacting(load_counts(warehouse), lambda batch: _count(warehouse, batch))
+    return start(entries, warehouse.stream_checkpoint("load_counts"), count, every)
 
 
 def _count(warehouse: Warehouse, entries: DataFrame) -> None:

@@ -12,10 +12,14 @@ from barkeep.schemas import ddl
 from barkeep.scratch import new_folder
 from barkeep.sources.writes import landing_spans
 from barkeep.storage import folders
+from barkeep.storage.keyed_table import KeyedTable
 
 # Bounds a micro-batch, and with it what any one task can be sent. The rest waits for the next micro-batch.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# Bounds the revisions that a micro-batch has to look through, however long its stream has run.
+REVISIONS_PER_COMPACTION = 50
+
 # Stream state can hold an entry for every response ever seen, which must not live on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -62,6 +66,16 @@ def start(
                 settings.unset(name)
 
 
+def compacting(table: KeyedTable, apply_batch: Callable[[DataFrame], object]) -> Callable[[DataFrame], None]:
+    """`apply_batch`, which upserts into `table`, and now and then a compaction: a stream is its table's one writer."""
+
+    def apply_and_compact(batch: DataFrame) -> None:
+        apply_batch(batch)
+        table.compact(min_revisions=REVISIONS_PER_COMPACTION)
+
+    return apply_and_compact
+
+
 def replay(rows: DataFrame, folder: str, start_job: Callable[[], StreamingQuery], increments: int = 3) -> None:
     """Land recorded `rows` in the order of `landed_at`, in about equal increments, and run the job after each.
 

@@ -11,7 +11,7 @@ from barkeep.ingest.responses import load_responses
 from barkeep.ingest.writes import load_writes
 from barkeep.schemas import BAR_WRITES, RESPONSES
 from barkeep.storage.warehouse import Warehouse
-from barkeep.streaming.landing import read_landed, start
+from barkeep.streaming.landing import compacting, read_landed, start
 
 
 def start_response_load(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
@@ -20,7 +20,7 @@ def start_response_load(warehouse: Warehouse, folder: str, every: str | None = N
     return start(
         read_landed(warehouse.spark, folder, RESPONSES),
         warehouse.stream_checkpoint("response_load"),
-        lambda batch: load_responses(warehouse, batch),
+        compacting(warehouse.prices, lambda batch: load_responses(warehouse, batch)),
         every,
     )
 
@@ -31,6 +31,6 @@ def start_write_load(warehouse: Warehouse, folder: str, every: str | None = None
     return start(
         read_landed(warehouse.spark, folder, BAR_WRITES),
         warehouse.stream_checkpoint("write_load"),
-        lambda batch: load_writes(warehouse, batch),
+        compacting(warehouse.prices, lambda batch: load_writes(warehouse, batch)),
         every,
     )

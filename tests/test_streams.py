@@ -71,15 +71,17 @@ def test_the_response_load_resumes_and_records_each_failure_once(warehouse, fold
     assert data_files(warehouse.root) == files
 
 
-def test_a_running_write_load_follows_the_folder(spark, warehouse, folder):
+def test_a_running_write_load_follows_the_folder_and_compacts(spark, warehouse, folder, monkeypatch):
+    monkeypatch.setattr(landing, "REVISIONS_PER_COMPACTION", 2)
     query = start_write_load(warehouse, folder, every="100 milliseconds")
     try:
-        for price, minute, expected in ((1, 5, 1), (2, 0, 1), (3, 9, 3)):
+        for price, minute, expected in ((1, 5, 1), (2, 0, 1), (3, 9, 3), (4, 10, 4)):
             frame(spark, BAR_WRITES, [write(price, "A", day(0), price, minute)]).write.mode("append").parquet(folder)
             query.processAllAvailable()
             assert closes_of(warehouse.bars()) == [("A", day(0), expected)]
     finally:
         query.stop()
+    assert closes_of(spark.read.parquet(warehouse.prices.path)) == [("A", day(0), 4)]
 
 
 def test_fetch_health_counts_late_answers_and_no_copies(warehouse, folder, deliver):
