@@ -16,8 +16,10 @@ from barkeep.ingest.prices import coverage, set_up, with_lineage
 from barkeep.ingest.run_log import record_lists
 from barkeep.operators.dedupe import earliest_per_key
 from barkeep.operators.skew import skew_join
+from barkeep.schemas import RESPONSES
 from barkeep.scratch import materialize, written
 from barkeep.sources.documents import flatten, is_flawless, is_usable, read_documents, with_failure
+from barkeep.sources.recorded_replies import RecordedReplies
 from barkeep.storage.warehouse import Warehouse
 
 RUN_HOUR = 18
@@ -62,6 +64,26 @@ def run_schedule(
     return warehouse.record_report("run_totals", report)
 
 
+def land_scheduled_answers(
+    warehouse: Warehouse, schedules: DataFrame, watchlists: DataFrame, service: RecordedReplies, until: date
+) -> None:
+    """The fetch alone: land the answer to every attempt for each ticker that a due list holds, for a later load.
+
+    Each day's fetches make one run, whose id is the day as yyyyMMdd. Landing a day again makes copies of its answers.
+    """
+    entries = skew_join(watchlists, due_days(schedules, F.lit(until)), ["list_id"], spread_by=["slot"])
+    ended_at = _start_of("day") + F.make_dt_interval(secs=F.col("seconds"))
+    responses = service.attempts(materialize(entries.select(*_REQUEST).distinct())).withColumns(
+        {
+            "response_id": F.xxhash64(*_REQUEST, "attempt"),
+            "run_id": F.date_format("day", "yyyyMMdd").cast("bigint"),
+            "fetched_at": ended_at,
+            "landed_at": ended_at,
+        }
+    )
+    responses.select(*RESPONSES).write.mode("append").parquet(warehouse.responses_folder)
+
+
 def entry_results(warehouse: Warehouse) -> DataFrame:
     """From the store alone: how each entry of each scheduled run ended, and a control total of its symbol's closes."""
     ended = (

@@ -6,18 +6,20 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barkeep.analytics.fetch_log import fetch_outcome
 from barkeep.analytics.leaderboards import recent_weekly_ranks
 from barkeep.ingest.files import land_latest_bodies, load_files
 from barkeep.ingest.indicator_table import build_indicators, refresh_indicators
 from barkeep.ingest.legacy import migrate
 from barkeep.ingest.prices import coverage, import_prices, set_up, table_figures
 from barkeep.ingest.responses import OnError, load_responses
-from barkeep.ingest.scheduled import entry_results, run_schedule
+from barkeep.ingest.scheduled import entry_results, land_scheduled_answers, run_schedule
 from barkeep.ingest.strict_runs import load_runs_strictly
 from barkeep.ingest.untyped import import_legacy_prices, load_responses_as_text
 from barkeep.ingest.writes import append_strictly, load_in_increments, load_with_receipts, load_writes
 from barkeep.schemas import BAR, KEY
 from barkeep.scratch import materialize, new_folder
+from barkeep.sources.documents import read_envelopes
 from barkeep.sources.recorded_replies import RecordedReplies
 from barkeep.sources.tables import InputTables
 from barkeep.sources.writes import winning_writes
@@ -26,6 +28,8 @@ from barkeep.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LAST_SCHEDULED_DAY = date(2026, 1, 30)
+
 
 def price_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the price table after it is created, after it is filled, and after a repeated setup.
@@ -108,7 +112,7 @@ def ingest_to_weekly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return recent_weekly_ranks(warehouse.recent_bars(weeks=4), weeks=4)
 
 
-def scheduled_fetch_and_load(spark: SparkSession, data_dir: str, until: date = date(2026, 1, 30)) -> DataFrame:
+def scheduled_fetch_and_load(spark: SparkSession, data_dir: str, until: date = LAST_SCHEDULED_DAY) -> DataFrame:
     """How every listed ticker fared in every scheduled run up to `until`, read from the store that the job leaves.
 
     This is the whole job: it fetches from the recorded replies, loads the prices, and keeps each run with its ticker
@@ -119,6 +123,19 @@ def scheduled_fetch_and_load(spark: SparkSession, data_dir: str, until: date = d
     return entry_results(warehouse)
 
 
+def live_fetch_with_retries(spark: SparkSession, data_dir: str, until: date = LAST_SCHEDULED_DAY) -> DataFrame:
+    """The answers that land when every listed ticker is fetched each weekday at 18:00, with their times and outcomes.
+
+    A ticker gets three retries 20 seconds apart. The recorded replies stand in for the service; the command `fetch`
+    applies the same policy to a live one.
+    """
+    tables, warehouse = InputTables(spark, data_dir), Warehouse.scratch(spark, "fetch")
+    service = RecordedReplies(tables.service_replies)
+    land_scheduled_answers(warehouse, tables.list_schedules, tables.watchlists, service, until)
+    landed = read_envelopes(InputTables(spark, warehouse.root).responses)
+    return landed.select("symbol", "attempt", "fetched_at", "http_status", fetch_outcome().alias("outcome"))
+
+
 def landed_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new price table, loaded from a folder in which each ticker's latest answer has landed as a JSON file.
 

@@ -2,25 +2,44 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barkeep.sources.documents import is_usable, read_envelopes
 from barkeep.sources.quote_service import TIMEOUT_SECONDS, FetchPolicy
 
+_REQUEST = ["symbol", "day"]
+
 
 @dataclass(frozen=True)
 class RecordedReplies:
-    """Answers requests from `replies`, a table with the columns of `schemas.SERVICE_REPLIES`."""
+    """Answers `requests`, one row for each `symbol` and `day`, from a table like `schemas.SERVICE_REPLIES`."""
 
     replies: DataFrame
-    retries: int = FetchPolicy.retries
-    timeout_seconds: float = TIMEOUT_SECONDS
+    policy: FetchPolicy = FetchPolicy()
+    timeout_seconds: int = TIMEOUT_SECONDS
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        """`attempt`, `http_status` and `body` of each permitted attempt that is answered in time.
+        """The replies to every permitted attempt that is answered in time, whether or not it would be needed."""
+        permitted = F.col("attempt").between(1, self.policy.retries + 1)
+        in_time = self.replies.where(permitted & (F.col("reply_seconds") <= self.timeout_seconds))
+        return in_time.join(requests, _REQUEST, "left_semi")
+
+    def attempts(self, requests: DataFrame) -> DataFrame:
+        """The attempts that the policy makes, up to the first usable answer, and after how many `seconds` each ends.
 
-        `requests` has one row for each `symbol` and `day`.
+        One that gets no reply in time takes the whole time-out and has a null `http_status` and `body`.
         """
-        in_time = F.col("attempt").between(1, self.retries + 1) & (F.col("reply_seconds") <= self.timeout_seconds)
-        answered = self.replies.where(in_time).join(requests, ["symbol", "day"], "left_semi")
-        return answered.select("symbol", "day", "attempt", "http_status", "body")
+        judged = read_envelopes(self(requests).withColumn("sent", F.col("body")))
+        answers = judged.select(*_REQUEST, "attempt", "reply_seconds", "http_status", "sent", is_usable().alias("ends"))
+        numbers = F.sequence(F.lit(1), F.lit(self.policy.retries + 1))
+        permitted = requests.select(*_REQUEST, F.explode(numbers).alias("attempt"))
+        in_turn = Window.partitionBy(*_REQUEST).orderBy("attempt")
+        waiting = F.sum(F.coalesce("reply_seconds", F.lit(self.timeout_seconds))).over(in_turn)
+        return (
+            permitted.join(answers, [*_REQUEST, "attempt"], "left")
+            .withColumn("seconds", waiting + (F.col("attempt") - 1) * self.policy.retry_delay_seconds)
+            .withColumn("is_needed", F.count_if("ends").over(in_turn.rowsBetween(Window.unboundedPreceding, -1)) == 0)
+            .where("is_needed")
+            .select(*_REQUEST, "attempt", "seconds", "http_status", F.col("sent").alias("body"))
+        )

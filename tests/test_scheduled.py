@@ -2,9 +2,11 @@
 
 from datetime import datetime
 
-from barkeep.ingest.scheduled import entry_results, run_schedule
+from barkeep.analytics.fetch_log import retry_outcomes
+from barkeep.ingest.scheduled import entry_results, land_scheduled_answers, run_schedule
 from barkeep.schemas import LIST_SCHEDULES, SERVICE_REPLIES, WATCHLISTS
 from barkeep.sources.recorded_replies import RecordedReplies
+from barkeep.sources.tables import InputTables
 from tests.support import closes_of, data_files, day, document, sorted_tuples, table
 
 REPLIES = [
@@ -48,3 +50,18 @@ def test_runs_are_made_once_and_stored_with_their_lists_and_tasks(spark, warehou
         ("transform", "failed", "bad_bar", "bad_number in open of 2026-01-09"),
         ("transform", "skipped", None, None),
     ]
+
+
+def test_retries_follow_twenty_seconds_after_an_answer_or_a_time_out(spark, warehouse):
+    schedules, lists = table(spark, LIST_SCHEDULES, (1, day(4))), table(spark, WATCHLISTS, (1, 1, "B"), (1, 2, "A"))
+    service = RecordedReplies(table(spark, SERVICE_REPLIES, *REPLIES))
+    land_scheduled_answers(warehouse, schedules, lists, service, day(7))
+    landed = InputTables(spark, warehouse.root).responses
+    times = [str(at) for (at,) in sorted_tuples(landed.where("symbol = 'B'"), "fetched_at")]
+    assert times == ["2026-01-09 18:00:00", *[f"2026-01-12 18:{at}" for at in ("00:30", "00:50", "01:40", "02:30")]]
+    assert sorted_tuples(retry_outcomes(landed), "run_id", "symbol", "n_attempts", "outcome") == [
+        (20260109, "A", 2, "recovered"),
+        (20260109, "B", 1, "first_try"),
+        (20260112, "A", 4, "recovered"),
+        (20260112, "B", 4, "failed"),
+    ]
