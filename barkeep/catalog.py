@@ -17,6 +17,7 @@ def named_queries() -> dict[str, Query]:
         for module in (loads, load_reports, indicators, market, models, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
