@@ -10,12 +10,11 @@ from barkeep.llm.line_dedup import remove_common_lines
 from barkeep.llm.mixing import MIX_COLUMNS, MixTarget, mix_sources
 from barkeep.llm.packing import HarmonicPacker, pack_documents, pieces_of
 from barkeep.llm.span_dedup import remove_repeated_spans
-from barkeep.llm.tables import read_table
+from barkeep.llm.tables import over_all_cores, read_table
 from barkeep.llm.token_counts import count_tokens
 from barkeep.llm.token_files import read_token_files, write_token_files
 from barkeep.llm.toxicity import classifier
 from barkeep.llm.vocabularies import tokenizer_file
-from barkeep.operators.skew import use_all_cores
 from barkeep.scratch import new_folder
 
 CONTEXT_TOKENS = 4096
@@ -100,4 +99,4 @@ def training_sequences(documents: DataFrame) -> DataFrame:
 
 
 def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "documents"))
+    return over_all_cores(read_table(spark, data_dir, "documents"))

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barkeep.operators.skew import use_all_cores
+from barkeep.scratch import materialize
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -28,3 +31,11 @@ def readable_text() -> Column:
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column can clash with an operator's own."""
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), readable_text().alias("text"))
+
+
+def over_all_cores(documents: DataFrame) -> DataFrame:
+    """A table of fewer small files than there are cores, dealt over all of them once. Any other stays as it is."""
+    if len(documents.inputFiles()) >= documents.sparkSession.sparkContext.defaultParallelism:
+        return documents
+    spread = use_all_cores(documents)
+    return documents if spread is documents else materialize(spread)
