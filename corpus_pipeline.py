@@ -12,8 +12,7 @@ from barkeep.llm.frames import stored
 from barkeep.llm.jaccard_join import drop_near_copies
 from barkeep.llm.mixing import MixTarget, draw_documents
 from barkeep.llm.packing import pieces_of
-from barkeep.llm.tables import read_table
-from barkeep.operators.skew import use_all_cores
+from barkeep.llm.tables import over_all_cores, read_table
 
 # One epoch at most, so that the mix does not bring back the repetition that the stages before it removed.
 MIX = MixTarget(entropy=0.95, max_epochs=1, budget=0.8)
@@ -21,7 +20,7 @@ MIX = MixTarget(entropy=0.95, max_epochs=1, budget=0.8)
 
 def remove_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents that a classifier, trained on them and on the folder's labels, does not call toxic."""
-    documents = use_all_cores(documents)
+    documents = over_all_cores(documents)
     return queries.toxicity_model(documents, data_dir).keep_clean(documents)
 
 
