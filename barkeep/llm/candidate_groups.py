@@ -50,7 +50,9 @@ def candidate_groups(texts: DataFrame, quotas: DataFrame, scheme: PartEnum, widt
     def count(postings: pa.Table) -> pa.Table:
         return _shared_signatures(postings, n_buckets, hot.value)
 
-    shared = texts.mapInArrow(post, _POSTINGS).groupBy("bucket").applyInArrow(count, _SHARED)
+    # Buckets are of equal size, so they are dealt out in turn; hashing would give some tasks several too many.
+    postings = texts.mapInArrow(post, _POSTINGS).repartitionById(shuffle_partitions(spark), "bucket")
+    shared = postings.groupBy("bucket").applyInArrow(count, _SHARED)
     most_frequent_first = Window.partitionBy("doc_id", "parity").orderBy(F.desc("frequency"), F.desc("group"))
     return (
         shared.groupBy("doc_id", "parity", "frequency", "group")
