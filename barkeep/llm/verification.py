@@ -28,7 +28,7 @@ from barkeep.operators.components import connected_components
 from barkeep.operators.skew import shuffle_partitions, skew_join
 
 # A chunk has about this many shingles, each document counting for _DOCUMENT_WEIGHT more.
-CHUNK_SHINGLES = 500_000
+CHUNK_SHINGLES = 100_000
 
 _DOCUMENT_WEIGHT = 250
 _LINKS_PER_BATCH = 10_000
