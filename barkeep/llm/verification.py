@@ -1,8 +1,8 @@
 """Exact comparison of the candidates of a Jaccard join, in tiles of bounded size.
 
 Each group is cut into chunks. A task compares the sets of one and returns only the links that join something new,
-fewer than it has documents. A group's first member is in all of its chunks, so a large group of near copies is
-connected here, in linear time.
+fewer than it has documents. A group's first member is in all of its chunks and every other in two, so a large group
+of near copies is connected here, in linear time.
 
 If a group was cut and is not yet one component, members with too many shingles of their own to have any partner are
 set aside; that settles the texts that merely share a passage. Those that are left outside the group's largest
@@ -27,10 +27,12 @@ from barkeep.llm.words import shingle_sets
 from barkeep.operators.components import connected_components
 from barkeep.operators.skew import shuffle_partitions, skew_join
 
-# A chunk has about this many shingles, each document counting for _DOCUMENT_WEIGHT more.
+# There is a chunk for every so many shingles, each document counting for _DOCUMENT_WEIGHT more, but at most one for
+# every _MIN_CHUNK_DOCUMENTS documents.
 CHUNK_SHINGLES = 100_000
 
 _DOCUMENT_WEIGHT = 250
+_MIN_CHUNK_DOCUMENTS = 4
 _LINKS_PER_BATCH = 10_000
 
 
@@ -46,15 +48,17 @@ class Verifier:
 
     def components(self, members: DataFrame, known_links: DataFrame) -> DataFrame:
         """(`doc_id`, `root`) for each document with a link; the root is the smallest doc_id of its component."""
-        members = members.withColumn("weight", F.col("n_shingles") + _DOCUMENT_WEIGHT)
+        weight = F.least(F.col("n_shingles") + _DOCUMENT_WEIGHT, F.lit(self.chunk_shingles / _MIN_CHUNK_DOCUMENTS))
+        members = members.withColumn("weight", F.ceil(weight))
         groups = members.groupBy("group").agg(
             F.count("*").alias("n"), F.min("doc_id").alias("first"), self._chunks(F.sum("weight")).alias("n_chunks")
         )
         groups = stored(groups.where(F.col("n") > 1), "group-sizes")
         members = join_groups(members, groups, ["group"], "n")
 
-        every_chunk, own_chunk = F.sequence(F.lit(0), F.col("n_chunks") - 1), F.array(_chunk_of("n_chunks"))
-        tiles = F.when(F.col("doc_id") == F.col("first"), every_chunk).otherwise(own_chunk)
+        every_chunk = F.sequence(F.lit(0), F.col("n_chunks") - 1)
+        two_chunks = F.array_distinct(F.array(_chunk_of("n_chunks"), _chunk_of("n_chunks", draw=1)))
+        tiles = F.when(F.col("doc_id") == F.col("first"), every_chunk).otherwise(two_chunks)
         links = self._links(members.withColumn("root", F.col("doc_id")), tiles).union(known_links)
         roots = _roots(links)
         if groups.where(F.col("n_chunks") > 1).isEmpty():
@@ -159,8 +163,8 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int,
             waiting = waiting[~is_similar]
 
 
-def _chunk_of(n_chunks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(n_chunks))
+def _chunk_of(n_chunks: str, draw: int = 0) -> Column:
+    return F.pmod(F.xxhash64(F.lit(draw), "group", "doc_id"), F.col(n_chunks))
 
 
 def _links_in_tiles(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:

@@ -101,20 +101,37 @@ def test_hot_signatures_and_groups_cut_into_tiles_lose_no_link(large_spark):
     assert Counter(tuples(components)) == Counter(all_pairs_components(rows))
 
 
-def test_texts_that_merely_share_a_passage_are_not_compared_across_chunks(spark, monkeypatch):
+@pytest.fixture
+def seats(monkeypatch) -> list[int]:
+    """How many texts were sent to tiles, in each pass of the comparison."""
+
     def stored(rows, purpose):
         table = frames.stored(rows, purpose)
-        seats.extend([table.count()] if purpose == "tile-members" else [])
+        counts.extend([table.count()] if purpose == "tile-members" else [])
         return table
 
-    seats, chance = [], random.Random(0)
+    counts = []
     monkeypatch.setattr(verification, "stored", stored)
+    return counts
+
+
+def test_texts_that_merely_share_a_passage_are_not_compared_across_chunks(spark, seats):
+    chance = random.Random(0)
     passage = words(chance, 60)
     rows = [(doc_id, " ".join([*passage, str(doc_id), *words(chance, chance.randint(9, 20))])) for doc_id in range(600)]
     components = similar_components(documents(spark, rows), chunk_shingles=10_000)
     assert components.where("doc_id = component_id").count() == 600 and seats[0] > 600 and seats[1:] == [0]
 
 
+def test_a_crowd_of_near_copies_is_connected_in_one_pass_even_if_its_first_member_is_no_copy(spark, seats):
+    chance = random.Random(0)
+    original = words(chance, 100)
+    endings = [" ".join(words(chance, 25)), *map(str, range(1, 600))]
+    rows = [(doc_id, " ".join([*original, ending])) for doc_id, ending in enumerate(endings)]
+    components = similar_components(documents(spark, rows), chunk_shingles=10_000)
+    assert sorted_tuples(components.groupBy("component_id").count()) == [(0, 1), (1, 599)] and not any(seats[1:])
+
+
 def test_one_whole_row_of_each_component_stays(spark):
     text = " ".join(words(random.Random(0), 40))
     others = [(5, None), (6, None), (7, text[:99]), (None, text)]
