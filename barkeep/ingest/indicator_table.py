@@ -51,5 +51,5 @@ def refresh_indicators(warehouse: Warehouse, loaded: DataFrame) -> DataFrame:
         }
     ).where("needed")
     refreshed = materialize(with_indicators(nearby).where("affected").drop("affected", "needed"))
-    table.upsert(refreshed, unique=True)
+    table.upsert(refreshed)
     return refreshed

@@ -16,4 +16,4 @@ def record_lists(warehouse: Warehouse, entries: DataFrame) -> None:
         others = table.read(table.partitions_of(entries)).join(replaced, "list_id", "left_anti")
         table.replace_partitions(lists.unionByName(others))
 
-    concurrently(warehouse.spark, replace_lists, lambda: warehouse.run_lists.upsert(entries, unique=True))
+    concurrently(warehouse.spark, replace_lists, lambda: warehouse.run_lists.upsert(entries))

@@ -55,7 +55,7 @@ def run_schedule(
             warehouse.spark,
             lambda: warehouse.prices.upsert(bars),
             lambda: record_lists(warehouse, entries),
-            lambda: warehouse.run_tasks.upsert(_tasks(outcomes), unique=True),
+            lambda: warehouse.run_tasks.upsert(_tasks(outcomes)),
         )
     warehouse.runs.append(runs)
 

@@ -4,6 +4,8 @@ Nothing loops over tickers, and a run is never paired with its whole list. Only
 the entries it loaded are those whose place equals their count, because no entry before them is missing.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from barkeep.concurrency import concurrently
 from barkeep.ingest.prices import set_up, with_lineage
 from barkeep.operators.dedupe import earliest_per_key
 from barkeep.operators.running import running_count
-from barkeep.operators.skew import many_to_many_join, skew_join
+from barkeep.operators.skew import rows_per_task, skew_join, with_lanes
 from barkeep.scratch import materialize, written
 from barkeep.sources.documents import flatten, is_usable, read_documents, with_failure
 from barkeep.storage.warehouse import Warehouse
@@ -32,18 +34,32 @@ def load_runs_strictly(
     An entry takes the earliest usable answer among its attempts. It fails if there is none or a bar is invalid.
     """
     set_up(warehouse)
-    runs = runs.select("run_id", "list_id")
     with written(read_documents(responses.where(F.col("attempt") <= max_attempts)), "documents") as documents:
-        answers, entries = _answers(documents), running_count(watchlists, ["list_id"], ["slot"], "place")
+        answers, (runs, entries) = concurrently(
+            warehouse.spark,
+            lambda: materialize(_answers(documents)),
+            lambda: _runs_and_entries(runs, watchlists),
+        )
         loaded = materialize(_loaded_entries(runs, entries, answers))
         # Copies of a document need not be dropped here: the upsert keeps one row per key.
         loading = documents.join(loaded.select("response_id").distinct(), "response_id", "left_semi")
         _, outcomes = concurrently(
             warehouse.spark,
-            lambda: warehouse.prices.upsert(with_lineage(flatten(loading), "response", "response_id")),
-            lambda: _outcomes(runs, entries, answers, loaded),
+            lambda: warehouse.prices.upsert(materialize(with_lineage(flatten(loading), "response", "response_id"))),
+            lambda: warehouse.record_report("run_outcomes", _outcomes(runs, entries, answers, loaded)),
         )
-        return warehouse.record_report("run_outcomes", outcomes)
+        return outcomes
+
+
+def _runs_and_entries(runs: DataFrame, watchlists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs, and the lists' entries with their `place`. A list with very many runs is split into lanes."""
+    entries = running_count(watchlists, ["list_id"], ["slot"], "place")
+    return with_lanes(runs.select("run_id", "list_id"), entries, ["list_id"], ["run_id"], _fan_out(runs))
+
+
+def _fan_out(rows: DataFrame) -> int:
+    """So many runs times so many entries make one task's rows."""
+    return math.isqrt(rows_per_task(rows.sparkSession))
 
 
 def _answers(documents: DataFrame) -> DataFrame:
@@ -59,18 +75,22 @@ def _loaded_entries(runs: DataFrame, entries: DataFrame, answers: DataFrame) ->
     """One row for each entry that a run loaded, with the `response_id` it used and that one's `n_rows`."""
     good = answers.where(F.col("problem").isNull()).select("run_id", "symbol", "response_id", "n_rows")
     listed = skew_join(good, runs, ["run_id"], spread_by=["symbol"])
-    succeeded = materialize(many_to_many_join(listed, entries, ["list_id", "symbol"], ["run_id"], ["place"]))
+    on = ["list_id", "lane", "symbol"]
+    succeeded = materialize(skew_join(entries, listed, on, spread_by=["place"], weight=_fan_out(runs)))
     return running_count(succeeded, ["run_id"], ["place"], "count").where(F.col("count") == F.col("place"))
 
 
 def _outcomes(runs: DataFrame, entries: DataFrame, answers: DataFrame, loaded: DataFrame) -> DataFrame:
     """A run failed if its list has an entry after the last one that it loaded."""
-    totals = loaded.groupBy("run_id").agg(F.count("*").alias("tickers_loaded"), F.sum("n_rows").alias("rows_written"))
-    progress = runs.join(totals, "run_id", "left").fillna(0)
-    next_place = progress.withColumn("place", F.col("tickers_loaded") + 1)
+    totals = (
+        loaded.unionByName(runs, allowMissingColumns=True)
+        .groupBy("run_id", "list_id", "lane")
+        .agg(F.count("place").alias("tickers_loaded"), F.zeroifnull(F.sum("n_rows")).alias("rows_written"))
+    )
     failed = F.col("symbol").isNotNull()
     return (
-        skew_join(next_place, entries, ["list_id", "place"], spread_by=["run_id"], how="left")
+        totals.withColumn("place", F.col("tickers_loaded") + 1)
+        .join(entries, ["list_id", "lane", "place"], "left")
         .join(answers, ["run_id", "symbol"], "left")
         .select(
             "run_id",

@@ -87,6 +87,16 @@ def skew_join(
     return dealt.join(repeated, [*on, "_lane"], how).drop("_lane")
 
 
+def with_lanes(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], weight: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a `skew_join`, each with its `lane`, so that one search for hot keys serves several joins."""
+    hot = hot_keys(facts, on, weight)
+    if hot is None:
+        return facts.withColumn("lane", F.lit(0)), lookup.withColumn("lane", F.lit(0))
+    return _dealt(facts, hot, on, spread_by, "lane"), _repeated(lookup, hot, on, "lane")
+
+
 def many_to_many_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_spread: Sequence[str], right_spread: Sequence[str]
 ) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from barkeep.operators.dedupe import latest_per_key
 from barkeep.schemas import ddl
-from barkeep.scratch import materialize
 from barkeep.storage import folders
 from barkeep.storage.progress import Progress
 from barkeep.storage.recovery import finish_broken_swaps
@@ -60,7 +59,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Every write opens the table for writing first. Pass `unique=True` for rows known to have no key twice."""
+    """Every write opens the table for writing first."""
 
     spark: SparkSession
     path: str
@@ -111,27 +110,20 @@ class KeyedTable:
     def partition_column(self) -> Column:
         return F.expr(self.layout.partition).cast("int")
 
-    def upsert(self, rows: DataFrame, unique: bool = False) -> None:
-        """Add new keys and replace whole rows by version. No stored file is rewritten, and a repeat writes none."""
+    def upsert(self, rows: DataFrame) -> None:
+        """Add new keys and replace whole rows by version. No stored file is rewritten, and a repeat writes none.
+
+        The key columns of `rows` are read more than once, so materialize them if they are costly.
+        """
         self.open_for_writing()
-        incoming = materialize(self._one_per_key(rows, unique))
         if not self.partitions():
-            self.append(incoming)
+            self.append(self._one_per_key(rows, unique=False))
             return
+        incoming = self._conformed(rows)
         stored = self._stored_near(incoming)
         if stored is None:
             return
-
-        def of(side: str, columns: Collection[str]) -> Column:
-            """Within a struct a null equals a null, and is less than any value."""
-            return F.struct(*[f"{side}.`{name}`" for name in columns])
-
-        layout = self.layout
-        stays = of("old", layout.columns) == of("new", layout.columns)
-        if layout.version:
-            stays |= of("old", layout.version) > of("new", layout.version)
-        same_key = [F.col(f"old.`{name}`") == F.col(f"new.`{name}`") for name in layout.key]
-        winners = incoming.alias("new").join(stored.alias("old"), [*same_key, stays], "left_anti")
+        winners = self._winners(incoming, stored)
         revision = max(self._numbered(self._changes_path, REVISION) | self._compacted.finished(), default=0) + 1
         log.info("Writing revision %d of %s", revision, self.path)
         numbered = winners.withColumns({REVISION: F.lit(revision), PARTITION: self.partition_column()})
@@ -150,7 +142,7 @@ class KeyedTable:
             self._compacted.record(revisions[-1])
 
     def insert_absent(self, rows: DataFrame, unique: bool = False) -> None:
-        """Append the rows whose key is not stored yet. No stored file is rewritten."""
+        """Append the rows whose key is not stored yet. Pass `unique=True` if they have no key twice."""
         self.open_for_writing()
         incoming = self._one_per_key(rows, unique)
         if self.partitions():
@@ -228,6 +220,27 @@ class KeyedTable:
         placed = stored.withColumn(PARTITION, self.partition_column())
         return placed.join(F.broadcast(leading.distinct()), leading.columns, "left_semi")
 
+    def _winners(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
+        """Each key's latest incoming row, unless it is stored already or older than the stored one.
+
+        One shuffle does both, and each task thins out its own rows first. Within a struct, a null equals a null and
+        is less than any value.
+        """
+        key, row = self.layout.key, F.struct(*self.layout.columns)
+
+        def version(side: str) -> Column:
+            fields = [F.col(side)[name].alias(name) for name in self.layout.version]
+            return F.struct(F.isnotnull(side).alias("exists"), *fields)
+
+        return (
+            incoming.select(*key, row.alias("new"))
+            .unionByName(stored.select(*key, row.alias("old")), allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(F.max_by("new", version("new")).alias("new"), F.any_value("old", True).alias("old"))
+            .where((version("new") >= version("old")) & ~F.col("new").eqNullSafe(F.col("old")))
+            .select("new.*")
+        )
+
     def _one_per_key(self, rows: DataFrame, unique: bool) -> DataFrame:
         key, version = self.layout.key, self.layout.version
         conformed = self._conformed(rows)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barkeep.analytics.fetch_log import fetch_outcome
 from barkeep.schemas import BAR_WRITES, RESPONSES
+from barkeep.scratch import materialize
 from barkeep.sources.documents import read_envelopes
 from barkeep.sources.writes import dated
 from barkeep.storage.keyed_table import MAX_BROADCAST_KEYS, KeyedTable, Layout
@@ -55,7 +56,7 @@ def start_fetch_health(warehouse: Warehouse, folder: str, every: str | None = No
         .agg(F.count("*").alias("n_responses"), F.count_if(F.col("attempt") > 1).alias("n_retries"))
         .withColumn("hour_start", F.col("window.start"))
     )
-    store = compacting(table, lambda changed: table.upsert(changed, unique=True))
+    store = compacting(table, lambda changed: table.upsert(materialize(changed)))
     return start(counts, warehouse.stream_checkpoint("fetch_health"), store, every, "update")
 
 
@@ -103,4 +104,4 @@ def _count(warehouse: Warehouse, entries: DataFrame) -> None:
             F.max("date").alias("newest_date"),
         )
     )
-    load_counts(warehouse).upsert(counts, unique=True)
+    load_counts(warehouse).upsert(materialize(counts))
