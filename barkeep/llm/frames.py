@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.scratch import new_folder
@@ -17,6 +17,18 @@ MAX_BROADCAST_VALUES_SETTING = "spark.barkeep.llm.maxBroadcastValues"
 MIN_HOT_ROWS = 128
 MAX_HOT_GROUPS = 50_000
 
+ARROW_BATCH_BYTES = 4 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few megabytes at a time, unless it has chosen a size itself.
+
+    An executor holds several copies of each task's batch outside its heap, and by default a batch has up to 64 MB.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """`rows` written to the shared folder and read back, so that they are computed once and outlive any executor."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barkeep.llm import vector_search
 from barkeep.llm.exact_dedup import mark_copies
+from barkeep.llm.frames import use_small_batches
 from barkeep.llm.jaccard_join import similar_components
 from barkeep.llm.line_dedup import remove_common_lines
 from barkeep.llm.mixing import MIX_COLUMNS, MixTarget, mix_sources
@@ -22,13 +23,14 @@ CONTEXT_TOKENS = 4096
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether its label was held out of training."""
-    documents = _spread_documents(spark, data_dir)
+    documents = _documents_for_python(spark, data_dir)
     scored = toxicity_model(documents, data_dir).score(documents)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as bit-packed token files, and give each document's place and checksum as read back."""
+    use_small_batches(spark)
     folder = new_folder(spark, "token-files")
     write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -43,14 +45,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and SentencePiece tokens, and whether it is longer than the context."""
-    counts = count_tokens(_spread_documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))
+    counts = count_tokens(_documents_for_python(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))
     over_limit = F.col("n_tokens") > CONTEXT_TOKENS
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"), "n_whole")
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies: five-word shingles, Jaccard similarity of 0.8 or more."""
-    return similar_components(_spread_documents(spark, data_dir), width=5, percent=80)
+    return similar_components(_documents_for_python(spark, data_dir), width=5, percent=80)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +68,14 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that occur earlier in the corpus, and where those were."""
-    cleaned = remove_repeated_spans(_spread_documents(spark, data_dir), span_sentences=3, min_words=20)
+    cleaned = remove_repeated_spans(_documents_for_python(spark, data_dir), span_sentences=3, min_words=20)
     n_passages = F.size("removed").cast("bigint")
     return cleaned.select("doc_id", n_passages.alias("n_removed_passages"), "n_removed_bytes", "removed", "text")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies once the corpus is packed into sequences of the context's length."""
-    return pieces_of(training_sequences(_spread_documents(spark, data_dir))).drop("ids")
+    return pieces_of(training_sequences(_documents_for_python(spark, data_dir))).drop("ids")
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +100,6 @@ def training_sequences(documents: DataFrame) -> DataFrame:
     return pack_documents(documents, tokenizer_file("word_bpe_49k.json"), end_id=2, packer=packer)
 
 
-def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def _documents_for_python(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return over_all_cores(read_table(spark, data_dir, "documents"))
