@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barkeep.llm import queries
 from barkeep.llm.exact_dedup import drop_copies
-from barkeep.llm.frames import stored
+from barkeep.llm.frames import stored, use_small_batches
 from barkeep.llm.jaccard_join import drop_near_copies
 from barkeep.llm.mixing import MixTarget, draw_documents
 from barkeep.llm.packing import pieces_of
@@ -20,6 +20,7 @@ MIX = MixTarget(entropy=0.95, max_epochs=1, budget=0.8)
 
 def remove_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents that a classifier, trained on them and on the folder's labels, does not call toxic."""
+    use_small_batches(spark)
     documents = over_all_cores(documents)
     return queries.toxicity_model(documents, data_dir).keep_clean(documents)
 
@@ -31,6 +32,7 @@ def remove_exact_copies(spark: SparkSession, documents: DataFrame, data_dir: str
 
 def remove_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of similar texts, the document with the smallest id."""
+    use_small_batches(spark)
     return drop_near_copies(documents, width=5, percent=80)
 
 
@@ -41,6 +43,7 @@ def balance_sources(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 def pack(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a training sequence."""
+    use_small_batches(spark)
     return pieces_of(queries.training_sequences(documents))
 
 
