@@ -103,11 +103,17 @@ def utf8_strings(texts: Ragged) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(texts), buffers)
 
 
+def reuse_freed_memory() -> None:
+    """Have one step's temporary arrays serve the next, instead of going back to the system to be faulted in again.
+
+    The C library keeps twice as much freed memory as the largest block that it has seen freed.
+    """
+    np.empty(20 << 20, np.uint8)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of at most `max_bytes` of `text` plus one row, which bounds a task's working memory."""
-    # Once the C library has seen so large a block freed, it keeps one slice's memory for the next instead of
-    # returning it to the system and faulting it in again.
-    np.empty(30 << 20, np.uint8)
+    reuse_freed_memory()
     for batch in batches:
         bytes_before = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         starts = np.unique(bytes_before // max_bytes, return_index=True)[1].tolist()

@@ -19,16 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barkeep.llm.arrays import ranges
+from barkeep.llm.arrays import ranges, reuse_freed_memory
 from barkeep.llm.bit_packing import pack_bits, unpack_bits
 from barkeep.llm.frames import stored
+from barkeep.operators.barrier import evaluated_once
 
 # Components in a page or a block of queries, at most, and pages in a shard.
 PAGE_COMPONENTS = 1 << 18
 SHARD_PAGES = 16
 
 # Bounds are worked out for so many pairs of a query and a vector at a time.
-_BOUNDS_AT_ONCE = 1 << 20
+_BOUNDS_AT_ONCE = 1 << 19
 _LONG = np.iinfo(np.int64)
 _PAGES = "vec_ids array<bigint>, dimensions int, bits int, lows binary, highs binary, cells binary, vectors binary"
 _MATCHES = "query_id bigint, vec_id bigint, score bigint"
@@ -132,6 +133,7 @@ class TopK:
         self._scores, self._vec_ids = np.zeros((2, len(queries), k), np.int64)
         self._filled = np.zeros((len(queries), k), bool)
         self.exact_reads = 0
+        reuse_freed_memory()
 
     def scan(self, page: Page) -> None:
         step = max(1, _BOUNDS_AT_ONCE // len(page.vec_ids))
@@ -156,16 +158,19 @@ class TopK:
         """(query, vector, upper bound) where the cells leave a chance, each query's highest bound first."""
         width = min(self._queries.shape[1], page.centres.shape[1])
         queries = self._queries[some, :width].astype(np.float64)
-        centre, radius = queries @ page.centres[:, :width].T, np.abs(queries) @ page.radii[:, :width].T
-        is_other = self._query_ids[some, None] != page.vec_ids
+        centres, radii = page.centres[:, :width].T, page.radii[:, :width].T
+        upper, radius = queries @ centres, np.abs(queries) @ radii
         needed = self._kth_scores()[some]
         if np.isinf(needed).any() and len(page.vec_ids) >= self._k:
-            lower = np.where(is_other, np.minimum(centre - radius, _LONG.max), -np.inf)
-            needed = np.maximum(needed, np.partition(lower, -self._k)[:, -self._k])
-        upper = np.maximum(centre + radius, _LONG.min)
-        query, vector = np.nonzero(is_other & (upper >= needed[:, None]))
-        order = np.lexsort((-upper[query, vector], query))
-        return some.start + query[order], vector[order], upper[query, vector][order]
+            lower = np.where(self._query_ids[some, None] != page.vec_ids, upper - radius, -np.inf)
+            needed = np.maximum(needed, np.partition(lower, -self._k)[:, -self._k].clip(max=_LONG.max))
+        upper += radius
+        # Scores that are held at the low end of the range tie, whatever their bounds.
+        found = np.flatnonzero(upper >= np.where(needed > _LONG.min, needed, -np.inf)[:, None])
+        (query, vector), upper = np.divmod(found, len(page.vec_ids)), upper.ravel()[found].clip(min=_LONG.min)
+        order = np.lexsort((-upper, query))
+        order = order[(self._query_ids[some][query] != page.vec_ids[vector])[order]]
+        return some.start + query[order], vector[order], upper[order]
 
     def _exact(self, query: np.ndarray, page: Page, vector: np.ndarray) -> np.ndarray:
         self.exact_reads += len(query)
@@ -193,7 +198,7 @@ class TopK:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
+    typed = evaluated_once(vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")))
     return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda component: component.isNotNull()))
 
 
