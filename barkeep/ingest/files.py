@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.concurrency import concurrently
-from barkeep.ingest.prices import report_rows_written, set_up, with_lineage
+from barkeep.ingest.prices import count_rows, report_rows_written, set_up, with_lineage
 from barkeep.operators.dedupe import latest_per_key
 from barkeep.scratch import written
 from barkeep.sources.documents import flatten, is_flawless, read_documents, with_failure
@@ -29,10 +29,11 @@ def load_files(warehouse: Warehouse, folder: str) -> DataFrame:
     responses = files.withColumns({"http_status": F.lit(200), "file_id": F.lit(0)})
     with written(read_documents(responses), "documents") as documents:
         loading, failed = documents.where(is_flawless()), with_failure(documents.where(~is_flawless()))
-        _, rejected = concurrently(
+        counts, _, rejected = concurrently(
             warehouse.spark,
+            lambda: count_rows(loading, F.size("bars.date"), "file_id"),
             lambda: warehouse.prices.upsert(with_lineage(flatten(loading), "file", "file_id")),
             lambda: warehouse.record_report("rejected_files", failed.select("symbol", "problem", "reason")),
         )
-        report_rows_written(warehouse, loading, F.size("bars.date"), "file_id")
+    report_rows_written(warehouse, counts)
     return rejected

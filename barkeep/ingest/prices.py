@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barkeep.operators.dedupe import require_unique
 from barkeep.schemas import BAR, KEY
+from barkeep.scratch import materialize
 from barkeep.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,15 +40,17 @@ def with_lineage(bars: DataFrame, origin: str, source_id: str | None = None, inc
     )
 
 
-def report_rows_written(
-    warehouse: Warehouse, sources: DataFrame, n_rows: Column, source_id: str = "response_id"
-) -> DataFrame:
-    """Record and return the rows written: per `symbol`, and in total where `symbol` is null.
+def count_rows(sources: DataFrame, n_rows: Column, source_id: str = "response_id") -> DataFrame:
+    """Count now the rows that a load writes: per `symbol`, and in total where `symbol` is null.
 
-    Each of the `sources`, documents or writes, wrote `n_rows`. Its copies have its `source_id` and count once.
+    Each of the `sources`, documents or writes, has `n_rows`. Its copies have its `source_id` and count once.
     """
     per_source = sources.select(source_id, "symbol", n_rows.alias("n_rows")).distinct()
-    counts = per_source.rollup("symbol").agg(F.sum("n_rows").alias("rows_written"))
+    return materialize(per_source.rollup("symbol").agg(F.sum("n_rows").alias("rows_written")))
+
+
+def report_rows_written(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
+    """Record and return the `count_rows` of a load that has succeeded."""
     report = warehouse.record_report("rows_written", counts)
     if log.isEnabledFor(logging.INFO):
         total = report.where(F.col("symbol").isNull()).first()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.concurrency import concurrently
-from barkeep.ingest.prices import report_rows_written, set_up, with_lineage
+from barkeep.ingest.prices import count_rows, report_rows_written, set_up, with_lineage
 from barkeep.scratch import written
 from barkeep.sources.documents import bad_bars, flatten, is_flawless, is_usable, read_documents, with_failure
 from barkeep.storage.warehouse import Warehouse
@@ -50,5 +50,5 @@ def load_responses(
         ]
         if on_error is OnError.REJECT_BAR:
             actions.append(lambda: warehouse.rejected_bars.insert_absent(bad_bars(documents)))
-        concurrently(warehouse.spark, *actions)
-        return report_rows_written(warehouse, loading, F.size("bars.date"))
+        counts, *_ = concurrently(warehouse.spark, lambda: count_rows(loading, F.size("bars.date")), *actions)
+    return report_rows_written(warehouse, counts)

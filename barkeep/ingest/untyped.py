@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.concurrency import concurrently
-from barkeep.ingest.prices import report_rows_written
+from barkeep.ingest.prices import count_rows, report_rows_written
 from barkeep.operators.skew import skew_join
 from barkeep.scratch import materialize
 from barkeep.sources.documents import BAR_KEYS, is_usable, read_as_text
@@ -33,12 +33,13 @@ def load_responses_as_text(warehouse: Warehouse, responses: DataFrame) -> DataFr
         *[_last_value(F.col("value"), key).alias(name) for name, key in BAR_KEYS.items()],
         *VERSION,
     )
-    concurrently(
+    counts, *_ = concurrently(
         warehouse.spark,
-        lambda: warehouse.legacy_prices.upsert(rows),
+        lambda: count_rows(loading, F.size("series")),
+        lambda: warehouse.legacy_prices.upsert(materialize(rows)),
         lambda: warehouse.skipped_responses.insert_absent(documents.where(~is_usable())),
     )
-    return report_rows_written(warehouse, loading, F.size("series"))
+    return report_rows_written(warehouse, counts)
 
 
 def _classified(responses: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barkeep.analytics.write_log import receipts
 from barkeep.concurrency import concurrently
-from barkeep.ingest.prices import report_rows_written, with_lineage
+from barkeep.ingest.prices import count_rows, report_rows_written, with_lineage
 from barkeep.operators.dedupe import earliest_per_key
 from barkeep.operators.skew import skew_join
 from barkeep.schemas import KEY
@@ -33,8 +33,12 @@ def load_writes(warehouse: Warehouse, writes: DataFrame, increment: int | None =
 
     Records and returns the rows written per symbol and in total.
     """
-    _store(warehouse, writes, increment)
-    return report_rows_written(warehouse, dated(writes), F.lit(1), "write_id")
+    counts, _ = concurrently(
+        warehouse.spark,
+        lambda: count_rows(dated(writes), F.lit(1), "write_id"),
+        lambda: _store(warehouse, writes, increment),
+    )
+    return report_rows_written(warehouse, counts)
 
 
 def load_with_receipts(warehouse: Warehouse, writes: DataFrame) -> Receipts:
