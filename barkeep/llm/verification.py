@@ -50,8 +50,10 @@ class Verifier:
         """(`doc_id`, `root`) for each document with a link; the root is the smallest doc_id of its component."""
         weight = F.least(F.col("n_shingles") + _DOCUMENT_WEIGHT, F.lit(self.chunk_shingles / _MIN_CHUNK_DOCUMENTS))
         members = members.withColumn("weight", F.ceil(weight))
+        total = F.sum("weight")
+        n_chunks = F.when(total > self.chunk_shingles, self._chunks(2 * total)).otherwise(1)
         groups = members.groupBy("group").agg(
-            F.count("*").alias("n"), F.min("doc_id").alias("first"), self._chunks(F.sum("weight")).alias("n_chunks")
+            F.count("*").alias("n"), F.min("doc_id").alias("first"), n_chunks.alias("n_chunks")
         )
         groups = stored(groups.where(F.col("n") > 1), "group-sizes")
         members = join_groups(members, groups, ["group"], "n")
