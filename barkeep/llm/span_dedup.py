@@ -23,8 +23,13 @@ _SPANS = "doc_id bigint, text_hash int, span_hash bigint, start int, end int, ag
 _PASSAGE = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _CUT = pa.struct([("text", pa.string()), ("removed", pa.list_(_PASSAGE))])
 
+# Runs of words: the number of each one's first word, that of the word after its last, and its hash.
+_Runs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-def remove_repeated_spans(documents: DataFrame, span_sentences: int = 3, min_words: int = 20) -> DataFrame:
+
+def remove_repeated_spans(
+    documents: DataFrame, span_sentences: int = 3, min_words: int = 20, sure_words: int = 51
+) -> DataFrame:
     """One row per input row: `doc_id`, the `text` that is left, the `removed` passages and `n_removed_bytes`.
 
     A sentence ends at a line break, or at white space after one of SENTENCE_MARKS. Every run of `span_sentences`
@@ -34,14 +39,19 @@ def remove_repeated_spans(documents: DataFrame, span_sentences: int = 3, min_wor
     passages of fewer than `min_words` words, which repeat by chance. `removed` holds their (`start`, `end`) in the
     bytes of the original text. Only hashes and offsets are shuffled to find them.
 
+    Where `sure_words` words in a row hold fewer than `min_words` in whole sentences, as in a transcript without
+    punctuation, a run of words that their content picks stands in for a sentence. So a verbatim repeat of that many
+    words is always found, wherever it begins and ends. Half the difference of the two limits may stay at either end
+    of a repeat that has no sentence break.
+
     A null text is empty, and a long one is searched in full. Rows that share a `doc_id` take nothing from each
     other. Rows without one come after all others. Other columns are ignored, and an empty table gives no rows.
     """
-    if span_sentences < 1:
-        raise ValueError("A span has at least one sentence.")
+    if span_sentences < 1 or not 1 <= min_words <= sure_words:
+        raise ValueError("A span has at least one sentence, and min_words lies from 1 to sure_words.")
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_spans(rows, span_sentences, min_words) for rows in text_slices(batches))
+        return (_spans(rows, span_sentences, min_words, sure_words) for rows in text_slices(batches))
 
     texts = ids_and_texts(documents).withColumn("text_hash", F.hash("text"))
     spans = stored(texts.mapInArrow(hash_spans, _SPANS), "sentence-spans")
@@ -65,37 +75,68 @@ def _sentence_bounds(words: Words) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def _spans(rows: pa.RecordBatch, span_sentences: int, min_words: int) -> pa.RecordBatch:
-    words = split_words(rows["text"])
-    bounds = _sentence_bounds(words)
-    placed_words = scrambled(words.hashes.values + ranges(0, np.diff(bounds)).view(np.uint64))
-    sentences = Ragged(np.add.reduceat(placed_words, bounds[:-1]), np.searchsorted(bounds, words.hashes.offsets))
+def _sentence_runs(words: Ragged, bounds: np.ndarray, span_sentences: int, min_words: int) -> Iterator[_Runs]:
+    """The spans of one sentence, then those of two, and so on."""
+    placed_words = scrambled(words.values + ranges(0, np.diff(bounds)).view(np.uint64))
+    sentences = Ragged(np.add.reduceat(placed_words, bounds[:-1]), np.searchsorted(bounds, words.offsets))
     row_of = sentences.owners
-
-    runs = []
-    run_hashes = np.zeros(len(row_of), np.uint64)
+    hashes = np.zeros(len(row_of), np.uint64)
     for length in range(1, span_sentences + 1):
         first = np.arange(len(row_of) - length + 1)
         end = first + length
-        run_hashes = scrambled(run_hashes[first] + sentences.values[end - 1])
+        hashes = scrambled(hashes[first] + sentences.values[end - 1])
         is_span = row_of[first] == row_of[end - 1]
         if length < span_sentences:
             longest_inside = np.maximum(bounds[end - 1] - bounds[first], bounds[end] - bounds[first + 1])
             is_span &= (longest_inside < min_words) & (bounds[end] - bounds[first] >= min_words)
-        runs.append((first[is_span], end[is_span], run_hashes[is_span]))
-    first, end, hashes = map(np.concatenate, zip(*runs))
+        yield bounds[first[is_span]], bounds[end[is_span]], hashes[is_span]
+
+
+def _stand_in_runs(words: Ragged, bounds: np.ndarray, min_words: int, sure_words: int) -> _Runs:
+    """A run within each window of `sure_words` words that has too few of them in whole sentences.
+
+    Its length is midway between the two limits, and it starts at the word with the least hash that leaves it room.
+    So equal windows pick the same run, and most neighbours do (winnowing: Schleimer, Wilkerson and Aiken, 2003).
+    Equal runs that overlap, as where one word is said over and over, are a single occurrence.
+    """
+    sentence_of = Ragged(words.values, bounds).owners
+    windows = ranges(words.offsets[:-1], np.maximum(words.lengths - sure_words + 1, 0))
+    in_whole_sentences = bounds[sentence_of[windows + sure_words - 1]] - bounds[sentence_of[windows] + 1]
+    windows = windows[in_whole_sentences < min_words]
+
+    length, first = (min_words + sure_words + 1) // 2, windows
+    for shift in range(1, sure_words - length + 1):
+        first = np.where(words.values[windows + shift] < words.values[first], windows + shift, first)
+    first = np.unique(first)
+    hashes = np.zeros(len(first), np.uint64)
+    for place in range(length):
+        hashes = scrambled(hashes + words.values[first + place])
+
+    order = np.argsort(hashes, kind="stable")
+    first, hashes = first[order], hashes[order]
+    is_edge = np.ones(len(first) + 1, bool)
+    is_edge[1:-1] = (hashes[1:] != hashes[:-1]) | (np.diff(first) >= length)
+    return first[is_edge[:-1]], first[is_edge[1:]] + length, hashes[is_edge[:-1]]
+
+
+def _spans(rows: pa.RecordBatch, span_sentences: int, min_words: int, sure_words: int) -> pa.RecordBatch:
+    words = split_words(rows["text"])
+    bounds = _sentence_bounds(words)
+    of_sentences = _sentence_runs(words.hashes, bounds, span_sentences, min_words)
+    stand_ins = _stand_in_runs(words.hashes, bounds, min_words, sure_words)
+    first, end, hashes = map(np.concatenate, zip(*of_sentences, stand_ins))
 
-    row = row_of[first]
+    row = np.searchsorted(words.hashes.offsets, first, "right") - 1
     again = np.ones(len(row), bool)
     again[np.unique(hashes + scrambled(row), return_index=True)[1]] = False
-    # A sentence takes along the white space that follows it.
-    sentence_starts, text_starts = np.append(words.starts, len(words.texts.values))[bounds], words.texts.offsets
+    # A span takes along the white space that follows it.
+    word_starts, text_starts = np.append(words.starts, len(words.texts.values)), words.texts.offsets
     return pa.record_batch(
         {
             **{name: rows[name].take(row) for name in _ROW},
             "span_hash": hashes.view(np.int64),
-            "start": (sentence_starts[first] - text_starts[row]).astype(np.int32),
-            "end": (np.minimum(sentence_starts[end], text_starts[row + 1]) - text_starts[row]).astype(np.int32),
+            "start": (word_starts[first] - text_starts[row]).astype(np.int32),
+            "end": (np.minimum(word_starts[end], text_starts[row + 1]) - text_starts[row]).astype(np.int32),
             "again": again,
         }
     )
