@@ -38,12 +38,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def broadcast_bound(spark: SparkSession) -> int:
+    """How many numbers a table may hold to be broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_VALUES_SETTING, str(MAX_BROADCAST_VALUES)))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table of numbers and arrays of numbers, marked for broadcast if it is counted to be small enough."""
-    bound = int(table.sparkSession.conf.get(MAX_BROADCAST_VALUES_SETTING, str(MAX_BROADCAST_VALUES)))
     elements = [F.zeroifnull(F.array_size(name)) for name, kind in table.dtypes if kind.startswith("array")]
     values = table.agg(F.sum(sum(elements, F.lit(2 * len(table.columns))))).first()[0] or 0
-    return F.broadcast(table) if values <= bound else table
+    return F.broadcast(table) if values <= broadcast_bound(table.sparkSession) else table
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str], size: str, how: str = "inner") -> DataFrame:

@@ -10,8 +10,9 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barkeep.llm.frames import stored
+from barkeep.llm.frames import broadcast_bound, stored
 from barkeep.llm.tables import whole_text
+from barkeep.operators.skew import skew_join
 
 MIX_COLUMNS = ("n_tokens", "weight", "epoch", "position")
 BLOCK_IDS = 1024
@@ -75,29 +76,64 @@ def mix_sources(
     Rows without `doc_id` share a block, and repeated rows are each drawn. Input columns with the name of an added
     one are replaced, and an empty table gives no rows.
     """
+    rows = _in_blocks(documents, tokens, block_ids)
     own_columns = [F.col("row")[name].alias(name) for name in documents.drop(*MIX_COLUMNS).columns]
-    return _draws(documents, target, tokens, block_ids, seed).select(*own_columns, *MIX_COLUMNS)
+    schedule = stored(_schedule(rows, target, seed), "block-schedule")
+    return _draws(rows, schedule, seed).select(*own_columns, *MIX_COLUMNS)
 
 
-def draw_documents(documents: DataFrame, target: MixTarget, tokens: Column | None = None, seed: int = 0) -> DataFrame:
-    """The rows that `mix_sources` draws, with exactly the columns of `documents`."""
-    return _draws(documents, target, tokens, BLOCK_IDS, seed).select("row.*")
-
+def draw_documents(
+    documents: DataFrame, target: MixTarget, tokens: Column | None = None, block_ids: int = BLOCK_IDS, seed: int = 0
+) -> DataFrame:
+    """The rows that `mix_sources` draws, with exactly the columns of `documents`.
 
-def _draws(documents: DataFrame, target: MixTarget, tokens: Column | None, block_ids: int, seed: int) -> DataFrame:
-    rows = documents.select(
+    A row can work out its block's turn by itself, so it only needs to know at which block its source stops. Blocks
+    before that are drawn whole, where they lie, and just the last one of each source is shuffled to be cut. Only if
+    the sources are too many to broadcast are all rows shuffled, those of a hot source to many tasks.
+    """
+    rows = _in_blocks(documents, tokens, block_ids)
+    last = F.max(F.struct("epoch", "turn", "block", "block_start", "quota")).alias("last")
+    stops = stored(_schedule(rows, target, seed).groupBy("source").agg(last), "last-blocks")
+    # Counted in numbers of eight bytes, like every broadcast table.
+    size = stops.agg(F.sum(F.zeroifnull(F.octet_length("source.name")) / 8 + 12)).first()[0] or 0
+    if size <= broadcast_bound(documents.sparkSession):
+        placed = rows.join(F.broadcast(stops), "source")
+    else:
+        placed = skew_join(rows, stops, ["source"], spread_by=["block"])
+
+    stop = F.struct("last.epoch", "last.turn", "last.block")
+    visits = placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), "last.epoch")))
+    whole = visits.where(F.struct("epoch", _turn(seed).alias("turn"), "block") < stop)
+    in_last = placed.where(F.col("block") == F.col("last.block")).select("row.*")
+    cut = _draws(_in_blocks(in_last, tokens, block_ids), stops.select("source", "last.*"), seed)
+    return whole.select("row").union(cut.select("row")).select("row.*")
+
+
+def _in_blocks(documents: DataFrame, tokens: Column | None, block_ids: int) -> DataFrame:
+    return documents.select(
         F.struct("*").alias("row"),
         # In a struct, a null source joins like any other.
         F.struct(F.col("source").alias("name")).alias("source"),
         F.zeroifnull(F.call_function("div", F.col("doc_id").cast("bigint"), F.lit(block_ids))).alias("block"),
         F.greatest(word_count() if tokens is None else tokens, F.lit(1)).cast("bigint").alias("n_tokens"),
     )
+
+
+def _schedule(rows: DataFrame, target: MixTarget, seed: int) -> DataFrame:
     blocks = stored(rows.groupBy("source", "block").agg(F.sum("n_tokens").alias("tokens")), "source-blocks")
     sources = stored(blocks.groupBy("source").agg(F.sum("tokens").alias("source_tokens")), "source-tokens")
-    schedule = _block_schedule(blocks, source_weights(sources, target), ceil(target.max_epochs), seed)
+    return _block_schedule(blocks, source_weights(sources, target), ceil(target.max_epochs), seed)
+
+
+def _turn(seed: int) -> Column:
+    """What orders the blocks of a source within an epoch."""
+    return F.xxhash64(F.lit(seed), "epoch", "source", "block")
+
 
+def _draws(rows: DataFrame, schedule: DataFrame, seed: int) -> DataFrame:
+    """The rows of the scheduled blocks that lie within the quota, with their `position`."""
     # The join leaves each block in one task, so the window within blocks needs no second shuffle.
-    drawn = rows.repartition("source", "block").join(stored(schedule, "block-schedule"), ["source", "block"])
+    drawn = rows.repartition("source", "block").join(schedule, ["source", "block"])
     turn = F.xxhash64(F.lit(seed), "epoch", "row.doc_id")
     in_block = Window.partitionBy("source", "block", "epoch").orderBy(turn, "row.doc_id", "n_tokens")
     middle = F.col("block_start") + _total_before("n_tokens", in_block) + F.col("n_tokens") / 2
@@ -126,7 +162,7 @@ def _block_schedule(blocks: DataFrame, weights: DataFrame, n_epochs: int, seed:
     """A row for each block and epoch that begins within its source's quota, with the tokens before it."""
     turns = (
         blocks.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(n_epochs - 1))))
-        .withColumn("turn", F.xxhash64(F.lit(seed), "epoch", "source", "block"))
+        .withColumn("turn", _turn(seed))
         .withColumn("slice", F.shiftright("turn", 64 - _SLICE_BITS))
     )
     in_source = Window.partitionBy("source", "epoch").orderBy("slice")
@@ -143,7 +179,7 @@ def _block_schedule(blocks: DataFrame, weights: DataFrame, n_epochs: int, seed:
         turns.join(slices, ["source", "epoch", "slice"])
         .withColumn("block_start", F.col("slice_start") + _total_before("tokens", in_slice))
         .where(F.col("block_start") < F.col("quota"))
-        .select("source", "block", "epoch", "block_start", "quota", "weight")
+        .select("source", "block", "epoch", "turn", "block_start", "quota", "weight")
     )
 
 

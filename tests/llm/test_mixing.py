@@ -59,6 +59,19 @@ def test_draws_meet_each_quota_epoch_by_epoch_and_block_by_block(large_spark):
     assert sorted_tuples(mix_sources(corpus.repartition(3), target, F.col("size"), block_ids=50)) == sorted_tuples(mix)
 
 
+def test_whole_blocks_are_drawn_in_place_with_the_same_result(either_spark):
+    chance = random.Random(0)
+    sources = chance.choices(list(TOKENS), [70, 20, 8, 2], k=3_000)
+    rows = [(doc_id, source, chance.randint(1, 40)) for doc_id, source in enumerate(sources, start=-100)]
+    rows += [*rows[::50], (None, "web", 7), (None, None, None)]
+    corpus = either_spark.createDataFrame(rows, "doc_id bigint, source string, size int")
+    corpus = corpus.withColumns({name: F.lit(name) for name in ("row", "block", "epoch", "last", "n_tokens")})
+    settings = (MixTarget(0.9, 6, 0.8), F.col("size"), 50)
+    drawn, own = draw_documents(corpus, *settings), ("doc_id", "source", "size", "row", "block", "last")
+    assert Counter(tuples(drawn, *own)) == Counter(tuples(mix_sources(corpus, *settings), *own))
+    assert drawn.dtypes == corpus.dtypes and not runs_python(drawn)
+
+
 def test_one_full_epoch_draws_every_odd_row_once(spark):
     rows = [*odd_documents(), (5, "word " * 200_000)]
     corpus = documents(spark, rows).withColumn("source", F.when(F.col("doc_id") % 2 == 0, "even"))
