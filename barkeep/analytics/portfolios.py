@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barkeep.analytics.trends import positive_prices
 from barkeep.functions.history import by_date, following, last_rows, previous, so_far
-from barkeep.operators.skew import skew_join
+from barkeep.operators.skew import skew_join, tasks_for
 from barkeep.schemas import KEY
 
 START_VALUE = 100.0
@@ -44,18 +44,35 @@ def list_performance(watchlists: DataFrame, prices: DataFrame) -> DataFrame:
     """Each list as one portfolio in which all members that trade on a day weigh the same, and its compounded value.
 
     A symbol's daily ratios are computed once, however many lists hold it. A list has one row per date by the time
-    they are compounded, so the calendar bounds that window.
+    they are compounded, so the calendar bounds that window. Every step has as many tasks as its rows call for.
     """
-    ratios = positive_prices(prices).select(*KEY, _ratio(F.col("price"), previous("price")).alias("ratio")).dropna()
+    spark, closes = prices.sparkSession, positive_prices(prices)
     members = watchlists.select("list_id", "symbol").distinct()
+    n_closes, n_holdings = _sizes(members, closes)
+    tasks = tasks_for(spark, max(n_closes, n_holdings))
+    ratios = (
+        closes.repartition(tasks_for(spark, n_closes), "symbol")
+        .select(*KEY, _ratio(F.col("price"), previous("price")).alias("ratio"))
+        .dropna()
+    )
     until_today = Window.partitionBy("list_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        skew_join(members, ratios, ["symbol"], spread_by=["list_id"], weight=_DAYS_PER_SYMBOL)
+        skew_join(members, ratios, ["symbol"], spread_by=["list_id"], weight=_DAYS_PER_SYMBOL, tasks=tasks)
+        .repartition(tasks, "list_id", "date")
         .groupBy("list_id", "date")
         .agg(F.count("*").alias("n_symbols"), F.avg("ratio").alias("day_factor"))
+        .repartition(tasks, "list_id")
         .withColumn("index_value", START_VALUE * F.product("day_factor").over(until_today))
     )
 
 
+def _sizes(members: DataFrame, closes: DataFrame) -> tuple[int, int]:
+    """The number of closes: each counted once, and once for every list that holds its symbol."""
+    days = closes.groupBy("symbol").agg(F.count("*").alias("n_days"))
+    lists = members.groupBy("symbol").agg(F.count("*").alias("n_lists"))
+    totals = [F.zeroifnull(F.sum(rows)) for rows in (F.col("n_days"), F.col("n_days") * F.col("n_lists"))]
+    return tuple(days.join(lists, "symbol", "left").agg(*totals).first())
+
+
 def _ratio(later: Column, earlier: Column) -> Column:
     return later.cast("double") / earlier.cast("double")

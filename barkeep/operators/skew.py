@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 50_000
 ROWS_PER_TASK_SETTING = "spark.barkeep.rowsPerTask"
 
+# A task that sorts or groups rows is given at most about this many times ROWS_PER_TASK.
+LANES_PER_TASK = 20
+
 MAX_HOT_KEYS = 10_000
 MAX_LANES = 16_384
 
@@ -32,6 +35,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_capacity(spark: SparkSession) -> int:
+    """How many rows a task sorts or groups in memory with room to spare."""
+    return LANES_PER_TASK * rows_per_task(spark)
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share `n_rows`: enough to keep each within its capacity, and to use the cores.
+
+    Spark sizes tasks by compressed bytes and never adds shuffle partitions, so its tasks grow with the input.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task(spark)))
+    return max(2, busy_cores, math.ceil(n_rows / task_capacity(spark)))
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str], weight: int = 1) -> DataFrame | None:
     """The hot keys, each with the number of `_lanes` it needs; None if there are none.
 
@@ -73,18 +90,25 @@ def skew_join(
     spread_by: Sequence[str],
     how: str = "inner",
     weight: int = 1,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An equi-join in which the `facts` of a hot key are dealt over several lanes, by a hash of `spread_by`.
 
-    `lookup` must have few rows per key. Only those of hot keys are repeated, once per lane.
+    `lookup` must have few rows per key. Only those of hot keys are repeated, once per lane. `tasks` says how many
+    tasks share the join. Hot rows with a `weight` are shuffled even without it: Spark may otherwise broadcast the
+    `facts`, and all lanes of a key then stay in the task that holds its `lookup` rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return repeated lookup rows.")
-    hot = hot_keys(facts, on, weight)
-    if hot is None:
-        return facts.join(lookup, list(on), how)
-    dealt, repeated = _dealt(facts, hot, on, spread_by, "_lane"), _repeated(lookup, hot, on, "_lane")
-    return dealt.join(repeated, [*on, "_lane"], how).drop("_lane")
+    hot, key = hot_keys(facts, on, weight), list(on)
+    if hot is not None:
+        facts, lookup = _dealt(facts, hot, on, spread_by, "_lane"), _repeated(lookup, hot, on, "_lane")
+        key.append("_lane")
+        if weight > 1 and tasks is None:
+            tasks = shuffle_partitions(facts.sparkSession)
+    if tasks is not None:
+        facts, lookup = facts.repartition(tasks, *key), lookup.repartition(tasks, *key)
+    return facts.join(lookup, key, how).drop("_lane")
 
 
 def with_lanes(

@@ -41,6 +41,15 @@ def crowded_spark(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def narrow_spark(spark) -> SparkSession:
+    """A session with too few shuffle partitions for its tables: there are two, and a task has room for 200 rows."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "10")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -145,3 +145,13 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, session, shrink_fir
     for node, component in tuples(connected_components(table)):
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, ["hub", *star], ["x", "y"]]))
+
+
+def test_a_key_that_multiplies_its_rows_is_spread_even_if_the_facts_are_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "50")
+    facts = frame(session, COLUMNS, [{"id": n, "key": "0"} for n in range(2_000)]).drop("value")
+    days = session.range(100_000, numPartitions=1).select((F.col("id") % 10_000).cast("string").alias("key"))
+    joined = skew_join(facts, days, ["key"], spread_by=["id"], weight=10)
+    loads = Counter(tuples(joined.select(F.spark_partition_id())))
+    assert loads.total() == 20_000 and max(loads.values()) < 20_000 / 4
