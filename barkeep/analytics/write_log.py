@@ -7,8 +7,9 @@ therefore aggregated before each shuffle, and joined and scanned by operators th
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barkeep.operators.dedupe import distinct_rows
 from barkeep.operators.running import running_count, running_max
-from barkeep.operators.skew import many_to_many_join, skew_join
+from barkeep.operators.skew import many_to_many_join, skew_join, tasks_for
 from barkeep.schemas import BAR, KEY, VALUES
 from barkeep.scratch import materialize
 from barkeep.sources.writes import WRITE_ORDER, dated, undated, winning_writes
@@ -83,15 +84,22 @@ def key_violations(writes: DataFrame) -> DataFrame:
 def load_counts(writes: DataFrame) -> DataFrame:
     """Rows written and skipped against the days they cover: per symbol, and in total under the empty symbol.
 
-    Spark shuffles a distinct count by symbol and value, which spreads a busy symbol over all tasks.
+    Ids and keys are told apart in tasks of bounded size, which also spreads a busy symbol over all of them.
     """
+    tasks = tasks_for(writes.sparkSession, writes.count())
+    ids = distinct_rows(writes.select("symbol", "write_id", F.isnotnull("date").alias("is_dated")), tasks)
+    keys = distinct_rows(dated(writes).select(*KEY), tasks)
+    batches = writes.select("symbol", "batch_id").distinct()
     symbols = materialize(
-        writes.groupBy("symbol").agg(
+        ids.unionByName(keys, allowMissingColumns=True)
+        .unionByName(batches, allowMissingColumns=True)
+        .groupBy("symbol")
+        .agg(
             F.lit(1).cast("bigint").alias("n_symbols"),
-            F.count_distinct("batch_id").alias("n_batches"),
-            F.expr("count(DISTINCT write_id) FILTER (WHERE date IS NOT NULL)").alias("rows_written"),
-            F.expr("count(DISTINCT write_id) FILTER (WHERE date IS NULL)").alias("rows_skipped"),
-            F.count_distinct("date").alias("n_keys"),
+            F.count("batch_id").alias("n_batches"),
+            F.count(F.when(F.col("is_dated"), F.col("write_id"))).alias("rows_written"),
+            F.count(F.when(~F.col("is_dated"), F.col("write_id"))).alias("rows_skipped"),
+            F.count("date").alias("n_keys"),
         )
     )
     # A batch may span symbols, so batches are the one figure that does not add up.

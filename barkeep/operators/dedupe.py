@@ -1,4 +1,8 @@
-"""One row per key. Each task thins out its own rows before the shuffle, so a hot key arrives once per task."""
+"""One row per key.
+
+Unless the rows are partitioned by key already, each task thins out its own before the shuffle, so a hot key arrives
+once per task.
+"""
 
 from collections.abc import Sequence
 
@@ -27,6 +31,14 @@ def earliest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]
     return _leading_rows(rows, key, [F.asc(name) for name in version], 1)
 
 
+def distinct_rows(rows: DataFrame, tasks: int) -> DataFrame:
+    """`distinct` for rows that mostly differ, such as ids. They are dealt over `tasks` before they are compared.
+
+    Thinning them out first would save little, and keep nearly every row of an input split in memory.
+    """
+    return rows.repartition(tasks, *rows.columns).distinct()
+
+
 def _leading_rows(rows: DataFrame, key: Sequence[str], order: list[Column], n: int) -> DataFrame:
     # Spark plans a filter on row_number as a group limit on both sides of the shuffle.
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
