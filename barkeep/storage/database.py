@@ -8,7 +8,7 @@ import re
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import Any
 
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from barkeep.schemas import BAR, KEY, LEGACY_STOCKS, VALUES, ddl
 from barkeep.scratch import materialize
 
+# A statement costs a round trip or a call however few rows it has. Even old databases take this many parameters.
+ROWS_PER_STATEMENT = 100
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -37,10 +40,13 @@ class DatabaseTable:
         if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", self.name):
             raise ValueError(f"{self.name!r} is not a plain table name.")
 
-    def create(self, price_type: str = "NUMERIC") -> None:
-        """Create the table if it is absent. For SQLite pass 'TEXT': it keeps a NUMERIC as a double."""
+    def create(self, price_type: str = "NUMERIC", options: str = "") -> None:
+        """Create the table if it is absent, with the database's own `options` after the columns.
+
+        For SQLite pass 'TEXT', as it keeps a NUMERIC as a double, and 'WITHOUT ROWID', which stores each key once.
+        """
         columns = ", ".join(["symbol TEXT", "date DATE", *[f"{name} {price_type}" for name in VALUES]])
-        statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, PRIMARY KEY ({', '.join(KEY)}))"
+        statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, PRIMARY KEY ({', '.join(KEY)})) {options}"
         with closing(self.connect()) as connection:
             connection.cursor().execute(statement)
             connection.commit()
@@ -51,18 +57,20 @@ class DatabaseTable:
         A symbol belongs to one task, so connections never wait for each other's rows, and the calendar bounds a
         transaction. A task that runs again repeats its upserts, which changes nothing.
         """
-        connect = self.connect
-        statement = (
-            f"INSERT INTO {self.name} ({', '.join(BAR)}) VALUES ({', '.join([self.placeholder] * len(BAR))}) "
-            f"ON CONFLICT ({', '.join(KEY)}) DO UPDATE SET {', '.join(f'{name} = excluded.{name}' for name in VALUES)}"
-        )
+        connect, statements = self.connect, {n: self._upsert_statement(n) for n in range(1, ROWS_PER_STATEMENT + 1)}
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            columns = ([column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in batches)
+            rows = chain.from_iterable(zip(*of_batch) for of_batch in columns)
             with closing(connect()) as connection:
+                cursor = connection.cursor()
                 for symbol, its_rows in groupby(rows, key=itemgetter(0)):
                     days = list(its_rows)
-                    connection.cursor().executemany(statement, days)
+                    # PostgreSQL refuses a statement that has one key twice.
+                    step = ROWS_PER_STATEMENT if len(set(map(itemgetter(1), days))) == len(days) else 1
+                    pages = [list(chain(*days[start : start + step])) for start in range(0, len(days), step)]
+                    for values in pages:
+                        cursor.execute(statements[len(values) // len(BAR)], values)
                     connection.commit()
                     yield pa.record_batch({"symbol": [symbol], "rows_written": [len(days)]})
 
@@ -85,3 +93,10 @@ class DatabaseTable:
 
         queues = symbols.select("symbol").distinct().repartition(self.connections)
         return materialize(queues.mapInArrow(fetch, ddl(LEGACY_STOCKS)))
+
+    def _upsert_statement(self, n_rows: int) -> str:
+        row = f"({', '.join([self.placeholder] * len(BAR))})"
+        return (
+            f"INSERT INTO {self.name} ({', '.join(BAR)}) VALUES {', '.join([row] * n_rows)} "
+            f"ON CONFLICT ({', '.join(KEY)}) DO UPDATE SET {', '.join(f'{name} = excluded.{name}' for name in VALUES)}"
+        )

@@ -41,6 +41,27 @@ def test_each_symbol_is_committed_whole_or_not_at_all(spark, connect):
         assert connection.execute("SELECT symbol FROM stocks").fetchall() == [("A",), ("A",)]
 
 
+def test_a_symbol_takes_few_statements_and_one_commit(spark, connect, tmp_path):
+    log = tmp_path / "statements.txt"
+
+    def note(statement: str) -> None:
+        with log.open("a") as file:
+            print(statement.split()[0], file=file)
+
+    def connect_and_trace() -> sqlite3.Connection:
+        connection = connect()
+        connection.set_trace_callback(note)
+        return connection
+
+    table = DatabaseTable(connect, placeholder="?")
+    table.create(price_type="TEXT")
+    rows = [*history("A", list(range(250))), *history("B", [1])]
+    DatabaseTable(connect_and_trace, placeholder="?", connections=1).upsert(frame(spark, STOCKS, rows))
+    assert log.read_text().split() == ["BEGIN", "INSERT", "INSERT", "INSERT", "COMMIT", "BEGIN", "INSERT", "COMMIT"]
+    expected = [(row["symbol"], str(row["date"]), f"{row['price']}.0000") for row in rows]
+    assert closes_of(table.read(frame(spark, STOCKS, rows))) == expected
+
+
 def test_a_table_name_cannot_carry_sql(connect):
     with pytest.raises(ValueError, match="plain table name"):
         DatabaseTable(connect, name="stocks; SELECT 1")
