@@ -14,10 +14,11 @@ import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barkeep.operators.dedupe import latest_per_key
+from barkeep.operators.skew import hot_keys, task_capacity, tasks_for
 from barkeep.schemas import ddl
 from barkeep.storage import folders
 from barkeep.storage.progress import Progress
@@ -113,21 +114,26 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Add new keys and replace whole rows by version. No stored file is rewritten, and a repeat writes none.
 
-        The key columns of `rows` are read more than once, so materialize them if they are costly.
+        `rows` are read more than once, so materialize them if they are costly.
         """
         self.open_for_writing()
         if not self.partitions():
             self.append(self._one_per_key(rows, unique=False))
             return
         incoming = self._conformed(rows)
-        stored = self._stored_near(incoming)
-        if stored is None:
+        extent = self._extent(incoming)
+        if not extent.partitions:
             return
-        winners = self._winners(incoming, stored)
+        stored = self._stored_within(extent)
+        n_rows = extent.n_rows + stored.count()
+        if extent.n_leading <= MAX_BROADCAST_KEYS:
+            stored = self._sharing_leading_key(stored, incoming)
+        if extent.n_rows > task_capacity(self.spark):
+            incoming = self._hot_keys_thinned(incoming)
+        winners = self._winners(incoming, stored, n_rows)
         revision = max(self._numbered(self._changes_path, REVISION) | self._compacted.finished(), default=0) + 1
         log.info("Writing revision %d of %s", revision, self.path)
-        numbered = winners.withColumns({REVISION: F.lit(revision), PARTITION: self.partition_column()})
-        self._write(numbered.hint("rebalance", PARTITION), "append", self._changes_path, [REVISION, PARTITION])
+        self._write(winners.withColumn(REVISION, F.lit(revision)), "append", self._changes_path, [REVISION, PARTITION])
 
     def compact(self, min_revisions: int = 1) -> None:
         """Once there are `min_revisions`, rewrite the partitions that they changed, which are plain Parquet again.
@@ -200,47 +206,82 @@ class KeyedTable:
         rows = reader.option("basePath", self._changes_path).parquet(*revisions)
         return rows.where(F.col(PARTITION).isin(list(changes))).drop(PARTITION)
 
-    def _stored_near(self, rows: DataFrame) -> DataFrame | None:
-        """A superset of the stored rows that have the keys of `rows`; None if there are no `rows`.
+    def _read_history(self, partitions: Collection[int]) -> DataFrame:
+        """The rows of `partitions` with the replaced ones, each with its revision or, if older than all, with none."""
+        rows = self._read_partitions(partitions).withColumn(REVISION, F.lit(None).cast("int"))
+        changes = self._pending_changes(partitions)
+        return rows.unionByName(self._read_changes(changes)) if changes else rows
 
-        The range of each key column reaches the scan, so that one day or one symbol opens few files.
+    def _extent(self, rows: DataFrame) -> Row:
+        """How many `rows` there are and where they lie. `oldest` is their least leading version, if all have one."""
+        key, version = self.layout.key, self.layout.version
+        oldest = F.when(F.every(F.isnotnull(version[0])), F.min(version[0])) if version else F.lit(None)
+        return rows.agg(
+            F.count("*").alias("n_rows"),
+            F.collect_set(self.partition_column()).alias("partitions"),
+            F.approx_count_distinct(F.xxhash64(self.partition_column(), key[0])).alias("n_leading"),
+            F.array(*[F.array(F.min(name), F.max(name)).cast("array<string>") for name in key]).alias("ranges"),
+            oldest.cast("string").alias("oldest"),
+        ).first()
+
+    def _stored_within(self, extent: Row) -> DataFrame:
+        """A part of the history with every stored row that can beat or equal an incoming one.
+
+        The range of each key column and the oldest version reach the scan, so that one day, one symbol or a fresh
+        fetch opens few files. A key's version never falls, so where its current row is left out for being too old,
+        the rows that it replaced are left out too.
         """
-        key = self.layout.key
-        leading = rows.select(self.partition_column().alias(PARTITION), key[0])
-        ranges = [extreme(name).cast("string") for name in key for extreme in (F.min, F.max)]
-        n_leading = F.approx_count_distinct(F.xxhash64(self.partition_column(), key[0]))
-        touched, n_leading, *bounds = rows.agg(F.collect_set(self.partition_column()), n_leading, *ranges).first()
-        if not touched:
-            return None
-        stored = self.read(touched)
-        for name, *ends in zip(key, bounds[::2], bounds[1::2]):
-            stored = stored.where(F.col(name).between(*[F.lit(end).cast(self.layout.columns[name]) for end in ends]))
-        if n_leading > MAX_BROADCAST_KEYS:
+
+        def typed(name: str, text: str) -> Column:
+            return F.lit(text).cast(self.layout.columns[name])
+
+        stored = self._read_history(extent.partitions)
+        for name, ends in zip(self.layout.key, extent.ranges):
+            stored = stored.where(F.col(name).between(*[typed(name, end) for end in ends]))
+        if extent.oldest is None:
             return stored
+        return stored.where(F.col(self.layout.version[0]) >= typed(self.layout.version[0], extent.oldest))
+
+    def _sharing_leading_key(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        leading = incoming.select(self.partition_column().alias(PARTITION), self.layout.key[0])
         placed = stored.withColumn(PARTITION, self.partition_column())
-        return placed.join(F.broadcast(leading.distinct()), leading.columns, "left_semi")
+        return placed.join(F.broadcast(leading.distinct()), leading.columns, "left_semi").drop(PARTITION)
 
-    def _winners(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    def _winners(self, incoming: DataFrame, stored: DataFrame, n_rows: int) -> DataFrame:
         """Each key's latest incoming row, unless it is stored already or older than the stored one.
 
-        One shuffle does both, and each task thins out its own rows first. Within a struct, a null equals a null and
-        is less than any value.
+        One shuffle and one sort find both rows, compare them, and leave the winners in key ranges to be written.
+        Within a struct, a null equals a null and is less than any value.
         """
-        key, row = self.layout.key, F.struct(*self.layout.columns)
+        place, row = [PARTITION, *self.layout.key], F.struct(*self.layout.columns)
 
         def version(side: str) -> Column:
             fields = [F.col(side)[name].alias(name) for name in self.layout.version]
             return F.struct(F.isnotnull(side).alias("exists"), *fields)
 
+        both = incoming.withColumn("_is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+        old = F.lag(row).over(Window.partitionBy(*place).orderBy("_is_new"))
         return (
-            incoming.select(*key, row.alias("new"))
-            .unionByName(stored.select(*key, row.alias("old")), allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(F.max_by("new", version("new")).alias("new"), F.any_value("old", True).alias("old"))
-            .where((version("new") >= version("old")) & ~F.col("new").eqNullSafe(F.col("old")))
-            .select("new.*")
+            latest_per_key(self._in_key_ranges(both, n_rows), [*place, "_is_new"], [REVISION, *self.layout.version])
+            .select(PARTITION, "_is_new", row.alias("new"), old.alias("old"))
+            .where(F.col("_is_new") & (version("new") >= version("old")) & ~F.col("new").eqNullSafe(F.col("old")))
+            .select("new.*", PARTITION)
         )
 
+    def _hot_keys_thinned(self, rows: DataFrame) -> DataFrame:
+        """`rows` with only the latest of each hot key, which no key range could split."""
+        key = list(self.layout.key)
+        hot = hot_keys(rows, key)
+        if hot is None:
+            return rows
+        latest = self._one_per_key(rows.join(hot, key, "left_semi"), unique=False)
+        return rows.join(hot, key, "left_anti").unionByName(latest)
+
+    def _in_key_ranges(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """`rows` with their partition, in ranges that a task can sort in memory."""
+        placed = rows.withColumn(PARTITION, self.partition_column())
+        return placed.repartitionByRange(tasks_for(self.spark, n_rows), PARTITION, *self.layout.key)
+
     def _one_per_key(self, rows: DataFrame, unique: bool) -> DataFrame:
         key, version = self.layout.key, self.layout.version
         conformed = self._conformed(rows)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barkeep.schemas import KEY, STOCKS
 from barkeep.storage.keyed_table import KeyedTable, Layout, LayoutMismatch
-from tests.support import bar, closes_of, data_files, day, frame, sorted_tuples, tuples
+from tests.support import bar, closes_of, data_files, day, frame, most_tasks, sorted_tuples, tuples
 
 COLUMNS = {**STOCKS, "version": "int"}
 LAYOUT = Layout(COLUMNS, KEY, "year(date)", ("version",))
@@ -64,6 +64,20 @@ def test_equal_values_still_take_the_newer_version_and_a_tie_goes_to_the_incomin
         assert tuples(table.read([2026]), "price", "version") == [(expected, 7)]
 
 
+def test_a_large_upsert_with_a_hot_key_is_compared_in_tasks_of_bounded_size(narrow_spark, table):
+    table = replace(table, spark=narrow_spark)
+    new = [(f"S{n % 80}", day(n // 80), 1, 6) for n in range(4_000)]
+    hot = [("A", day(0), version, version) for version in range(6, 1_000)]
+    rows = versioned(narrow_spark, *new, *hot).coalesce(1)
+    assert most_tasks(narrow_spark, lambda: table.upsert(rows)) >= 4_000 / 200
+    assert closes_of(table.read()) == [("A", LAST_YEAR, 1), ("A", day(0), 999), *sorted(row[:3] for row in new)]
+
+
+def test_a_row_without_a_version_loses_though_the_rest_of_its_batch_is_newer(spark, table):
+    table.upsert(versioned(spark, ("A", day(0), 9, None), ("A", day(1), 3, 8)))
+    assert closes_of(table.read([2026])) == [("A", day(0), 2), ("A", day(1), 3)]
+
+
 def test_compaction_rewrites_only_the_changed_partitions_and_leaves_plain_parquet(spark, table):
     files = data_files(table.path)
     table.upsert(versioned(spark, ("A", day(0), 3, 6), ("A", day(400), 4, 1)))
