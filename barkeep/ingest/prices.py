@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.operators.dedupe import require_unique
+from barkeep.operators.skew import tasks_for
 from barkeep.schemas import BAR, KEY
 from barkeep.scratch import materialize
 from barkeep.storage.warehouse import Warehouse
@@ -45,7 +46,10 @@ def count_rows(sources: DataFrame, n_rows: Column, source_id: str = "response_id
 
     Each of the `sources`, documents or writes, has `n_rows`. Its copies have its `source_id` and count once.
     """
-    per_source = sources.select(source_id, "symbol", n_rows.alias("n_rows")).distinct()
+    tasks = tasks_for(sources.sparkSession, sources.count())
+    # Ids mostly differ, so thinning them out before the shuffle would keep a whole input split in memory.
+    dealt = sources.select(source_id, "symbol", n_rows.alias("n_rows")).repartition(tasks, source_id, "symbol")
+    per_source = dealt.distinct()
     return materialize(per_source.rollup("symbol").agg(F.sum("n_rows").alias("rows_written")))
 
 

@@ -31,7 +31,7 @@ REVISION = "revision"
 LAYOUT_FILE = "_layout.json"
 
 # Stored rows are narrowed down before their shuffle by an upsert's pairs of partition and leading key,
-# such as year and symbol, if it has at most this many.
+# such as year and symbol, if it has at most this many. Up to as many changed rows are laid over a table by a join.
 MAX_BROADCAST_KEYS = 500_000
 
 
@@ -95,11 +95,8 @@ class KeyedTable:
         changes = self._pending_changes(partitions)
         if not changes:
             return self._read_partitions(partitions)
-        key, changed = list(self.layout.key), self._read_changes(changes)
         untouched = set(self._numbered(self.path, PARTITION) if partitions is None else partitions) - set(changes)
-        not_replaced = self._read_partitions(changes).join(changed.select(*key), key, "left_anti")
-        newest = latest_per_key(changed, key, [REVISION]).drop(REVISION)
-        return self._read_partitions(untouched).unionByName(not_replaced).unionByName(newest)
+        return self._read_partitions(untouched).unionByName(self._read_changed(changes))
 
     def partitions(self) -> set[int]:
         return self._numbered(self.path, PARTITION) | set(self._pending_changes())
@@ -212,6 +209,21 @@ class KeyedTable:
         changes = self._pending_changes(partitions)
         return rows.unionByName(self._read_changes(changes)) if changes else rows
 
+    def _read_changed(self, changes: dict[int, list[str]]) -> DataFrame:
+        """The current rows of the partitions that have `changes`.
+
+        A join with few changes lets Spark broadcast them and leave the partitions where they are. With many it would
+        shuffle the partitions and, twice, the changes, so all go through one shuffle into tasks of bounded size.
+        """
+        key, changed = list(self.layout.key), self._read_changes(changes)
+        if changed.count() <= MAX_BROADCAST_KEYS:
+            not_replaced = self._read_partitions(changes).join(changed.select(*key), key, "left_anti")
+            return not_replaced.unionByName(latest_per_key(changed, key, [REVISION]).drop(REVISION))
+        history = self._read_history(changes)
+        age = F.rank().over(Window.partitionBy(PARTITION, *key).orderBy(F.desc_nulls_last(REVISION)))
+        aged = self._in_key_ranges(history, history.count()).withColumn("_age", age)
+        return aged.where(F.col("_age") == 1).select(*self.layout.columns)
+
     def _extent(self, rows: DataFrame) -> Row:
         """How many `rows` there are and where they lie. `oldest` is their least leading version, if all have one."""
         key, version = self.layout.key, self.layout.version
